@@ -28,7 +28,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     marked = F.concat(F.lit("[["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]]"))
     parsed = F.from_json(marked, f"array<array<struct<{schema}, {_END_MARK}: bigint>>>", _STRICT)
     complete = F.filter(parsed, lambda items: F.get(items, 1)[_END_MARK] == mark)
-    return F.get(F.get(complete, 0), 0).dropFields(_END_MARK)
+    return F.get(F.get(complete, 0), 0)
 
 
 def is_missing(value: Column) -> Column:

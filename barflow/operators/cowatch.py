@@ -27,10 +27,12 @@ def _count_together(entries: DataFrame) -> DataFrame:
     parts = entries.groupBy(
         "uid", last_part.alias("last_part"), F.pmod(F.xxhash64("symbol"), last_part + 1).alias("part")
     ).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    # A part may be empty, and then it forms no tile with the others.
     tiles = (
         parts.withColumn("partner", F.explode(F.sequence(F.lit(0), "last_part")))
-        .groupBy("uid", F.least("part", "partner"), F.greatest("part", "partner"))
+        .groupBy("uid", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"))
         .agg(F.min("symbols").alias("these"), F.max("symbols").alias("those"))
+        .where("low = high OR these != those")
         .groupBy("these", "those")
         .count()
     )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barflow.functions.dates import instant
+from barflow.functions.frames import with_trailing_means
 from barflow.functions.rounding import difference, from_units, nan_to_null, round_array, round_units, to_units
 from barflow.functions.smoothing import smooth, whole_series
 from barflow.operators.skew import over_trailing_rows
@@ -89,12 +90,13 @@ def daily_close(prices: DataFrame, drop_null: bool = False) -> DataFrame:
 def _row_averages(
     prices: DataFrame, periods: Sequence[int], reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
-    def means(window: WindowSpec) -> dict[str, Column]:
-        return {f"sma_{n}": F.avg("_units").over(window.rowsBetween(1 - n, 0)) for n in periods}
+    def means(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return with_trailing_means(rows.withColumn("_units", _close_units()), window, "_units", lengths)
 
-    rows = prices.withColumns({"close": nan_to_null("close"), "_units": _close_units()})
-    framed = over_trailing_rows(rows, "symbol", ["date", "close"], max(periods), means, reduce)
-    return framed.withColumns({f"sma_{n}": round_units(F.col(f"sma_{n}"), INDICATOR_PLACES) for n in periods})
+    lengths = {f"sma_{n}": n for n in periods}
+    closes = prices.withColumn("close", nan_to_null("close"))
+    framed = over_trailing_rows(closes, "symbol", ["date", "close"], max(periods), means, reduce)
+    return framed.withColumns({name: round_units(F.col(name), INDICATOR_PLACES) for name in lengths})
 
 
 def sma(prices: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
@@ -167,7 +169,14 @@ def _with_recurrence(
                 table = table.append_column(name, pa.array(values, from_pandas=True))
             yield from table.to_batches()
 
-    ordered = days.withColumn("_is_first", F.row_number().over(by_date()) == 1).sortWithinPartitions(*BAR_KEY)
+    # Under its own name, the optimizer would move this window in between earlier ones, for two more sorts.
+    series = Window.partitionBy("_series").orderBy("date")
+    ordered = (
+        days.withColumn("_series", F.col("symbol"))
+        .withColumn("_is_first", F.row_number().over(series) == 1)
+        .sortWithinPartitions("_series", "date")
+        .drop("_series")
+    )
     return ordered.mapInArrow(run, StructType([*days.schema, *[StructField(name, DOUBLE) for name in outputs]]))
 
 

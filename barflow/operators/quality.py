@@ -116,9 +116,9 @@ def stale_symbols(prices: DataFrame, as_of: date, max_age: int = MAX_AGE_DAYS) -
 def volume_spikes(prices: DataFrame, period: int = SPIKE_PERIOD, factor: float = SPIKE_FACTOR) -> DataFrame:
     """A finding for every row whose volume is over ``factor`` times the mean of a full frame that ends with it."""
 
-    def totals(window: WindowSpec) -> dict[str, Column]:
+    def totals(bars: DataFrame, window: WindowSpec) -> DataFrame:
         frame = window.rowsBetween(1 - period, 0)
-        return {"total": F.sum("units").over(frame), "volumes": F.count("units").over(frame)}
+        return bars.withColumns({"total": F.sum("units").over(frame), "volumes": F.count("units").over(frame)})
 
     volume, total, mean = nan_to_null("volume"), F.col("total"), f"avg_{period}d"
     rows = prices.select(*BAR_KEY, volume.alias("volume"), to_units(volume, VOLUME_PLACES).alias("units"))

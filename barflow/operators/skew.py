@@ -94,10 +94,10 @@ def over_trailing_rows(
     key: str,
     order: Sequence[str],
     width: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
     reduce: Callable[[DataFrame], DataFrame] = lambda framed: framed,
 ) -> DataFrame:
-    """Add ``position`` and window ``columns`` that look at no more than the last ``width`` rows of a key.
+    """Add ``position``, and by ``add_columns`` any that look at no more than the last ``width`` rows of a key.
 
     An ordinary key is one window partition. A hot key is cut into blocks, each led in by copies of
     the ``width - 1`` rows before it, which gives the same values from many tasks. ``reduce`` runs on
@@ -106,14 +106,14 @@ def over_trailing_rows(
 
     def in_one_piece(part: DataFrame) -> DataFrame:
         window = Window.partitionBy(key).orderBy(*order)
-        return reduce(part.withColumns({"position": F.row_number().over(window).cast("long"), **columns(window)}))
+        return reduce(add_columns(part.withColumn("position", F.row_number().over(window)), window))
 
     def in_blocks(part: DataFrame) -> DataFrame:
         block_rows = max(SERIES_ROWS.get(rows.sparkSession), width)
         home = floor_div(F.col("position"), block_rows)
         last_reached = floor_div(F.col("position") + (width - 1), block_rows)
         blocks = numbered(part, [key], order).withColumn("_block", F.explode(F.sequence(home, last_reached)))
-        framed = blocks.withColumns(columns(Window.partitionBy(key, "_block").orderBy("position")))
+        framed = add_columns(blocks, Window.partitionBy(key, "_block").orderBy("position"))
         return reduce(framed.where(F.col("_block") == home).drop("_block", "group_size"))
 
     hot = hot_keys(rows, key)

@@ -25,7 +25,8 @@ def route_visits(log: DataFrame) -> DataFrame:
 
 def traffic_by_minute(visits: DataFrame) -> DataFrame:
     """The exact number of distinct requests and clients per minute and route."""
-    per_client = visits.distinct().groupBy("minute_start", "route", "client_key").count()
+    client_minute = ["minute_start", "route", "client_key"]
+    per_client = visits.select(*client_minute, "request_id").distinct().groupBy(*client_minute).count()
     return per_client.groupBy("minute_start", "route").agg(
         F.sum("count").alias("requests"), F.count("*").alias("client_count")
     )

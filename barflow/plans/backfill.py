@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import compact_prices
 from barflow.operators.merge import upsert_prices
 from barflow.operators.records import batch_report, conform_records, last_records, net_of_batches, split_refused_batches
-from barflow.plans.refresh import ALL_INDICATORS, new_run_id, refresh
+from barflow.plans.refresh import INDICATOR_STAGES, new_run_id, refresh
 from barflow.session import materialize
 from barflow.sources.store import Store
 
@@ -49,7 +49,7 @@ def upsert_whole_batches(store: Store, records: DataFrame, run_id: str | None =
 def apply_corrections(store: Store, records: DataFrame, now: datetime | None = None, run_id: str | None = None) -> str:
     """Merge staged records and recompute the indicators of just the symbols they name; returns the run id."""
     run_id = run_id or new_run_id()
-    return refresh(store, now, run_id, symbols=upsert_records(store, records, run_id), stages=[ALL_INDICATORS])
+    return refresh(store, now, run_id, symbols=upsert_records(store, records, run_id), stages=INDICATOR_STAGES)
 
 
 def compact(store: Store, prices: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from barflow.functions.dates import day_of, utc_now
 from barflow.operators.feeds import last_arrivals, read_feeds
 from barflow.operators.merge import upsert_prices
 from barflow.operators.universe import ingest_lookback, planned_bars, symbol_universe
-from barflow.plans.refresh import STAGE_BY_STAGE, Stage, new_run_id, refresh
+from barflow.plans.refresh import ALL_STAGES, Stage, new_run_id, refresh
 from barflow.sources.inputs import read_input
 from barflow.sources.store import Store
 
@@ -39,13 +39,13 @@ def keep_failed_fetches(store: Store, failed: DataFrame, run_id: str) -> None:
     store.failed_fetches.replace_partitions(new.withColumn("run_id", F.lit(run_id)))
 
 
-def load_feeds(store: Store, feeds: Feeds, now: datetime, run_id: str) -> int:
-    """Upsert the bars that the configured symbols lack; returns how many. A failed fetch is set aside whole."""
+def load_feeds(store: Store, feeds: Feeds, now: datetime, run_id: str) -> None:
+    """Upsert the bars that the configured symbols lack. A failed fetch is set aside whole."""
     today = day_of(now)
     lookbacks = ingest_lookback(symbol_universe(feeds.symbol_lists), store.prices.read(), today)
     bars, failed = read_feeds(feeds.stock_history, feeds.crypto_payloads, now)
     keep_failed_fetches(store, failed, run_id)
-    return store.prices.merge(last_arrivals(planned_bars(bars, lookbacks, today)), upsert_prices)
+    store.prices.merge(last_arrivals(planned_bars(bars, lookbacks, today)), upsert_prices)
 
 
 def daily_load(
@@ -53,7 +53,7 @@ def daily_load(
     feeds: Feeds,
     now: datetime | None = None,
     run_id: str | None = None,
-    stages: Sequence[Stage] = STAGE_BY_STAGE,
+    stages: Sequence[Stage] = ALL_STAGES,
 ) -> str:
     """Load the feeds and refresh the store, even if nothing was new; returns the run id.
 

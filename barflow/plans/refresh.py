@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -68,13 +69,7 @@ def _log_findings(run: Run) -> int:
 
 
 def _merge(run: Run, columns: DataFrame) -> int:
-    return run.store.indicators.upsert(columns.withColumn("calculated_at", instant(run.now)))
-
-
-def _merge_all(run: Run) -> int:
-    """What the four indicator stages leave behind, from one scan and one rewrite of the table."""
-    rows = indicators.technical_indicators(run.in_scope(run.prices), run.now)
-    return run.store.indicators.upsert(rows, keep_if_null=[*RSI_COLUMNS, *MACD_COLUMNS, *BAND_COLUMNS])
+    return run.store.indicators.upsert(columns.withColumn("calculated_at", instant(run.now)))["date"]
 
 
 QUALITY = Stage(audit.QUALITY_STAGE, _log_findings)
@@ -82,25 +77,23 @@ AVERAGES = Stage(audit.AVERAGES_STAGE, lambda run: _merge(run, indicators.moving
 RSI = Stage(audit.RSI_STAGE, lambda run: _merge(run, indicators.rsi(run.in_scope(run.prices))))
 MACD = Stage(audit.MACD_STAGE, lambda run: _merge(run, indicators.macd(run.in_scope(run.store.indicators.read()))))
 BANDS = Stage(audit.BANDS_STAGE, lambda run: _merge(run, indicators.bollinger_bands(run.in_scope(run.prices))))
-ALL_INDICATORS = Stage("all_indicators", _merge_all)
 
-# Each indicator succeeds or fails on its own.
-STAGE_BY_STAGE = (QUALITY, AVERAGES, RSI, MACD, BANDS)
-# The same tables for a quarter of the writing, but the indicators succeed or fail together.
-SINGLE_PASS = (QUALITY, ALL_INDICATORS)
+INDICATOR_STAGES = (AVERAGES, RSI, MACD, BANDS)
+ALL_STAGES = (QUALITY, *INDICATOR_STAGES)
 
 
-def _log_outcome(run: Run, stage: Stage, started_at: datetime, rows: int | None, error: str | None) -> None:
-    outcome = run.store.spark.range(1, numPartitions=1).select(
+def _log_outcome(run: Run, started_at: datetime, rows: Mapping[Stage, int | None], error: str | None = None) -> None:
+    """Append an audit row for each stage in ``rows``."""
+    counts = [F.struct(F.lit(stage.name), F.lit(count).cast("long")) for stage, count in rows.items()]
+    outcomes = run.store.spark.range(1, numPartitions=1).select(
         F.lit(run.run_id).alias("run_id"),
-        F.lit(stage.name).alias("procedure_name"),
+        F.inline(F.array(*counts)).alias("procedure_name", "rows_merged"),
         instant(started_at).alias("started_at"),
         instant(utc_now()).alias("finished_at"),
-        F.lit(rows).alias("rows_merged"),
         F.lit(audit.SUCCESS if error is None else audit.ERROR).alias("status"),
         F.lit(error).alias("error_message"),
     )
-    run.store.audit_log.append_row(audit.with_durations(outcome))
+    run.store.audit_log.append_few(audit.with_durations(outcomes))
 
 
 def run_stage(run: Run, stage: Stage) -> None:
@@ -110,11 +103,36 @@ def run_stage(run: Run, stage: Stage) -> None:
         rows = stage.work(run)
     except Exception as error:
         logger.exception("stage %s of run %s failed", stage.name, run.run_id)
-        _log_outcome(run, stage, started_at, None, str(error) or type(error).__name__)
+        _log_outcome(run, started_at, {stage: None}, str(error) or type(error).__name__)
         if stage.name != audit.QUALITY_STAGE:
             raise StageFailed(stage.name) from error
     else:
-        _log_outcome(run, stage, started_at, rows, None)
+        _log_outcome(run, started_at, {stage: rows})
+
+
+def run_indicators_together(run: Run) -> None:
+    """Leave the table and audit rows of all four indicator stages, from one scan and one rewrite instead of four.
+
+    The audit rows share their times. A failure is raised and not logged, as it is no one stage's.
+    """
+    started_at = utc_now()
+    rows = indicators.technical_indicators(run.in_scope(run.prices), run.now)
+    # These columns are null on exactly the days that their stage does not yield, and so leaves alone.
+    values = run.store.indicators.upsert(rows, keep_if_null=[*RSI_COLUMNS, *MACD_COLUMNS, *BAND_COLUMNS])
+    yielded = {AVERAGES: values["date"], RSI: values["rsi_14"], MACD: values["macd"], BANDS: values["bb_upper"]}
+    _log_outcome(run, started_at, yielded)
+
+
+def _run_stages(run: Run, stages: tuple[Stage, ...], single_pass: bool) -> None:
+    for done, stage in enumerate(stages):
+        if single_pass and stages[done:] == INDICATOR_STAGES:
+            try:
+                run_indicators_together(run)
+                return
+            except Exception:
+                logger.exception("the indicators of run %s failed together; trying them one by one", run.run_id)
+        with suppress(StageFailed):
+            run_stage(run, stage)
 
 
 def refresh(
@@ -122,26 +140,23 @@ def refresh(
     now: datetime | None = None,
     run_id: str | None = None,
     symbols: DataFrame | None = None,
-    stages: Sequence[Stage] = STAGE_BY_STAGE,
+    stages: Sequence[Stage] = ALL_STAGES,
+    single_pass: bool = True,
 ) -> str:
     """Check the stored prices and recompute their indicators; returns the run id.
 
     A failed stage is logged and the others still run; nothing is raised. ``symbols`` limits the
-    indicators, but not the checks, to the symbols in its ``symbol`` column.
+    indicators, but not the checks, to the symbols in its ``symbol`` column. With ``single_pass`` the
+    indicator stages run together, and one by one only if that fails. Turn it off to time each of them.
     """
     if symbols is not None:
         symbols = broadcast_if_small(symbols.select("symbol").distinct())
     run = Run(store, store.prices.read(), run_id or new_run_id(), now or utc_now(), symbols)
 
     logged = run_log(store, run.run_id).agg(F.collect_set("procedure_name")).first()[0]
-    for stage in stages:
-        if stage.name not in logged:
-            try:
-                run_stage(run, stage)
-            except StageFailed:
-                continue
+    _run_stages(run, tuple(stage for stage in stages if stage.name not in logged), single_pass)
     if audit.WHOLE_RUN not in logged:
-        store.audit_log.append_row(audit.closing_rows(run_log(store, run.run_id)))
+        store.audit_log.append_few(audit.closing_rows(run_log(store, run.run_id)))
     return run.run_id
 
 

@@ -9,16 +9,16 @@ from barflow.operators.watchlists import clean_edits, edited_lists, without_null
 from barflow.sources.store import Store
 
 
-def import_watchlists(store: Store, watchlists: DataFrame) -> int:
-    """Store whole lists, replacing those of the same users; returns how many."""
-    return store.watchlists.upsert(without_null_lists(watchlists))
+def import_watchlists(store: Store, watchlists: DataFrame) -> None:
+    """Store whole lists, replacing those of the same users."""
+    store.watchlists.upsert(without_null_lists(watchlists))
 
 
-def edit_watchlists(store: Store, typed_edits: DataFrame) -> int:
-    """Apply a log of adds and removes; returns the number of users it touched."""
-    return store.watchlists.upsert(edited_lists(store.watchlists.read(), clean_edits(typed_edits)))
+def edit_watchlists(store: Store, typed_edits: DataFrame) -> None:
+    """Apply a log of adds and removes to the stored lists."""
+    store.watchlists.upsert(edited_lists(store.watchlists.read(), clean_edits(typed_edits)))
 
 
-def apply_requests(store: Store, log: DataFrame) -> int:
-    """Apply the writes of a request log that passed sign-in and both limits; returns the users touched."""
-    return store.watchlists.upsert(edited_lists(store.watchlists.read(), admitted_edits(log)))
+def apply_requests(store: Store, log: DataFrame) -> None:
+    """Apply the writes of a request log that passed sign-in and both limits."""
+    store.watchlists.upsert(edited_lists(store.watchlists.read(), admitted_edits(log)))

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import audit, indicators
-from barflow.plans.refresh import ALL_INDICATORS, AVERAGES, BANDS, MACD, RSI, Run, Stage, refresh, run_stage
+from barflow.plans.refresh import AVERAGES, BANDS, MACD, RSI, Run, Stage, refresh, run_indicators_together, run_stage
 from barflow.queries.snapshot import NOW, RUN_ID, empty_store, store_with_prices
 from barflow.sources.inputs import read_input
 from barflow.sources.schemas import AVERAGE_COLUMNS, BAND_COLUMNS, BAR_KEY, MACD_COLUMNS, RSI_COLUMNS
 
 
-def _stored_by(spark: SparkSession, data_dir: str, *stages: Stage, now: datetime = NOW) -> DataFrame:
+def _stored_by(spark: SparkSession, data_dir: str, *stages: Stage) -> DataFrame:
     """The indicator table of a new store after running audited ``stages`` over the folder's prices."""
-    run = Run(empty_store(spark), read_input(spark, data_dir, "raw_prices"), RUN_ID, now)
+    run = Run(empty_store(spark), read_input(spark, data_dir, "raw_prices"), RUN_ID, NOW)
     for stage in stages:
         run_stage(run, stage)
     return run.store.indicators.read()
@@ -58,13 +58,15 @@ def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technical_indicators(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The stored table of all eleven indicators."""
-    return _stored_by(spark, data_dir, ALL_INDICATORS, now=now)
+    run = Run(empty_store(spark), read_input(spark, data_dir, "raw_prices"), RUN_ID, now)
+    run_indicators_together(run)
+    return run.store.indicators.read()
 
 
 def refresh_all(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The audit log of a whole refresh: the quality checks, four indicator stages and the run itself."""
+    """The audit log of a refresh that runs and times the quality checks and the four indicator stages in turn."""
     store = store_with_prices(spark, data_dir)
-    refresh(store, now)
+    refresh(store, now, single_pass=False)
     return store.audit_log.read()
 
 

@@ -37,6 +37,10 @@ def session_builder(app_name: str = "barflow") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Windows cost much per byte, so even small shuffle partitions are worth a task of their own.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128KB")
+        # A load or a micro-batch runs many small plans, whose compiled code should outlast one cycle.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -95,46 +95,46 @@ class Table:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the top-level folders into which ``rows`` fall."""
-        return self._count_and_locate(rows)[1]
+        return self._locate(rows)[0]
 
     def append(self, rows: DataFrame, tasks: int | None = None) -> None:
         """Add ``rows``. ``tasks`` fixes the number of writers, for few rows that go to many folders."""
         self._write(self._clustered(rows, tasks), "append")
 
-    def append_row(self, row: DataFrame) -> None:
-        """Add a single row, which needs no shuffle."""
-        self._write(self._with_folders(conform(row, self.spec.schema)), "append")
+    def append_few(self, rows: DataFrame) -> None:
+        """Add a handful of rows, which are not worth a shuffle."""
+        self._write(self._with_folders(conform(rows, self.spec.schema)), "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders they fall into. Doing so twice changes nothing."""
         self._write(self._clustered(rows), "overwrite")
 
-    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Replace the folders that ``source`` touches by ``combine(their rows, source)``; counts the source."""
+    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the folders that ``source`` touches by ``combine(their rows, source)``."""
         source = materialize(conform(source, self.spec.schema))
-        count, stored = self._count_and_locate(source)
-        if count:
+        stored, values = self._locate(source, self.spec.cluster_by)
+        if any(values.values()):
             self.replace_partitions(combine(stored, source))
-        return count
 
-    def upsert(self, source: DataFrame, keep_if_null: Collection[str] = ()) -> int:
-        """Merge the columns of ``source`` into a table with one row per key; counts the source."""
+    def upsert(self, source: DataFrame, keep_if_null: Collection[str] = ()) -> dict[str, int]:
+        """Merge the columns of ``source`` into a table with one row per key; counts the values in each."""
         source = materialize(conform(source, StructType([self.spec.schema[name] for name in source.columns])))
-        count, stored = self._count_and_locate(source)
-        if count:
+        stored, values = self._locate(source, source.columns)
+        if any(values.values()):
             keys = self._sort_order
             merged = upsert_columns(self._with_folders(stored), self._with_folders(source), keys, keep_if_null)
             self._write(merged.sortWithinPartitions(*keys), "overwrite")
-        return count
+        return values
 
     @property
     def _sort_order(self) -> list[str]:
         return [*self.spec.partition_names, *self.spec.cluster_by]
 
-    def _count_and_locate(self, rows: DataFrame) -> tuple[int, DataFrame]:
+    def _locate(self, rows: DataFrame, counted: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
+        """From one pass over ``rows``: the stored rows of their folders, and the values in the ``counted`` columns."""
         top = self.spec.partitions[0]
-        count, folders = rows.agg(F.count("*"), F.collect_set(top.column())).first()
-        return count, self.read(F.col(top.name).isin(folders))
+        folders, *counts = rows.agg(F.collect_set(top.column()), *map(F.count, counted)).first()
+        return self.read(F.col(top.name).isin(folders)), dict(zip(counted, counts, strict=True))
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({partition.name: partition.column() for partition in self.spec.partitions})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from barflow.operators.serving import latest_indicators
 from barflow.operators.skew import broadcast_if_small, lookup_join
 from barflow.plans.backfill import screen_records
 from barflow.plans.load import keep_failed_fetches
-from barflow.plans.refresh import SINGLE_PASS, Stage, refresh
+from barflow.plans.refresh import refresh
 from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY, DATE, DOUBLE, INDICATOR_COLUMNS, LONG, STRING, schema
 from barflow.sources.store import Store
@@ -62,11 +61,7 @@ def _apply_records(store: Store, batch: MicroBatch) -> DataFrame | None:
 
 
 def ingest_stream(
-    store: Store,
-    records: DataFrame,
-    now: datetime | None = None,
-    stages: Sequence[Stage] = SINGLE_PASS,
-    interval: str | None = None,
+    store: Store, records: DataFrame, now: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Validate and upsert staged records as they come, with an audited refresh after every batch.
 
@@ -74,7 +69,7 @@ def ingest_stream(
     """
 
     def apply(batch: MicroBatch) -> None:
-        refresh(store, now, batch.run_id, symbols=_apply_records(store, batch), stages=stages)
+        refresh(store, now, batch.run_id, symbols=_apply_records(store, batch))
 
     return start(store, "ingest", records, apply, interval)
 
