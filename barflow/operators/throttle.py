@@ -8,14 +8,14 @@ count can express. Yet almost no event needs that chain:
    ``limit`` events together, all of the slot's events are admitted, whatever happened earlier.
 2. That cuts a key's events into independent *bursts*. Only bursts of more than ``limit`` events are
    replayed, all in parallel, so a busy key is spread over as many tasks as it has bursts.
-3. A burst too long for one task is replayed in *legs* of bounded size, each led in by the last
-   admissions before it.
+3. A long burst is sorted and numbered by many tasks, and its bare times are packed into arrays. Only
+   the walk from one admission to the next is sequential. It goes over these packs in *legs* of bounded
+   size, each led in by the last admissions before it, and yields at most ``limit`` rows per window.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import MICROS_PER_SECOND, floor_div, time_slot
 from barflow.operators.skew import broadcast_if_small, lookup_join, numbered
-from barflow.session import BURST_ROWS, fresh_folder, materialize
+from barflow.session import BURST_ROWS, LEG_ROWS, fresh_folder, write_and_reread
 
 _BURST = ["key", "burst"]
 _ORDER = ["micros", "id"]
@@ -72,35 +72,53 @@ def _crowded_slots(events: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _replay(bursts: DataFrame, rate: RateLimit) -> DataFrame:
-    """Decide bursts, or legs of them, that each fit a task."""
+def _reject_in_short(bursts: DataFrame, rate: RateLimit) -> DataFrame:
+    """The rejected ids of bursts that each fit a task."""
 
-    def decide(burst: pa.Table) -> pa.Table:
+    def rejected(burst: pa.Table) -> pa.Table:
         burst = burst.sort_by([(name, "ascending") for name in _ORDER])
-        return burst.append_column("admitted", pa.array(rate.admits(burst["micros"].to_numpy())))
+        return burst.select(["id"]).filter(~rate.admits(burst["micros"].to_numpy()))
 
-    bursts = bursts.select(*_BURST, *_ORDER)
-    return bursts.groupBy(*_BURST).applyInArrow(decide, bursts.withColumn("admitted", F.lit(True)).schema)
+    return bursts.groupBy(*_BURST).applyInArrow(rejected, bursts.select("id").schema)
 
 
-def _replay_in_legs(bursts: DataFrame, rate: RateLimit, leg_rows: int) -> DataFrame:
-    """Decide long bursts leg by leg. Legs of different bursts run side by side."""
-    spark = bursts.sparkSession
-    folder = fresh_folder(spark, "legs")
-    legs = numbered(bursts, _BURST, _ORDER).select(
-        *_BURST, *_ORDER, floor_div(F.col("position") - 1, leg_rows).alias("leg")
+def _admit_from_packs(packs: DataFrame, rate: RateLimit) -> DataFrame:
+    """The ``position`` and time of each admission, from packs of ``times`` that begin at a ``position``."""
+
+    def admitted(leg: pa.Table) -> pa.Table:
+        leg = leg.sort_by("position")
+        times = leg["times"].combine_chunks()
+        micros, offsets = times.flatten().to_numpy(), times.offsets.to_numpy()
+        events = np.flatnonzero(rate.admits(micros))
+        pack = np.searchsorted(offsets, events, "right") - 1
+        found = {"position": leg["position"].to_numpy()[pack] + events - offsets[pack], "micros": micros[events]}
+        return pa.table({name: leg[name].take(pack) for name in _BURST} | found)
+
+    schema = packs.select(*_BURST, "position", F.col("times")[0].alias("micros")).schema
+    return packs.groupBy(*_BURST).applyInArrow(admitted, schema)
+
+
+def _reject_in_long(bursts: DataFrame, rate: RateLimit) -> DataFrame:
+    """The rejected ids of bursts of any length. Legs of different bursts run side by side."""
+    spark, position = bursts.sparkSession, F.col("position")
+    folder = fresh_folder(spark, "long-bursts")
+    ranked = numbered(bursts, _BURST, _ORDER)
+    packs = (
+        ranked.withColumn("leg", floor_div(position - 1, LEG_ROWS.get(spark)))
+        .groupBy(*_BURST, "leg", floor_div(position, BURST_ROWS.get(spark)))
+        .agg(F.min(position).alias("position"), F.sort_array(F.collect_list("micros")).alias("times"))
+        .select(*_BURST, "position", "times", "leg")
     )
-    legs.write.parquet(folder, partitionBy="leg")
-    legs = spark.read.schema(legs.schema).parquet(folder)
+    packs = write_and_reread(packs, f"{folder}/packs", "leg")
 
-    age = F.row_number().over(Window.partitionBy(*_BURST).orderBy(*map(F.desc, _ORDER)))
-    lead_in, decided = legs.drop("leg").limit(0), []
-    for leg in range(legs.agg(F.max("leg")).first()[0] + 1):
-        replayed = materialize(_replay(legs.where(F.col("leg") == leg).drop("leg").unionByName(lead_in), rate))
-        lead_in = replayed.where("admitted").withColumn("age", age).where(F.col("age") <= rate.limit)
-        lead_in = lead_in.select(*_BURST, *_ORDER)
-        decided.append(replayed)
-    return reduce(DataFrame.unionByName, decided)
+    age = F.row_number().over(Window.partitionBy(*_BURST).orderBy(position.desc()))
+    lead_in = packs.drop("leg").limit(0)
+    for leg in range(packs.agg(F.max("leg")).first()[0] + 1):
+        times = packs.where(F.col("leg") == leg).drop("leg").unionByName(lead_in)
+        admitted = write_and_reread(_admit_from_packs(times, rate), f"{folder}/admitted/leg={leg}")
+        last_admitted = admitted.withColumn("age", age).where(F.col("age") <= rate.limit)
+        lead_in = last_admitted.select(*_BURST, position, F.array("micros").alias("times"))
+    return ranked.join(spark.read.parquet(f"{folder}/admitted"), [*_BURST, "position"], "left_anti").select("id")
 
 
 def rejections(events: DataFrame, rate: RateLimit, key: str, ts: str, event_id: str) -> DataFrame:
@@ -120,12 +138,11 @@ def rejections(events: DataFrame, rate: RateLimit, key: str, ts: str, event_id:
     def events_of(chosen: DataFrame) -> DataFrame:
         return lookup_join(slots, chosen, ["key", "slot"]).select(*_BURST, *_ORDER).distinct()
 
-    leg_rows = BURST_ROWS.get(events.sparkSession)
-    too_long = F.col("burst_rows") > leg_rows
-    decided = _replay(events_of(crowded.where(~too_long)), rate)
-    if not crowded.where(too_long).isEmpty():
-        decided = decided.unionByName(_replay_in_legs(events_of(crowded.where(too_long)), rate, leg_rows))
-    return decided.where(~F.col("admitted")).select(F.col("id").alias(event_id))
+    is_long = F.col("burst_rows") > BURST_ROWS.get(events.sparkSession)
+    rejected = _reject_in_short(events_of(crowded.where(~is_long)), rate)
+    if not crowded.where(is_long).isEmpty():
+        rejected = rejected.union(_reject_in_long(events_of(crowded.where(is_long)), rate))
+    return rejected.toDF(event_id)
 
 
 def with_verdict(events: DataFrame, rejected: DataFrame, name: str = "admitted") -> DataFrame:

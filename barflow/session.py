@@ -20,10 +20,12 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A symbol with more rows than this is cut into blocks. The default is over 50 years of daily bars.
-SERIES_ROWS = Setting("spark.barflow.seriesRows", 20_000)
-# The most requests of one client that a single task decides.
-BURST_ROWS = Setting("spark.barflow.burstRows", 2_000_000)
+# A symbol with more rows than this is cut into blocks of this size. The default is 40 years of weekdays.
+SERIES_ROWS = Setting("spark.barflow.seriesRows", 10_000)
+# A client's burst of more requests than this is sorted by many tasks, and its times are packed.
+BURST_ROWS = Setting("spark.barflow.burstRows", 10_000)
+# How many packed times of such a burst one task walks over, at 8 bytes each.
+LEG_ROWS = Setting("spark.barflow.legRows", 25_000_000)
 # A watchlist with more entries than this is cut into tiles before its symbols are paired.
 TILE_ENTRIES = Setting("spark.barflow.tileEntries", 256)
 # The largest measured lookup table that is broadcast.
@@ -73,3 +75,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_reread(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as a new Parquet table, of which later steps can read just a part."""
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,11 +17,13 @@ from barflow.operators.throttle import RateLimit
 from barflow.queries import requests as queries
 from barflow.queries import streams, watchlists
 from barflow.queries.sql import statement
-from barflow.session import BURST_ROWS, SERIES_ROWS
+from barflow.session import BURST_ROWS, LEG_ROWS, SERIES_ROWS
 from barflow.sources.schemas import PRICES
 from tests import brute_force
 from tests.helpers import MANY_TASKS, bar, day, request_log, rows, second, settings, table, values
 
+IN_LEGS = {**MANY_TASKS, BURST_ROWS.key: 40, LEG_ROWS.key: 90}
+
 
 def test_client_keys(spark):
     cases = [(" A , b", "h"), (" ", "h"), (",a", "h"), ("", " h"), (None, "h"), ("", ""), (None, None)]
@@ -72,7 +74,7 @@ def test_deciding_a_quota_at_a_time_equals_deciding_one_by_one(quarter_minutes,
     assert RateLimit(limit).admits(np.array(times, dtype=np.int64) * 10**6).tolist() == list(expected.values())
 
 
-@pytest.mark.parametrize("changes", [{}, {**MANY_TASKS, BURST_ROWS.key: 90}], ids=["whole bursts", "in legs"])
+@pytest.mark.parametrize("changes", [{}, IN_LEGS], ids=["whole bursts", "in legs"])
 def test_bursts_and_legs_do_not_change_a_decision(spark, changes):
     rng = random.Random(4)
     times = {
