@@ -25,10 +25,9 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """
     mark = F.xxhash64(text)
     schema = ", ".join(f"`{name}`: variant" for name in fields)
-    marked = F.concat(F.lit("[["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]]"))
-    parsed = F.from_json(marked, f"array<array<struct<{schema}, {_END_MARK}: bigint>>>", _STRICT)
-    complete = F.filter(parsed, lambda items: F.get(items, 1)[_END_MARK] == mark)
-    return F.get(F.get(complete, 0), 0)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    items = F.from_json(marked, f"array<struct<{schema}, {_END_MARK}: bigint>>", _STRICT)
+    return F.when((F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == mark), F.get(items, 0))
 
 
 def is_missing(value: Column) -> Column:

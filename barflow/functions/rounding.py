@@ -66,6 +66,14 @@ def round_array(units: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(size + (0.5 + np.minimum(size * _RELATIVE_ERROR, _MAX_SLACK))), units) + 0.0
 
 
+def round_half_even(value: Column, places: int) -> Column:
+    """What ``bround`` gives, but going through a decimal only for the few values near a tie."""
+    scale = 10.0**places
+    whole = F.rint(value * scale)
+    is_clear = F.abs(value * scale - whole) + F.abs(whole) * _RELATIVE_ERROR < 0.5 - _MAX_SLACK
+    return F.when(is_clear, whole / scale + 0.0).otherwise(F.bround(value, places))
+
+
 def difference(left: Column, right: Column) -> Column:
     """``left - right``, and exactly zero where the two differ only by floating-point error."""
     delta = left - right

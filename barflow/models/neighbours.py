@@ -24,8 +24,6 @@ from barflow.session import materialize
 _CELLS_JOINED = 4
 # Bounds the centres, which every task gets a copy of.
 _MAX_CELLS = 4096
-# Centres are no better for having seen more series than this each. Every series is still assigned and searched.
-_TRAINING_ROWS_PER_CELL = 256
 # A cell that holds every symbol, so that one whose own cells are tiny still finds enough neighbours.
 _EVERYONE = -1
 
@@ -57,9 +55,8 @@ def _nearest_cells(vectors: DataFrame, block_rows: int, seed: int) -> Column:
     if symbols <= block_rows:
         return F.array().cast("array<int>")
     cells = min(symbols * (_CELLS_JOINED + 1) // block_rows, _MAX_CELLS)
-    training = vectors.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / symbols), seed)
     model = KMeans(k=cells, seed=seed, initMode="random", maxIter=5, distanceMeasure="cosine").fit(
-        training.select(array_to_vector(F.col("vector")).alias("features"))
+        vectors.select(array_to_vector(F.col("vector")).alias("features"))
     )
     centres = vectors.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
 

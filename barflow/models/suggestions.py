@@ -26,8 +26,8 @@ def _best_unwatched(candidates: DataFrame, watchlists: DataFrame, count: int) ->
 
 def _popular_candidates(watchlists: DataFrame, count: int) -> DataFrame:
     """For each user just enough of the most watched symbols that ``count`` of them are not on their list."""
-    counts = watcher_counts(watchlists).withColumn("fewer_watchers", -F.col("watchers"))
-    chart = numbered(counts, [], ["fewer_watchers", "symbol"]).select("position", "symbol")
+    counts = watcher_counts(watchlists).withColumns({"chart": F.lit("all"), "fewer_watchers": -F.col("watchers")})
+    chart = numbered(counts, ["chart"], ["fewer_watchers", "symbol"]).select("position", "symbol")
     length = F.size(F.array_distinct(F.array_compact("symbols"))).cast("long")
     wanted = watchlists.where(length > 0).select("uid", F.explode(F.sequence(F.lit(1), length + count)).alias("position"))
     return lookup_join(wanted, chart, ["position"]).select("uid", "symbol", (1 / F.col("position")).alias("score"))

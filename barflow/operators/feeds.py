@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import SECONDS_PER_DAY, instant, parse_day
 from barflow.functions.json_values import as_number, parse_object
-from barflow.functions.rounding import PRICE_PLACES, VOLUME_PLACES, nan_to_null
+from barflow.functions.rounding import PRICE_PLACES, VOLUME_PLACES, nan_to_null, round_half_even
 from barflow.functions.text import clean_symbol
 from barflow.operators.bars import compact_prices
 from barflow.operators.merge import dedupe_keep_last
@@ -35,7 +35,7 @@ def parse_stock_feed(history: DataFrame, now: datetime) -> DataFrame:
         clean_symbol("symbol").alias("symbol"),
         F.lit(STOCK).alias("asset_type"),
         parse_day(F.substring("date", 1, len("yyyy-MM-dd"))).alias("date"),
-        *[F.bround(nan_to_null(name), PRICE_PLACES).alias(name) for name in OHLC],
+        *[round_half_even(nan_to_null(name), PRICE_PLACES).alias(name) for name in OHLC],
         nan_to_null("volume").alias("volume"),
         instant(now).alias("ingested_at"),
     )
@@ -114,8 +114,8 @@ def parse_crypto_feed(payloads: DataFrame, now: datetime) -> DataFrame:
         "symbol",
         F.lit(CRYPTO).alias("asset_type"),
         F.date_from_unix_date(F.floor(millis / (SECONDS_PER_DAY * 1000)).try_cast("int")).alias("date"),
-        *[F.bround(value, PRICE_PLACES).alias(name) for name in OHLC],
-        F.bround(volume, VOLUME_PLACES).alias("volume"),
+        *[round_half_even(value, PRICE_PLACES).alias(name) for name in OHLC],
+        round_half_even(volume, VOLUME_PLACES).alias("volume"),
         instant(now).alias("ingested_at"),
         F.min(point_problem).over(Window.partitionBy("payload_id")).alias("problem"),
     )

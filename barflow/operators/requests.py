@@ -68,21 +68,23 @@ def with_route(log: DataFrame) -> DataFrame:
     The symbol is upper-cased but not trimmed. A problem is ``malformed`` or ``out_of_range``.
     """
     route, days_param = F.col("route"), F.col("days_param")
-    in_path = F.split_part("path", F.lit("/"), F.lit(_SYMBOL_SEGMENT))
-    in_body = as_string(parse_object(F.col("body"), ["symbol"])["symbol"])
-    symbol = F.when(route.isin(*SYMBOL_READ_ROUTES, "list_remove"), in_path).when(route == "list_add", in_body)
+    in_path = F.substring_index(F.substring_index("path", "/", _SYMBOL_SEGMENT), "/", -1)
+    symbol = F.when(route.isin(*SYMBOL_READ_ROUTES, "list_remove"), in_path).otherwise(as_string(F.col("_sent.symbol")))
 
     takes_days = route.isin(*HISTORY_ROUTES)
     is_number = days_param.rlike(r"\A[+-]?[0-9]+\z")
-    number = F.when(days_param.isNull(), DEFAULT_DAYS).when(is_number, days_param.try_cast("int"))
-    problem = (
-        F.when((route == "list_add") & F.col("symbol").isNull(), "malformed")
-        .when(takes_days & F.col("days").isNull(), F.when(is_number, "out_of_range").otherwise("malformed"))
+    number = days_param.try_cast("int")
+    days = F.when(days_param.isNull(), DEFAULT_DAYS).when(is_number & number.between(MIN_DAYS, MAX_DAYS), number)
+    days_problem = F.when(is_number, "out_of_range").otherwise("malformed")
+    problem = F.when(takes_days & F.col("days").isNull(), days_problem).when(
+        (route == "list_add") & F.col("symbol").isNull(), "malformed"
     )
     return (
         log.withColumn("route", F.coalesce(*[F.when(is_route(name), name) for name in ROUTES], F.lit(NO_ROUTE)))
-        .withColumns({"symbol": F.upper(symbol), "days": F.when(takes_days & number.between(MIN_DAYS, MAX_DAYS), number)})
+        .withColumn("_sent", parse_object(F.when(route == "list_add", F.col("body")), ["symbol"]))
+        .withColumns({"symbol": F.upper(symbol), "days": F.when(takes_days, days)})
         .withColumn("problem", problem)
+        .drop("_sent")
     )
 
 

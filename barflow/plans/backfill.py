@@ -11,45 +11,57 @@ from barflow.operators.bars import compact_prices
 from barflow.operators.merge import upsert_prices
 from barflow.operators.records import batch_report, conform_records, last_records, net_of_batches, split_refused_batches
 from barflow.plans.refresh import INDICATOR_STAGES, new_run_id, refresh
-from barflow.session import materialize
+from barflow.session import materialize, staging
 from barflow.sources.store import Store
+from barflow.sources.tables import Table
 
 
-def _reject(store: Store, records: DataFrame, run_id: str | None) -> None:
-    store.rejected_records.replace_partitions(records.withColumn("run_id", F.lit(run_id or new_run_id())))
+def _keep_for_run(table: Table, rows: DataFrame, run_id: str) -> None:
+    table.replace_partitions(rows.withColumn("run_id", F.lit(run_id)))
 
 
 def screen_records(store: Store, records: DataFrame, run_id: str | None = None) -> DataFrame:
     """Conform staged records and quarantine the invalid ones with their text; returns all of them."""
     conformed = materialize(conform_records(records))
-    _reject(store, conformed.where(~F.col("valid")), run_id)
+    _keep_for_run(store.rejected_records, conformed.where(~F.col("valid")), run_id or new_run_id())
     return conformed
 
 
-def upsert_records(store: Store, records: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Merge every valid record into the price table, whatever its batch; returns the valid records."""
+def _upsert_valid(store: Store, records: DataFrame, run_id: str | None) -> DataFrame:
     conformed = screen_records(store, records, run_id)
     store.prices.merge(last_records(conformed), upsert_prices)
     return conformed.where("valid")
 
 
-def upsert_whole_batches(store: Store, records: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Merge batches all-or-nothing, in the order of their ids; returns what each did or why it was refused.
-
-    The batches are folded into one merge, so the table is rewritten once however many there are.
-    """
-    conformed = materialize(conform_records(records))
-    report = materialize(batch_report(conformed, store.prices.read()))
-    accepted, refused = split_refused_batches(conformed)
-    _reject(store, refused, run_id)
-    store.prices.merge(net_of_batches(accepted), upsert_prices)
-    return report
+def upsert_records(store: Store, records: DataFrame, run_id: str | None = None) -> None:
+    """Merge every valid record into the price table, whatever its batch, and quarantine the others."""
+    with staging(store.spark):
+        _upsert_valid(store, records, run_id)
 
 
 def apply_corrections(store: Store, records: DataFrame, now: datetime | None = None, run_id: str | None = None) -> str:
     """Merge staged records and recompute the indicators of just the symbols they name; returns the run id."""
     run_id = run_id or new_run_id()
-    return refresh(store, now, run_id, symbols=upsert_records(store, records, run_id), stages=INDICATOR_STAGES)
+    with staging(store.spark):
+        return refresh(store, now, run_id, symbols=_upsert_valid(store, records, run_id), stages=INDICATOR_STAGES)
+
+
+def upsert_whole_batches(store: Store, records: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Merge batches all-or-nothing, in the order of their ids; returns the stored report of what each did.
+
+    The batches are folded into one merge, so the table is rewritten once however many there are.
+    """
+    run_id = run_id or new_run_id()
+    of_this_run = F.col("run_id") == run_id
+    with staging(store.spark):
+        conformed = materialize(conform_records(records))
+        # A repeated run keeps its first report, which saw the prices before any of them were merged.
+        if store.batch_reports.read(of_this_run).isEmpty():
+            _keep_for_run(store.batch_reports, batch_report(conformed, store.prices.read()), run_id)
+        accepted, refused = split_refused_batches(conformed)
+        _keep_for_run(store.rejected_records, refused, run_id)
+        store.prices.merge(net_of_batches(accepted), upsert_prices)
+    return store.batch_reports.read(of_this_run).drop("run_id")
 
 
 def compact(store: Store, prices: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from barflow.operators.feeds import last_arrivals, read_feeds
 from barflow.operators.merge import upsert_prices
 from barflow.operators.universe import ingest_lookback, planned_bars, symbol_universe
 from barflow.plans.refresh import ALL_STAGES, Stage, new_run_id, refresh
+from barflow.session import staging
 from barflow.sources.inputs import read_input
 from barflow.sources.store import Store
 
@@ -43,9 +44,10 @@ def load_feeds(store: Store, feeds: Feeds, now: datetime, run_id: str) -> None:
     """Upsert the bars that the configured symbols lack. A failed fetch is set aside whole."""
     today = day_of(now)
     lookbacks = ingest_lookback(symbol_universe(feeds.symbol_lists), store.prices.read(), today)
-    bars, failed = read_feeds(feeds.stock_history, feeds.crypto_payloads, now)
-    keep_failed_fetches(store, failed, run_id)
-    store.prices.merge(last_arrivals(planned_bars(bars, lookbacks, today)), upsert_prices)
+    with staging(store.spark):
+        bars, failed = read_feeds(feeds.stock_history, feeds.crypto_payloads, now)
+        keep_failed_fetches(store, failed, run_id)
+        store.prices.merge(last_arrivals(planned_bars(bars, lookbacks, today)), upsert_prices)
 
 
 def daily_load(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barflow.functions.dates import instant, utc_now
 from barflow.operators import audit, indicators, quality
 from barflow.operators.skew import broadcast_if_small, lookup_join
-from barflow.session import materialize
+from barflow.session import materialize, staging
 from barflow.sources.schemas import BAND_COLUMNS, MACD_COLUMNS, RSI_COLUMNS
 from barflow.sources.store import Store
 
@@ -149,15 +149,15 @@ def refresh(
     indicators, but not the checks, to the symbols in its ``symbol`` column. With ``single_pass`` the
     indicator stages run together, and one by one only if that fails. Turn it off to time each of them.
     """
-    if symbols is not None:
-        symbols = broadcast_if_small(symbols.select("symbol").distinct())
-    run = Run(store, store.prices.read(), run_id or new_run_id(), now or utc_now(), symbols)
-
-    logged = run_log(store, run.run_id).agg(F.collect_set("procedure_name")).first()[0]
-    _run_stages(run, tuple(stage for stage in stages if stage.name not in logged), single_pass)
+    run_id = run_id or new_run_id()
+    logged = run_log(store, run_id).agg(F.collect_set("procedure_name")).first()[0]
+    with staging(store.spark):
+        scope = None if symbols is None else broadcast_if_small(symbols.select("symbol").distinct())
+        run = Run(store, store.prices.read(), run_id, now or utc_now(), scope)
+        _run_stages(run, tuple(stage for stage in stages if stage.name not in logged), single_pass)
     if audit.WHOLE_RUN not in logged:
-        store.audit_log.append_few(audit.closing_rows(run_log(store, run.run_id)))
-    return run.run_id
+        store.audit_log.append_few(audit.closing_rows(run_log(store, run_id)))
+    return run_id
 
 
 def run_log(store: Store, run_id: str) -> DataFrame:

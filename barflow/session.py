@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -67,17 +72,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/barflow/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, inside the current staging folder or else the shared one."""
+    parent = _staging_folder.get() or f"{shared_folder(spark)}/barflow"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+def write_and_reread(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and read them from there."""
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Within :func:`staging` they last until its end. Otherwise they are a checkpoint, left to Spark to clean.
+    """
+    if _staging_folder.get():
+        return write_and_reread(rows, fresh_folder(rows.sparkSession, "rows"))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def write_and_reread(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Like :func:`materialize`, but as a new Parquet table, of which later steps can read just a part."""
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Keep a job's intermediate results in a new folder of their own, and remove that folder at the end."""
+    own_folder = fresh_folder(spark, "staging")
+    outer = _staging_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

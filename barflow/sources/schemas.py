@@ -81,6 +81,13 @@ FAILED_FETCHES = schema(
 REJECTED_RECORDS = schema(
     required=["run_id"], run_id=STRING, record_id=LONG, batch_id=LONG, record=STRING, reason=STRING
 )
+BATCH_REPORTS = schema(
+    required=["run_id"],
+    run_id=STRING,
+    batch_id=LONG,
+    status=STRING,
+    **dict.fromkeys(["records", "invalid_records", "inserted", "updated"], LONG),
+)
 
 STOCK_HISTORY = schema(
     arrival=LONG, fetch_id=LONG, symbol=STRING, date=STRING, **dict.fromkeys(OHLCV, DOUBLE), fetched_at=TIMESTAMP

@@ -18,6 +18,7 @@ AUDIT_LOG = TableSpec("procedure_audit_log", schemas.AUDIT_LOG, [by_day("started
 WATCHLISTS = TableSpec("watchlists", schemas.WATCHLISTS, [by_hash("uid")], ["uid"])
 FAILED_FETCHES = TableSpec("failed_fetches", schemas.FAILED_FETCHES, [_BY_RUN], ["asset_type", "fetch_id"])
 REJECTED_RECORDS = TableSpec("rejected_records", schemas.REJECTED_RECORDS, [_BY_RUN], ["record_id"])
+BATCH_REPORTS = TableSpec("batch_reports", schemas.BATCH_REPORTS, [_BY_RUN], ["batch_id"])
 
 CORE_TABLES = (PRICES, INDICATORS, FINDINGS, AUDIT_LOG)
 
@@ -68,3 +69,7 @@ class Store:
     @property
     def rejected_records(self) -> Table:
         return self.table(REJECTED_RECORDS)
+
+    @property
+    def batch_reports(self) -> Table:
+        return self.table(BATCH_REPORTS)

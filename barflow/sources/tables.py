@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from barflow.functions.dates import utc_day
 from barflow.operators.merge import conform, upsert_columns
 from barflow.operators.skew import sort_by_range
-from barflow.session import materialize
+from barflow.session import materialize, staging
 from barflow.sources.schemas import DATE, INT
 
 
@@ -111,19 +111,21 @@ class Table:
 
     def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the folders that ``source`` touches by ``combine(their rows, source)``."""
-        source = materialize(conform(source, self.spec.schema))
-        stored, values = self._locate(source, self.spec.cluster_by)
-        if any(values.values()):
-            self.replace_partitions(combine(stored, source))
+        with staging(self.spark):
+            source = materialize(conform(source, self.spec.schema))
+            stored, values = self._locate(source, self.spec.cluster_by)
+            if any(values.values()):
+                self.replace_partitions(combine(stored, source))
 
     def upsert(self, source: DataFrame, keep_if_null: Collection[str] = ()) -> dict[str, int]:
         """Merge the columns of ``source`` into a table with one row per key; counts the values in each."""
-        source = materialize(conform(source, StructType([self.spec.schema[name] for name in source.columns])))
-        stored, values = self._locate(source, source.columns)
-        if any(values.values()):
-            keys = self._sort_order
-            merged = upsert_columns(self._with_folders(stored), self._with_folders(source), keys, keep_if_null)
-            self._write(merged.sortWithinPartitions(*keys), "overwrite")
+        with staging(self.spark):
+            source = materialize(conform(source, StructType([self.spec.schema[name] for name in source.columns])))
+            stored, values = self._locate(source, source.columns)
+            if any(values.values()):
+                keys = self._sort_order
+                merged = upsert_columns(self._with_folders(stored), self._with_folders(source), keys, keep_if_null)
+                self._write(merged.sortWithinPartitions(*keys), "overwrite")
         return values
 
     @property

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from barflow.session import staging
 from barflow.sources.schemas import LONG
 from barflow.sources.store import Store
 from barflow.sources.tables import Partition, Table, TableSpec, by_value
@@ -54,9 +55,14 @@ def start(
 
     The stream's progress is kept inside the store, because its batch numbers name folders there.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with staging(store.spark):
+            apply(MicroBatch(name, number, batch))
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: apply(MicroBatch(name, number, batch)))
+        rows.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()

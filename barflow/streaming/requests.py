@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.dates import MICROS_PER_SECOND
+from barflow.functions.dates import time_slot
 from barflow.operators.admission import REQUEST_LIMIT, uses_quota
 from barflow.operators.requests import distinct_requests, with_client_key
 from barflow.operators.skew import broadcast_if_small, lookup_join
@@ -43,18 +45,19 @@ def throttle_stream(
 ) -> StreamingQuery:
     """Decide each request once and append the decision to a table.
 
-    All that a batch remembers is the decisions from one window before its first request on, so its
+    All that a batch remembers is the decisions of its own minutes and the window before them, so its
     work does not grow with the stream's age. Batches in time order give exactly the decisions of the
     batch job. A late request is judged by the admissions before it, and no decision is ever revised.
     """
+    minute, minutes_back = time_slot("ts", 60), math.ceil(rate.window_seconds / 60)
 
     def apply(batch: MicroBatch) -> None:
-        first = batch.rows.agg(F.unix_micros(F.min("ts"))).first()[0]
-        if first is None:
-            return
         decisions = store.table(DECISIONS)
-        horizon = F.timestamp_micros(F.lit(first - rate.window_seconds * MICROS_PER_SECOND))
-        remembered = decisions.read_since(horizon).where(F.col(MICRO_BATCH) < batch.number)
+        in_reach = batch.rows.select(F.explode(F.sequence(minute - minutes_back, minute)).alias("minute"))
+        minutes = broadcast_if_small(in_reach.distinct())
+        days = decisions.read_around(minutes.select(F.timestamp_seconds(F.col("minute") * 60).alias("ts")))
+        earlier = days.where(F.col(MICRO_BATCH) < batch.number).withColumn("minute", minute)
+        remembered = lookup_join(earlier, minutes, ["minute"], "left_semi")
 
         arrived = with_client_key(batch.rows).select("request_id", "client_key", "ts", uses_quota().alias("uses_quota"))
         new = materialize(distinct_requests(arrived).join(remembered, "request_id", "left_anti"))
