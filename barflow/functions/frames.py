@@ -31,4 +31,5 @@ def with_trailing_means(rows: DataFrame, window: WindowSpec, value: str, lengths
         known.append(length)
 
     values = {n: F.col("_values_so_far") - F.lag("_values_so_far", n, 0).over(window) for n in known}
-    return summed.select(*rows.columns, *[F.try_divide(f"_sum_{n}", values[n]).alias(name) for name, n in lengths.items()])
+    means = [F.try_divide(f"_sum_{n}", values[n]).alias(name) for name, n in lengths.items()]
+    return summed.select(*rows.columns, *means)

@@ -84,8 +84,8 @@ def similar_symbols(
         np.fill_diagonal(similarity, -np.inf)
         best = np.argsort(-similarity, axis=1)[:, : min(neighbours, len(block) - 1)]
         own, other = np.indices(best.shape)[0].ravel(), best.ravel()
-        names = block["symbol"]
-        return pa.table({"symbol": names.take(own), "neighbour": names.take(other), "similarity": similarity[own, other]})
+        names, found = block["symbol"], similarity[own, other]
+        return pa.table({"symbol": names.take(own), "neighbour": names.take(other), "similarity": found})
 
     if block_rows < 2 * (neighbours + 1):
         raise ValueError("a block must hold twice as many symbols as a symbol and its neighbours")

@@ -29,7 +29,8 @@ def _popular_candidates(watchlists: DataFrame, count: int) -> DataFrame:
     counts = watcher_counts(watchlists).withColumns({"chart": F.lit("all"), "fewer_watchers": -F.col("watchers")})
     chart = numbered(counts, ["chart"], ["fewer_watchers", "symbol"]).select("position", "symbol")
     length = F.size(F.array_distinct(F.array_compact("symbols"))).cast("long")
-    wanted = watchlists.where(length > 0).select("uid", F.explode(F.sequence(F.lit(1), length + count)).alias("position"))
+    positions = F.sequence(F.lit(1), length + count)
+    wanted = watchlists.where(length > 0).select("uid", F.explode(positions).alias("position"))
     return lookup_join(wanted, chart, ["position"]).select("uid", "symbol", (1 / F.col("position")).alias("score"))
 
 
@@ -70,7 +71,7 @@ def watchlist_suggestions(watchlists: DataFrame, count: int = 5) -> DataFrame:
 def hit_rates(suggestions: DataFrame, watchlists: DataFrame, typed_edits: DataFrame, count: int = 5) -> DataFrame:
     """How often users went on to add a suggested symbol, for the model and for the most watched symbols.
 
-    A user is judged if they got suggestions and added some watched symbol that was not on their list.
+    A user is rated if they got suggestions and added some watched symbol that was not on their list.
     """
     adds = clean_edits(typed_edits).where(F.col("edit_type") == ADD).select("uid", "symbol").distinct()
     new_adds = adds.join(watched_symbols(watchlists), ["uid", "symbol"], "left_anti")
@@ -85,6 +86,6 @@ def hit_rates(suggestions: DataFrame, watchlists: DataFrame, typed_edits: DataFr
         .groupBy("method", "uid")
         .agg(F.bool_or("is_hit").alias("is_hit"))
         .groupBy("method")
-        .agg(F.count("*").alias("judged_users"), F.count("is_hit").alias("hits"))
-        .withColumn("hit_rate", F.col("hits") / F.col("judged_users"))
+        .agg(F.count("*").alias("rated_users"), F.count("is_hit").alias("hits"))
+        .withColumn("hit_rate", F.col("hits") / F.col("rated_users"))
     )

@@ -25,10 +25,14 @@ def compact_prices(prices: DataFrame) -> DataFrame:
     return days.select(*BAR_KEY, "bar.*", "copies").select(*PRICES.names, "copies")
 
 
+def kept_close() -> Column:
+    """An aggregate for just the close of :func:`kept_version`, which reads and shuffles far less."""
+    return F.max(F.struct("ingested_at", nan_to_null("close").alias("close")))["close"].alias("close")
+
+
 def kept_closes(prices: DataFrame) -> DataFrame:
-    """Only the close of each bar that :func:`compact_prices` keeps, which reads and shuffles far less."""
-    newest = F.max(F.struct("ingested_at", nan_to_null("close").alias("close")))
-    return prices.groupBy(*BAR_KEY).agg(newest["close"].alias("close"))
+    """The close of each bar that :func:`compact_prices` keeps."""
+    return prices.groupBy(*BAR_KEY).agg(kept_close())
 
 
 def filled_closes(prices: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def cowatch_groups(pairs: DataFrame, min_overlap: Fraction = MIN_GROUP_OVERLAP)
     is_strong = shared * min_overlap.denominator >= either * min_overlap.numerator
     links = materialize(pairs.where(is_strong).select(*_PAIR))
 
-    degrees = links.select(F.explode(F.array(*_PAIR)).alias("symbol")).groupBy("symbol").agg(F.count("*").alias("links"))
+    ends = links.select(F.explode(F.array(*_PAIR)).alias("symbol"))
+    degrees = ends.groupBy("symbol").agg(F.count("*").alias("links"))
     members = connected_components(links).withColumnRenamed("node", "symbol")
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_key"), F.count("*").alias("group_size"))
     themed = lookup_join(members, groups, ["component"]).join(degrees, "symbol")

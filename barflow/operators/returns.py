@@ -13,6 +13,7 @@ from barflow.operators.indicators import by_date, with_rsi
 from barflow.operators.quality import is_anomaly
 from barflow.operators.signals import rsi_zone, trend_days
 from barflow.operators.skew import lookup_join, numbered
+from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY
 
 # The fewest returns from which a symbol's behaviour is estimated.
@@ -73,16 +74,19 @@ def risk_summary(returns: DataFrame) -> DataFrame:
 
 def signal_forward_returns(prices: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """What prices did a number of sound bars after each combination of trend label and RSI zone."""
-    group, gain = ["asset_type", "trend_signal", "rsi_zone", "horizon"], F.col("gain")
-    outlooks = [
-        F.struct(F.lit(n).alias("horizon"), (F.lead("close", n).over(by_date()) / F.col("close") - 1).alias("gain"))
-        for n in horizons
-    ]
-    observations = (
+    labels, gain = ["asset_type", "trend_signal", "rsi_zone"], F.col("gain")
+    gains = {str(n): F.lead("close", n).over(by_date()) / F.col("close") - 1 for n in horizons}
+    # Sorting by range reads its input twice, and this input is costly.
+    outlooks = materialize(
         with_rsi(trend_days(prices))
         .where(is_sound())
-        .withColumns({"rsi_zone": F.coalesce(rsi_zone(), F.lit("none")), "outlooks": F.array(*outlooks)})
-        .select("asset_type", "trend_signal", "rsi_zone", F.inline("outlooks"))
+        .withColumns({"rsi_zone": F.coalesce(rsi_zone(), F.lit("none")), **gains})
+        .select(*labels, *gains)
+    )
+    group = [*labels, "horizon"]
+    observations = (
+        outlooks.unpivot(labels, list(gains), "horizon", "gain")
+        .withColumn("horizon", F.col("horizon").cast("int"))
         .where(gain.isNotNull())
     )
     return (

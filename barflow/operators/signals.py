@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.rounding import nan_to_null
-from barflow.operators.bars import kept_version
+from barflow.operators.bars import kept_close, kept_version
 from barflow.operators.indicators import by_date, daily_averages, with_indicators, with_rsi
 from barflow.sources.schemas import BAR_KEY
 
@@ -99,22 +99,24 @@ def indicator_crossings(prices: DataFrame) -> DataFrame:
     """The days on which the first line of a pair has changed sides. Days on which they touch are skipped."""
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
 
-    def standing(first: str, second: str | int) -> Column:
+    def is_above(first: str, second: str | int) -> Column:
         line, other = F.col(first), F.col(second) if isinstance(second, str) else F.lit(second)
-        is_above = F.when(line != other, line > other)
-        return F.struct(
-            F.lit(f"{first}/{second}").alias("line_pair"),
-            is_above.alias("is_above"),
-            F.last(is_above, ignorenulls=True).over(earlier).alias("was_above"),
-            F.max(F.when(line != other, F.col("date"))).over(earlier).alias("previous_date"),
+        return F.when(line != other, line > other)
+
+    def crossing(pair: str) -> Column:
+        side = F.col(pair)
+        details = F.struct(
+            F.lit(pair).alias("line_pair"),
+            F.when(side, "up").otherwise("down").alias("direction"),
+            F.max(F.when(side.isNotNull(), F.col("date"))).over(earlier).alias("previous_date"),
         )
+        return F.when(side != F.last(side, ignorenulls=True).over(earlier), details)
 
+    sides = {f"{first}/{second}": is_above(first, second) for first, second in LINE_PAIRS}
     return (
-        with_indicators(trend_days(prices))
-        .select(*BAR_KEY, F.array(*[standing(*pair) for pair in LINE_PAIRS]).alias("standings"))
-        .select(*BAR_KEY, F.inline("standings"))
-        .where("is_above != was_above")
-        .select(
-            *BAR_KEY, "line_pair", F.when(F.col("is_above"), "up").otherwise("down").alias("direction"), "previous_date"
-        )
+        with_indicators(daily_averages(prices.select(*BAR_KEY, "close", "ingested_at"), kept_close()))
+        .withColumns(sides)
+        .select(*BAR_KEY, F.array(*map(crossing, sides)).alias("crossings"))
+        .select(*BAR_KEY, F.inline("crossings"))
+        .dropna(subset="line_pair")
     )

@@ -72,11 +72,13 @@ def _net_effects(edits: DataFrame) -> DataFrame:
 
 
 def _edited(lists: DataFrame) -> DataFrame:
-    stored = _or_empty("symbols")
-    return (
-        lists.withColumn("gone", F.array_intersect(stored, _or_empty("removed")))
-        .withColumn("kept", F.filter(stored, lambda entry: entry.isNull() | ~F.array_contains("gone", entry)))
-        .select("uid", F.concat("kept", F.array_except(_or_empty("added"), "kept")).alias("symbols"))
+    stored, removed = _or_empty("symbols"), _or_empty("removed")
+    # array_except hashes instead of searching, but it would also drop the repeats that a list may have.
+    kept = F.when(F.array_distinct(stored) == stored, F.array_except(stored, removed)).otherwise(
+        F.filter(stored, lambda entry: entry.isNull() | ~F.array_contains(removed, entry))
+    )
+    return lists.withColumn("kept", kept).select(
+        "uid", F.concat("kept", F.array_except(_or_empty("added"), "kept")).alias("symbols")
     )
 
 

@@ -63,6 +63,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.bar_revisions(dedupe_keep_last(spark, data_dir), read_input(spark, data_dir, "raw_prices"))
 
 
+def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose history the feed has rescaled, as after a split, and which need a full reload."""
+    return feeds.restated_histories(bar_revisions(spark, data_dir))
+
+
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records validated and typed, with the invalid ones quarantined."""
     return screen_records(empty_store(spark), read_input(spark, data_dir, "bar_records")).drop("record")

@@ -45,7 +45,7 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.bar_anomaly_scores(read_input(spark, data_dir, "raw_prices"))
 
 
-def _suggest_and_judge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _suggest_and_rate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lists, edits = (read_input(spark, data_dir, name) for name in ("watchlists", "watchlist_edits"))
     suggested = materialize(suggestions.watchlist_suggestions(lists))
     return suggested, suggestions.hit_rates(suggested, lists, edits)
@@ -53,13 +53,13 @@ def _suggest_and_judge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def watchlist_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five symbols to suggest to each user. Logs the model's hit rate beside that of the most watched symbols."""
-    suggested, rates = _suggest_and_judge(spark, data_dir)
-    report = "; ".join(f"{rate.method} {rate.hit_rate:.1%} of {rate.judged_users} users" for rate in rates.collect())
-    logger.info("hit rates of watchlist suggestions: %s", report or "no user to judge")
+    suggested, rates = _suggest_and_rate(spark, data_dir)
+    report = "; ".join(f"{rate.method} {rate.hit_rate:.1%} of {rate.rated_users} users" for rate in rates.collect())
+    logger.info("hit rates of watchlist suggestions: %s", report or "no user has added a symbol")
     return suggested
 
 
 def suggestion_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users went on to add a suggested symbol, beside the rate for the most watched symbols."""
-    _, rates = _suggest_and_judge(spark, data_dir)
+    _, rates = _suggest_and_rate(spark, data_dir)
     return rates

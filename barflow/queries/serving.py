@@ -11,6 +11,7 @@ from barflow.operators import serving
 from barflow.operators.indicators import technical_indicators
 from barflow.operators.requests import is_route, with_route
 from barflow.operators.serving import DEFAULT_DAYS, for_symbol
+from barflow.operators.universe import symbol_universe
 from barflow.queries.snapshot import NOW, TODAY
 from barflow.sources.inputs import read_input
 
@@ -20,6 +21,12 @@ def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.list_symbols(read_input(spark, data_dir, "raw_prices"))
 
 
+def offered_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that a user may pick: the configured ones, or the stored ones if none is configured."""
+    universe = symbol_universe(read_input(spark, data_dir, "symbol_lists"))
+    return serving.offered_symbols(universe, read_input(spark, data_dir, "raw_prices"))
+
+
 def price_history(
     spark: SparkSession, data_dir: str, symbol: str | None = None, days: int = DEFAULT_DAYS, today: date = TODAY
 ) -> DataFrame:

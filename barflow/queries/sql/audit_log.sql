@@ -6,7 +6,8 @@ WITH failures AS (
     )
     GROUP BY run_id
 ), logged AS (
-    SELECT DISTINCT run_id, procedure_name, started_at, finished_at, rows_merged, status, error_message FROM stage_results
+    SELECT DISTINCT run_id, procedure_name, started_at, finished_at, rows_merged, status, error_message
+    FROM stage_results
     UNION ALL
     SELECT run_id, 'sp_run_all', min(started_at), max(finished_at), NULL,
            CASE WHEN message IS NULL THEN 'success' ELSE 'error' END, message

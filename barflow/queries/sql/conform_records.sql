@@ -7,8 +7,8 @@ WITH typed AS (
            try_cast(body ->> 'volume' AS DOUBLE) AS volume,
            try_cast(regexp_extract(body ->> 'ingested_at', '^[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)$') AS TIMESTAMPTZ)
                AS ingested_at
-    FROM (SELECT DISTINCT record_id, batch_id, CASE WHEN json_valid(record) THEN record END::JSON AS body FROM bar_records)
-), judged AS (
+    FROM (SELECT DISTINCT *, CASE WHEN json_valid(record) THEN record END::JSON AS body FROM bar_records)
+), checked AS (
     SELECT *, coalesce(
         list_has_all(['symbol', 'asset_type', 'date', 'open', 'high', 'low', 'close', 'volume', 'ingested_at'],
                      json_keys(body))
@@ -22,4 +22,4 @@ WITH typed AS (
 )
 SELECT record_id, batch_id, valid,
        CASE WHEN valid THEN COLUMNS(* EXCLUDE (record_id, batch_id, valid, body)) END
-FROM judged
+FROM checked

@@ -12,7 +12,7 @@ WITH routed AS (
            CASE WHEN json_valid(body) THEN body END::JSON AS sent,
            try_cast(regexp_extract(coalesce(days_param, '90'), '^[+-]?[0-9]+$') AS DOUBLE) AS number
     FROM api_requests
-), judged AS (
+), checked AS (
     SELECT *,
            upper(CASE WHEN route IN ('prices', 'indicators', 'latest', 'list_remove') THEN split_part(path, '/', 4)
                       WHEN route = 'list_add' AND json_type(sent, 'symbol') = 'VARCHAR' THEN sent ->> 'symbol' END)
@@ -25,4 +25,4 @@ WITH routed AS (
 )
 SELECT request_id, route, symbol,
        (CASE WHEN route IN ('prices', 'indicators') AND problem IS NULL THEN number END)::INT AS days, problem
-FROM judged
+FROM checked

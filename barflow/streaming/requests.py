@@ -47,7 +47,7 @@ def throttle_stream(
 
     All that a batch remembers is the decisions of its own minutes and the window before them, so its
     work does not grow with the stream's age. Batches in time order give exactly the decisions of the
-    batch job. A late request is judged by the admissions before it, and no decision is ever revised.
+    batch job. A late request is decided by the admissions before it, and no decision is ever revised.
     """
     minute, minutes_back = time_slot("ts", 60), math.ceil(rate.window_seconds / 60)
 

@@ -10,7 +10,8 @@ def test_load_then_read(spark, store, tmp_path, capsys):
     table(spark, STOCK_HISTORY, [(1, 1, "a", "2024-01-01", 1, 3, 1, 2)]).write.json(f"{tmp_path}/stock_history.json")
     table(spark, CRYPTO_PAYLOADS, []).write.json(f"{tmp_path}/crypto_payloads.json")
 
-    assert main(["load", "--store", store.root, "--inputs", str(tmp_path), "--format", "json", "--now", "2024-01-02"]) == 0
+    inputs = ["--inputs", str(tmp_path), "--format", "json"]
+    assert main(["load", "--store", store.root, *inputs, "--now", "2024-01-02"]) == 0
     assert "sp_run_all" in capsys.readouterr().out
     assert main(["latest", "--store", store.root, "--symbol", "a", "--output", f"{tmp_path}/latest"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/latest"), "symbol", "date", "sma_20") == [("A", day(0), 2)]

@@ -16,7 +16,7 @@ def payloads(spark, *bodies):
 
 
 def test_stock_rows_keep_the_exchange_day_and_round_halves_to_even(spark):
-    row = (1, 7, " \tstraße ", "2024-01-02 00:00:00+09:00", 0.0078125, 0.0234375, NAN, None, 0.125)
+    row = (1, 7, "\xa0\tstraße ", "2024-01-02 00:00:00+09:00", 0.0078125, 0.0234375, NAN, None, 0.125)
     assert rows(feeds.stock_bars(table(spark, STOCK_HISTORY, [row]), NOW)) == [
         (1, 7, "STRASSE", "stock", date(2024, 1, 2), 0.007812, 0.023438, None, None, 0.125, NOW)
     ]
@@ -102,7 +102,7 @@ def test_invalid_records_have_a_reason_and_no_values(spark):
 
 
 def test_the_universe_is_clean_and_has_stocks_first(spark):
-    lists = [(1, "crypto", "b, a\n,,"), (2, "stock", "z, Z ,b"), (3, "stock", None), (4, "Stock", "q")]
+    lists = [(1, "crypto", "b,\xa0a\n,,"), (2, "stock", "z, Z ,b"), (3, "stock", None), (4, "Stock", "q")]
     assert in_order(universe.symbol_universe(table(spark, SYMBOL_LISTS, lists))) == [
         ("B", "stock"),
         ("Z", "stock"),
@@ -113,7 +113,8 @@ def test_the_universe_is_clean_and_has_stocks_first(spark):
 
 def test_the_lookback_reaches_to_the_newest_stored_bar(spark):
     configured = universe.symbol_universe(table(spark, SYMBOL_LISTS, [(1, "stock", "ahead,behind,current,new")]))
-    prices = table(spark, PRICES, [bar(11, 1, "AHEAD"), bar(7, None, "BEHIND"), bar(10, 1, "CURRENT"), bar(0, 1, "new")])
+    newest = {"AHEAD": 11, "BEHIND": 7, "CURRENT": 10, "new": 0}
+    prices = table(spark, PRICES, [bar(number, None, symbol) for symbol, number in newest.items()])
     assert rows(universe.ingest_lookback(configured, prices, day(10)), "symbol", "lookback_days", "needs_load") == [
         ("AHEAD", -1, False),
         ("BEHIND", 3, True),

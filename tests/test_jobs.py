@@ -66,7 +66,8 @@ def test_both_ways_to_refresh_leave_and_log_the_same(stocked):
     assert outcomes(stocked, one_by_one) == outcomes(stocked, together) == expected
     assert values(stocked.findings.read(), "run_id") == sorted([one_by_one, together] * 3)
 
-    spans = {name: span for name, *span in rows(run_log(stocked, one_by_one), "procedure_name", "started_at", "finished_at")}
+    logged = rows(run_log(stocked, one_by_one), "procedure_name", "started_at", "finished_at")
+    spans = {name: span for name, *span in logged}
     run_start, run_end = spans.pop("sp_run_all")
     times = [run_start, *[time for stage in ALL_STAGES for time in spans[stage.name]], run_end]
     assert times == sorted(times)
@@ -122,7 +123,7 @@ def test_a_load_cut_off_before_an_audit_row_is_finished_the_next_day(spark, stoc
     daily_load(Store(spark, stocked.root), feeds, next_day, "run")
 
     assert values(stocked.prices.read(), "close", "symbol", "date") == [10, None, 12, None, 0]
-    assert [stored.read().count() for stored in (stocked.findings, stocked.failed_fetches, stocked.audit_log)] == [3, 1, 6]
+    assert [log.read().count() for log in (stocked.findings, stocked.failed_fetches, stocked.audit_log)] == [3, 1, 6]
     assert_indicators_are_current(stocked, next_day)
 
 

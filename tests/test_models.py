@@ -1,4 +1,4 @@
-"""Models and estimates, judged on held-out data or against the exact answer."""
+"""Models and estimates, measured on held-out data or against the exact answer."""
 
 import random
 
@@ -120,12 +120,13 @@ def test_suggestions_are_added_more_often_than_the_most_watched_symbols(spark, d
     suggested = to_pandas(models.watchlist_suggestions(spark, data_dir)).sort_values("place").groupby("uid")
     offers = suggested.symbol.agg(set)
     assert list(offers.index) == list(lists.index) and suggested.score.is_monotonic_decreasing.all()
-    assert all(len(offers[uid] - lists[uid]) == len(offers[uid]) == min(5, len(chart) - len(lists[uid])) for uid in lists.index)
+    for uid, own in lists.items():
+        assert len(offers[uid] - own) == len(offers[uid]) == min(5, len(chart) - len(own))
 
     hits = sum(bool(offers[uid] & new) for uid, new in wanted.items())
     baseline = sum(bool(new.intersection([s for s in chart if s not in lists[uid]][:5])) for uid, new in wanted.items())
     assert hits > baseline
-    assert rows(models.suggestion_hit_rates(spark, data_dir), "method", "judged_users", "hits") == [
+    assert rows(models.suggestion_hit_rates(spark, data_dir), "method", "rated_users", "hits") == [
         ("companions", len(wanted), hits),
         ("most_watched", len(wanted), baseline),
     ]

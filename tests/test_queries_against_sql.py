@@ -4,7 +4,7 @@ import pytest
 
 from barflow.queries import indicators, ingest, loads, market, quality, requests, serving, streams, watchlists
 from barflow.queries.sql import statement
-from tests.helpers import assert_same, rows
+from tests.helpers import assert_same, rows, tables_in_duckdb
 
 EXACT = [
     ingest.symbol_universe,
@@ -41,6 +41,7 @@ EXACT = [
     quality.quality_scorecard,
     quality.filled_closes,
     serving.list_symbols,
+    serving.offered_symbols,
     serving.price_history,
     serving.indicator_history,
     serving.chart_series,
@@ -103,6 +104,11 @@ def test_streamed_records_give_the_bars_of_a_single_upsert(spark, data_dir, data
     assert_same(streams.ingest_stream(spark, data_dir).drop("ingested_at"), expected)
 
 
+def test_restated_histories(spark, large_data_dir):
+    expected = tables_in_duckdb(large_data_dir).sql(statement("restated_histories"))
+    assert_same(ingest.restated_histories(spark, large_data_dir), expected, tolerance=1e-12)
+
+
 def test_prices_survive_the_store_unchanged(spark, data_dir, database):
     assert_same(loads.write_price_store(spark, data_dir), database.table("raw_prices"))
 

@@ -26,9 +26,10 @@ IN_LEGS = {**MANY_TASKS, BURST_ROWS.key: 40, LEG_ROWS.key: 90}
 
 
 def test_client_keys(spark):
-    cases = [(" A , b", "h"), (" ", "h"), (",a", "h"), ("", " h"), (None, "h"), ("", ""), (None, None)]
+    cases = [("\xa0A , b", "h"), (" ", "h"), (",a", "h"), ("", " h"), (None, "h"), ("", ""), (None, None)]
     log = request_log(spark, [{"forwarded_for": header, "client_host": host} for header, host in cases])
-    assert values(requests.client_keys(log), "client_key", "request_id") == ["A", "", "", " h", "h", "unknown", "unknown"]
+    keys = values(requests.client_keys(log), "client_key", "request_id")
+    assert keys == ["A", "", "", " h", "h", "unknown", "unknown"]
 
 
 def test_a_route_is_its_method_and_whole_path(spark):
@@ -202,8 +203,9 @@ def test_audiences_are_estimated_within_five_percent(spark, data_dir, sample):
 
 
 def test_heavy_clients_on_the_sample(spark, data_dir, sample):
-    per_day, per_client = Counter(r.request_date for r in sample), Counter((r.request_date, r.client_key) for r in sample)
-    expected = [(date, client, n, per_day[date]) for (date, client), n in per_client.items() if n * 1000 > per_day[date]]
+    per_day = Counter(r.request_date for r in sample)
+    sent = Counter((r.request_date, r.client_key) for r in sample)
+    expected = [(date, client, n, per_day[date]) for (date, client), n in sent.items() if n * 1000 > per_day[date]]
     assert rows(queries.heavy_clients_approx(spark, data_dir)) == sorted(expected)
 
 

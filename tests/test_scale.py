@@ -11,7 +11,7 @@ from barflow.operators import skew
 from barflow.queries import indicators, ingest, loads, market, quality, requests, serving, watchlists
 from barflow.queries.sql import statement
 from barflow.sources.inputs import INPUT_SCHEMAS, read_input
-from tests.helpers import MANY_TASKS, NOW, assert_same, rows, settings, table, tables_in_duckdb, values
+from tests.helpers import MANY_TASKS, NOW, assert_same, rows, settings, table, tables_in_duckdb
 
 # Made-up damage: a third of the rows go to one key, and some values turn null or NaN.
 ROUGHENING = {
@@ -85,8 +85,8 @@ def test_a_hot_key_is_framed_by_many_tasks(spark, as_if_huge, lopsided, monkeypa
 
 
 def test_null_keys_and_values_are_numbered_like_any_others(spark):
-    numbered = skew.numbered(table(spark, "key long, value long", [(None, 5), (1, 2), (None, None)]), ["key"], ["value"])
-    assert rows(numbered) == [(None, None, 1, 2), (None, 5, 2, 2), (1, 2, 1, 1)]
+    odd = table(spark, "key long, value long", [(None, 5), (1, 2), (None, None)])
+    assert rows(skew.numbered(odd, ["key"], ["value"])) == [(None, None, 1, 2), (None, 5, 2, 2), (1, 2, 1, 1)]
 
 
 def test_a_lookup_join_between_two_aggregates_still_splits_its_hot_key(spark, as_if_huge, lopsided):

@@ -53,7 +53,8 @@ def test_inventory(dashboard):
 
 
 def test_stored_symbols_are_offered_only_when_none_is_configured(spark, dashboard):
-    configured, prices = table(spark, "symbol string, asset_type string", [("Z", "stock")]), dashboard.store.prices.read()
+    configured = table(spark, "symbol string, asset_type string", [("Z", "stock")])
+    prices = dashboard.store.prices.read()
     assert rows(serving.offered_symbols(configured, prices)) == [("Z", "stock")]
     assert rows(serving.offered_symbols(configured.limit(0), prices)) == rows(dashboard.symbols())
 

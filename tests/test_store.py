@@ -10,6 +10,7 @@ from barflow.sources.schemas import CRYPTO_PAYLOADS, PRICES
 from barflow.sources.store import Store
 from tests.helpers import NAN, NOW, START, bar, day, rows, second, table, values
 
+SMA_SOURCE = "symbol string, date date, sma_20 double"
 RSI_SOURCE = "symbol string, date date, rsi_14 double"
 
 
@@ -61,7 +62,7 @@ def test_only_the_touched_quarters_are_rewritten_or_read(spark, store):
 
 
 def test_a_column_upsert_leaves_other_columns_alone(spark, store):
-    store.indicators.upsert(table(spark, "symbol string, date date, sma_20 double", [("A", day(n), 1.0) for n in (0, 1)]))
+    store.indicators.upsert(table(spark, SMA_SOURCE, [("A", day(0), 1.0), ("A", day(1), 1.0)]))
     store.indicators.upsert(table(spark, RSI_SOURCE, [("A", day(1), 50.0), ("A", day(2), 60.0), ("A", day(3), 70.0)]))
     store.indicators.upsert(table(spark, RSI_SOURCE, [("A", day(2), None)]), keep_if_null=["rsi_14"])
     store.indicators.upsert(table(spark, RSI_SOURCE, [("A", day(3), None)]))

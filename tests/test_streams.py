@@ -102,7 +102,8 @@ def test_quotas_carry_over_batches_and_redelivery_uses_none(spark, store, every_
 
 
 def test_traffic_resumes_after_a_crash_and_counts_late_requests_once(spark, store, tmp_path, monkeypatch):
-    log = request_log(spark, [{"ts": second(at), "client_host": c} for at, c in [(0, "a"), (9e4, "a"), (59, "b"), (1, "a")]])
+    sent = [(0, "a"), (9e4, "a"), (59, "b"), (1, "a")]
+    log = request_log(spark, [{"ts": second(at), "client_host": client} for at, client in sent])
 
     def land_and_drain(*ids):
         log.where(F.col("request_id").isin(*ids)).write.parquet(f"{tmp_path}/api_requests.parquet", mode="append")

@@ -19,7 +19,7 @@ TYPED = "uid string, symbol string, seq long"
 
 
 def test_adds_keep_their_order_and_absent_symbols_can_be_removed(spark):
-    adds = [("u", " zed ", 1), ("u", "abc", 2), ("u", "ZED", 3), ("blank", " ", 4), ("null", None, 5)]
+    adds = [("u", " zed\xa0", 1), ("u", "abc", 2), ("u", "ZED", 3), ("blank", " ", 4), ("null", None, 5)]
     added = watchlists.watchlist_add(table(spark, WATCHLISTS, []), table(spark, TYPED, adds))
     assert rows(added) == [("u", ["ZED", "ABC"])]
     removed = watchlists.watchlist_remove(added, table(spark, TYPED, [("u", "other"), ("u", "zed"), ("new", "x")]))
@@ -35,7 +35,7 @@ def test_a_user_without_a_list_gets_an_empty_one(spark):
 def test_random_edits_equal_replaying_them(spark):
     rng = random.Random(1)
     lists = {f"u{n}": rng.choices(["A", "B", "C", "a", None], k=n % 7) if n % 9 else None for n in range(60)}
-    edits = [(seq, f"u{rng.randrange(10, 70)}", rng.choice(["add", "remove"]), rng.choice("ABCD")) for seq in range(500)]
+    edits = [(n, f"u{rng.randrange(10, 70)}", rng.choice(["add", "remove"]), rng.choice("ABCD")) for n in range(500)]
     delivered = rng.sample(edits + edits[::3], k=len(edits + edits[::3]))
     result = watchlists.apply_edits(table(spark, WATCHLISTS, lists.items()), table(spark, WATCHLIST_EDITS, delivered))
     assert rows(result) == brute_force.edited_lists(lists, edits)
@@ -44,7 +44,8 @@ def test_random_edits_equal_replaying_them(spark):
 @pytest.mark.parametrize("query", [queries.watchlist_apply_edits, streams.watchlist_stream])
 def test_the_sample_edits_equal_replaying_them(spark, data_dir, database, query):
     edits = database.sql(statement("clean_edits")).select("seq", "uid", "edit_type", "symbol").fetchall()
-    assert rows(query(spark, data_dir)) == brute_force.edited_lists(dict(database.table("watchlists").fetchall()), edits)
+    lists = dict(database.table("watchlists").fetchall())
+    assert rows(query(spark, data_dir)) == brute_force.edited_lists(lists, edits)
 
 
 def test_pairs_are_counted_exactly_across_tiles(spark, as_if_huge):
