@@ -16,7 +16,7 @@ from barflow.plans import backfill
 from barflow.plans.dashboard import Dashboard
 from barflow.plans.load import Feeds, daily_load
 from barflow.plans.refresh import has_succeeded, refresh, run_log
-from barflow.plans.watchlists import edit_watchlists
+from barflow.plans.watchlists import edit_watchlists, import_watchlists
 from barflow.queries import indicators, ingest, loads, market, models, quality, requests, serving, streams, watchlists
 from barflow.session import session_builder
 from barflow.sources.inputs import FORMAT_OPTIONS, read_input, stream_input
@@ -48,7 +48,7 @@ _OPTIONS = {
     "store": {"required": True, "help": "the folder of the store"},
     "inputs": {"required": True, "help": "the folder of the landed tables"},
     "format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "the format of the landed tables"},
-    "now": {"type": datetime.fromisoformat, "help": "the time to run as of, in ISO 8601 (default: the clock)"},
+    "now": {"type": datetime.fromisoformat, "help": "the time to run as of, in ISO 8601"},
     "run-id": {"help": "the id of the run; give that of an unfinished run to finish it"},
     "stage-by-stage": {"action": "store_true", "help": "run and time the indicator stages one by one"},
     "symbol": {"help": "one symbol instead of all"},
@@ -76,6 +76,17 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     Store(spark, args.store).set_up()
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move existing prices or watchlists into a store. Prices are only imported into an empty table."""
+    store, existing = Store(spark, args.store), read_input(spark, args.inputs, args.name, args.format)
+    if args.name == "watchlists":
+        import_watchlists(store, existing)
+    elif store.prices.read().isEmpty():
+        store.prices.append(existing)
+    else:
+        raise SystemExit("the store already has prices; merge further ones with the correct command")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the landed feeds and refresh the store."""
     store = Store(spark, args.store)
@@ -124,7 +135,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    _deliver(QUERIES[args.name](spark, args.inputs), args)
+    query = QUERIES[args.name]
+    clock = {"now": args.now, "today": day_of(args.now)} if args.now else {}
+    accepted = inspect.signature(query).parameters
+    _deliver(query(spark, args.inputs, **{name: clock[name] for name in clock if name in accepted}), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("setup", _setup, "store")
+    command("import", _import, "store", "inputs", "format").add_argument("name", choices=["raw_prices", "watchlists"])
     command("load", _load, "store", "inputs", "format", "now", "run-id")
     command("refresh", _refresh, "store", "now", "run-id", "stage-by-stage")
     command("correct", _correct, "store", "inputs", "format", "now", "run-id")
@@ -147,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("latest", _latest, "store", "symbol", "output")
     command("chart", _chart, "store", "symbol", "days", "now", "output")
     command("stream", _stream, "store", "inputs", "format", "every").add_argument("name", choices=STREAMS)
-    command("query", _query, "inputs", "output").add_argument(
+    command("query", _query, "inputs", "now", "output").add_argument(
         "name", choices=QUERIES, metavar="name", help="one of %(choices)s"
     )
     return parser

@@ -13,8 +13,8 @@ RSI, bands  mean of the versions         skipped
 =========== ============================ ===========================================
 
 Scale: only the SMA looks at single stored rows, and it cuts hot symbols into blocks. Everything else
-runs on *days*, one row per symbol and date with the mean close in ``close_units``. However often bars
-are repeated, a symbol has no more days than the calendar.
+runs on *days*: one row per symbol and date, with ``has_close`` and the mean close in ``close_units``.
+However often bars are repeated, a symbol has no more days than the calendar.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def by_date() -> WindowSpec:
 
 def _by_date_with_close() -> WindowSpec:
     """Like :func:`by_date`, with the days that lack a close set apart so that frames skip them."""
-    return Window.partitionBy("symbol", "_has_close").orderBy("date")
+    return Window.partitionBy("symbol", "has_close").orderBy("date")
 
 
 def _close_units() -> Column:
@@ -77,7 +77,8 @@ def _mean_close() -> Column:
 
 def mean_closes(prices: DataFrame, *extras: Column) -> DataFrame:
     """The days of ``prices``, with any further aggregates in ``extras``."""
-    return prices.groupBy(*BAR_KEY).agg(_mean_close(), *extras)
+    days = prices.groupBy(*BAR_KEY).agg(_mean_close(), *extras)
+    return days.withColumn("has_close", F.col("close_units").isNotNull())
 
 
 def daily_close(prices: DataFrame, drop_null: bool = False) -> DataFrame:
@@ -124,8 +125,7 @@ def with_rsi(days: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
         operands=full_scale * (1 + F.try_divide(F.abs(close), rises + falls)),
     )
     return (
-        days.withColumn("_has_close", close.isNotNull())
-        .withColumn("_previous", F.lag(close).over(window))
+        days.withColumn("_previous", F.lag(close).over(window))
         .withColumn("_change", difference(close, F.col("_previous")))
         .withColumns(
             {
@@ -134,7 +134,7 @@ def with_rsi(days: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
             }
         )
         .withColumn(f"rsi_{period}", F.when(change.isNotNull(), F.when(falls == 0, 100.0).otherwise(strength)))
-        .drop("_has_close", "_previous", "_change", "_rises", "_falls")
+        .drop("_previous", "_change", "_rises", "_falls")
     )
 
 
@@ -144,8 +144,7 @@ def with_bands(days: DataFrame, period: int = BAND_PERIOD, deviations: float = B
     middle, reach = F.col("_middle"), deviations * F.col("_deviation")
     operands = F.abs(middle) + reach
     return (
-        days.withColumn("_has_close", F.col("close_units").isNotNull())
-        .withColumns(
+        days.withColumns(
             {"_middle": F.avg("close_units").over(frame), "_deviation": F.stddev_pop("close_units").over(frame)}
         )
         .withColumns(
@@ -154,7 +153,7 @@ def with_bands(days: DataFrame, period: int = BAND_PERIOD, deviations: float = B
                 "bb_lower": round_units(middle - reach, INDICATOR_PLACES, operands=operands),
             }
         )
-        .drop("_has_close", "_middle", "_deviation")
+        .drop("_middle", "_deviation")
     )
 
 
@@ -217,7 +216,7 @@ def with_indicators(days: DataFrame) -> DataFrame:
 
 def ema(prices: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
     """Exponential moving averages per symbol and day."""
-    return with_emas(mean_closes(prices), spans).drop("close_units")
+    return with_emas(mean_closes(prices), spans).drop("close_units", "has_close")
 
 
 def moving_averages(prices: DataFrame) -> DataFrame:
@@ -227,12 +226,12 @@ def moving_averages(prices: DataFrame) -> DataFrame:
 
 def rsi(prices: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """Relative strength from simple means of gains and losses, for every day with a change."""
-    return with_rsi(mean_closes(prices), period).drop("close_units").where(F.col(f"rsi_{period}").isNotNull())
+    return with_rsi(mean_closes(prices), period).select(*BAR_KEY, f"rsi_{period}").dropna()
 
 
 def bollinger_bands(prices: DataFrame, period: int = BAND_PERIOD, deviations: float = BAND_DEVIATIONS) -> DataFrame:
     """The two bands for every day with a close."""
-    days = mean_closes(prices).where(F.col("close_units").isNotNull())
+    days = mean_closes(prices).where("has_close")
     return with_bands(days, period, deviations).select(*BAR_KEY, *BAND_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.operators.skew import lookup_join
 from barflow.sources.schemas import BAR_KEY
 
 
@@ -46,10 +46,10 @@ def upsert_prices(
 
     Every target row with a key of the batch takes the batch's values, nulls included, except in the
     ``preserve`` columns. New keys are inserted whole. The target may repeat a key, and keeps its
-    repeats; the batch may not. A small batch is broadcast, so that the target is not shuffled.
+    repeats; the batch may not. Unlike a full outer join, these joins can be split or broadcast.
     """
     values = [name for name in target.columns if name not in keys]
-    changes = broadcast_if_small(
+    changes = (
         batch.groupBy(*keys)
         .agg(F.first(F.struct(*values)).alias("_new"), F.count("*").alias("_copies"))
         .where(_at_most_once(F.col("_copies")))

@@ -106,7 +106,7 @@ def over_trailing_rows(
 
     def in_one_piece(part: DataFrame) -> DataFrame:
         window = Window.partitionBy(key).orderBy(*order)
-        return reduce(add_columns(part.withColumn("position", F.row_number().over(window)), window))
+        return reduce(add_columns(part, window).withColumn("position", F.row_number().over(window)))
 
     def in_blocks(part: DataFrame) -> DataFrame:
         block_rows = max(SERIES_ROWS.get(rows.sparkSession), width)

@@ -33,7 +33,7 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Run:
-    """What the stages of a refresh work on. ``symbols`` limits the indicator stages to those symbols."""
+    """What the stages of a refresh work on. ``symbols`` limits them to those symbols."""
 
     store: Store
     prices: DataFrame
@@ -54,14 +54,16 @@ class Stage:
 
 
 def new_run_id() -> str:
-    """An id that no run has had."""
-    return str(uuid.uuid4())
+    """An id that no run has had. It is logged, since a run that is cut off can only be finished under its id."""
+    run_id = str(uuid.uuid4())
+    logger.info("starting run %s", run_id)
+    return run_id
 
 
 def _log_findings(run: Run) -> int:
     # A stage that is repeated keeps its first time, so that it replaces its own folder even after midnight.
     earlier = run.store.findings.read(F.col("run_id") == run.run_id).select(F.unix_micros("checked_at")).first()
-    findings = materialize(quality.quality_report(run.prices, run.run_id, run.now))
+    findings = materialize(quality.quality_report(run.in_scope(run.prices), run.run_id, run.now))
     if earlier:
         findings = findings.withColumn("checked_at", F.timestamp_micros(F.lit(earlier[0])))
     run.store.findings.replace_partitions(findings)
@@ -145,9 +147,9 @@ def refresh(
 ) -> str:
     """Check the stored prices and recompute their indicators; returns the run id.
 
-    A failed stage is logged and the others still run; nothing is raised. ``symbols`` limits the
-    indicators, but not the checks, to the symbols in its ``symbol`` column. With ``single_pass`` the
-    indicator stages run together, and one by one only if that fails. Turn it off to time each of them.
+    A failed stage is logged and the others still run; nothing is raised. ``symbols`` limits the run
+    to the symbols in its ``symbol`` column. With ``single_pass`` the indicator stages run together,
+    and one by one only if that fails. Turn it off to time each of them.
     """
     run_id = run_id or new_run_id()
     logged = run_log(store, run_id).agg(F.collect_set("procedure_name")).first()[0]

@@ -65,7 +65,8 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Validate and upsert staged records as they come, with an audited refresh after every batch.
 
-    The greatest ``record_id`` of a bar wins, whenever it arrives.
+    The greatest ``record_id`` of a bar wins, whenever it arrives. The first batch refreshes all symbols,
+    and each later one checks and recomputes only those that it names.
     """
 
     def apply(batch: MicroBatch) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.session import fresh_folder
+from barflow.session import fresh_folder, staging
 
 
 def instalments(rows: DataFrame, order: Column, count: int = 3) -> list[DataFrame]:
@@ -29,10 +29,11 @@ def replay(start: Callable[..., StreamingQuery], *inputs: list[DataFrame]) -> No
     resumes from its checkpoint, which keeps the instalments in order however many files each has.
     """
     spark = inputs[0][0].sparkSession
-    inboxes = [fresh_folder(spark, "inbox") for _ in inputs]
-    for parts in zip(*inputs, strict=True):
-        streams = []
-        for part, inbox in zip(parts, inboxes, strict=True):
-            part.write.parquet(inbox, mode="append")
-            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
-        start(*streams).awaitTermination()
+    with staging(spark):
+        inboxes = [fresh_folder(spark, "inbox") for _ in inputs]
+        for parts in zip(*inputs, strict=True):
+            streams = []
+            for part, inbox in zip(parts, inboxes, strict=True):
+                part.write.parquet(inbox, mode="append")
+                streams.append(spark.readStream.schema(part.schema).parquet(inbox))
+            start(*streams).awaitTermination()

@@ -86,7 +86,9 @@ def assert_same(result: DataFrame, expected: duckdb.DuckDBPyRelation, tolerance:
     got, wanted = rows(result), rows(expected)
     assert len(got) == len(wanted) > 0, f"{len(got)} rows instead of {len(wanted)}"
     for left, right in zip(got, wanted):
-        assert left == (pytest.approx(right, rel=tolerance, abs=tolerance) if tolerance else right), (left, right)
+        if tolerance:
+            right = tuple(pytest.approx(x, rel=tolerance, abs=tolerance) if isinstance(x, float) else x for x in right)
+        assert left == right, (left, right)
 
 
 def tables_in_duckdb(folder: str) -> duckdb.DuckDBPyConnection:

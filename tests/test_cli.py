@@ -1,8 +1,10 @@
 """The command line, from landed text files to a read of the store."""
 
+import pytest
+
 from barflow.cli import main
 from barflow.sources.schemas import CRYPTO_PAYLOADS, STOCK_HISTORY, SYMBOL_LISTS, WATCHLIST_EDITS
-from tests.helpers import day, rows, table
+from tests.helpers import day, rows, series, table
 
 
 def test_load_then_read(spark, store, tmp_path, capsys):
@@ -17,6 +19,15 @@ def test_load_then_read(spark, store, tmp_path, capsys):
     assert rows(spark.read.parquet(f"{tmp_path}/latest"), "symbol", "date", "sma_20") == [("A", day(0), 2)]
 
 
+def test_a_history_is_imported_only_once(spark, store, tmp_path):
+    series(spark, A=[1, 2]).write.parquet(f"{tmp_path}/raw_prices.parquet")
+    command = ["import", "raw_prices", "--store", store.root, "--inputs", str(tmp_path)]
+    assert main(command) == 0
+    with pytest.raises(SystemExit, match="already has prices"):
+        main(command)
+    assert store.prices.read().count() == 2
+
+
 def test_a_stream_drains_its_folder(spark, store, tmp_path):
     table(spark, WATCHLIST_EDITS, [(1, "u", "add", "a")]).write.parquet(f"{tmp_path}/watchlist_edits.parquet")
     assert main(["stream", "watchlist", "--store", store.root, "--inputs", str(tmp_path)]) == 0

@@ -3,6 +3,9 @@
 import json
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
+from barflow.functions.rounding import round_half_even
 from barflow.operators import feeds, records, universe
 from barflow.sources.schemas import BAR_RECORDS, CRYPTO_PAYLOADS, PRICES, STOCK_HISTORY, SYMBOL_LISTS
 from tests.helpers import NAN, NOW, bar, day, in_order, rows, table, values
@@ -22,6 +25,12 @@ def test_stock_rows_keep_the_exchange_day_and_round_halves_to_even(spark):
     ]
 
 
+def test_the_shortcut_in_rounding_agrees_with_bround(spark):
+    number = F.col("id") * 997 - 5_000_000
+    decimals = spark.range(10_000).select(F.explode(F.array(*[number / 10.0**n for n in (-300, -9, 0, 7, 8, 12)])))
+    assert decimals.where(round_half_even(F.col("col"), 6) != F.bround("col", 6)).isEmpty()
+
+
 def test_one_unusable_row_fails_its_whole_stock_fetch(spark):
     bad = [("B", "2024-02-30"), ("B", "2024-1-2"), ("B", "02/01/2024"), ("B", None), (" ", "2024-01-02"), (None, "")]
     history = [(n, n, *row) for n, row in enumerate(bad)] + [(100 + n, n, "b", "2024-01-03") for n in range(7)]

@@ -1,9 +1,12 @@
 """Every query that SQL can state returns just what that SQL does on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barflow.queries import indicators, ingest, loads, market, quality, requests, serving, streams, watchlists
 from barflow.queries.sql import statement
+from barflow.session import materialize
 from tests.helpers import assert_same, rows, tables_in_duckdb
 
 EXACT = [
@@ -69,59 +72,74 @@ EXACT = [
 ]
 # Sums of unrounded doubles, whose last digits depend on the order of adding.
 UNROUNDED = [market.risk_summary, market.signal_forward_returns, market.market_beta]
+# Streams with the statement for the batch result that they must end in.
+STREAMS = {
+    streams.latest_trend_stream: "corrected_latest",
+    streams.quality_stream: "findings",
+    streams.traffic_stream: "traffic_by_minute",
+    streams.feed_stream: "feed_prices",
+}
 
 
-@pytest.mark.parametrize("query", EXACT)
-def test_exactly(spark, data_dir, database, query):
-    assert_same(query(spark, data_dir), database.sql(statement(query.__name__)))
-
-
-@pytest.mark.parametrize("query", UNROUNDED)
-def test_to_twelve_digits(spark, data_dir, database, query):
-    assert_same(query(spark, data_dir), database.sql(statement(query.__name__)), tolerance=1e-12)
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """Runs the queries of the selected tests side by side; on small tables, one alone leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: materialize(run(spark, data_dir)), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", [ingest.failed_fetches, ingest.conform_records])
-def test_apart_from_the_wording_of_reasons(spark, data_dir, database, query):
-    assert_same(query(spark, data_dir).drop("reason"), database.sql(statement(query.__name__)))
+@pytest.fixture
+def result(running, query):
+    return running[query].result()
 
 
-@pytest.mark.parametrize(
-    ("query", "batch_result"),
-    [
-        (streams.latest_trend_stream, "corrected_latest"),
-        (streams.quality_stream, "findings"),
-        (streams.traffic_stream, "traffic_by_minute"),
-        (streams.feed_stream, "feed_prices"),
-    ],
-)
-def test_drained_stream_equals_batch_result(spark, data_dir, database, query, batch_result):
-    assert_same(query(spark, data_dir), database.sql(statement(batch_result)))
+@pytest.mark.parametrize("query", STREAMS)
+def test_drained_stream_equals_batch_result(database, query, result):
+    assert_same(result, database.sql(statement(STREAMS[query])))
 
 
-def test_streamed_records_give_the_bars_of_a_single_upsert(spark, data_dir, database):
+@pytest.mark.parametrize("query", [streams.ingest_stream])
+def test_streamed_records_give_the_bars_of_a_single_upsert(database, result):
     expected = database.sql(f"SELECT * EXCLUDE (ingested_at) FROM ({statement('upsert_prices')})")
-    assert_same(streams.ingest_stream(spark, data_dir).drop("ingested_at"), expected)
+    assert_same(result.drop("ingested_at"), expected)
 
 
-def test_restated_histories(spark, large_data_dir):
-    expected = tables_in_duckdb(large_data_dir).sql(statement("restated_histories"))
-    assert_same(ingest.restated_histories(spark, large_data_dir), expected, tolerance=1e-12)
-
-
-def test_prices_survive_the_store_unchanged(spark, data_dir, database):
-    assert_same(loads.write_price_store(spark, data_dir), database.table("raw_prices"))
-
-
-def test_refresh_logs_what_each_stage_yields(spark, data_dir, database):
-    results = {
+@pytest.mark.parametrize("query", [indicators.refresh_all])
+def test_refresh_logs_what_each_stage_yields(database, result):
+    yields = {
         "sp_data_quality": "findings",
         "sp_moving_averages": "moving_averages",
         "sp_rsi": "rsi",
         "sp_macd": "macd",
         "sp_bollinger_bands": "bollinger_bands",
     }
-    expected = {stage: len(database.sql(statement(name))) for stage, name in results.items()}
-    log = indicators.refresh_all(spark, data_dir)
-    assert rows(log, "procedure_name", "rows_merged") == sorted({**expected, "sp_run_all": None}.items())
-    assert set(rows(log, "status", "error_message")) == {("success", None)}
+    expected = {stage: len(database.sql(statement(name))) for stage, name in yields.items()}
+    assert rows(result, "procedure_name", "rows_merged") == sorted({**expected, "sp_run_all": None}.items())
+    assert set(rows(result, "status", "error_message")) == {("success", None)}
+
+
+@pytest.mark.parametrize("query", EXACT)
+def test_exactly(database, query, result):
+    assert_same(result, database.sql(statement(query.__name__)))
+
+
+@pytest.mark.parametrize("query", UNROUNDED)
+def test_to_twelve_digits(database, query, result):
+    assert_same(result, database.sql(statement(query.__name__)), tolerance=1e-12)
+
+
+@pytest.mark.parametrize("query", [ingest.failed_fetches, ingest.conform_records])
+def test_apart_from_the_wording_of_reasons(database, query, result):
+    assert_same(result.drop("reason"), database.sql(statement(query.__name__)))
+
+
+@pytest.mark.parametrize("query", [loads.write_price_store])
+def test_prices_survive_the_store_unchanged(database, result):
+    assert_same(result, database.table("raw_prices"))
+
+
+def test_restated_histories(spark, large_data_dir):
+    expected = tables_in_duckdb(large_data_dir).sql(statement("restated_histories"))
+    assert_same(ingest.restated_histories(spark, large_data_dir), expected, tolerance=1e-12)

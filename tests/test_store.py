@@ -1,10 +1,12 @@
 """Stored tables, upserts and input readers."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from barflow.operators.merge import upsert_prices
+from barflow.session import materialize, staging
 from barflow.sources.inputs import FORMAT_OPTIONS, read_input
 from barflow.sources.schemas import CRYPTO_PAYLOADS, PRICES
 from barflow.sources.store import Store
@@ -86,6 +88,16 @@ def test_a_source_that_repeats_a_key_changes_nothing(spark, store):
     assert values(store.indicators.read(), "rsi_14") == [1]
 
 
+def test_staged_data_is_removed_even_if_the_job_fails(spark):
+    with staging(spark):
+        outer = materialize(spark.range(3))
+        with pytest.raises(KeyboardInterrupt), staging(spark):
+            inner_files = materialize(outer).inputFiles()
+            raise KeyboardInterrupt
+        assert outer.count() == 3
+    assert inner_files and not any(Path(urlparse(file).path).exists() for file in [*inner_files, *outer.inputFiles()])
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_inputs_read_back_from_every_format(spark, tmp_path, file_format):
     landed = table(spark, CRYPTO_PAYLOADS, [(1, "007", 200, '{"prices": [[1, 2]],\n"a": "\\""}', START), (2,)])

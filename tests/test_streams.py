@@ -48,7 +48,12 @@ def test_a_late_record_does_not_undo_a_newer_one(spark, store, every_batch_twice
 
     assert values(store.prices.read(), "close", "symbol", "date") == [2, 4, 5]
     assert values(store.indicators.read(), "sma_20", "symbol", "date") == [2, 3, 5]
-    assert [stored.read().count() for stored in (store.audit_log, store.findings, store.rejected_records)] == [12, 4, 1]
+    assert [stored.read().count() for stored in (store.audit_log, store.rejected_records)] == [12, 1]
+    assert rows(store.findings.read(), "run_id", "symbol") == [
+        ("ingest-0", "A"),
+        ("ingest-0", "UNTOUCHED"),
+        ("ingest-1", "A"),
+    ]
 
 
 def test_a_repaired_close_revives_the_current_averages(spark, store, every_batch_twice):
