@@ -15,13 +15,13 @@ from barflow.sources.schemas import BAR_KEY
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its order and types. A null in a required column fails the job."""
 
-    def conformed(field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType)
+    def conformed(field: StructField) -> str:
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"required column {field.name} is null"))
-        return value.alias(field.name)
+            value = f"coalesce({value}, raise_error('required column {field.name} is null'))"
+        return f"{value} AS `{field.name}`"
 
-    return rows.select(*map(conformed, schema))
+    return rows.selectExpr(*map(conformed, schema))
 
 
 def dedupe_keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

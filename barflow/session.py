@@ -8,10 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 @dataclass(frozen=True)
@@ -88,10 +90,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Within :func:`staging` they last until its end. Otherwise they are a checkpoint, left to Spark to clean.
     """
+    if rows in _materialized:
+        return rows
     if _staging_folder.get():
-        return write_and_reread(rows, fresh_folder(rows.sparkSession, "rows"))
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+        computed = write_and_reread(rows, fresh_folder(rows.sparkSession, "rows"))
+    else:
+        shared_folder(rows.sparkSession)
+        computed = rows.checkpoint()
+    _materialized.add(computed)
+    return computed
 
 
 @contextmanager

@@ -80,7 +80,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
-        nothing = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in spec.stored_schema])
+        nothing = spark.range(0).drop("id").to(spec.stored_schema.toNullable())
         nothing.write.parquet(path, mode="ignore", partitionBy=spec.partition_names)
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -112,15 +112,15 @@ class Table:
     def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the folders that ``source`` touches by ``combine(their rows, source)``."""
         with staging(self.spark):
-            source = materialize(conform(source, self.spec.schema))
+            source = conform(materialize(source), self.spec.schema)
             stored, values = self._locate(source, self.spec.cluster_by)
             if any(values.values()):
                 self.replace_partitions(combine(stored, source))
 
     def upsert(self, source: DataFrame, keep_if_null: Collection[str] = ()) -> dict[str, int]:
-        """Merge the columns of ``source`` into a table with one row per key; counts the values in each."""
+        """In a table with one row per key, merge those columns that ``source`` has; counts the values in each."""
         with staging(self.spark):
-            source = materialize(conform(source, StructType([self.spec.schema[name] for name in source.columns])))
+            source = conform(materialize(source), StructType([f for f in self.spec.schema if f.name in source.columns]))
             stored, values = self._locate(source, source.columns)
             if any(values.values()):
                 keys = self._sort_order

@@ -50,7 +50,7 @@ def _upsert_unless_superseded(store: Store, batch: MicroBatch, bars: DataFrame)
     applied = ledger.read_around(bars).withColumnRenamed("version", "applied")
     current = materialize(bars.join(applied, BAR_KEY, "left").where("applied IS NULL OR version >= applied"))
     store.prices.merge(current, upsert_prices)
-    ledger.upsert(current.select(*BAR_KEY, "version"))
+    ledger.upsert(current)
 
 
 def _apply_records(store: Store, batch: MicroBatch) -> DataFrame | None:
