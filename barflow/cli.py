@@ -54,6 +54,7 @@ _OPTIONS = {
     "symbol": {"help": "one symbol instead of all"},
     "days": {"type": int, "default": DEFAULT_DAYS, "help": "how many days to look back"},
     "every": {"help": "keep running with this interval, such as '1 minute' (default: stop when drained)"},
+    "files-per-batch": {"type": int, "help": "the most files in one micro-batch (default: all that have landed)"},
     "output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -129,7 +130,7 @@ def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream over the files that land in the input folders."""
     start, inputs = STREAMS[args.name]
-    sources = [stream_input(spark, args.inputs, name, args.format) for name in inputs]
+    sources = [stream_input(spark, args.inputs, name, args.format, args.files_per_batch) for name in inputs]
     start(Store(spark, args.store), *sources, interval=args.every).awaitTermination()
 
 
@@ -161,10 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     command("edit-watchlists", _edit, "store", "inputs", "format")
     command("latest", _latest, "store", "symbol", "output")
     command("chart", _chart, "store", "symbol", "days", "now", "output")
-    command("stream", _stream, "store", "inputs", "format", "every").add_argument("name", choices=STREAMS)
-    command("query", _query, "inputs", "now", "output").add_argument(
-        "name", choices=QUERIES, metavar="name", help="one of %(choices)s"
-    )
+    stream = command("stream", _stream, "store", "inputs", "format", "every", "files-per-batch")
+    stream.add_argument("name", choices=STREAMS)
+    query = command("query", _query, "inputs", "now", "output")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     return parser
 
 

@@ -21,6 +21,8 @@ from barflow.operators.skew import lookup_join
 from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY, BAR_VALUES, CRYPTO, OHLC, PRICES, STOCK
 
+FETCH_KEY = ["asset_type", "fetch_id"]
+
 _FIRST_HTTP_ERROR = 400
 # Epoch milliseconds at the start of the year 1 and at the end of the year 9999.
 _CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
@@ -140,14 +142,13 @@ def crypto_bars(payloads: DataFrame, now: datetime) -> DataFrame:
 
 def split_failed_fetches(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bars of fetches without any problem, and one row with a ``reason`` for each other fetch."""
-    fetch = ["asset_type", "fetch_id"]
     failed = (
-        parsed.groupBy(*fetch)
+        parsed.groupBy(*FETCH_KEY)
         .agg(F.min("symbol").alias("symbol"), F.min("problem").alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    faulty = parsed.where(F.col("problem").isNotNull()).select(*fetch).distinct()
-    return lookup_join(parsed.drop("problem"), faulty, fetch, "left_anti"), failed
+    faulty = parsed.where(F.col("problem").isNotNull()).select(*FETCH_KEY).distinct()
+    return lookup_join(parsed.drop("problem"), faulty, FETCH_KEY, "left_anti"), failed
 
 
 def read_feeds(history: DataFrame, payloads: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:

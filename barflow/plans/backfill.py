@@ -12,18 +12,13 @@ from barflow.operators.merge import upsert_prices
 from barflow.operators.records import batch_report, conform_records, last_records, net_of_batches, split_refused_batches
 from barflow.plans.refresh import INDICATOR_STAGES, new_run_id, refresh
 from barflow.session import materialize, staging
-from barflow.sources.store import Store
-from barflow.sources.tables import Table
-
-
-def _keep_for_run(table: Table, rows: DataFrame, run_id: str) -> None:
-    table.replace_partitions(rows.withColumn("run_id", F.lit(run_id)))
+from barflow.sources.store import Store, keep_for_run
 
 
 def screen_records(store: Store, records: DataFrame, run_id: str | None = None) -> DataFrame:
     """Conform staged records and quarantine the invalid ones with their text; returns all of them."""
     conformed = materialize(conform_records(records))
-    _keep_for_run(store.rejected_records, conformed.where(~F.col("valid")), run_id or new_run_id())
+    keep_for_run(store.rejected_records, conformed.where(~F.col("valid")), run_id or new_run_id())
     return conformed
 
 
@@ -57,9 +52,9 @@ def upsert_whole_batches(store: Store, records: DataFrame, run_id: str | None =
         conformed = materialize(conform_records(records))
         # A repeated run keeps its first report, which saw the prices before any of them were merged.
         if store.batch_reports.read(of_this_run).isEmpty():
-            _keep_for_run(store.batch_reports, batch_report(conformed, store.prices.read()), run_id)
+            keep_for_run(store.batch_reports, batch_report(conformed, store.prices.read()), run_id)
         accepted, refused = split_refused_batches(conformed)
-        _keep_for_run(store.rejected_records, refused, run_id)
+        keep_for_run(store.rejected_records, refused, run_id)
         store.prices.merge(net_of_batches(accepted), upsert_prices)
     return store.batch_reports.read(of_this_run).drop("run_id")
 

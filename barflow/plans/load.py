@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.functions.dates import day_of, utc_now
 from barflow.operators.feeds import last_arrivals, read_feeds
@@ -16,7 +15,7 @@ from barflow.operators.universe import ingest_lookback, planned_bars, symbol_uni
 from barflow.plans.refresh import ALL_STAGES, Stage, new_run_id, refresh
 from barflow.session import staging
 from barflow.sources.inputs import read_input
-from barflow.sources.store import Store
+from barflow.sources.store import Store, keep_for_run
 
 
 @dataclass(frozen=True)
@@ -33,20 +32,13 @@ class Feeds:
         return cls(*[read_input(spark, folder, name, file_format) for name in names])
 
 
-def keep_failed_fetches(store: Store, failed: DataFrame, run_id: str) -> None:
-    """Write a run's failed fetches to the rejects table, unless another run has already done so."""
-    known = store.failed_fetches.read(F.col("run_id") != run_id)
-    new = failed.join(known, ["asset_type", "fetch_id"], "left_anti")
-    store.failed_fetches.replace_partitions(new.withColumn("run_id", F.lit(run_id)))
-
-
 def load_feeds(store: Store, feeds: Feeds, now: datetime, run_id: str) -> None:
     """Upsert the bars that the configured symbols lack. A failed fetch is set aside whole."""
     today = day_of(now)
     lookbacks = ingest_lookback(symbol_universe(feeds.symbol_lists), store.prices.read(), today)
     with staging(store.spark):
         bars, failed = read_feeds(feeds.stock_history, feeds.crypto_payloads, now)
-        keep_failed_fetches(store, failed, run_id)
+        keep_for_run(store.failed_fetches, failed, run_id)
         store.prices.merge(last_arrivals(planned_bars(bars, lookbacks, today)), upsert_prices)
 
 

@@ -8,6 +8,7 @@ stage that was cut off before its audit row is simply repeated, which changes no
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
@@ -26,6 +27,9 @@ from barflow.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+# How the JVM reports work that was stopped from outside, as when a stream is stopped. That is no failure of a stage.
+_STOPPED = re.compile(r"SPARK_JOB_CANCELLED|InterruptedException|InterruptedIOException|ClosedByInterruptException")
+
 
 class StageFailed(RuntimeError):
     """An indicator stage failed. The failure is in the audit log."""
@@ -104,6 +108,8 @@ def run_stage(run: Run, stage: Stage) -> None:
     try:
         rows = stage.work(run)
     except Exception as error:
+        if _STOPPED.search(str(error)):
+            raise
         logger.exception("stage %s of run %s failed", stage.name, run.run_id)
         _log_outcome(run, started_at, {stage: None}, str(error) or type(error).__name__)
         if stage.name != audit.QUALITY_STAGE:
@@ -131,7 +137,9 @@ def _run_stages(run: Run, stages: tuple[Stage, ...], single_pass: bool) -> None:
             try:
                 run_indicators_together(run)
                 return
-            except Exception:
+            except Exception as error:
+                if _STOPPED.search(str(error)):
+                    raise
                 logger.exception("the indicators of run %s failed together; trying them one by one", run.run_id)
         with suppress(StageFailed):
             run_stage(run, stage)

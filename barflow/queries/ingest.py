@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import feeds, universe
 from barflow.plans.backfill import screen_records
-from barflow.plans.load import keep_failed_fetches
 from barflow.queries.snapshot import NOW, RUN_ID, TODAY, empty_store
 from barflow.sources.inputs import read_input
+from barflow.sources.store import keep_for_run
 
 
 def _both_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +48,7 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejects table after screening both feeds: every fetch with a bad row or point, and why."""
     store = empty_store(spark)
     _, failed = _both_feeds(spark, data_dir)
-    keep_failed_fetches(store, failed, RUN_ID)
+    keep_for_run(store.failed_fetches, failed, RUN_ID)
     return store.failed_fetches.read().drop("run_id")
 
 

@@ -34,8 +34,12 @@ def read_input(spark: SparkSession, folder: str, name: str, file_format: str = "
     )
 
 
-def stream_input(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read the files that land in the folder ``<folder>/<name>.<file_format>`` as a stream."""
-    return spark.readStream.load(
-        f"{folder}/{name}.{file_format}", file_format, INPUT_SCHEMAS[name], **FORMAT_OPTIONS[file_format]
-    )
+def stream_input(
+    spark: SparkSession, folder: str, name: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the files that land in the folder ``<folder>/<name>.<file_format>`` as a stream, oldest first.
+
+    ``files_per_batch`` divides a backlog into several micro-batches.
+    """
+    options = FORMAT_OPTIONS[file_format] | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    return spark.readStream.load(f"{folder}/{name}.{file_format}", file_format, INPUT_SCHEMAS[name], **options)

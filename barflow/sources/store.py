@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barflow.sources import schemas
 from barflow.sources.schemas import BAR_KEY, STRING
@@ -23,6 +24,11 @@ BATCH_REPORTS = TableSpec("batch_reports", schemas.BATCH_REPORTS, [_BY_RUN], ["b
 CORE_TABLES = (PRICES, INDICATORS, FINDINGS, AUDIT_LOG)
 
 
+def keep_for_run(log: Table, rows: DataFrame, run_id: str) -> None:
+    """Add a run's ``rows`` to a log, in place of any that an earlier attempt of the same run has left."""
+    log.replace_partitions(rows.withColumn("run_id", F.lit(run_id)))
+
+
 class Store:
     """The tables under ``root``. Each is created when it is first used."""
 

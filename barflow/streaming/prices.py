@@ -10,18 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from barflow.functions.dates import utc_now
-from barflow.operators.feeds import last_arrivals, read_feeds
+from barflow.operators.feeds import FETCH_KEY, last_arrivals, read_feeds
 from barflow.operators.indicators import technical_indicators
 from barflow.operators.merge import replace_groups, upsert_prices
 from barflow.operators.records import last_records
 from barflow.operators.serving import latest_indicators
 from barflow.operators.skew import broadcast_if_small, lookup_join
 from barflow.plans.backfill import screen_records
-from barflow.plans.load import keep_failed_fetches
-from barflow.plans.refresh import refresh
+from barflow.plans.refresh import INDICATOR_STAGES, StageFailed, has_succeeded, refresh
 from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY, DATE, DOUBLE, INDICATOR_COLUMNS, LONG, STRING, schema
-from barflow.sources.store import Store
+from barflow.sources.store import Store, keep_for_run
 from barflow.sources.tables import TableSpec, by_hash, by_quarter
 from barflow.streaming.micro_batches import MicroBatch, start
 
@@ -66,11 +65,16 @@ def ingest_stream(
     """Validate and upsert staged records as they come, with an audited refresh after every batch.
 
     The greatest ``record_id`` of a bar wins, whenever it arrives. The first batch refreshes all symbols,
-    and each later one checks and recomputes only those that it names.
+    and each later one checks and recomputes only those that it names. So no later batch would make up
+    for failed indicators: they are tried again as a run of their own, and if that fails the stream stops.
     """
 
     def apply(batch: MicroBatch) -> None:
-        refresh(store, now, batch.run_id, symbols=_apply_records(store, batch))
+        touched = _apply_records(store, batch)
+        if has_succeeded(store, refresh(store, now, batch.run_id, touched)):
+            return
+        if not has_succeeded(store, refresh(store, now, symbols=touched, stages=INDICATOR_STAGES)):
+            raise StageFailed(f"the indicators of {batch.run_id} could not be stored")
 
     return start(store, "ingest", records, apply, interval)
 
@@ -103,7 +107,9 @@ def feed_stream(
     def apply(batch: MicroBatch) -> None:
         stocks, coins = (batch.rows.dropna(subset=feed).select(f"{feed}.*") for feed in ("stock", "coin"))
         bars, failed = read_feeds(stocks, coins, now or utc_now())
-        keep_failed_fetches(store, failed, batch.run_id)
+        by_other_batches = F.col("run_id").startswith(f"{batch.stream}-") & (F.col("run_id") != batch.run_id)
+        new_failures = failed.join(store.failed_fetches.read(by_other_batches), FETCH_KEY, "left_anti")
+        keep_for_run(store.failed_fetches, new_failures, batch.run_id)
         _upsert_unless_superseded(store, batch, last_arrivals(bars))
 
     both = history.select(F.struct("*").alias("stock")).unionByName(

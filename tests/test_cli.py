@@ -4,6 +4,7 @@ import pytest
 
 from barflow.cli import main
 from barflow.sources.schemas import CRYPTO_PAYLOADS, STOCK_HISTORY, SYMBOL_LISTS, WATCHLIST_EDITS
+from barflow.streaming.watchlists import RECEIVED_EDITS
 from tests.helpers import day, rows, series, table
 
 
@@ -29,9 +30,12 @@ def test_a_history_is_imported_only_once(spark, store, tmp_path):
 
 
 def test_a_stream_drains_its_folder(spark, store, tmp_path):
-    table(spark, WATCHLIST_EDITS, [(1, "u", "add", "a")]).write.parquet(f"{tmp_path}/watchlist_edits.parquet")
-    assert main(["stream", "watchlist", "--store", store.root, "--inputs", str(tmp_path)]) == 0
-    assert rows(store.watchlists.read()) == [("u", ["A"])]
+    edits = table(spark, WATCHLIST_EDITS, [(2, "u", "add", "a"), (1, "u", "add", "b")])
+    edits.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/watchlist_edits.parquet")
+    options = ["--store", store.root, "--inputs", str(tmp_path), "--files-per-batch", "1"]
+    assert main(["stream", "watchlist", *options]) == 0
+    assert rows(store.watchlists.read()) == [("u", ["B", "A"])]
+    assert rows(store.table(RECEIVED_EDITS).read(), "micro_batch") == [(0,), (1,)]
 
 
 def test_a_query_is_found_by_its_name(spark, data_dir, capsys):

@@ -1,6 +1,7 @@
 """The refresh, the daily load and backfills: what they leave in a store, also when they fail or are cut off."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import timedelta
 
@@ -106,6 +107,20 @@ def test_a_stage_run_alone_raises_unless_it_is_the_quality_stage(stocked):
     assert values(stocked.audit_log.read(), "status") == ["error", "error"]
 
 
+def test_a_cancelled_stage_is_left_for_the_restart_instead_of_logged_as_failed(spark, stocked):
+    def cancelled_from_outside(run):
+        endless = spark.range(10**15).where("hash(id) = 7")
+        with ThreadPoolExecutor(1) as pool:
+            counting = pool.submit(endless.count)
+            while wait([counting], timeout=0.2).not_done:
+                spark.sparkContext.cancelAllJobs()
+        return counting.result()
+
+    with pytest.raises(Exception, match="cancelled"):
+        refresh(stocked, NOW, stages=[replace(QUALITY, work=cancelled_from_outside)])
+    assert stocked.audit_log.read().isEmpty()
+
+
 def test_a_load_cut_off_before_an_audit_row_is_finished_the_next_day(spark, stocked):
     feeds = Feeds(
         table(spark, SYMBOL_LISTS, [(1, "stock", "a")]),

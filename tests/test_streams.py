@@ -56,6 +56,20 @@ def test_a_late_record_does_not_undo_a_newer_one(spark, store, every_batch_twice
     ]
 
 
+def test_a_batch_whose_indicators_failed_gets_them_after_the_restart(spark, store, tmp_path, monkeypatch):
+    records(spark, (1, bar(0, 2))).write.parquet(f"{tmp_path}/bar_records.parquet")
+
+    def drain():
+        prices.ingest_stream(store, stream_input(spark, str(tmp_path), "bar_records"), NOW).awaitTermination()
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="could not be stored"):
+        broken.setattr(type(store), "indicators", None)
+        drain()
+    drain()
+    assert values(store.indicators.read(), "sma_20") == [2]
+    assert values(store.findings.read(), "run_id") == ["ingest-0"]
+
+
 def test_a_repaired_close_revives_the_current_averages(spark, store, every_batch_twice):
     store.prices.append(series(spark, A=[13, None], UNTOUCHED=[5]))
     batches = [records(spark, (1, bar(2, 26))), records(spark, (2, bar(1, 13)))]
