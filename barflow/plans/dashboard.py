@@ -11,10 +11,11 @@ from barflow.functions.dates import day_of, utc_now
 from barflow.operators import serving
 from barflow.operators.serving import DEFAULT_DAYS, range_start
 from barflow.sources.store import CORE_TABLES, Store
+from barflow.sources.tables import Table
 
 
 class Dashboard:
-    """Reads of ``store`` as of a day, by default today. A history read opens only the quarters it needs."""
+    """Reads of ``store`` as of a day, by default today. A read opens only the folders it needs."""
 
     def __init__(self, store: Store, as_of: date | None = None):
         self.store = store
@@ -24,25 +25,25 @@ class Dashboard:
         """The stored symbols with their asset types."""
         return serving.list_symbols(self.store.prices.read())
 
+    def _part(self, table: Table, symbol: str | None, days: int | None = None) -> DataFrame:
+        return table.read_part(symbol and symbol.upper(), None if days is None else range_start(self.as_of, days))
+
     def prices(self, symbol: str | None = None, days: int = DEFAULT_DAYS) -> DataFrame:
         """Recent bars."""
-        recent = self.store.prices.read_since(range_start(self.as_of, days))
-        return serving.price_history(recent, self.as_of, symbol, days)
+        return serving.price_history(self._part(self.store.prices, symbol, days), self.as_of, symbol, days)
 
     def indicators(self, symbol: str | None = None, days: int = DEFAULT_DAYS) -> DataFrame:
         """Recent indicator rows."""
-        recent = self.store.indicators.read_since(range_start(self.as_of, days))
-        return serving.indicator_history(recent, self.as_of, symbol, days)
+        return serving.indicator_history(self._part(self.store.indicators, symbol, days), self.as_of, symbol, days)
 
     def chart(self, symbol: str | None = None, days: int = DEFAULT_DAYS) -> DataFrame:
         """Recent bars with their indicators."""
-        start = range_start(self.as_of, days)
-        prices, indicators = self.store.prices.read_since(start), self.store.indicators.read_since(start)
-        return serving.chart_series(prices, indicators, self.as_of, symbol, days)
+        tables = [self._part(table, symbol, days) for table in (self.store.prices, self.store.indicators)]
+        return serving.chart_series(*tables, self.as_of, symbol, days)
 
     def latest(self, symbol: str | None = None) -> DataFrame:
         """The current indicators and trend of all symbols, or the one row of ``symbol``."""
-        tables = self.store.indicators.read(), self.store.prices.read()
+        tables = [self._part(table, symbol) for table in (self.store.indicators, self.store.prices)]
         return serving.latest_indicators(*tables) if symbol is None else serving.latest_for_symbol(*tables, symbol)
 
     def inventory(self) -> DataFrame:

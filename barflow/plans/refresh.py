@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import instant, utc_now
 from barflow.operators import audit, indicators, quality
-from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialize, staging
 from barflow.sources.schemas import BAND_COLUMNS, MACD_COLUMNS, RSI_COLUMNS
 from barflow.sources.store import Store
+from barflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Run:
-    """What the stages of a refresh work on. ``symbols`` limits them to those symbols."""
+    """What the stages of a refresh work on. If ``prices`` covers only some symbols, ``symbols`` names them."""
 
     store: Store
     prices: DataFrame
@@ -45,9 +46,6 @@ class Run:
     now: datetime
     symbols: DataFrame | None = None
 
-    def in_scope(self, rows: DataFrame) -> DataFrame:
-        return rows if self.symbols is None else lookup_join(rows, self.symbols, ["symbol"], "left_semi")
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -64,10 +62,15 @@ def new_run_id() -> str:
     return run_id
 
 
+def _rows_of(table: Table, symbols: DataFrame | None) -> DataFrame:
+    """The rows that a table has for the distinct ``symbols``, or for all symbols if None."""
+    return table.read() if symbols is None else table.read_matching(symbols)
+
+
 def _log_findings(run: Run) -> int:
     # A stage that is repeated keeps its first time, so that it replaces its own folder even after midnight.
     earlier = run.store.findings.read(F.col("run_id") == run.run_id).select(F.unix_micros("checked_at")).first()
-    findings = materialize(quality.quality_report(run.in_scope(run.prices), run.run_id, run.now))
+    findings = materialize(quality.quality_report(run.prices, run.run_id, run.now))
     if earlier:
         findings = findings.withColumn("checked_at", F.timestamp_micros(F.lit(earlier[0])))
     run.store.findings.replace_partitions(findings)
@@ -79,10 +82,10 @@ def _merge(run: Run, columns: DataFrame) -> int:
 
 
 QUALITY = Stage(audit.QUALITY_STAGE, _log_findings)
-AVERAGES = Stage(audit.AVERAGES_STAGE, lambda run: _merge(run, indicators.moving_averages(run.in_scope(run.prices))))
-RSI = Stage(audit.RSI_STAGE, lambda run: _merge(run, indicators.rsi(run.in_scope(run.prices))))
-MACD = Stage(audit.MACD_STAGE, lambda run: _merge(run, indicators.macd(run.in_scope(run.store.indicators.read()))))
-BANDS = Stage(audit.BANDS_STAGE, lambda run: _merge(run, indicators.bollinger_bands(run.in_scope(run.prices))))
+AVERAGES = Stage(audit.AVERAGES_STAGE, lambda run: _merge(run, indicators.moving_averages(run.prices)))
+RSI = Stage(audit.RSI_STAGE, lambda run: _merge(run, indicators.rsi(run.prices)))
+MACD = Stage(audit.MACD_STAGE, lambda run: _merge(run, indicators.macd(_rows_of(run.store.indicators, run.symbols))))
+BANDS = Stage(audit.BANDS_STAGE, lambda run: _merge(run, indicators.bollinger_bands(run.prices)))
 
 INDICATOR_STAGES = (AVERAGES, RSI, MACD, BANDS)
 ALL_STAGES = (QUALITY, *INDICATOR_STAGES)
@@ -124,7 +127,7 @@ def run_indicators_together(run: Run) -> None:
     The audit rows share their times. A failure is raised and not logged, as it is no one stage's.
     """
     started_at = utc_now()
-    rows = indicators.technical_indicators(run.in_scope(run.prices), run.now)
+    rows = indicators.technical_indicators(run.prices, run.now)
     # These columns are null on exactly the days that their stage does not yield, and so leaves alone.
     values = run.store.indicators.upsert(rows, keep_if_null=[*RSI_COLUMNS, *MACD_COLUMNS, *BAND_COLUMNS])
     yielded = {AVERAGES: values["date"], RSI: values["rsi_14"], MACD: values["macd"], BANDS: values["bb_upper"]}
@@ -163,7 +166,7 @@ def refresh(
     logged = run_log(store, run_id).agg(F.collect_set("procedure_name")).first()[0]
     with staging(store.spark):
         scope = None if symbols is None else broadcast_if_small(symbols.select("symbol").distinct())
-        run = Run(store, store.prices.read(), run_id, now or utc_now(), scope)
+        run = Run(store, _rows_of(store.prices, scope), run_id, now or utc_now(), scope)
         _run_stages(run, tuple(stage for stage in stages if stage.name not in logged), single_pass)
     if audit.WHOLE_RUN not in logged:
         store.audit_log.append_few(audit.closing_rows(run_log(store, run_id)))

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakSet
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
@@ -35,6 +36,8 @@ BURST_ROWS = Setting("spark.barflow.burstRows", 10_000)
 LEG_ROWS = Setting("spark.barflow.legRows", 25_000_000)
 # A watchlist with more entries than this is cut into tiles before its symbols are paired.
 TILE_ENTRIES = Setting("spark.barflow.tileEntries", 256)
+# Into how many folders a new store divides symbols and users. A store keeps the number it was made with.
+STORE_BUCKETS = Setting("spark.barflow.storeBuckets", 1)
 # The largest measured lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.barflow.broadcastBytes", 32 * 1024 * 1024)
 
@@ -79,6 +82,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
+def _on_file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a folder, of which a missing one has none."""
+    file_system, path = _on_file_system(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def write_and_reread(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read them from there."""
     rows.write.parquet(path, partitionBy=list(partition_by))
@@ -110,5 +124,5 @@ def staging(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _staging_folder.reset(outer)
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        file_system, own_path = _on_file_system(spark, own_folder)
+        file_system.delete(own_path, True)

@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.session import STORE_BUCKETS, names_in
 from barflow.sources import schemas
 from barflow.sources.schemas import BAR_KEY, STRING
-from barflow.sources.tables import Table, TableSpec, by_day, by_hash, by_quarter, by_value
+from barflow.sources.tables import Table, TableSpec, by_day, by_quarter, by_value
 
 # Logs keep a folder per run, so a run that is repeated replaces its own rows and no others.
 _BY_RUN = by_value("run_id", STRING)
 
-PRICES = TableSpec("raw_prices", schemas.PRICES, [by_quarter("date")], BAR_KEY)
-INDICATORS = TableSpec("technical_indicators", schemas.INDICATORS, [by_quarter("date")], BAR_KEY)
+PRICES = TableSpec("raw_prices", schemas.PRICES, [by_quarter("date")], BAR_KEY, bucketed=True)
+INDICATORS = TableSpec("technical_indicators", schemas.INDICATORS, [by_quarter("date")], BAR_KEY, bucketed=True)
 FINDINGS = TableSpec("data_quality_report", schemas.FINDINGS, [by_day("checked_at"), _BY_RUN], ["check_name", "symbol"])
 AUDIT_LOG = TableSpec("procedure_audit_log", schemas.AUDIT_LOG, [by_day("started_at")], ["started_at"])
-WATCHLISTS = TableSpec("watchlists", schemas.WATCHLISTS, [by_hash("uid")], ["uid"])
+WATCHLISTS = TableSpec("watchlists", schemas.WATCHLISTS, [], ["uid"], bucketed=True)
 FAILED_FETCHES = TableSpec("failed_fetches", schemas.FAILED_FETCHES, [_BY_RUN], ["asset_type", "fetch_id"])
 REJECTED_RECORDS = TableSpec("rejected_records", schemas.REJECTED_RECORDS, [_BY_RUN], ["record_id"])
 BATCH_REPORTS = TableSpec("batch_reports", schemas.BATCH_REPORTS, [_BY_RUN], ["batch_id"])
 
 CORE_TABLES = (PRICES, INDICATORS, FINDINGS, AUDIT_LOG)
+_LAYOUT = "layout"
 
 
 def keep_for_run(log: Table, rows: DataFrame, run_id: str) -> None:
@@ -29,18 +31,30 @@ def keep_for_run(log: Table, rows: DataFrame, run_id: str) -> None:
     log.replace_partitions(rows.withColumn("run_id", F.lit(run_id)))
 
 
+def _buckets_of(spark: SparkSession, root: str) -> int:
+    """A store's number of buckets. A new store takes the configured number and records it, unless it is 1."""
+    entries, configured = names_in(spark, root), STORE_BUCKETS.get(spark)
+    if _LAYOUT in entries:
+        return spark.read.schema("buckets bigint").json(f"{root}/{_LAYOUT}").first().buckets
+    if entries or configured == 1:
+        return 1
+    spark.range(1, numPartitions=1).select(F.lit(configured).alias("buckets")).write.json(f"{root}/{_LAYOUT}")
+    return configured
+
+
 class Store:
     """The tables under ``root``. Each is created when it is first used."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = _buckets_of(spark, self.root)
         self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         """The store's table for ``spec``."""
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self.buckets)
         return self._tables[spec.name]
 
     def set_up(self) -> None:

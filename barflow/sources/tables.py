@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from barflow.functions.dates import utc_day
 from barflow.operators.merge import conform, upsert_columns
-from barflow.operators.skew import sort_by_range
+from barflow.operators.skew import lookup_join, sort_by_range
 from barflow.session import materialize, staging
 from barflow.sources.schemas import DATE, INT
 
@@ -45,7 +45,7 @@ def by_day(ts: str) -> Partition:
     return Partition("day", DATE, ts, utc_day)
 
 
-def by_hash(key: str, buckets: int = 16) -> Partition:
+def _by_hash(key: str, buckets: int) -> Partition:
     """A fixed number of folders that share out the values of ``key``."""
     return Partition("bucket", INT, key, lambda value: F.pmod(F.hash(value), F.lit(buckets)))
 
@@ -57,46 +57,59 @@ def by_value(name: str, data_type: DataType) -> Partition:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and layout. ``cluster_by`` orders the rows in a folder and is the key of an upsert."""
+    """A table's columns and layout.
+
+    ``cluster_by`` orders the rows in a folder and is the key of an upsert. If the table is ``bucketed``, a
+    large store divides it further by the first of those columns, so that work on a few keys skips the rest.
+    """
 
     name: str
     schema: StructType
     partitions: Sequence[Partition]
     cluster_by: Sequence[str]
-
-    @property
-    def partition_names(self) -> list[str]:
-        return [partition.name for partition in self.partitions]
-
-    @property
-    def stored_schema(self) -> StructType:
-        """The declared columns and the derived folder columns."""
-        derived = [StructField(p.name, p.data_type) for p in self.partitions if p.name not in self.schema.names]
-        return StructType([*self.schema, *derived])
+    bucketed: bool = False
 
 
 class Table:
     """The table that ``spec`` describes, at ``path``. It is created empty if it is missing."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int = 1):
         self.spark, self.path, self.spec = spark, path, spec
-        nothing = spark.range(0).drop("id").to(spec.stored_schema.toNullable())
-        nothing.write.parquet(path, mode="ignore", partitionBy=spec.partition_names)
+        levels = list(spec.partitions)
+        # Replacing part of a table takes at least one level of folders, even if there is only one bucket.
+        if not levels or (spec.bucketed and buckets > 1):
+            levels.append(_by_hash(spec.cluster_by[0], buckets))
+        self._levels = {level.name: level for level in levels}
+
+        derived = [StructField(level.name, level.data_type) for level in levels if level.name not in spec.schema.names]
+        self._stored_schema = StructType([*spec.schema, *derived]).toNullable()
+        self._write(spark.range(0).drop("id").to(self._stored_schema), "ignore")
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows as they are stored now, in the declared columns. ``where`` may name folder columns."""
-        stored = self.spark.read.schema(self.spec.stored_schema).parquet(self.path)
+        stored = self.spark.read.schema(self._stored_schema).parquet(self.path)
         return (stored if where is None else stored.where(where)).select(*self.spec.schema.names)
 
-    def read_since(self, start: date | Column) -> DataFrame:
-        """The rows from ``start`` on, of a table that is divided by time. Older folders are not opened."""
-        by_time, start = self.spec.partitions[0], F.lit(start)
-        return self.read((F.col(by_time.name) >= by_time.derive(start)) & (F.col(by_time.source) >= start))
+    def read_part(self, key: str | None = None, since: date | None = None) -> DataFrame:
+        """The rows of one ``key`` or all, from a day on or for all time, opening only the folders that hold them."""
+        wanted = F.lit(True)
+        if key is not None:
+            wanted &= F.col(self.spec.cluster_by[0]) == key
+            if buckets := self._levels.get("bucket"):
+                wanted &= F.col(buckets.name) == buckets.derive(F.lit(key))
+        if since is not None:
+            periods = self.spec.partitions[0]
+            wanted &= (F.col(periods.source) >= since) & (F.col(periods.name) >= periods.derive(F.lit(since)))
+        return self.read(wanted)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the top-level folders into which ``rows`` fall."""
+        """All stored rows of the folders that ``rows`` could fall into, going by the columns that they have."""
         return self._locate(rows)[0]
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal one of the distinct ``keys`` in all of its columns."""
+        return lookup_join(self.read_around(keys), keys, keys.columns, "left_semi").select(*self.spec.schema.names)
+
     def append(self, rows: DataFrame, tasks: int | None = None) -> None:
         """Add ``rows``. ``tasks`` fixes the number of writers, for few rows that go to many folders."""
         self._write(self._clustered(rows, tasks), "append")
@@ -130,20 +143,24 @@ class Table:
 
     @property
     def _sort_order(self) -> list[str]:
-        return [*self.spec.partition_names, *self.spec.cluster_by]
+        return [*self._levels, *self.spec.cluster_by]
 
     def _locate(self, rows: DataFrame, counted: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
         """From one pass over ``rows``: the stored rows of their folders, and the values in the ``counted`` columns."""
-        top = self.spec.partitions[0]
-        folders, *counts = rows.agg(F.collect_set(top.column()), *map(F.count, counted)).first()
-        return self.read(F.col(top.name).isin(folders)), dict(zip(counted, counts, strict=True))
+        levels = [level for level in self._levels.values() if level.source in rows.columns]
+        aggregates = [*[F.collect_set(level.column()) for level in levels], *map(F.count, counted)]
+        found = rows.agg(*aggregates).first() if aggregates else ()
+        in_folders = F.lit(True)
+        for level, folders in zip(levels, found):
+            in_folders &= F.col(level.name).isin(folders)
+        return self.read(in_folders), dict(zip(counted, found[len(levels) :], strict=True))
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({partition.name: partition.column() for partition in self.spec.partitions})
+        return rows.withColumns({name: level.column() for name, level in self._levels.items()})
 
     def _clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         return sort_by_range(self._with_folders(conform(rows, self.spec.schema)), self._sort_order, tasks)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=self.spec.partition_names)
+        writer.parquet(self.path, mode=mode, partitionBy=list(self._levels))

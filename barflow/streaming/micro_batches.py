@@ -7,8 +7,8 @@ micro-batch again under the same number. Every step is written so that repeating
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from barflow.session import staging
 from barflow.sources.schemas import LONG
 from barflow.sources.store import Store
-from barflow.sources.tables import Partition, Table, TableSpec, by_value
+from barflow.sources.tables import Table, TableSpec, by_value
 
 MICRO_BATCH = "micro_batch"
 
@@ -42,10 +42,10 @@ class MicroBatch:
         return table.read(F.col(MICRO_BATCH) == self.number)
 
 
-def journal(name: str, schema: StructType, cluster_by: Sequence[str], within: Sequence[Partition] = ()) -> TableSpec:
-    """An append-only table with a folder per micro-batch, so that a repeated batch adds nothing."""
-    columns = StructType([*schema, StructField(MICRO_BATCH, LONG)])
-    return TableSpec(name, columns, [*within, by_value(MICRO_BATCH, LONG)], cluster_by)
+def journal(spec: TableSpec) -> TableSpec:
+    """``spec`` as an append-only table with a folder per micro-batch, so that a repeated batch adds nothing."""
+    columns = StructType([*spec.schema, StructField(MICRO_BATCH, LONG)])
+    return replace(spec, schema=columns, partitions=[*spec.partitions, by_value(MICRO_BATCH, LONG)])
 
 
 def start(

@@ -15,13 +15,13 @@ from barflow.operators.indicators import technical_indicators
 from barflow.operators.merge import replace_groups, upsert_prices
 from barflow.operators.records import last_records
 from barflow.operators.serving import latest_indicators
-from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.operators.skew import broadcast_if_small
 from barflow.plans.backfill import screen_records
 from barflow.plans.refresh import INDICATOR_STAGES, StageFailed, has_succeeded, refresh
 from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY, DATE, DOUBLE, INDICATOR_COLUMNS, LONG, STRING, schema
 from barflow.sources.store import Store, keep_for_run
-from barflow.sources.tables import TableSpec, by_hash, by_quarter
+from barflow.sources.tables import TableSpec, by_quarter
 from barflow.streaming.micro_batches import MicroBatch, start
 
 CURRENT_STATE = TableSpec(
@@ -33,14 +33,15 @@ CURRENT_STATE = TableSpec(
         **dict.fromkeys(["latest_close", "latest_volume", *INDICATOR_COLUMNS], DOUBLE),
         trend_signal=STRING,
     ),
-    [by_hash("symbol")],
-    ["symbol"],
+    partitions=[],
+    cluster_by=["symbol"],
+    bucketed=True,
 )
 
 
 def _applied_versions(stream: str) -> TableSpec:
     columns = schema(symbol=STRING, date=DATE, version=ArrayType(LONG))
-    return TableSpec(f"{stream}_versions", columns, [by_quarter("date")], BAR_KEY)
+    return TableSpec(f"{stream}_versions", columns, [by_quarter("date")], BAR_KEY, bucketed=True)
 
 
 def _upsert_unless_superseded(store: Store, batch: MicroBatch, bars: DataFrame) -> None:
@@ -87,9 +88,7 @@ def latest_trend_stream(store: Store, records: DataFrame, interval: str | None =
 
     def apply(batch: MicroBatch) -> None:
         touched = _apply_records(store, batch)
-        prices = store.prices.read()
-        if touched is not None:
-            prices = lookup_join(prices, broadcast_if_small(touched), ["symbol"], "left_semi")
+        prices = store.prices.read() if touched is None else store.prices.read_matching(broadcast_if_small(touched))
         latest = latest_indicators(technical_indicators(prices, utc_now()), prices)
         store.table(CURRENT_STATE).merge(latest, lambda stored, fresh: replace_groups(stored, fresh, "symbol"))
 

@@ -16,15 +16,15 @@ from barflow.operators.skew import broadcast_if_small, lookup_join
 from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY, FINDINGS, PRICES
 from barflow.sources.store import Store
-from barflow.sources.tables import TableSpec, by_hash
+from barflow.sources.tables import TableSpec
 from barflow.streaming.micro_batches import MicroBatch, journal, start
 
-RECEIVED_BARS = journal("received_bars", PRICES, BAR_KEY)
+RECEIVED_BARS = journal(TableSpec("received_bars", PRICES, [], BAR_KEY, bucketed=True))
 
 # Besides its findings, every symbol has a row without a check name that holds its newest date. So a
 # symbol can turn stale without sending a bar, and a folder whose findings all go is still rewritten.
 OPEN_FINDINGS = TableSpec(
-    "open_findings", StructType([FINDINGS[name] for name in quality.FINDING_COLUMNS]), [by_hash("symbol")], ["symbol"]
+    "open_findings", StructType([FINDINGS[name] for name in quality.FINDING_COLUMNS]), [], ["symbol"], bucketed=True
 )
 
 
@@ -36,7 +36,7 @@ def quality_stream(
     def apply(batch: MicroBatch) -> None:
         received, table = store.table(RECEIVED_BARS), store.table(OPEN_FINDINGS)
         touched = broadcast_if_small(batch.record(received, batch.rows).select("symbol").distinct())
-        history = lookup_join(received.read(), touched, ["symbol"], "left_semi")
+        history = received.read_matching(touched)
         untouched = lookup_join(table.read(), touched, ["symbol"], "left_anti")
 
         earlier_newest = untouched.where("check_name IS NULL").select("symbol", "affected_date")

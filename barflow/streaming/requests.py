@@ -20,24 +20,13 @@ from barflow.sources.store import Store
 from barflow.sources.tables import TableSpec, by_day
 from barflow.streaming.micro_batches import MICRO_BATCH, MicroBatch, journal, start
 
-DECISIONS = journal(
-    "throttle_decisions",
-    schema(request_id=LONG, client_key=STRING, ts=TIMESTAMP, admitted=BOOLEAN, uses_quota=BOOLEAN),
-    ["ts"],
-    within=[by_day("ts")],
-)
-VISITS = journal(
-    "route_visits",
-    schema(minute_start=TIMESTAMP, route=STRING, client_key=STRING, request_id=LONG),
-    ["minute_start"],
-    within=[by_day("minute_start")],
-)
-TRAFFIC = TableSpec(
-    "traffic",
-    schema(minute_start=TIMESTAMP, route=STRING, requests=LONG, client_count=LONG),
-    [by_day("minute_start")],
-    ["minute_start", "route"],
-)
+_DECISION = schema(request_id=LONG, client_key=STRING, ts=TIMESTAMP, admitted=BOOLEAN, uses_quota=BOOLEAN)
+_VISIT = schema(minute_start=TIMESTAMP, route=STRING, client_key=STRING, request_id=LONG)
+_COUNTS = schema(minute_start=TIMESTAMP, route=STRING, requests=LONG, client_count=LONG)
+
+DECISIONS = journal(TableSpec("throttle_decisions", _DECISION, [by_day("ts")], ["ts"]))
+VISITS = journal(TableSpec("route_visits", _VISIT, [by_day("minute_start")], ["minute_start"]))
+TRAFFIC = TableSpec("traffic", _COUNTS, [by_day("minute_start")], ["minute_start", "route"])
 
 
 def throttle_stream(
@@ -74,7 +63,6 @@ def traffic_stream(store: Store, log: DataFrame, interval: str | None = None) ->
     def apply(batch: MicroBatch) -> None:
         visits = store.table(VISITS)
         minutes = broadcast_if_small(batch.record(visits, route_visits(batch.rows)).select("minute_start").distinct())
-        affected = lookup_join(visits.read_around(minutes), minutes, ["minute_start"], "left_semi")
-        store.table(TRAFFIC).upsert(traffic_by_minute(affected))
+        store.table(TRAFFIC).upsert(traffic_by_minute(visits.read_matching(minutes)))
 
     return start(store, "traffic", log, apply, interval)

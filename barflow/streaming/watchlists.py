@@ -7,13 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.operators.skew import broadcast_if_small
 from barflow.operators.watchlists import clean_edits, edited_lists, watchlist_get
 from barflow.sources.schemas import WATCHLIST_EDITS
 from barflow.sources.store import WATCHLISTS, Store
+from barflow.sources.tables import TableSpec
 from barflow.streaming.micro_batches import MicroBatch, journal, start
 
-RECEIVED_EDITS = journal("received_edits", WATCHLIST_EDITS, ["uid"])
+RECEIVED_EDITS = journal(TableSpec("received_edits", WATCHLIST_EDITS, [], ["uid"], bucketed=True))
 # Each user's list as it was before the stream first touched it.
 STARTING_LISTS = replace(WATCHLISTS, name="starting_watchlists")
 
@@ -27,8 +28,8 @@ def watchlist_stream(store: Store, typed_edits: DataFrame, interval: str | None
     def apply(batch: MicroBatch) -> None:
         received, starting = store.table(RECEIVED_EDITS), store.table(STARTING_LISTS)
         users = broadcast_if_small(batch.record(received, clean_edits(batch.rows)).select("uid").distinct())
-        starting.upsert(watchlist_get(store.watchlists.read(), users.join(starting.read(), "uid", "left_anti")))
-        edits = lookup_join(received.read(), users, ["uid"], "left_semi")
-        store.watchlists.upsert(edited_lists(starting.read(), edits))
+        newcomers = users.join(starting.read_around(users), "uid", "left_anti")
+        starting.upsert(watchlist_get(store.watchlists.read_matching(users), newcomers))
+        store.watchlists.upsert(edited_lists(starting.read_matching(users), received.read_matching(users)))
 
     return start(store, "watchlist", typed_edits, apply, interval)

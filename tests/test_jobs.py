@@ -5,10 +5,12 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from barflow.operators import audit, indicators
 from barflow.plans import backfill
+from barflow.plans.dashboard import Dashboard
 from barflow.plans.load import Feeds, daily_load
 from barflow.plans.refresh import (
     ALL_STAGES,
@@ -23,9 +25,10 @@ from barflow.plans.refresh import (
     run_log,
     run_stage,
 )
+from barflow.session import STORE_BUCKETS
 from barflow.sources.schemas import BAR_RECORDS, CRYPTO_PAYLOADS, PRICES, STAGE_RESULTS, STOCK_HISTORY, SYMBOL_LISTS
 from barflow.sources.store import Store
-from tests.helpers import NAN, NOW, bar, day, rows, second, series, table, values
+from tests.helpers import NAN, NOW, bar, day, rows, second, series, settings, table, values
 
 
 def fail(*_):
@@ -171,6 +174,25 @@ def test_corrections_recompute_only_their_symbols_and_clear_nothing(spark, stock
     assert values(stocked.rejected_records.read(), "record_id") == [2]
 
 
+def test_a_bucketed_store_corrects_and_serves_a_symbol_from_its_own_bucket(spark, tmp_path):
+    with settings(spark, {STORE_BUCKETS.key: 4}):
+        Store(spark, str(tmp_path)).prices.append(series(spark, **dict.fromkeys("ABCDEFGH", [1, 2])))
+    # Made-up damage: the rest can only succeed if it never opens the files of other buckets.
+    others = [file for file in tmp_path.rglob("*.parquet") if "A" not in pq.read_table(file)["symbol"].to_pylist()]
+    for file in others:
+        file.write_text("not Parquet")
+
+    reopened = Store(spark, str(tmp_path))
+    run_id = backfill.apply_corrections(reopened, table(spark, BAR_RECORDS, [(1, 1, staged(1, 5))]), NOW)
+    assert others and has_succeeded(reopened, run_id)
+    assert rows(Dashboard(reopened).latest("a"), "latest_close", "sma_20") == [(5, 3)]
+
+
+def test_an_existing_store_keeps_its_layout_whatever_is_configured(spark, stocked):
+    with settings(spark, {STORE_BUCKETS.key: 4}):
+        assert Store(spark, stocked.root).buckets == 1
+
+
 def test_compaction_keeps_the_newest_version_whole(spark, store):
     versions = [bar(0, 9, volume=9), bar(0, NAN, volume=8, ingested_at=NOW), bar(0, 1, ingested_at=NOW), bar(1), bar(1)]
     store.prices.append(table(spark, PRICES, versions))

@@ -59,7 +59,7 @@ def test_only_the_touched_quarters_are_rewritten_or_read(spark, store):
         path.write_text("not Parquet")
 
     store.prices.merge(table(spark, PRICES, [bar(110, 11)]), upsert_prices)
-    assert rows(store.prices.read_since(day(101)), "date", "close") == [(day(110), 11)]
+    assert rows(store.prices.read_part(since=day(101)), "date", "close") == [(day(110), 11)]
     assert old_quarter and old_quarter < data_files(store.prices.path)
 
 

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from barflow.operators.throttle import RateLimit
 from barflow.plans.watchlists import import_watchlists
+from barflow.session import STORE_BUCKETS
 from barflow.sources.inputs import stream_input
 from barflow.sources.schemas import BAR_RECORDS, CRYPTO_PAYLOADS, PRICES, STOCK_HISTORY, WATCHLIST_EDITS, WATCHLISTS
+from barflow.sources.store import Store
 from barflow.streaming import micro_batches, prices, quality, requests, watchlists
 from barflow.streaming.replay import instalments, replay
-from tests.helpers import NOW, bar, day, request_log, rows, second, series, table, values
+from tests.helpers import NOW, bar, day, request_log, rows, second, series, settings, table, values
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store with buckets, as a large one would have."""
+    with settings(spark, {STORE_BUCKETS.key: 4}):
+        return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
