@@ -18,7 +18,7 @@ from barflow.plans.load import Feeds, daily_load
 from barflow.plans.refresh import has_succeeded, refresh, run_log
 from barflow.plans.watchlists import edit_watchlists, import_watchlists
 from barflow.queries import indicators, ingest, loads, market, models, quality, requests, serving, streams, watchlists
-from barflow.session import session_builder
+from barflow.session import session_builder, staging
 from barflow.sources.inputs import FORMAT_OPTIONS, read_input, stream_input
 from barflow.sources.store import Store
 from barflow.streaming.prices import feed_stream, ingest_stream, latest_trend_stream
@@ -107,8 +107,11 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reduce the stored prices to one bar per symbol and day."""
-    backfill.compact(Store(spark, args.store))
+    """Reduce the stored prices to one bar per symbol and day, and merge the audit log's small files."""
+    store = Store(spark, args.store)
+    with staging(spark):
+        backfill.compact(store)
+    store.audit_log.replace_partitions(store.audit_log.read())
 
 
 def _edit(spark: SparkSession, args: argparse.Namespace) -> None:

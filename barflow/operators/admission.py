@@ -68,25 +68,25 @@ def request_outcomes(
     """Each distinct request with the first check that stopped it as its ``outcome``, or ``ok``."""
     rejected = materialize(_general_rejections(log, rate))
     rejected_writes = rejections(_passed_writes(log, rejected), write_rate, *_CLIENT_TIME_ID)
-    stored = broadcast_if_small(prices.select("symbol").distinct().withColumn("is_stored", F.lit(True)))
-
-    route = F.col("route")
-    # A request that the write limit stops is signed in and has a route, so both limits can be tested first.
-    own_fault = (
-        F.when(route == NO_ROUTE, "no_route")
-        .when(route.isin(*SIGNED_IN_ROUTES) & F.col("uid").isNull(), "unauthorized")
-        .when((route == "latest") & F.col("is_stored").isNull(), "not_found")
-        .otherwise(F.col("problem"))
-    )
-    requests = lookup_join(with_route(with_client_key(log)), stored, ["symbol"], "left")
-    requests = distinct_requests(requests.select("request_id", "client_key", route, own_fault.alias("own_fault")))
+    lookups = with_route(log.where(is_route("latest"))).select("request_id", "symbol")
+    misses = lookup_join(lookups, prices.select("symbol").distinct(), ["symbol"], "left_anti")
+
+    route, problem = F.col("route"), F.col("problem")
+    lacks_sign_in = (route.isin(*SIGNED_IN_ROUTES) & F.col("uid").isNull()).alias("lacks_sign_in")
+    requests = with_route(with_client_key(log)).select("request_id", "client_key", route, problem, lacks_sign_in)
+    requests = with_verdict(distinct_requests(requests), rejected)
+    requests = with_verdict(requests, rejected_writes, "write_admitted")
+    requests = with_verdict(requests, misses.select("request_id").distinct(), "found")
     outcome = (
         F.when(~F.col("admitted"), "throttled")
+        .when(route == NO_ROUTE, "no_route")
+        .when(F.col("lacks_sign_in"), "unauthorized")
         .when(~F.col("write_admitted"), "write_throttled")
-        .otherwise(F.coalesce("own_fault", F.lit("ok")))
+        .when(problem.isNotNull(), problem)
+        .when(~F.col("found"), "not_found")
+        .otherwise("ok")
     )
-    decided = with_verdict(with_verdict(requests, rejected), rejected_writes, "write_admitted")
-    return decided.select("request_id", "client_key", route, outcome.alias("outcome"))
+    return requests.select("request_id", "client_key", route, outcome.alias("outcome"))
 
 
 def _peak_loads(requests: DataFrame, client_days: DataFrame, window_seconds: int) -> DataFrame:

@@ -122,7 +122,7 @@ def parse_crypto_feed(payloads: DataFrame, now: datetime) -> DataFrame:
         "symbol",
         F.lit(CRYPTO).alias("asset_type"),
         F.date_from_unix_date(F.floor(millis / (SECONDS_PER_DAY * 1000)).try_cast("int")).alias("date"),
-        *[round_half_even(value, PRICE_PLACES).alias(name) for name in OHLC],
+        *map(round_half_even(value, PRICE_PLACES).alias, OHLC),
         round_half_even(volume, VOLUME_PLACES).alias("volume"),
         instant(now).alias("ingested_at"),
         F.min(point_problem).over(Window.partitionBy("payload_id")).alias("problem"),

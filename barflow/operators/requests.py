@@ -43,12 +43,8 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 def with_client_key(log: DataFrame) -> DataFrame:
     """Add the ``client_key`` that limits apply to: the first forwarded address, else the peer, else unknown."""
     forwarded, host = F.col("forwarded_for"), F.col("client_host")
-    return log.withColumn(
-        "client_key",
-        F.when(forwarded != "", strip(F.substring_index(forwarded, ",", 1)))
-        .when(host != "", host)
-        .otherwise(UNKNOWN_CLIENT),
-    )
+    first_forwarded = F.when(forwarded != "", strip(F.substring_index(forwarded, ",", 1)))
+    return log.withColumn("client_key", F.coalesce(first_forwarded, F.when(host != "", host), F.lit(UNKNOWN_CLIENT)))
 
 
 def is_route(name: str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.rounding import nan_to_null
@@ -104,8 +104,7 @@ def chart_summary(prices: DataFrame, as_of: date, ranges: Sequence[int] = CHART_
 
 def newest_days(days: DataFrame) -> DataFrame:
     """Each symbol's newest row of a frame with one row per symbol and day."""
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
-    return days.withColumn("_age", age).where("_age = 1").drop("_age")
+    return dedupe_keep_last(days, ["symbol"], ["date"]).drop("copies")
 
 
 def latest_indicators(indicators: DataFrame, prices: DataFrame) -> DataFrame:

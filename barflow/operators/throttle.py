@@ -127,13 +127,13 @@ def rejections(events: DataFrame, rate: RateLimit, key: str, ts: str, event_id:
     Events are ordered by ``ts`` and then by id. Rows with the same id are copies and count once.
     Events without a key or a time are not limited.
     """
-    slots = events.dropna(subset=[key, ts]).select(
+    slots = events.select(
         F.col(key).alias("key"),
         time_slot(ts, rate.window_seconds).alias("slot"),
         F.unix_micros(ts).alias("micros"),
         F.col(event_id).alias("id"),
     )
-    crowded = broadcast_if_small(_crowded_slots(slots, rate.limit))
+    crowded = broadcast_if_small(_crowded_slots(slots, rate.limit)).dropna()
 
     def events_of(chosen: DataFrame) -> DataFrame:
         return lookup_join(slots, chosen, ["key", "slot"]).select(*_BURST, *_ORDER).distinct()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import utc_day
 from barflow.functions.text import clean_symbol
-from barflow.operators.bars import kept_closes
-from barflow.operators.indicators import with_rsi
+from barflow.operators.bars import kept_close, kept_closes
+from barflow.operators.indicators import daily_averages, with_rsi
 from barflow.operators.quality import STALE
 from barflow.operators.serving import newest_days
-from barflow.operators.signals import trend_days
+from barflow.operators.signals import trend_signal
 from barflow.operators.skew import lookup_join
 
 ADD, REMOVE = "add", "remove"
@@ -114,9 +114,10 @@ def watchlist_dashboard(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("uid", "symbol")
         .agg((F.min("index") + 1).alias("list_position"))
     )
-    current = newest_days(with_rsi(trend_days(prices))).select(
-        "symbol", "date", F.col("close").alias("latest_close"), "rsi_14", "trend_signal"
+    days = with_rsi(daily_averages(prices, kept_close())).select(
+        "symbol", "date", F.col("close").alias("latest_close"), "rsi_14", trend_signal().alias("trend_signal")
     )
+    current = newest_days(days)
     return lookup_join(entries, current, ["symbol"], "left").select(*entries.columns, *current.columns[1:])
 
 

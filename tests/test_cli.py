@@ -3,9 +3,9 @@
 import pytest
 
 from barflow.cli import main
-from barflow.sources.schemas import CRYPTO_PAYLOADS, STOCK_HISTORY, SYMBOL_LISTS, WATCHLIST_EDITS
+from barflow.sources.schemas import AUDIT_LOG, CRYPTO_PAYLOADS, STOCK_HISTORY, SYMBOL_LISTS, WATCHLIST_EDITS
 from barflow.streaming.watchlists import RECEIVED_EDITS
-from tests.helpers import day, rows, series, table
+from tests.helpers import NOW, day, rows, series, table, values
 
 
 def test_load_then_read(spark, store, tmp_path, capsys):
@@ -29,6 +29,16 @@ def test_a_history_is_imported_only_once(spark, store, tmp_path):
     assert store.prices.read().count() == 2
 
 
+def test_compaction_merges_audit_files_and_keeps_their_rows(spark, store):
+    store.prices.append(series(spark, A=[1]).union(series(spark, A=[2])))
+    for run_id in "abc":
+        store.audit_log.append_few(table(spark, AUDIT_LOG, [(run_id, "sp_rsi", NOW, NOW, 0, 1, "success")]))
+    assert main(["compact", "--store", store.root]) == 0
+    assert values(store.prices.read(), "close") == [2]
+    assert values(store.audit_log.read(), "run_id") == ["a", "b", "c"]
+    assert len(store.audit_log.read().inputFiles()) == 1
+
+
 def test_a_stream_drains_its_folder(spark, store, tmp_path):
     edits = table(spark, WATCHLIST_EDITS, [(2, "u", "add", "a"), (1, "u", "add", "b")])
     edits.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/watchlist_edits.parquet")

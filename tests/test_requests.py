@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from barflow.operators import admission, point_in_time, requests, traffic
-from barflow.operators.throttle import RateLimit
+from barflow.operators.throttle import RateLimit, throttle
 from barflow.queries import requests as queries
 from barflow.queries import streams, watchlists
 from barflow.queries.sql import statement
@@ -68,6 +68,12 @@ def test_a_request_exactly_a_minute_old_counts_and_rejected_ones_do_not(spark):
     assert decisions == [True, True, True, False, False, True, False, True]
 
 
+def test_events_without_a_key_or_a_time_are_not_limited(spark):
+    events = [(n, *event) for n, event in enumerate([(None, second(0)), ("k", None), ("k", second(0))] * 3)]
+    decided = throttle(table(spark, "n long, who string, at timestamp", events), RateLimit(1, 5), "who", "at", "n")
+    assert values(decided.where("NOT admitted"), "n") == [5, 8]
+
+
 @given(st.lists(st.integers(0, 20), max_size=60), st.integers(1, 6))
 def test_deciding_a_quota_at_a_time_equals_deciding_one_by_one(quarter_minutes, limit):
     times = sorted(15 * n for n in quarter_minutes)
