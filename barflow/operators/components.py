@@ -3,13 +3,14 @@
 In each pass, every task finds the components of the links it holds and merges each into one of its
 nodes. The links between the merged nodes are the next pass's graph. A task sees at least a node's
 own neighbours, so the graph shrinks by a constant factor per pass and even a long chain takes a
-logarithmic number of passes. The links of a hub are shared out between tasks.
+logarithmic number of passes. The links of a hub are shared out between tasks. Once the remaining
+links fit one task, that task finishes the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.skew import lookup_join
-from barflow.session import materialize
-
-# A task merges this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+from barflow.session import TASK_LINKS, materialize
 
 
 def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -34,10 +32,21 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return leader
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_lots(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of at least ``rows`` rows, but for the last, and of at most one batch more."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _local_leaders(task_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of a task's links with the lowest-ranked node that those links connect it to."""
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
-        links = pa.Table.from_batches(held)
+    for links in _in_lots(batches, task_links):
         ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
         end_codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), dtype=np.int64)
@@ -53,13 +62,18 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """The ``leader`` that each task finds for each ``node`` it holds. Ranks are drawn anew from each ``seed``."""
+    ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node_type = links.schema["a"].dataType.simpleString()
+    merge = partial(_local_leaders, TASK_LINKS.get(links.sparkSession))
+    return ranked.mapInArrow(merge, f"node {node_type}, leader {node_type}, rank bigint")
+
+
 def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """A ``leader`` for each node, from its own component. Ranks are drawn anew from each ``seed``."""
+    """A ``leader`` for each node, from its own component."""
     both_ways = links.unionByName(links.toDF("b", "a")).hint("rebalance", "a").sortWithinPartitions("a")
-    ranked = both_ways.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    node_type = links.schema["a"].dataType.simpleString()
-    offers = ranked.mapInArrow(_local_leaders, f"node {node_type}, leader {node_type}, rank bigint")
-    return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+    return _offers(both_ways, seed).groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -72,15 +86,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that the two columns of ``links`` tie to another, with a label for its ``component``."""
     links = materialize(_distinct_links(links.toDF("a", "b")))
     passes = []
-    for seed in count():
-        leaders = materialize(_merge_neighbours(links, seed))
+    while links.count() > TASK_LINKS.get(links.sparkSession):
+        leaders = materialize(_merge_neighbours(links, seed=len(passes)))
         passes.append(leaders)
         links = materialize(_distinct_links(_follow(_follow(links, "a", leaders), "b", leaders)))
-        if links.isEmpty():
-            break
 
     # Resolving from the last pass backwards joins the large first pass only once.
-    labels = passes.pop()
+    labels = materialize(_offers(links.coalesce(1), seed=len(passes)).select("node", "leader"))
     while passes:
         labels = materialize(_follow(passes.pop(), "leader", labels))
     return labels.toDF("node", "component")

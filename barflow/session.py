@@ -38,6 +38,8 @@ LEG_ROWS = Setting("spark.barflow.legRows", 25_000_000)
 TILE_ENTRIES = Setting("spark.barflow.tileEntries", 256)
 # Into how many folders a new store divides symbols and users. A store keeps the number it was made with.
 STORE_BUCKETS = Setting("spark.barflow.storeBuckets", 1)
+# How many links of a graph one task merges at a time.
+TASK_LINKS = Setting("spark.barflow.taskLinks", 1_000_000)
 # The largest measured lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.barflow.broadcastBytes", 32 * 1024 * 1024)
 
