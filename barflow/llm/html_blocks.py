@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements: those without an end tag, those that begin a new block, and those that never hold article text.
@@ -30,6 +30,20 @@ _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Every kind of markup runs to the end of the page if it is not closed, so no input makes these patterns backtrack.
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++|=)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|[^\s>]*+))?""")
+_MARKUP = re.compile(
+    rf"""<(?:
+        !-- (?: -?> | .*? (?: --!?> | \Z ) )
+      | (?P<raw> script|style|textarea|title ) [\s/>] .*? (?: </(?P=raw) (?=[\s/>]) [^>]*+ >? | \Z )
+      | (?P<end> /? ) (?P<tag> [a-z][^\s/>]*+ ) (?P<attributes> (?: [\s/]++ | {_ATTRIBUTE.pattern} )* ) >?
+      | [!?/] [^>]*+ >?
+    )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+# A decimal reference beyond Unicode, which may be too long to convert.
+_HUGE_REFERENCE = re.compile(r"&#\d{20,}")
+
 # How surely the markup says that a block is part of the article.
 ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
@@ -52,12 +66,12 @@ class _Element(NamedTuple):
     wrapper: str = ""
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("role", "class", "id"))
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
     return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))}
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     """What holds for the text in an element that is opened inside ``parent``."""
     _, path, region, is_furniture, wrapper = parent
     words = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else ()
@@ -73,14 +87,15 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         wrapper = "header"
     if tag in ("h1", "h2") and wrapper == "header" and region != ELSEWHERE:
         wrapper = ""
-    is_hidden = "hidden" in attributes or bool(attributes and _INVISIBLE.search(attributes.get("style") or ""))
+    is_hidden = "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))
     is_furniture = is_furniture or is_hidden or tag in _NO_CONTENT or not _FURNITURE.isdisjoint(words)
     return _Element(tag, path, region, is_furniture, wrapper)
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements of a page and gathers its text into ``blocks``."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
@@ -95,19 +110,20 @@ class _BlockReader(HTMLParser):
                 self.blocks.append(Block(text, holder.path, holder.region, is_title=self._open_tags["h1"] > 0))
             self._parts, self._linked_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             if not self._open[-1].is_furniture:
                 self.end_block()
             if tag != "br" and self._open_tags["p"]:
-                self.handle_endtag("p")
+                self.close("p")
             if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
-                self.handle_endtag(tag)
-        if tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+                self.close(tag)
+        if tag not in _VOID and not (tag in _NO_CONTENT and attributes.endswith("/")):
+            named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            self._open.append(_child(self._open[-1], tag, named))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         """Close the innermost element of this kind, and all that were left open inside it."""
         still_open = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > still_open:
@@ -116,10 +132,10 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             self._open_tags[closed.tag] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
-        if not (element.is_furniture or element.wrapper):
-            self._parts.append(data)
+        if data and not (element.is_furniture or element.wrapper):
+            self._parts.append(unescape(_HUGE_REFERENCE.sub("&#xFFFD", data)))
             self._holder = element
             if self._open_tags["a"]:
                 self._linked_chars += len(data.strip())
@@ -132,9 +148,15 @@ def content_blocks(html: str) -> list[Block]:
     and hidden elements are left out, and so are rows of links outside an article. Character references are decoded,
     white space becomes single spaces, and ``<br>`` ends a block. Tags may be unclosed or stray.
     """
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, read_up_to = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[read_up_to : markup.start()])
+        read_up_to = markup.end()
+        if markup["end"]:
+            reader.close(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[read_up_to:])
     reader.end_block()
     surest = max((block.region for block in reader.blocks), default=ELSEWHERE)
     return [block for block in reader.blocks if block.region == surest]
