@@ -8,72 +8,75 @@ follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method f
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import utf8
-from barflow.llm.tasks import map_rows, row_function
+from barflow.llm.frames import or_empty
+from barflow.llm.tasks import slices
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialize, staging
 
 UNDETERMINED = "und"
 
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 # The ``order`` of a feature is its length in characters, or this for a whole word.
 _WHOLE_WORD = 0
-# How many counts or word scores a task holds before it passes them on or forgets some.
-_HELD = 400_000
+# How much text is split into words at a time. Each distinct word in it is dealt with once.
+_TEXT_BYTES = 16 << 20
+_COUNTS = "lang string, feature string, count bigint"
 
 
-def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+def _valid_text() -> Column:
+    return F.make_valid_utf8(or_empty("text")).alias("text")
 
 
-def _ngrams(word: str, order: int) -> list[str]:
-    """A word's n-grams. All but single letters also see the spaces around it."""
-    padded = f" {word} " if order > 1 else word
-    return [padded[start : start + order] for start in range(len(padded) - order + 1)]
+def _chunks(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The runs of anything but white space in some texts, each with the number of its text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    return split.value_parent_indices().to_numpy(), split.flatten().dictionary_encode()
 
 
-def _count_words(texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Partial counts of words by language. Words are only picked out of distinct space-separated chunks."""
-    chunks: dict[str, Counter] = defaultdict(Counter)
+def _words(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The lower-case runs of letters and their marks in some chunks, each with the number of its chunk."""
+    split = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\p{L}\p{M}]+")
+    has_letter = pc.match_substring_regex(split.flatten(), r"\p{L}")
+    return split.value_parent_indices().filter(has_letter).to_numpy(), split.flatten().filter(has_letter)
 
-    def release() -> Iterator[tuple]:
-        while chunks:
-            lang, held = chunks.popitem()
-            words = defaultdict(int)
-            for chunk, count in held.items():
-                for word in _words(chunk):
-                    words[word] += count
-            yield from ((lang, word, count) for word, count in words.items())
 
-    for lang, text in texts:
-        chunks[lang].update(text.lower().split())
-        if sum(map(len, chunks.values())) > _HELD:
-            yield from release()
-    yield from release()
+def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
+    """The n-grams of some words, each with the number of its word. All but single letters see the spaces around it."""
+    padded = pc.binary_join_element_wise(" ", words, " ", "") if order > 1 else words
+    lengths = pc.utf8_length(padded).to_numpy()
+    code_points = np.frombuffer("".join(padded.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+    word_of = np.arange(len(words)).repeat(lengths)
+    starts = np.flatnonzero(np.arange(len(word_of)) + order <= np.cumsum(lengths)[word_of])
+    windows = np.column_stack([code_points[starts + offset] for offset in range(order)])
+    return word_of[starts], pa.array(windows.view(f"<U{order}").ravel())
 
 
-def _count_ngrams(longest: int, words: Iterator[tuple]) -> Iterator[tuple]:
-    """Partial counts of n-grams by language, from those of words."""
-    held = defaultdict(int)
-    for lang, word, count in words:
-        for order in range(1, longest + 1):
-            for ngram in _ngrams(word, order):
-                held[lang, ngram] += count
-        if len(held) > _HELD:
-            yield from ((*key, total) for key, total in held.items())
-            held.clear()
-    yield from ((*key, total) for key, total in held.items())
+def _sums(groups: np.ndarray, scores: np.ndarray, rows: np.ndarray | slice, count: int) -> np.ndarray:
+    """For each language, the sum of the chosen ``rows`` of its ``scores`` in each of ``count`` groups."""
+    return np.array([np.bincount(groups, of_language[rows], count) for of_language in scores])
+
+
+def _tally(langs: pa.Array, features: pa.Array, counts: pa.Array) -> list[pa.RecordBatch]:
+    table = pa.table({"lang": langs, "feature": features, "count": counts})
+    summed = table.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns(table.column_names).to_batches()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of words by language."""
+    for batch in slices(batches, _TEXT_BYTES):
+        for lang in batch["lang"].unique():
+            _, chunks = _chunks(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            chunk_of, words = _words(chunks.dictionary)
+            yield from _tally(pa.repeat(lang, len(words)), words, np.bincount(chunks.indices.to_numpy())[chunk_of])
 
 
 @dataclass(frozen=True)
@@ -92,15 +95,20 @@ def train_language_model(
     All texts are counted. The model, which is broadcast, knows the features that make up ``least_frequency`` of
     their language and order, at most the ``max_entries`` most frequent. Rarer words are scored by their n-grams.
     """
-    counts = "lang string, feature string, count bigint"
+
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for order in range(1, longest_ngram + 1):
+                word_of, found = _ngrams(batch["feature"], order)
+                yield from _tally(batch["lang"].take(word_of), found, batch["count"].take(word_of))
 
     def summed(partial_counts: DataFrame) -> DataFrame:
         return materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
 
     with staging(documents.sparkSession):
-        labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), utf8().alias("text"))
-        words = summed(map_rows(labelled, _count_words, counts))
-        ngrams = summed(map_rows(words, partial(_count_ngrams, longest_ngram), counts))
+        labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text())
+        words = summed(labelled.mapInArrow(_count_words, _COUNTS))
+        ngrams = summed(words.mapInArrow(count_ngrams, _COUNTS))
         features = words.withColumn("order", F.lit(_WHOLE_WORD)).union(ngrams.withColumn("order", F.length("feature")))
         totals = features.groupBy("lang", "order").agg(F.sum("count").alias("total"))
         entries = (
@@ -120,31 +128,44 @@ class _Identifier:
 
     def __init__(self, entries: pa.Table, absent_score: float) -> None:
         languages = entries["lang"].combine_chunks().dictionary_encode()
-        self.languages = languages.dictionary.to_pylist()
-        self.row_of: dict[int, dict[str, int]] = defaultdict(dict)
-        features = zip(entries["order"].to_numpy().tolist(), entries["feature"].to_numpy())
-        firsts = [self.row_of[order].setdefault(feature, entry) for entry, (order, feature) in enumerate(features)]
-        self.scores = np.full((len(firsts), len(self.languages)), absent_score, np.float32)
-        self.scores[firsts, languages.indices.to_numpy()] = entries["log_frequency"].to_numpy()
-        self.orders = sorted(set(self.row_of) - {_WHOLE_WORD}, reverse=True)
-
-    def word_scores(self, word: str) -> bytes:
-        """A word's packed score in each language."""
-        if (row := self.row_of[_WHOLE_WORD].get(word)) is not None:
-            return self.scores[row].tobytes()
-        for order in self.orders:
-            if rows := [row for row in map(self.row_of[order].get, _ngrams(word, order)) if row is not None]:
-                return (self.scores.take(rows, axis=0).sum(axis=0) / len(rows)).tobytes()
-        return bytes(self.scores.itemsize * len(self.languages))
-
-    def best(self, word_scores: bytes) -> tuple[str, float]:
-        """The language that the packed scores of some words favour, and how clearly."""
-        if not word_scores:
-            return UNDETERMINED, 0.0
-        of_words = np.frombuffer(word_scores, np.float32).reshape(-1, len(self.languages))
+        self.languages = languages.dictionary
+        # By order, the known features and each language's score for them.
+        self.known: dict[int, tuple[pa.Array, np.ndarray]] = {}
+        orders = entries["order"].to_numpy()
+        for order in {_WHOLE_WORD, *np.unique(orders).tolist()}:
+            own = orders == order
+            features = entries["feature"].combine_chunks().filter(own).dictionary_encode()
+            scores = np.full((len(self.languages), len(features.dictionary)), absent_score, np.float32)
+            scores[languages.indices.filter(own), features.indices] = entries["log_frequency"].filter(own)
+            self.known[order] = features.dictionary, scores
+
+    def _word_scores(self, words: pa.Array) -> np.ndarray:
+        """Each language's score for each word, from the first order in which anything of the word is known."""
+        totals, unscored = np.zeros((len(self.languages), len(words))), np.arange(len(words))
+        for order in sorted(self.known, key=lambda order: (order != _WHOLE_WORD, -order)):
+            features, scores = self.known[order]
+            word_of, parts = (unscored, words) if order == _WHOLE_WORD else _ngrams(words.take(unscored), order)
+            rows = pc.index_in(parts, features)
+            word_of = word_of[np.asarray(rows.is_valid())]
+            hits = np.bincount(word_of, minlength=len(unscored))
+            totals[:, unscored] = _sums(word_of, scores, rows.drop_null().to_numpy(), len(unscored)) / hits.clip(1)
+            unscored = unscored[hits == 0]
+        return totals
+
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        """The likeliest language of each text and how clearly it wins, or null if there is nothing to go by."""
+        text_of, chunks = _chunks(texts)
+        chunk_of, words = _words(chunks.dictionary)
+        if not len(self.languages):
+            return pa.nulls(len(texts), pa.struct({"lang": pa.string(), "score": pa.float64()}))
+        counted = np.vstack([np.ones(len(words)), self._word_scores(words)])
+        of_chunks = _sums(chunk_of, counted, slice(None), len(chunks.dictionary))
+        counts, *totals = _sums(text_of, of_chunks, chunks.indices.to_numpy(), len(texts))
+
         # Words are not independent witnesses, so the evidence grows only with the root of their number.
-        evidence = of_words.sum(axis=0, dtype=float) / math.sqrt(len(of_words))
-        return self.languages[evidence.argmax()], 1 / np.exp(evidence - evidence.max()).sum()
+        evidence = totals / np.sqrt(counts.clip(1))
+        best = self.languages.take(evidence.argmax(axis=0)), 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        return pa.StructArray.from_arrays(best, ["lang", "score"], mask=pa.array(counts == 0))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -155,14 +176,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     entries, absent_score = documents.sparkSession.sparkContext.broadcast(model.entries), model.absent_score
 
-    def identify() -> Callable:
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         identifier = _Identifier(entries.value, absent_score)
+        for batch in slices((pa.record_batch({"text": texts}) for texts in batches), _TEXT_BYTES):
+            yield identifier.identify(batch["text"])
 
-        @lru_cache(_HELD)
-        def chunk_scores(chunk: bytes) -> bytes:
-            return b"".join(map(identifier.word_scores, _words(chunk)))
-
-        return lambda text: identifier.best(b"".join(map(chunk_scores, text.lower().split())))
-
-    guess = row_function(identify, "lang string, score double")(F.struct(utf8()))
-    return documents.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
+    guess = identify(_valid_text())
+    return documents.withColumns(
+        {"lang_pred": F.coalesce(guess["lang"], F.lit(UNDETERMINED)), "score": F.coalesce(guess["score"], F.lit(0.0))}
+    )

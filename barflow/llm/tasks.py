@@ -18,10 +18,10 @@ _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 10_000
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of no more than about ``size`` bytes."""
     for batch in batches:
-        step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+        step = max(1, len(batch) * size // max(batch.nbytes, 1))
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
