@@ -30,6 +30,8 @@ SEQUENCE_TOKENS = 2048
 # How the ids of pieces and sequences are stored; ``np.frombuffer(ids, TOKEN_ID)`` reads them.
 TOKEN_ID = np.dtype("<u4")
 
+# How much text is encoded at a time. Each distinct word in it is looked up once.
+_TEXT_BYTES = 16 << 20
 _KEY_BITS = 60
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -87,7 +89,7 @@ def pack_documents(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, directions = Encoder(definition, id_type), _directions(vocabulary, dimensions)
-        for batch in slices(batches):
+        for batch in slices(batches, _TEXT_BYTES):
             encoded = [np.append(ids, id_type.type(end_id)) for ids in encoder.encode(batch["text"])]
             yield pa.record_batch(
                 {

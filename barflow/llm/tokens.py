@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from array import array
 
 import numpy as np
@@ -11,26 +13,43 @@ from tokenizers import Tokenizer
 
 # How many encoded words a task remembers before it starts afresh.
 _REMEMBERED_WORDS = 600_000
-_CLOSING_MARKS = b".,!?;:"
+# Marks that never belong to the word before them, as an apostrophe can.
+_CLOSING_MARKS = string.punctuation.replace("'", "")
 # A made-up text with the things that make most tokenizers treat a word differently in context.
 _PROBE = " The dog's  owner,\tDr. Zoë, didn't pay $1,250.75!\n\n\"Really?\" she asked... (naïve) ÉCOLE; 東京: ok. "
 
 
+class _Spellings(dict):
+    """By code point, how a letter reaches the tokenizer's model, or a space if it does not stay part of its word."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code_point: int) -> str:
+        word = f"a{chr(code_point)}a"
+        normal = self.normalizer.normalize_str(word) if self.normalizer else word
+        pieces = self.splitter.pre_tokenize_str(normal) if self.splitter else []
+        self[code_point] = pieces[0][0][1:-1] if len(pieces) == 1 else " "
+        return self[code_point]
+
+
 class _PackedWords(dict):
-    """The packed ids of lower-case words, encoded on first use."""
+    """The packed ids of words, encoded on first use. Words of letters alone go straight to the tokenizer's model."""
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
-        self.tokenizer, self.model, self.type_code = tokenizer, tokenizer.model, id_type.char
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+        self.spellings, self.type_code = _Spellings(tokenizer), id_type.char
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            packed = array(self.type_code, [token.id for token in self.model.tokenize(word.decode())]).tobytes()
-        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and stem[-1:].isalpha():
-            packed = self[stem] + self[word[len(stem) :]]
+    def __missing__(self, encoded: bytes) -> bytes:
+        word = encoded.decode(errors="replace")
+        is_plain = word.isalpha() and unicodedata.is_normalized("NFC", word)
+        if is_plain and " " not in (spelled := word.translate(self.spellings)):
+            packed = array(self.type_code, [token.id for token in self.tokenize(spelled)]).tobytes()
+        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and stem.isalpha() and self.spellings[ord(stem[-1])] != " ":
+            packed = self[stem.encode()] + self[word[len(stem) :].encode()]
         else:
-            encoded = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-            packed = array(self.type_code, encoded.ids).tobytes()
-        self[word] = packed
+            packed = array(self.type_code, self.encode(word, add_special_tokens=False).ids).tobytes()
+        self[encoded] = packed
         return packed
 
 
