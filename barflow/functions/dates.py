@@ -12,7 +12,11 @@ SECONDS_PER_DAY = 86_400
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_INSTANT = rf"\A{_DAY}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# ISO 8601 times with and without separators. Minutes, seconds and their fraction may be left out.
+_EXTENDED = rf"{_DAY}T\d\d(:\d\d(:\d\d([.,]\d+)?)?)?"
+_BASIC = r"(?!0000)\d{8}T\d\d(\d\d(\d\d([.,]\d+)?)?)?"
+_INSTANT = rf"\A({_EXTENDED}|{_BASIC})(Z|[+-]\d\d(:?\d\d)?)\z"
+_UP_TO_SECONDS = r"\A[\d-]+T[\d:]+"
 
 
 def utc_now() -> datetime:
@@ -67,5 +71,7 @@ def parse_day(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 instant with an offset, else null."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp_ltz"))
+    digits = F.rpad(F.regexp_replace(F.regexp_extract(text, _UP_TO_SECONDS, 0), r"\D", ""), 14, "0")
+    to_seconds = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
+    rest = F.translate(F.regexp_replace(text, _UP_TO_SECONDS, ""), ",", ".")
+    return F.when(text.rlike(_INSTANT), F.concat(to_seconds, rest).try_cast("timestamp_ltz"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions.rounding import round_half_even
 from barflow.operators import feeds, records, universe
 from barflow.sources.schemas import BAR_RECORDS, CRYPTO_PAYLOADS, PRICES, STOCK_HISTORY, SYMBOL_LISTS
-from tests.helpers import NAN, NOW, bar, day, in_order, rows, table, values
+from tests.helpers import NAN, NOW, bar, day, in_order, rows, second, table, values
 
 NEW_YEAR, DAY = 1_704_067_200_000, 86_400_000
 
@@ -99,6 +99,14 @@ def test_valid_records_keep_their_values_unchanged(spark):
     ]
 
 
+def test_instants_may_be_written_in_the_basic_format_or_with_a_comma(spark):
+    texts = ["20240101T000005Z", "2024-01-01T01:00:00,5+01:00", "20231231T2301-01", "20240101T01Z"]
+    texts += ["20240101T000000.25Z", "20240101T00:00Z", "20240101T000Z", "20240101T000000"]
+    staged = table(spark, BAR_RECORDS, [(n, 1, record(ingested_at=text)) for n, text in enumerate(texts)])
+    parsed = values(records.conform_records(staged), "ingested_at", "record_id")
+    assert parsed == [*map(second, [5, 0.5, 60, 3600, 0.25]), None, None, None]
+
+
 def test_invalid_records_have_a_reason_and_no_values(spark):
     texts = [None, "", "null", "[]", "{}", record()[:-1], record() + "}", f"[{record()}]", record().replace('"', "'")]
     texts += [record(symbol=None), record(symbol=5), record(asset_type=["stock"]), record(extra=None), record(Close=1)]
