@@ -2,8 +2,9 @@
 
 Joining every question to its symbol's bars would multiply the two. Instead, bars (at the time they
 were stored) and questions (at the time they were asked) form one timeline per symbol, which is swept
-once. The timeline of a hot symbol is cut into blocks, each opening with the balance of bars per date
-that the earlier blocks leave.
+once. Only bars that some question can see take part, and those that all can see are summed per date. The
+timeline of a hot symbol is cut into blocks, each opening with the balance of bars per date that
+the earlier blocks leave.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import floor_div, utc_day
 from barflow.operators.requests import is_route, with_route
-from barflow.operators.skew import hot_keys, numbered
+from barflow.operators.skew import broadcast_if_small, hot_keys, lookup_join, numbered
 from barflow.session import SERIES_ROWS, materialize
 
 # The time, in microseconds, of bars that have been there from the start.
@@ -27,25 +28,29 @@ def _sweep(timeline: pa.Table) -> pa.Table:
     """Answer the questions of one block. At equal times bars come first, so a question sees them."""
     timeline = timeline.sort_by([("at", "ascending"), ("is_question", "ascending")])
     is_question = timeline["is_question"].to_numpy()
-    copies = timeline["copies"].to_numpy()
-    dates, place = np.unique(timeline["date"].to_numpy(), return_inverse=True)
+    dates, places = np.unique(timeline["date"].to_numpy(), return_inverse=True)
+    stored, wanted, copies = places[~is_question], places[is_question], timeline["copies"].to_numpy()[~is_question]
+    seen = np.cumsum(~is_question)[is_question]
 
-    held = np.zeros(len(dates), dtype=np.int64)
-    bars, first, last = np.zeros((3, len(timeline)), dtype=np.int64)
-    for run in np.split(np.arange(len(timeline)), np.flatnonzero(np.diff(is_question)) + 1):
-        if not is_question[run[0]]:
-            np.add.at(held, place[run], copies[run])
-            continue
-        up_to = np.cumsum(held)
-        too_old = up_to[place[run]] - held[place[run]]
-        bars[run] = up_to[-1] - too_old
-        first[run] = np.searchsorted(up_to, too_old, "right")
-        last[run] = np.searchsorted(up_to, up_to[-1])
+    # The bars that a question has seen are one aligned run of 2 ** level for each bit of their number. With every
+    # such run sorted by date, a binary search finds the wanted part of it, for all questions at once.
+    bars, first = np.zeros(len(seen), np.int64), np.full(len(seen), len(dates))
+    for level in range(len(stored).bit_length()):
+        keys = (np.arange(len(stored)) >> level) * len(dates) + stored
+        order = np.argsort(keys)
+        keys, totals = np.append(keys[order], np.iinfo(np.int64).max), np.append(0, np.cumsum(copies[order]))
+        asking = np.flatnonzero(seen >> level & 1)
+        run = ((seen[asking] >> level) - 1) * len(dates)
+        start, end = np.searchsorted(keys, [run + wanted[asking], run + len(dates)])
+        bars[asking] += totals[end] - totals[start]
+        first[asking] = np.minimum(first[asking], keys[start] - run)
+    last = np.maximum.accumulate(np.append(0, stored))[seen]
 
-    answers = timeline.select(["request_id", "symbol", "days"]).append_column("bars", pa.array(bars))
-    for name, places in (("first_date", first), ("last_date", last)):
-        answers = answers.append_column(name, pa.array(dates.take(places, mode="clip"), mask=bars == 0))
-    return answers.filter(is_question)
+    answers = timeline.select(["request_id", "symbol", "days"]).filter(is_question)
+    answers = answers.append_column("bars", pa.array(bars))
+    for name, place in (("first_date", first), ("last_date", last)):
+        answers = answers.append_column(name, pa.array(dates.take(place, mode="clip"), mask=bars == 0))
+    return answers
 
 
 def _in_blocks(timeline: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def _in_blocks(timeline: DataFrame) -> DataFrame:
 
 def history_as_requested(log: DataFrame, prices: DataFrame) -> DataFrame:
     """For each valid price request, the number and date range of the bars that were stored when it came."""
-    questions = (
+    questions = materialize(
         with_route(log.where(is_route("prices")))
         .where(F.col("days").isNotNull())
         .select("request_id", "symbol", "days", "ts")
@@ -81,8 +86,16 @@ def history_as_requested(log: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumns({"at": F.unix_micros("ts"), "date": F.date_sub(utc_day("ts"), "days"), "copies": F.lit(0)})
         .drop("ts")
     )
-    arrivals = prices.select(
-        "symbol", "date", F.coalesce(F.unix_micros("ingested_at"), F.lit(_ALWAYS)).alias("at"), F.lit(1).alias("copies")
+    reach = questions.groupBy("symbol").agg(
+        F.min("date").alias("earliest_date"), F.min("at").alias("first_asked"), F.max("at").alias("last_asked")
+    )
+    stored_at = F.unix_micros("ingested_at")
+    arrivals = (
+        lookup_join(prices, broadcast_if_small(reach), ["symbol"])
+        .withColumn("at", F.when(stored_at > F.col("first_asked"), stored_at).otherwise(_ALWAYS))
+        .where("date >= earliest_date AND at <= last_asked")
+        .groupBy("symbol", "date", "at")
+        .agg(F.count("*").alias("copies"))
     )
     timeline = materialize(
         questions.unionByName(arrivals, allowMissingColumns=True).withColumn("is_question", F.col("days").isNotNull())
