@@ -21,8 +21,11 @@ from barflow.operators.signals import trend_days
 from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY, CRYPTO
 
-# A larger daily move is far more often a wrong price than a real one, so features count it as this much.
-_LARGEST_MOVE = 0.25
+# A move this many times a symbol's own typical one is far more often a wrong price than a real move. Features count
+# it as no larger than that; what is forecast is never cut.
+_UNUSUAL = 10
+# How often the volatility regression is refitted with less weight on its worst misses.
+_REFITS = 3
 # Added to the size of moves before dividing by it or taking its logarithm, since a flat series has none.
 _SMALLEST_MOVE = 0.001
 
@@ -35,8 +38,10 @@ def _mean_so_far(value: Column) -> Column:
     return F.avg(value).over(by_date())
 
 
-def _move() -> Column:
-    return F.least(F.abs("daily_return"), F.lit(_LARGEST_MOVE))
+def _with_moves(returns: DataFrame) -> DataFrame:
+    """Add the size of each return as ``move``. The typical move is the geometric mean of the latest that are not 0."""
+    size = F.abs("daily_return")
+    return returns.withColumn("move", F.least(size, _UNUSUAL * F.exp(_trailing_mean(F.log(size), 20))))
 
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -62,8 +67,8 @@ def next_move_probabilities(prices: DataFrame, cutoff: date) -> DataFrame:
         _mean_so_far(F.signum(change)),
     ]
     training, live = _split(
-        with_returns(with_rsi(trend_days(prices)))
-        .withColumn("usual_move", _trailing_mean(_move(), 20) + _SMALLEST_MOVE)
+        _with_moves(with_returns(with_rsi(trend_days(prices))))
+        .withColumn("usual_move", _trailing_mean(F.col("move"), 20) + _SMALLEST_MOVE)
         .select(
             *BAR_KEY,
             F.array(*[F.coalesce(F.nanvl(feature, F.lit(0.0)), F.lit(0.0)) for feature in features]).alias("features"),
@@ -81,26 +86,36 @@ def next_move_probabilities(prices: DataFrame, cutoff: date) -> DataFrame:
 def volatility_forecast(prices: DataFrame, cutoff: date, horizon: int = 20) -> DataFrame:
     """A ``forecast`` of the mean absolute return over the next ``horizon`` bars, for each return from ``cutoff`` on.
 
-    It is a regression on the recent, monthly and long-run size of moves, all in logarithms: that keeps
-    the forecast positive and aims at the typical outcome rather than at the rare wrong price.
+    The regression works in logarithms and relative to the symbol's long-run size of moves, so it serves calm and
+    wild series alike. It is reweighted towards the median outcome, which the rare wrong price does not pull away.
     """
-    window = by_date()
+    window, move, level = by_date(), F.col("move"), F.col("level")
 
     def log_size(size: Column) -> Column:
         return F.log(size + _SMALLEST_MOVE)
 
-    sizes = [_trailing_mean(_move(), 20), _trailing_mean(_move(), 5), _mean_so_far(_move())]
+    recent = [log_size(_trailing_mean(move, rows)) - level for rows in (5, 20, 60)]
     training, live = _split(
-        with_returns(compact_prices(prices)).select(
+        _with_moves(with_returns(compact_prices(prices)))
+        .withColumn("level", log_size(_mean_so_far(move)))
+        .select(
             *BAR_KEY,
-            F.array(*map(log_size, sizes), (F.col("asset_type") == CRYPTO).cast("double")).alias("features"),
-            log_size(F.avg(_move()).over(window.rowsBetween(1, horizon))).alias("label"),
+            level,
+            F.array(*recent, (F.col("asset_type") == CRYPTO).cast("double")).alias("features"),
+            (log_size(F.avg(F.abs("daily_return")).over(window.rowsBetween(1, horizon))) - level).alias("label"),
             F.lead("date", horizon).over(window).alias("known_on"),
         ),
         cutoff,
     )
     if training.isEmpty():
-        predicted = live.withColumn("prediction", vector_to_array(F.col("features"))[0])
+        predicted = live.withColumn("prediction", F.lit(0.0))
     else:
-        predicted = LinearRegression(regParam=0.001, solver="normal").fit(training).transform(live)
-    return predicted.select(*BAR_KEY, F.greatest(F.exp("prediction") - _SMALLEST_MOVE, F.lit(0.0)).alias("forecast"))
+        regression = LinearRegression(regParam=0.001, solver="normal")
+        model = regression.fit(training)
+        weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(0.1))
+        for _ in range(_REFITS):
+            weighted = model.transform(training).select("features", "label", weight.alias("weight"))
+            model = regression.setWeightCol("weight").fit(weighted)
+        predicted = model.transform(live)
+    forecast = F.greatest(F.exp(level + F.col("prediction")) - _SMALLEST_MOVE, F.lit(0.0))
+    return predicted.select(*BAR_KEY, forecast.alias("forecast"))
