@@ -1,31 +1,42 @@
 """Approximate nearest neighbours among return series, by cosine similarity.
 
-Symbols are never compared all against all. k-means divides the series into cells, and each symbol
-joins the few cells nearest to it. Cells are cut into blocks of bounded size, a task finds the best
-matches within a block, and each symbol keeps the best from its blocks. The work per symbol is
-constant, and the similarities that are reported are exact.
+Symbols are never compared all against all. In each round every symbol joins a few cells, cells are cut into blocks of
+bounded size, a task finds the best matches within a block, and each symbol keeps the best that it has met so far.
+Rounds take turns: cells go by the direction of a series, or gather the neighbours of a neighbour.
+
+The search has no fixed budget. The number of cells grows with the input and the number that a symbol joins grows with
+each round, until a sample of symbols is nearly as well served as by an exact search. Reported similarities are exact.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.vectors import as_matrix, best_in_rows, by_day, on_calendar
 from barflow.operators.returns import MIN_OBSERVATIONS
 from barflow.operators.skew import numbered
-from barflow.session import materialize
+from barflow.session import materialize, materialize_result
+
+logger = logging.getLogger(__name__)
 
-_CELLS_JOINED = 4
-# Bounds the centres, which every task gets a copy of.
-_MAX_CELLS = 4096
+_FIRST_PROBES = 4
+# How many symbols are searched for exactly, to measure the loss.
+_SAMPLED = 400
+# A cell is named by the nearest of some random directions, in as many independent sets as keep each below this size.
+_DIRECTIONS = 4096
 # A cell that holds every symbol, so that one whose own cells are tiny still finds enough neighbours.
 _EVERYONE = -1
+_MATCHES = "symbol string, neighbour string, similarity double"
 
 
 def _unit_vectors(returns: DataFrame, min_observations: int) -> DataFrame:
@@ -33,39 +44,88 @@ def _unit_vectors(returns: DataFrame, min_observations: int) -> DataFrame:
     change = F.col("daily_return")
     series = materialize(
         returns.groupBy("symbol")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(F.unix_date("date"), change))).alias("returns"),
-            F.sqrt(F.sum(change * change)).alias("norm"),
-        )
-        .where((F.size("returns") >= min_observations) & (F.col("norm") > 0))
+        .agg(by_day(change).alias("returns"), F.sqrt(F.sum(change * change)).alias("norm"))
+        .where((F.size("returns") >= min_observations) & (F.col("norm") > 0) & (F.col("norm") < math.inf))
     )
-    calendar = series.select(F.explode(F.map_keys("returns")).alias("day")).agg(F.collect_set("day")).first()[0]
-    days = F.expr(f"CAST(array({', '.join(map(str, sorted(calendar)))}) AS array<int>)")
-    vector = F.transform(days, lambda day: F.coalesce(F.try_element_at("returns", day) / F.col("norm"), F.lit(0.0)))
+    vector = F.transform(on_calendar(series, "returns"), lambda value: F.coalesce(value / F.col("norm"), F.lit(0.0)))
     return materialize(series.select("symbol", vector.alias("vector")))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _matches(asking: pa.Table, offered: pa.Table, neighbours: int) -> pa.Table:
+    """For each of the ``asking`` symbols, the most similar of the ``offered`` ones other than itself."""
+    similarity = as_matrix(asking["vector"]) @ as_matrix(offered["vector"]).T
+    _, *itself = np.intersect1d(asking["symbol"], offered["symbol"], assume_unique=True, return_indices=True)
+    similarity[*itself] = -np.inf
+    own, other = best_in_rows(similarity, neighbours)
+    names = {"symbol": asking["symbol"].take(own), "neighbour": offered["symbol"].take(other)}
+    return pa.table({**names, "similarity": similarity[own, other]})
 
 
-def _nearest_cells(vectors: DataFrame, block_rows: int, seed: int) -> Column:
-    """Learn cells that hold about a block each; the column lists a vector's nearest cells, best first."""
-    symbols = vectors.count()
-    if symbols <= block_rows:
-        return F.array().cast("array<int>")
-    cells = min(symbols * (_CELLS_JOINED + 1) // block_rows, _MAX_CELLS)
-    model = KMeans(k=cells, seed=seed, initMode="random", maxIter=5, distanceMeasure="cosine").fit(
-        vectors.select(array_to_vector(F.col("vector")).alias("features"))
+def _best(matches: DataFrame, neighbours: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
+    return (
+        matches.groupBy("symbol", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
+        .select("symbol", place.alias("place"), "neighbour", "similarity")
+        .where(F.col("place") <= neighbours)
     )
-    centres = vectors.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
 
-    @F.arrow_udf("array<int>")
-    def nearest(batch: pa.Array) -> pa.Array:
-        ranking = np.argsort(-_matrix(batch) @ centres.value.T, axis=1)[:, :_CELLS_JOINED]
-        return pa.FixedSizeListArray.from_arrays(ranking.ravel(), ranking.shape[1]).cast(pa.list_(pa.int32()))
 
-    return nearest("vector")
+def _exact_search(sample: pa.Table, vectors: DataFrame, neighbours: int) -> DataFrame:
+    def against_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _matches(sample, pa.table(batch), neighbours).to_batches()
+
+    return _best(vectors.mapInArrow(against_sample, _MATCHES), neighbours)
+
+
+def _loss(exact: DataFrame, found: DataFrame) -> float:
+    """How much similarity the sampled symbols lack on average, plus two standard errors."""
+    both = exact.select("symbol", "place", F.col("similarity").alias("possible")).join(found, ["symbol", "place"])
+    losses = both.groupBy("symbol").agg(F.avg(F.col("possible") - F.col("similarity")).alias("loss"))
+    return losses.agg(F.avg("loss") + 2 * F.sqrt(F.try_divide(F.var_pop("loss"), F.count("*")))).first()[0] or 0.0
+
+
+def _cells_by_direction(centre: np.ndarray, cells: int, probes: int, seed: tuple[int, int]) -> Column:
+    """The ``probes`` cells that a vector points to most, seen from ``centre``, best first."""
+    sets = max(1, math.ceil(math.log(cells, _DIRECTIONS)))
+    size = math.ceil(cells ** (1 / sets))
+
+    @F.arrow_udf("array<bigint>")
+    def nearest_cells(batch: pa.Array) -> pa.Array:
+        points, random = (as_matrix(batch) - centre).astype(np.float32), np.random.default_rng(seed)
+        scores, names = np.zeros((len(points), 1)), np.zeros((len(points), 1), np.int64)
+        for _ in range(sets):
+            along = points @ random.standard_normal((len(centre), size), np.float32)
+            rows, columns = (part.reshape(len(points), 1, -1) for part in best_in_rows(along, probes))
+            scores = (scores[:, :, None] + along[rows, columns]).reshape(len(points), -1)
+            names = (names[:, :, None] * size + columns).reshape(len(points), -1)
+            order = np.argsort(-scores, axis=1)[:, :probes]
+            scores, names = np.take_along_axis(scores, order, 1), np.take_along_axis(names, order, 1)
+        return pa.array(list(names), pa.list_(pa.int64()))
+
+    return nearest_cells("vector")
+
+
+def _with_cells_of_neighbours(vectors: DataFrame, found: DataFrame, cells: int, seed: int) -> DataFrame:
+    """Every symbol has a random cell of its own, and joins that and those of its neighbours."""
+    known = found.groupBy("symbol").agg(F.array_prepend(F.collect_list("neighbour"), F.col("symbol")).alias("known"))
+    of_known = F.transform("known", lambda symbol: F.pmod(F.xxhash64(symbol, F.lit(seed)), F.lit(cells)))
+    joined = F.sort_array(F.array_distinct(of_known))
+    return vectors.join(known, "symbol").select(*vectors.columns, joined.alias("cells"))
+
+
+def _search_cells(members: DataFrame, neighbours: int, block_rows: int, seed: int) -> DataFrame:
+    """The best matches within even blocks of each of the ``cells``. Symbols with the same cells share a block."""
+    size = F.col("group_size")
+    block = F.floor((F.col("position") - 1) * F.ceil(size / block_rows) / size)
+    joined = members.withColumns({"cell": F.explode("cells"), "draw": F.xxhash64("symbol", F.lit(seed))})
+    return (
+        numbered(materialize(joined), ["cell"], ["cells", "draw"])
+        .select("cell", block.alias("block"), "symbol", "vector")
+        .groupBy("cell", "block")
+        .applyInArrow(lambda table: _matches(table, table, neighbours), _MATCHES)
+    )
 
 
 def similar_symbols(
@@ -73,39 +133,44 @@ def similar_symbols(
     since: date,
     neighbours: int = 5,
     min_observations: int = MIN_OBSERVATIONS,
-    block_rows: int = 512,
+    tolerance: float = 0.02,
+    block_rows: int = 2048,
     seed: int = 1,
 ) -> DataFrame:
-    """For each symbol with enough returns from ``since`` on, the ``neighbours`` that moved most like it."""
-
-    def best_in_block(block: pa.Table) -> pa.Table:
-        vectors = _matrix(block["vector"].combine_chunks())
-        similarity = vectors @ vectors.T
-        np.fill_diagonal(similarity, -np.inf)
-        best = np.argsort(-similarity, axis=1)[:, : min(neighbours, len(block) - 1)]
-        own, other = np.indices(best.shape)[0].ravel(), best.ravel()
-        names, found = block["symbol"], similarity[own, other]
-        return pa.table({"symbol": names.take(own), "neighbour": names.take(other), "similarity": found})
-
-    if block_rows < 2 * (neighbours + 1):
-        raise ValueError("a block must hold twice as many symbols as a symbol and its neighbours")
-    vectors = _unit_vectors(returns.where(F.col("date") >= since), min_observations)
-    members = vectors.withColumn("cells", _nearest_cells(vectors, block_rows, seed)).withColumn(
-        "cell", F.explode(F.array_append("cells", _EVERYONE))
-    )
-    size = F.col("group_size")
-    block = F.floor((F.col("position") - 1) * F.ceil(size / block_rows) / size)
-    matches = (
-        numbered(members, ["cell"], ["cells", "symbol"])
-        .select("cell", block.alias("block"), "symbol", "vector")
-        .groupBy("cell", "block")
-        .applyInArrow(best_in_block, "symbol string, neighbour string, similarity double")
-    )
-    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
-    return (
-        matches.repartition("symbol")
-        .groupBy("symbol", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("symbol", place.alias("place"), "neighbour", "similarity")
-        .where(F.col("place") <= neighbours)
-    )
+    """For each symbol with enough returns from ``since`` on, the ``neighbours`` that moved most like it.
+
+    The search goes on until their mean similarity is within ``tolerance`` of that of the true neighbours.
+    """
+    if block_rows < 2 * (neighbours + 1) or tolerance <= 0:
+        raise ValueError("a block must hold twice a symbol and its neighbours, and the tolerance must be positive")
+    spark = returns.sparkSession
+
+    def search() -> DataFrame:
+        vectors = _unit_vectors(returns.where(F.col("date") >= since), min_observations)
+        sample = vectors.orderBy(F.xxhash64("symbol", F.lit(seed))).limit(_SAMPLED).toArrow()
+        exact = materialize(_exact_search(sample, vectors, neighbours))
+        if len(sample) < 2:
+            return exact
+        # What all series have in common, the market, says nothing about which are neighbours.
+        centre = as_matrix(sample["vector"]).mean(axis=0)
+        # Cells are uneven, so they are made to hold half a block on average.
+        cells_per_probe = math.ceil(2 * vectors.count() / block_rows)
+
+        def next_round(number: int, found: DataFrame) -> DataFrame:
+            if number % 2:
+                members = _with_cells_of_neighbours(vectors, found, (neighbours + 1) * cells_per_probe, number)
+            else:
+                probes = _FIRST_PROBES + number // 2
+                cells = _cells_by_direction(centre, probes * cells_per_probe, probes, (seed, number))
+                members = vectors.withColumn("cells", cells if number else F.array_append(cells, _EVERYONE))
+            return _best(_search_cells(members, neighbours, block_rows, number).union(found.drop("place")), neighbours)
+
+        best = exact.limit(0)
+        for number in count():
+            best = materialize_result(spark, partial(next_round, number, best))
+            loss = _loss(exact, best)
+            logger.info("neighbour search, round %d: at most %.4f below an exact search", number + 1, loss)
+            if loss <= tolerance:
+                return best
+
+    return materialize_result(spark, search)

@@ -1,27 +1,35 @@
-"""Watchlist suggestions from what other users watch."""
+"""Watchlist suggestions from what other users watch.
+
+Users and symbols get short vectors by implicit-feedback alternating least squares, which learns from every entry at
+linear cost and never forms pairs of symbols. A user's score for a symbol is the product of their vectors.
+"""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.cowatch import cowatched_pairs
+from barflow.functions.vectors import as_matrix, best_in_rows
 from barflow.operators.skew import lookup_join, numbered
 from barflow.operators.watchlists import ADD, clean_edits, watched_symbols, watcher_counts
-from barflow.session import materialize
-
-# Watchers added to each symbol's own, so that a companion seen on few lists does not look certain.
-_SHRINKAGE = 20
+from barflow.session import Setting, materialize, materialize_result
 
+# How many users and how many symbols one task scores against each other at a time.
+SCORED_ROWS = Setting("spark.barflow.scoredRows", 2048)
 
-def _best(candidates: DataFrame, key: str, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "symbol"))
-    return candidates.select(key, place.alias("place"), "symbol", "score").where(F.col("place") <= count)
+# What is added to a score for a symbol that everyone watches. It steadies the scores of users with short lists.
+_POPULARITY_WEIGHT = 0.5
 
 
-def _best_unwatched(candidates: DataFrame, watchlists: DataFrame, count: int) -> DataFrame:
-    scores = candidates.groupBy("uid", "symbol").agg(F.sum("score").cast("double").alias("score"))
-    return _best(scores.join(watched_symbols(watchlists), ["uid", "symbol"], "left_anti"), "uid", count)
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("score"), "symbol"))
+    return candidates.select("uid", place.alias("place"), "symbol", "score").where(F.col("place") <= count)
 
 
 def _popular_candidates(watchlists: DataFrame, count: int) -> DataFrame:
@@ -34,38 +42,68 @@ def _popular_candidates(watchlists: DataFrame, count: int) -> DataFrame:
     return lookup_join(wanted, chart, ["position"]).select("uid", "symbol", (1 / F.col("position")).alias("score"))
 
 
-def companions(watchlists: DataFrame, count: int = 30) -> DataFrame:
-    """The model: for each ``watched`` symbol, those that its watchers most often watch too, with that share."""
-    shared = F.col("shared_watchers")
-    both_ways = [
-        F.struct(
-            F.col(f"symbol_{side}").alias("watched"),
-            F.col(f"symbol_{other}").alias("symbol"),
-            (shared / (F.col(f"watchers_{side}") + _SHRINKAGE)).alias("score"),
-        )
-        for side, other in ("ab", "ba")
-    ]
-    return _best(cowatched_pairs(watchlists).select(F.inline(F.array(*both_ways))), "watched", count)
-
-
 def popular_suggestions(watchlists: DataFrame, count: int = 5) -> DataFrame:
     """The baseline: for each user, the most watched symbols that are not on their list."""
-    return _best_unwatched(_popular_candidates(watchlists, count), watchlists, count)
+    unwatched = _popular_candidates(watchlists, count).join(watched_symbols(watchlists), ["uid", "symbol"], "left_anti")
+    return _best(unwatched, count)
+
+
+def _with_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with a distinct ``key``, numbered in its order as ``id``."""
+    in_order = numbered(rows.withColumn("_all", F.lit(0)), ["_all"], [key])
+    return materialize(in_order.select(F.col("position").cast("int").alias("id"), *rows.columns))
+
+
+def _top_scores(users: DataFrame, symbols: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` best unwatched symbols in each block of symbols, from the ``features`` of both."""
+
+    def score(some_users: pa.Table, some_symbols: pa.Table) -> pa.Table:
+        own = other = np.zeros(0, int)
+        scores = np.zeros((0, 0))
+        if len(some_users) and len(some_symbols):
+            some_symbols = some_symbols.sort_by("symbol")
+            scores = as_matrix(some_users["features"]) @ as_matrix(some_symbols["features"]).T
+            lists = some_users["symbols"].combine_chunks()
+            watched = pc.index_in(lists.flatten(), some_symbols["symbol"])
+            scores[lists.value_parent_indices().filter(watched.is_valid()), watched.drop_null()] = -np.inf
+            own, other = best_in_rows(scores, count)
+        names = {"uid": some_users["uid"].take(own), "symbol": some_symbols["symbol"].take(other)}
+        return pa.table({**names, "score": scores[own, other]})
+
+    block_rows = SCORED_ROWS.get(users.sparkSession)
+    sides = {"uid": users, "symbol": symbols}
+    blocks = {key: math.ceil(rows.count() / block_rows) for key, rows in sides.items()}
+    user_tiles, symbol_tiles = (
+        sides[key]
+        .withColumn(f"{key}_block", F.pmod(F.hash(key), F.lit(blocks[key])))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        .groupBy("uid_block", "symbol_block")
+        for key, other in (("uid", "symbol"), ("symbol", "uid"))
+    )
+    return user_tiles.cogroup(symbol_tiles).applyInArrow(score, "uid string, symbol string, score double")
 
 
-def watchlist_suggestions(watchlists: DataFrame, count: int = 5) -> DataFrame:
-    """For each user with a list, ``count`` symbols that are not on it, best first.
+def watchlist_suggestions(watchlists: DataFrame, count: int = 5, rank: int = 48, seed: int = 1) -> DataFrame:
+    """For each user with a list, the ``count`` best scored of all symbols that are not on it."""
+    spark = watchlists.sparkSession
 
-    Each watched symbol votes for its companions. Popularity breaks ties and fills the places that
-    are left. Votes are whole millionths, so the ranking does not depend on the order of summing.
-    """
-    watched = watched_symbols(watchlists).withColumnRenamed("symbol", "watched")
-    votes = lookup_join(watched, materialize(companions(watchlists)), ["watched"]).select(
-        "uid", "symbol", F.rint(F.col("score") * 1e6).alias("score")
-    )
-    tallies = votes.groupBy("uid", "symbol").agg(F.sum("score").alias("score"))
-    best = _best_unwatched(tallies.unionByName(_popular_candidates(watchlists, count)), watchlists, count)
-    return best.withColumn("score", F.col("score") / 1e6)
+    def suggest() -> DataFrame:
+        users = _with_ids(watchlists.where(F.size(F.array_compact("symbols")) > 0).select("uid", "symbols"), "uid")
+        symbols, audience = _with_ids(watcher_counts(watchlists), "symbol"), users.count()
+        if not audience:
+            return popular_suggestions(watchlists, count)
+        entries = users.select(F.col("id").alias("user"), F.explode(F.array_distinct("symbols")).alias("symbol"))
+        ratings = lookup_join(entries, symbols, ["symbol"]).selectExpr("user", "id AS item", "1.0F AS rating")
+        learner = ALS(rank=rank, maxIter=6, implicitPrefs=True, alpha=10, regParam=4, seed=seed)
+        model = learner.setNumBlocks(max(8, math.isqrt(audience // 1000))).fit(materialize(ratings))
+
+        features = F.col("features").cast("array<double>")
+        popularity = _POPULARITY_WEIGHT * F.col("watchers") / audience
+        users = users.join(model.userFactors, "id").withColumn("features", F.array_append(features, 1.0))
+        symbols = symbols.join(model.itemFactors, "id").withColumn("features", F.array_append(features, popularity))
+        return _best(_top_scores(materialize(users), materialize(symbols), count), count)
+
+    return materialize_result(spark, suggest)
 
 
 def hit_rates(suggestions: DataFrame, watchlists: DataFrame, typed_edits: DataFrame, count: int = 5) -> DataFrame:
@@ -77,7 +115,7 @@ def hit_rates(suggestions: DataFrame, watchlists: DataFrame, typed_edits: DataFr
     new_adds = adds.join(watched_symbols(watchlists), ["uid", "symbol"], "left_anti")
     added = lookup_join(new_adds, watcher_counts(watchlists), ["symbol"], "left_semi")
 
-    offers = suggestions.withColumn("method", F.lit("companions")).unionByName(
+    offers = suggestions.withColumn("method", F.lit("model")).unionByName(
         popular_suggestions(watchlists, count).withColumn("method", F.lit("most_watched"))
     )
     return (

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barflow.models import anomalies, forecasts, neighbours, suggestions
@@ -11,7 +12,7 @@ from barflow.operators.returns import daily_returns
 from barflow.queries import market, models
 from barflow.queries.sql import statement
 from barflow.sources.schemas import WATCHLISTS
-from tests.helpers import NAN, day, rows, series, table, tables_in_duckdb, values
+from tests.helpers import NAN, day, rows, series, settings, table, tables_in_duckdb, values
 
 CUTOFF = pd.Timestamp(models.TRAINING_CUTOFF)
 
@@ -63,6 +64,13 @@ def test_forecasts_cope_with_a_useless_history(spark, predict, cutoff):
     assert len(predictions) == min(29, 30 - cutoff) and all(0 <= value <= 1 for value in predictions)
 
 
+def test_the_volatility_forecast_follows_a_series_that_really_moves_wildly(spark):
+    prices = series(spark, WILD=[1, 2] * 60, **{f"CALM{seed}": walk(seed, 120) for seed in range(20)})
+    predicted = forecasts.volatility_forecast(prices, day(90))
+    assert values(predicted.where("symbol = 'WILD'"), "forecast") == [pytest.approx(0.75, abs=0.05)] * 30
+    assert max(values(predicted.where("symbol != 'WILD'"), "forecast")) < 0.025
+
+
 def test_return_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, returns):
     months = dict(list(returns.groupby(["asset_type", returns.date.dt.to_period("M").dt.start_time]).daily_return))
     estimates = to_pandas(market.return_quantiles_approx(spark, data_dir))
@@ -103,6 +111,20 @@ def test_neighbours_are_nearly_the_best_and_their_similarity_is_exact(spark, lar
     assert similarities.mean() > np.sort(exact.to_numpy())[:, -5:].mean() - 0.01
 
 
+def test_the_search_over_many_blocks_goes_on_until_little_is_lost(spark, monkeypatch):
+    generator = np.random.default_rng(0)
+    market_part, groups, noise = (generator.normal(size=(count, 100)) for count in (1, 500, 4000))
+    moves = 0.4 * market_part + 0.65 * groups.repeat(8, axis=0) + 0.65 * noise
+    symbols, days = np.indices(moves.shape).reshape(2, -1)
+    made_up = pa.table({"symbol": symbols.astype(str), "date": map(day, days.tolist()), "daily_return": moves.ravel()})
+    unit = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+
+    monkeypatch.setattr(neighbours, "_DIRECTIONS", 32)
+    found = values(neighbours.similar_symbols(spark.createDataFrame(made_up), day(0), block_rows=64), "similarity")
+    assert len(found) == 5 * len(moves)
+    assert np.mean(found) > np.sort(unit @ unit.T)[:, -6:-1].mean() - 0.025
+
+
 def test_with_few_symbols_all_others_are_neighbours(spark):
     moves = daily_returns(series(spark, A=[1, 2, 2], TWIN=[3, 6, 6], LATE=[1, 1, 2], FLAT=[1, 1, 1], SHORT=[1, 2]))
     found = neighbours.similar_symbols(moves, day(0), min_observations=2)
@@ -127,18 +149,18 @@ def test_suggestions_are_added_more_often_than_the_most_watched_symbols(spark, d
     baseline = sum(bool(new.intersection([s for s in chart if s not in lists[uid]][:5])) for uid, new in wanted.items())
     assert hits > baseline
     assert rows(models.suggestion_hit_rates(spark, data_dir), "method", "rated_users", "hits") == [
-        ("companions", len(wanted), hits),
+        ("model", len(wanted), hits),
         ("most_watched", len(wanted), baseline),
     ]
 
 
-def test_suggestions_run_out_with_the_candidates(spark):
+def test_suggestions_run_out_with_the_candidates_in_blocks_of_any_size(spark):
     lists = [("all", ["A", "B", "C"]), ("two", ["A", "B", "A"]), ("one", ["C", None]), ("none", [None]), ("null", None)]
-    assert rows(suggestions.watchlist_suggestions(table(spark, WATCHLISTS, lists)), "uid", "place", "symbol") == [
-        ("one", 1, "A"),
-        ("one", 2, "B"),
-        ("two", 1, "C"),
-    ]
+    with settings(spark, {suggestions.SCORED_ROWS.key: 1}):
+        suggested = suggestions.watchlist_suggestions(table(spark, WATCHLISTS, lists))
+    assert rows(suggested, "uid", "symbol") == [("one", "A"), ("one", "B"), ("two", "C")]
+    assert rows(suggested, "uid", "place") == [("one", 1), ("one", 2), ("two", 1)]
+    assert suggestions.watchlist_suggestions(table(spark, WATCHLISTS, lists[3:])).isEmpty()
 
 
 def test_shifted_decimals_stand_out_and_their_neighbours_do_not(spark):
