@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators import bars, returns, signals
+from barflow.operators import backtests, bars, returns, signals
 from barflow.operators.indicators import mean_closes, with_rsi
 from barflow.sources.inputs import read_input
 from barflow.sources.schemas import BAR_KEY
@@ -61,6 +61,11 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.signal_forward_returns(read_input(spark, data_dir, "raw_prices"))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each symbol on its trend, RSI or MACD would have earned, beside holding it."""
+    return backtests.signal_backtest(read_input(spark, data_dir, "raw_prices"))
+
+
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol follows its market."""
     return returns.market_beta(daily_returns(spark, data_dir))
