@@ -17,8 +17,12 @@ MIN_GROUP_OVERLAP = Fraction(15, 100)
 _PAIR = ["symbol_a", "symbol_b"]
 
 
-def _count_together(entries: DataFrame) -> DataFrame:
-    """In how many lists two symbols meet.
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def _count_together(entries: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """In how many lists two symbols meet, if their audiences are alike enough in size to reach ``min_overlap``.
 
     A long list is cut into parts, and each two parts form a tile of bounded size that any task can
     count. Equal tiles are counted once with a weight, and pairs are summed before they are shuffled.
@@ -26,7 +30,7 @@ def _count_together(entries: DataFrame) -> DataFrame:
     last_part = F.floor((F.col("length") - 1) / TILE_ENTRIES.get(entries.sparkSession))
     parts = entries.groupBy(
         "uid", last_part.alias("last_part"), F.pmod(F.xxhash64("symbol"), last_part + 1).alias("part")
-    ).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    ).agg(F.sort_array(F.collect_list(F.struct("watchers", "symbol"))).alias("symbols"))
     # A part may be empty, and then it forms no tile with the others.
     tiles = (
         parts.withColumn("partner", F.explode(F.sequence(F.lit(0), "last_part")))
@@ -38,17 +42,24 @@ def _count_together(entries: DataFrame) -> DataFrame:
     )
     # Within a single part, a symbol meets only those after it.
     later = F.slice("these", F.col("index") + 2, F.size("these"))
+    partners = F.when(F.col("is_one_part"), later).otherwise(F.col("those"))
+
+    def can_overlap(that: Column) -> Column:
+        audiences = F.col("this.watchers"), that["watchers"]
+        return _reaches(F.least(*audiences), F.greatest(*audiences), min_overlap)
+
+    pair = "this.symbol", "that.symbol"
     return (
         tiles.withColumn("is_one_part", F.col("these") == F.col("those"))
         .select("*", F.posexplode("these").alias("index", "this"))
-        .withColumn("that", F.explode(F.when(F.col("is_one_part"), later).otherwise(F.col("those"))))
-        .groupBy(F.least("this", "that").alias("symbol_a"), F.greatest("this", "that").alias("symbol_b"))
+        .withColumn("that", F.explode(F.filter(partners, can_overlap) if min_overlap else partners))
+        .groupBy(F.least(*pair).alias("symbol_a"), F.greatest(*pair).alias("symbol_b"))
         .agg(F.sum("count").alias("together"))
     )
 
 
-def cowatched_pairs(watchlists: DataFrame) -> DataFrame:
-    """All pairs of symbols with at least two watchers in common, and the overlap of their audiences.
+def cowatched_pairs(watchlists: DataFrame, min_overlap: Fraction = Fraction(0)) -> DataFrame:
+    """All pairs of symbols with at least two watchers in common, whose audiences overlap by ``min_overlap``.
 
     Lists are not simply expanded into all their pairs. Of two or more shared lists, the shortest is
     not the longest list of either symbol. So each symbol is left out of its longest list while pairs
@@ -63,7 +74,7 @@ def cowatched_pairs(watchlists: DataFrame) -> DataFrame:
             F.count("*").alias("watchers"), F.max(F.struct("length", "uid"))["uid"].alias("longest")
         )
     )
-    pairs = _count_together(lookup_join(entries, symbols, ["symbol"]).where("uid != longest"))
+    pairs = _count_together(lookup_join(entries, symbols, ["symbol"]).where("uid != longest"), min_overlap)
 
     for side, other in ("ab", "ba"):
         facts = symbols.toDF(f"symbol_{side}", f"watchers_{side}", f"longest_{side}")
@@ -76,21 +87,15 @@ def cowatched_pairs(watchlists: DataFrame) -> DataFrame:
 
     in_second_list = F.col("in_longest_b") & (F.col("longest_a") != F.col("longest_b"))
     shared = F.col("together") + one_if(F.col("in_longest_a")) + one_if(in_second_list)
-    return pairs.where(shared >= MIN_SHARED_WATCHERS).select(
-        *_PAIR,
-        shared.alias("shared_watchers"),
-        "watchers_a",
-        "watchers_b",
-        (shared / (F.col("watchers_a") + F.col("watchers_b") - shared)).alias("overlap"),
+    either = F.col("watchers_a") + F.col("watchers_b") - shared
+    return pairs.where((shared >= MIN_SHARED_WATCHERS) & _reaches(shared, either, min_overlap)).select(
+        *_PAIR, shared.alias("shared_watchers"), "watchers_a", "watchers_b", (shared / either).alias("overlap")
     )
 
 
-def cowatch_groups(pairs: DataFrame, min_overlap: Fraction = MIN_GROUP_OVERLAP) -> DataFrame:
+def cowatch_groups(watchlists: DataFrame, min_overlap: Fraction = MIN_GROUP_OVERLAP) -> DataFrame:
     """Themes: symbols that chains of strongly overlapping audiences connect, named after their least symbol."""
-    shared = F.col("shared_watchers")
-    either = F.col("watchers_a") + F.col("watchers_b") - shared
-    is_strong = shared * min_overlap.denominator >= either * min_overlap.numerator
-    links = materialize(pairs.where(is_strong).select(*_PAIR))
+    links = materialize(cowatched_pairs(watchlists, min_overlap).select(*_PAIR))
 
     ends = links.select(F.explode(F.array(*_PAIR)).alias("symbol"))
     degrees = ends.groupBy("symbol").agg(F.count("*").alias("links"))

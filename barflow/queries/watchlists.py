@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators import cowatch, watchlists
+from barflow.operators import backtests, cowatch, watchlists
 from barflow.operators.quality import critical_findings
 from barflow.operators.requests import is_route
+from barflow.operators.returns import daily_returns
 from barflow.operators.watchlists import ADD, REMOVE
 from barflow.plans.watchlists import apply_requests, edit_watchlists
 from barflow.queries.snapshot import TODAY, store_with_watchlists
@@ -68,6 +69,12 @@ def return_since_added(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.return_since_added(edits, prices)
 
 
+def watchlist_performance(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The return and risk of every list, held in equal parts for the past year."""
+    lists, prices = (read_input(spark, data_dir, name) for name in ("watchlists", "raw_prices"))
+    return backtests.watchlist_performance(lists, daily_returns(prices), since=today - timedelta(days=365))
+
+
 def cowatched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of symbols that users watch together."""
     return cowatch.cowatched_pairs(read_input(spark, data_dir, "watchlists"))
@@ -75,4 +82,4 @@ def cowatched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cowatch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes of symbols with strongly overlapping audiences."""
-    return cowatch.cowatch_groups(cowatched_pairs(spark, data_dir))
+    return cowatch.cowatch_groups(read_input(spark, data_dir, "watchlists"))

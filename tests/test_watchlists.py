@@ -11,6 +11,7 @@ from barflow.operators.components import connected_components
 from barflow.queries import streams
 from barflow.queries import watchlists as queries
 from barflow.queries.sql import statement
+from barflow.session import TASK_LINKS
 from barflow.sources.schemas import WATCHLIST_EDITS, WATCHLISTS
 from tests import brute_force
 from tests.helpers import MANY_TASKS, rows, settings, table
@@ -64,11 +65,18 @@ def test_one_enormous_list_is_not_expanded_into_its_billions_of_pairs(spark):
     assert rows(cowatch.cowatched_pairs(table(spark, WATCHLISTS, lists))) == [("S1", "S2", 2, 3, 2, 2 / 3)]
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+def test_symbols_with_very_unequal_audiences_are_never_paired_for_themes(spark):
+    listed = [("u", 3, f"S{watchers}", watchers) for watchers in (3, 20, 21)]
+    entries = table(spark, "uid string, length int, symbol string, watchers long", listed)
+    assert rows(cowatch._count_together(entries, cowatch.MIN_GROUP_OVERLAP)) == [("S20", "S21", 1), ("S20", "S3", 1)]
+
+
+@pytest.mark.parametrize("task_links", [TASK_LINKS.default, 10], ids=["one task", "many passes"])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, task_links):
     rng = random.Random(3)
     links = list(pairwise(rng.sample(range(400), k=400))) + [(-1, -n) for n in range(2, 300)]
     links += [tuple(rng.sample(range(1000, 1300), k=2)) for _ in range(150)]
-    with settings(spark, MANY_TASKS):
+    with settings(spark, {**MANY_TASKS, TASK_LINKS.key: task_links}):
         labels = rows(connected_components(table(spark, "a long, b long", [*links, *links[:9], (7, 7), (7, None)])))
     found = {frozenset(node for node, label in labels if label == one) for _, one in labels}
     assert found == brute_force.components(links)
