@@ -71,9 +71,7 @@ def upsert_columns(
 
     A matching row takes the source's columns and keeps its others. A new key is inserted with nulls
     elsewhere, and nothing is deleted. A null overwrites, except in the ``keep_if_null`` columns.
-    The source may not repeat a key.
-
-    Both sides meet in a single range shuffle, which also leaves the result clustered by its keys.
+    The source may not repeat a key. Each side is read once.
     """
     is_new = F.col("_is_new")
 
@@ -86,8 +84,7 @@ def upsert_columns(
         source.withColumn("_is_new", F.lit(1)), allowMissingColumns=True
     )
     return (
-        both.repartitionByRange(*keys)
-        .groupBy(*keys)
+        both.groupBy(*keys)
         .agg(F.sum(is_new).alias("_copies"), *[merged(name).alias(name) for name in target.columns if name not in keys])
         .where(_at_most_once(F.col("_copies")))
         .select(*target.columns)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakSet
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.sources.folders import on_file_system
+
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
@@ -36,8 +39,8 @@ BURST_ROWS = Setting("spark.barflow.burstRows", 10_000)
 LEG_ROWS = Setting("spark.barflow.legRows", 25_000_000)
 # A watchlist with more entries than this is cut into tiles before its symbols are paired.
 TILE_ENTRIES = Setting("spark.barflow.tileEntries", 256)
-# Into how many folders a new store divides symbols and users. A store keeps the number it was made with.
-STORE_BUCKETS = Setting("spark.barflow.storeBuckets", 1)
+# Into how many folders a new store divides symbols and users; 0 lets the size of its first data decide.
+STORE_BUCKETS = Setting("spark.barflow.storeBuckets", 0)
 # How many links of a graph one task merges at a time.
 TASK_LINKS = Setting("spark.barflow.taskLinks", 1_000_000)
 # The largest measured lookup table that is broadcast.
@@ -65,14 +68,15 @@ def session_builder(app_name: str = "barflow") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; that session gets a temporary folder.
+    Only a local session may leave it unset; that session gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barflow-")
+        folder = own_folder = tempfile.mkdtemp(prefix="barflow-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -84,32 +88,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def _on_file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of a folder, of which a missing one has none."""
-    file_system, path = _on_file_system(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
-
-
 def write_and_reread(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read them from there."""
     rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
-
-    Within :func:`staging` they last until its end. Otherwise they are a checkpoint, left to Spark to clean.
-    """
-    if rows in _materialized:
-        return rows
-    if _staging_folder.get():
-        computed = write_and_reread(rows, fresh_folder(rows.sparkSession, "rows"))
+def _compute_into(rows: DataFrame, staging_folder: str | None) -> DataFrame:
+    if staging_folder:
+        computed = write_and_reread(rows, f"{staging_folder}/rows-{uuid.uuid4().hex}")
     else:
         shared_folder(rows.sparkSession)
         computed = rows.checkpoint()
@@ -117,6 +104,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return computed
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Within :func:`staging` they last until its end. Otherwise they are a checkpoint, left to Spark to clean.
+    """
+    return rows if rows in _materialized else _compute_into(rows, _staging_folder.get())
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for what ``build`` returns, but whatever it has staged on the way is removed."""
+    outer = _staging_folder.get()
+    with staging(spark):
+        return _compute_into(build(), outer)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[None]:
     """Keep a job's intermediate results in a new folder of their own, and remove that folder at the end."""
@@ -126,5 +128,5 @@ def staging(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _staging_folder.reset(outer)
-        file_system, own_path = _on_file_system(spark, own_folder)
+        file_system, own_path = on_file_system(spark, own_folder)
         file_system.delete(own_path, True)

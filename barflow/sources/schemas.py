@@ -88,6 +88,7 @@ BATCH_REPORTS = schema(
     status=STRING,
     **dict.fromkeys(["records", "invalid_records", "inserted", "updated"], LONG),
 )
+RESTATEMENTS = schema(required=["run_id"], run_id=STRING, symbol=STRING, asset_type=STRING, factor=DOUBLE)
 
 STOCK_HISTORY = schema(
     arrival=LONG, fetch_id=LONG, symbol=STRING, date=STRING, **dict.fromkeys(OHLCV, DOUBLE), fetched_at=TIMESTAMP

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.session import STORE_BUCKETS, names_in
-from barflow.sources import schemas
+from barflow.sources import folders, schemas
 from barflow.sources.schemas import BAR_KEY, STRING
-from barflow.sources.tables import Table, TableSpec, by_day, by_quarter, by_value
+from barflow.sources.tables import Layout, Table, TableSpec, by_day, by_quarter, by_value
 
 # Logs keep a folder per run, so a run that is repeated replaces its own rows and no others.
 _BY_RUN = by_value("run_id", STRING)
@@ -21,9 +22,10 @@ WATCHLISTS = TableSpec("watchlists", schemas.WATCHLISTS, [], ["uid"], bucketed=T
 FAILED_FETCHES = TableSpec("failed_fetches", schemas.FAILED_FETCHES, [_BY_RUN], ["asset_type", "fetch_id"])
 REJECTED_RECORDS = TableSpec("rejected_records", schemas.REJECTED_RECORDS, [_BY_RUN], ["record_id"])
 BATCH_REPORTS = TableSpec("batch_reports", schemas.BATCH_REPORTS, [_BY_RUN], ["batch_id"])
+RESTATEMENTS = TableSpec("restatements", schemas.RESTATEMENTS, [_BY_RUN], ["symbol"])
 
 CORE_TABLES = (PRICES, INDICATORS, FINDINGS, AUDIT_LOG)
-_LAYOUT = "layout"
+ALL_TABLES = (*CORE_TABLES, WATCHLISTS, FAILED_FETCHES, REJECTED_RECORDS, BATCH_REPORTS, RESTATEMENTS)
 
 
 def keep_for_run(log: Table, rows: DataFrame, run_id: str) -> None:
@@ -31,36 +33,32 @@ def keep_for_run(log: Table, rows: DataFrame, run_id: str) -> None:
     log.replace_partitions(rows.withColumn("run_id", F.lit(run_id)))
 
 
-def _buckets_of(spark: SparkSession, root: str) -> int:
-    """A store's number of buckets. A new store takes the configured number and records it, unless it is 1."""
-    entries, configured = names_in(spark, root), STORE_BUCKETS.get(spark)
-    if _LAYOUT in entries:
-        return spark.read.schema("buckets bigint").json(f"{root}/{_LAYOUT}").first().buckets
-    if entries or configured == 1:
-        return 1
-    spark.range(1, numPartitions=1).select(F.lit(configured).alias("buckets")).write.json(f"{root}/{_LAYOUT}")
-    return configured
-
-
 class Store:
-    """The tables under ``root``. Each is created when it is first used."""
+    """The tables under ``root``. Each is created by :meth:`set_up` or by its first write."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = _buckets_of(spark, self.root)
-        self._tables: dict[str, Table] = {}
+        self.layout = Layout(spark, f"{self.root}/layout")
+
+    def exists(self) -> bool:
+        """Whether anything has been set up or written."""
+        return bool(folders.names_in(self.spark, self.root))
 
     def table(self, spec: TableSpec) -> Table:
         """The store's table for ``spec``."""
-        if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self.buckets)
-        return self._tables[spec.name]
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, self.layout)
 
     def set_up(self) -> None:
         """Create the price, indicator, findings and audit tables. Existing tables stay as they are."""
         for spec in CORE_TABLES:
-            self.table(spec)
+            self.table(spec).create()
+
+    def findings_of(self, run_id: str) -> DataFrame:
+        """The findings of one run, without listing the files of all others."""
+        # Folder names escape unusual characters, so the pattern leaves those open.
+        pattern = f"{self.findings.path}/day=*/run_id={re.sub('[^A-Za-z0-9-]+', '*', run_id)}"
+        return self.findings.read(F.col("run_id") == run_id, folders.matching(self.spark, pattern))
 
     @property
     def prices(self) -> Table:
@@ -93,3 +91,7 @@ class Store:
     @property
     def batch_reports(self) -> Table:
         return self.table(BATCH_REPORTS)
+
+    @property
+    def restatements(self) -> Table:
+        return self.table(RESTATEMENTS)

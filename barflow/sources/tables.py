@@ -2,14 +2,16 @@
 
 An update rewrites only the partitions that it touches, through Spark's dynamic partition overwrite:
 the old files stay until the whole job has succeeded, so a lost executor or a refused row leaves the
-table as it was. A table takes one writer at a time.
+table as it was. A table takes one writer at a time. Reading never creates or changes anything.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,17 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from barflow.functions.dates import utc_day
 from barflow.operators.merge import conform, upsert_columns
-from barflow.operators.skew import lookup_join, sort_by_range
-from barflow.session import materialize, staging
+from barflow.operators.skew import lookup_join
+from barflow.session import STORE_BUCKETS, materialize, staging
+from barflow.sources import folders, views
 from barflow.sources.schemas import DATE, INT
 
+# A store gets the square root of its size in this unit as buckets: 7 for 100 MB, 700 for a terabyte. Both the
+# number of files and the data that one correction rewrites then grow far slower than the store.
+_BUCKET_UNIT_BYTES = 2_000_000
+# Up to this many folders or keys are named to a scan one by one. More are picked by a filter or a join alone.
+_MOST_NAMED = 500
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -70,31 +79,54 @@ class TableSpec:
     bucketed: bool = False
 
 
+class Layout:
+    """Into how many buckets a store divides each kind of key. The first write of such keys decides it for good."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._configured = STORE_BUCKETS.get(spark)
+        self._buckets: dict[str, int] = {}
+
+    def buckets(self, key: str) -> int | None:
+        """The number of buckets for a key column, if it has been decided."""
+        if key not in self._buckets:
+            records = (name.partition("=") for name in folders.names_in(self.spark, self.folder))
+            self._buckets = {name: int(number) for name, _, number in records if number.isdigit()}
+        return self._buckets.get(key)
+
+    def decide(self, key: str, first_rows: DataFrame) -> None:
+        """Unless it is decided, record the configured number of buckets, or else one that suits ``first_rows``."""
+        if self.buckets(key) is None:
+            number = self._configured or max(1, math.isqrt(folders.input_bytes(first_rows) // _BUCKET_UNIT_BYTES))
+            folders.touch(self.spark, f"{self.folder}/{key}={number}")
+
+
 class Table:
-    """The table that ``spec`` describes, at ``path``. It is created empty if it is missing."""
+    """The table that ``spec`` describes, at ``path``. Until it is written, it reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int = 1):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, layout: Layout):
         self.spark, self.path, self.spec = spark, path, spec
-        levels = list(spec.partitions)
-        # Replacing part of a table takes at least one level of folders, even if there is only one bucket.
-        if not levels or (spec.bucketed and buckets > 1):
-            levels.append(_by_hash(spec.cluster_by[0], buckets))
-        self._levels = {level.name: level for level in levels}
+        self._layout, self._key = layout, spec.cluster_by[0]
 
-        derived = [StructField(level.name, level.data_type) for level in levels if level.name not in spec.schema.names]
-        self._stored_schema = StructType([*spec.schema, *derived]).toNullable()
-        self._write(spark.range(0).drop("id").to(self._stored_schema), "ignore")
+    def create(self) -> None:
+        """Create the table without rows, unless it exists."""
+        self._write(self._scan([]), "ignore")
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows as they are stored now, in the declared columns. ``where`` may name folder columns."""
-        stored = self.spark.read.schema(self._stored_schema).parquet(self.path)
+    def read(self, where: Column | None = None, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are stored now, in the declared columns.
+
+        ``where`` may name folder columns. With ``paths``, no other folders than those are even listed.
+        """
+        if paths is None:
+            paths = [self.path] if folders.exists(self.spark, self.path) else []
+        stored = self._scan(paths)
         return (stored if where is None else stored.where(where)).select(*self.spec.schema.names)
 
     def read_part(self, key: str | None = None, since: date | None = None) -> DataFrame:
         """The rows of one ``key`` or all, from a day on or for all time, opening only the folders that hold them."""
         wanted = F.lit(True)
         if key is not None:
-            wanted &= F.col(self.spec.cluster_by[0]) == key
+            wanted &= F.col(self._key) == key
             if buckets := self._levels.get("bucket"):
                 wanted &= F.col(buckets.name) == buckets.derive(F.lit(key))
         if since is not None:
@@ -107,8 +139,14 @@ class Table:
         return self._locate(rows)[0]
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal one of the distinct ``keys`` in all of its columns."""
-        return lookup_join(self.read_around(keys), keys, keys.columns, "left_semi").select(*self.spec.schema.names)
+        """The stored rows that equal one of the distinct ``keys`` in all of its columns.
+
+        Files are sorted by their first key, so for a few of these the scan skips most of each file.
+        """
+        stored, count = self._locate(keys)
+        if count <= _MOST_NAMED and self._key in keys.columns:
+            stored = stored.where(F.col(self._key).isin([row[0] for row in keys.select(self._key).collect()]))
+        return lookup_join(stored, keys, keys.columns, "left_semi").select(*self.spec.schema.names)
 
     def append(self, rows: DataFrame, tasks: int | None = None) -> None:
         """Add ``rows``. ``tasks`` fixes the number of writers, for few rows that go to many folders."""
@@ -116,51 +154,79 @@ class Table:
 
     def append_few(self, rows: DataFrame) -> None:
         """Add a handful of rows, which are not worth a shuffle."""
-        self._write(self._with_folders(conform(rows, self.spec.schema)), "append")
+        self._write(self._with_folders(rows), "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders they fall into. Doing so twice changes nothing."""
         self._write(self._clustered(rows), "overwrite")
 
-    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the folders that ``source`` touches by ``combine(their rows, source)``."""
+    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Replace the folders that ``source`` touches by ``combine(their rows, source)``; counts the source's rows."""
         with staging(self.spark):
-            source = conform(materialize(source), self.spec.schema)
-            stored, values = self._locate(source, self.spec.cluster_by)
-            if any(values.values()):
+            source = self._own_columns(materialize(source))
+            stored, count = self._locate(source)
+            if count:
                 self.replace_partitions(combine(stored, source))
+        return count
 
-    def upsert(self, source: DataFrame, keep_if_null: Collection[str] = ()) -> dict[str, int]:
-        """In a table with one row per key, merge those columns that ``source`` has; counts the values in each."""
-        with staging(self.spark):
-            source = conform(materialize(source), StructType([f for f in self.spec.schema if f.name in source.columns]))
-            stored, values = self._locate(source, source.columns)
-            if any(values.values()):
-                keys = self._sort_order
-                merged = upsert_columns(self._with_folders(stored), self._with_folders(source), keys, keep_if_null)
-                self._write(merged.sortWithinPartitions(*keys), "overwrite")
-        return values
+    def upsert(self, source: DataFrame, keep_if_null: Collection[str] = ()) -> int:
+        """In a table with one row per key, merge those columns that ``source`` has; counts the source's rows."""
+        return self.merge(source, partial(upsert_columns, keys=self.spec.cluster_by, keep_if_null=keep_if_null))
+
+    def upsert_within(self, scope: DataFrame | None, source: DataFrame, keep_if_null: Collection[str] = ()) -> None:
+        """Like :meth:`upsert` for a source that lies in the folders around ``scope``, or anywhere if that is None.
+
+        All of those are rewritten. In return, the source is merged as it is computed instead of being staged first.
+        """
+        stored = self.read() if scope is None else self.read_around(scope)
+        self.replace_partitions(upsert_columns(stored, self._own_columns(source), self.spec.cluster_by, keep_if_null))
 
     @property
-    def _sort_order(self) -> list[str]:
-        return [*self._levels, *self.spec.cluster_by]
-
-    def _locate(self, rows: DataFrame, counted: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
-        """From one pass over ``rows``: the stored rows of their folders, and the values in the ``counted`` columns."""
-        levels = [level for level in self._levels.values() if level.source in rows.columns]
-        aggregates = [*[F.collect_set(level.column()) for level in levels], *map(F.count, counted)]
-        found = rows.agg(*aggregates).first() if aggregates else ()
-        in_folders = F.lit(True)
-        for level, folders in zip(levels, found):
-            in_folders &= F.col(level.name).isin(folders)
-        return self.read(in_folders), dict(zip(counted, found[len(levels) :], strict=True))
+    def _levels(self) -> dict[str, Partition]:
+        levels = list(self.spec.partitions)
+        buckets = (self.spec.bucketed and self._layout.buckets(self._key)) or 1
+        # Replacing part of a table takes at least one level of folders, even if there is only one bucket.
+        if not levels or buckets > 1:
+            levels.append(_by_hash(self._key, buckets))
+        return {level.name: level for level in levels}
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        declared = self.spec.schema
+        levels = [StructField(name, level.data_type) for name, level in self._levels.items()]
+        stored = StructType([*declared, *(level for level in levels if level.name not in declared.names)])
+        reader = self.spark.read.schema(stored.toNullable())
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+
+    def _locate(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """From one pass over ``rows``: the stored rows of their folders, and their own number."""
+        levels = self._levels
+        known = [level for level in levels.values() if level.source in rows.columns]
+        count, *found = rows.agg(F.count("*"), *[F.collect_set(level.column()) for level in known]).first()
+        choices, in_folders = dict.fromkeys(levels, "*"), F.lit(True)
+        for level, values in zip(known, found):
+            choices[level.name] = "{" + ",".join(map(str, values)) + "}"
+            in_folders &= F.col(level.name).isin(values)
+        if not known or math.prod(map(len, found)) > _MOST_NAMED:
+            return self.read(in_folders), count
+        pattern = "/".join(f"{name}={choice}" for name, choice in choices.items())
+        return self.read(paths=folders.matching(self.spark, f"{self.path}/{pattern}")), count
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, StructType([field for field in self.spec.schema if field.name in rows.columns]))
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: level.column() for name, level in self._levels.items()})
+        if self.spec.bucketed:
+            self._layout.decide(self._key, rows)
+        places = {name: level.column() for name, level in self._levels.items()}
+        return conform(rows, self.spec.schema).withColumns(places)
 
     def _clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
-        return sort_by_range(self._with_folders(conform(rows, self.spec.schema)), self._sort_order, tasks)
+        """Rows dealt by folder and sorted. Unlike a range sort this computes them once, yet splits large folders."""
+        placed, levels = self._with_folders(rows), list(self._levels)
+        dealt = placed.repartition(tasks, *levels) if tasks else placed.hint("rebalance", *levels)
+        return dealt.sortWithinPartitions(*levels, *self.spec.cluster_by)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=list(self._levels))
+        views.table_changed(self.spark, self.path)

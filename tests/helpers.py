@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -91,6 +92,22 @@ def assert_same(result: DataFrame, expected: duckdb.DuckDBPyRelation, tolerance:
         assert left == right, (left, right)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def spoil(files: Collection[Path]) -> None:
+    """Made-up damage: whatever follows can only succeed if it never opens these files, of which there are some."""
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
 def tables_in_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each input table in ``folder``."""
     database = duckdb.connect()

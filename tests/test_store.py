@@ -6,20 +6,16 @@ from urllib.parse import urlparse
 import pytest
 
 from barflow.operators.merge import upsert_prices
-from barflow.session import materialize, staging
+from barflow.session import materialize, materialize_result, staging
 from barflow.sources.inputs import FORMAT_OPTIONS, read_input
 from barflow.sources.schemas import CRYPTO_PAYLOADS, PRICES
 from barflow.sources.store import Store
-from tests.helpers import NAN, NOW, START, bar, day, rows, second, table, values
+from tests.helpers import NAN, NOW, START, bar, data_files, day, rows, second, spoil, table, values
 
 SMA_SOURCE = "symbol string, date date, sma_20 double"
 RSI_SOURCE = "symbol string, date date, rsi_14 double"
 
 
-def data_files(folder: str) -> set[Path]:
-    return set(Path(folder).rglob("*.parquet"))
-
-
 def test_a_new_table_is_empty_and_setting_up_again_keeps_its_rows(spark, store):
     store.set_up()
     assert store.prices.read().columns == PRICES.names
@@ -32,6 +28,11 @@ def test_a_new_table_is_empty_and_setting_up_again_keeps_its_rows(spark, store):
     assert rows(reopened.prices.read()) == rows(odd)
 
 
+def test_reading_creates_nothing(store):
+    assert store.prices.read().isEmpty() and store.watchlists.read_part("u").isEmpty()
+    assert not Path(store.root).exists()
+
+
 def test_a_null_in_a_required_column_refuses_the_whole_write(spark, store):
     with pytest.raises(Exception, match="required column asset_type is null"):
         store.prices.append(table(spark, PRICES, [bar(0), bar(1, asset_type=None)]))
@@ -54,9 +55,7 @@ def test_an_upsert_overwrites_with_nulls_and_keeps_repeats_and_first_times(spark
 def test_only_the_touched_quarters_are_rewritten_or_read(spark, store):
     store.prices.append(table(spark, PRICES, [bar(0), bar(100), bar(110)]))
     old_quarter = data_files(f"{store.prices.path}/quarter=2024-01-01")
-    # Made-up damage: the jobs below can only succeed if they never open these files.
-    for path in old_quarter:
-        path.write_text("not Parquet")
+    spoil(old_quarter)
 
     store.prices.merge(table(spark, PRICES, [bar(110, 11)]), upsert_prices)
     assert rows(store.prices.read_part(since=day(101)), "date", "close") == [(day(110), 11)]
@@ -98,6 +97,18 @@ def test_staged_data_is_removed_even_if_the_job_fails(spark):
     assert inner_files and not any(Path(urlparse(file).path).exists() for file in [*inner_files, *outer.inputFiles()])
 
 
+def test_a_result_outlives_what_was_staged_for_it(spark):
+    staged = []
+
+    def build():
+        step = materialize(spark.range(3))
+        staged.extend(step.inputFiles())
+        return step
+
+    assert materialize_result(spark, build).count() == 3
+    assert staged and not any(Path(urlparse(file).path).exists() for file in staged)
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_inputs_read_back_from_every_format(spark, tmp_path, file_format):
     landed = table(spark, CRYPTO_PAYLOADS, [(1, "007", 200, '{"prices": [[1, 2]],\n"a": "\\""}', START), (2,)])
