@@ -89,7 +89,10 @@ def daily_close(prices: DataFrame, drop_null: bool = False) -> DataFrame:
 
 
 def _row_averages(
-    prices: DataFrame, periods: Sequence[int], reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    prices: DataFrame,
+    periods: Sequence[int],
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     lengths = {f"sma_{n}": n for n in periods}
 
@@ -97,7 +100,7 @@ def _row_averages(
         return with_trailing_means(rows.withColumn("_units", _close_units()), window, "_units", lengths)
 
     closes = prices.withColumn("close", nan_to_null("close"))
-    framed = over_trailing_rows(closes, "symbol", ["date", "close"], max(periods), means, reduce)
+    framed = over_trailing_rows(closes, "symbol", ["date", "close"], max(periods), means, reduce, sizes)
     return framed.withColumns({name: round_units(F.col(name), INDICATOR_PLACES) for name in lengths})
 
 
@@ -107,10 +110,10 @@ def sma(prices: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
     return averaged.select(*BAR_KEY, "close", *[f"sma_{n}" for n in periods])
 
 
-def daily_averages(prices: DataFrame, *extras: Column) -> DataFrame:
+def daily_averages(prices: DataFrame, *extras: Column, sizes: DataFrame | None = None) -> DataFrame:
     """The days of ``prices`` with the SMAs of each day's last row, and any further aggregates in ``extras``."""
     last_averages = [F.max_by(f"sma_{n}", "position").alias(f"sma_{n}") for n in SMA_PERIODS]
-    return _row_averages(prices, SMA_PERIODS, lambda rows: mean_closes(rows, *last_averages, *extras))
+    return _row_averages(prices, SMA_PERIODS, lambda rows: mean_closes(rows, *last_averages, *extras), sizes)
 
 
 def with_rsi(days: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
@@ -246,7 +249,22 @@ def macd(emas: DataFrame, signal_span: int = SIGNAL_SPAN) -> DataFrame:
     return smoothed.withColumns(_macd_columns()).select(*BAR_KEY, *MACD_COLUMNS)
 
 
-def technical_indicators(prices: DataFrame, now: datetime) -> DataFrame:
-    """All eleven indicators per symbol and day, from one shuffle; null where an indicator skips the day."""
-    days = with_indicators(daily_averages(prices.select(*BAR_KEY, "close")))
+def days_with_values() -> Column:
+    """An aggregate of a symbol's bars: on how many days it has ``averages``, an ``rsi``, a ``macd`` and ``bands``."""
+    days, priced = F.collect_set("date"), F.collect_set(F.when(nan_to_null("close").isNotNull(), F.col("date")))
+    before_first_hole = F.array_position(F.sort_array(days), F.array_min(F.array_except(days, priced))) - 1
+    return F.struct(
+        F.size(days).alias("averages"),
+        F.greatest(F.size(priced) - 1, F.lit(0)).alias("rsi"),
+        F.coalesce(before_first_hole, F.size(days)).alias("macd"),
+        F.size(priced).alias("bands"),
+    ).alias("days_with_values")
+
+
+def technical_indicators(prices: DataFrame, now: datetime, sizes: DataFrame | None = None) -> DataFrame:
+    """All eleven indicators per symbol and day, from one shuffle; null where an indicator skips the day.
+
+    ``sizes``, each symbol's ``count`` of rows, saves the scan that looks for hot symbols.
+    """
+    days = with_indicators(daily_averages(prices.select(*BAR_KEY, "close"), sizes=sizes))
     return days.select(*BAR_KEY, *INDICATOR_COLUMNS, instant(now).alias("calculated_at"))

@@ -20,6 +20,7 @@ from barflow.functions.rounding import (
 )
 from barflow.operators.bars import last_dates
 from barflow.operators.skew import over_trailing_rows
+from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY
 
 # The names and severities under which findings are stored.
@@ -34,6 +35,7 @@ SPIKE_PERIOD = 20
 SPIKE_FACTOR = 10
 
 FINDING_COLUMNS = ["symbol", "check_name", "severity", "affected_date", "detail"]
+_ANOMALY_VALUES = ["close", "high", "low"]
 
 
 def _finding(check: str, affected_date: str, template: str, *values: Column | str) -> list[Column]:
@@ -73,62 +75,88 @@ def _missing_runs(dates: Column) -> Column:
     return F.flatten(F.transform(holes, runs_in))
 
 
-def _runs_per_symbol(prices: DataFrame) -> DataFrame:
-    return _calendars(prices).select("symbol", F.inline(_missing_runs(F.col("dates"))))
-
-
 def missing_weekdays(prices: DataFrame) -> DataFrame:
     """The weekdays between a symbol's first and last bar that have no row. Holidays are not known."""
-    return _runs_per_symbol(prices).select("symbol", F.explode(F.sequence("first", "last")).alias("missing_date"))
+    runs = _calendars(prices).select("symbol", F.inline(_missing_runs(F.col("dates"))))
+    return runs.select("symbol", F.explode(F.sequence("first", "last")).alias("missing_date"))
 
 
-def date_gaps(prices: DataFrame, max_missing: int = MAX_MISSING_DAYS) -> DataFrame:
-    """Findings for more than ``max_missing`` missing weekdays in a row within one week."""
+def series_profiles(prices: DataFrame, *extras: Column, max_missing: int = MAX_MISSING_DAYS) -> DataFrame:
+    """Each symbol's ``count`` of rows, ``last_date``, ``gaps`` of over ``max_missing`` weekdays, and ``extras``."""
+    gaps = F.filter(_missing_runs(F.col("dates")), lambda run: run["days"] > max_missing)
+    calendars = _calendars(prices, F.count("*").alias("count"), *extras)
+    return calendars.withColumns({"last_date": F.array_max("dates"), "gaps": gaps}).drop("dates")
+
+
+def _gap_findings(profiles: DataFrame) -> DataFrame:
     template = "Missing trading dates from %s to %s (%s consecutive days)"
-    gaps = _runs_per_symbol(prices).where(F.col("days") > max_missing)
+    gaps = profiles.select("symbol", F.inline_outer("gaps")).dropna(subset="days")
     return gaps.select(*_finding(GAP, "first", template, "first", "last", "days"))
 
 
+def date_gaps(prices: DataFrame, max_missing: int = MAX_MISSING_DAYS) -> DataFrame:
+    """Findings for more than ``max_missing`` missing weekdays in a row within one week."""
+    return _gap_findings(series_profiles(prices, max_missing=max_missing))
+
+
 def is_anomaly(ratio: float = MAX_CLOSE_TO_HIGH) -> Column:
     """Whether a bar's close is not positive, its high is below its low, or its close far above its high."""
     close, high, low = nan_to_null("close"), nan_to_null("high"), nan_to_null("low")
     return F.coalesce((close <= 0) | (high < low) | (close > high * ratio), F.lit(False))
 
 
+def _anomaly_finding() -> list[Column]:
+    printed = [decimal_text(nan_to_null(name), PRICE_PLACES) for name in _ANOMALY_VALUES]
+    return _finding(ANOMALY, "date", "close=%s, high=%s, low=%s", *printed)
+
+
 def price_anomalies(prices: DataFrame, ratio: float = MAX_CLOSE_TO_HIGH) -> DataFrame:
     """A finding for every stored row with impossible prices, with its close, high and low."""
-    shown = ["close", "high", "low"]
-    bars = prices.where(is_anomaly(ratio)).withColumns({name: nan_to_null(name) for name in shown})
-    printed = [decimal_text(F.col(name), PRICE_PLACES) for name in shown]
-    return bars.select(*_finding(ANOMALY, "date", "close=%s, high=%s, low=%s", *printed), *shown)
+    shown = [nan_to_null(name).alias(name) for name in _ANOMALY_VALUES]
+    return prices.where(is_anomaly(ratio)).select(*_anomaly_finding(), *shown)
 
 
 def _age(as_of: date) -> Column:
     return F.datediff(F.lit(as_of), "last_date")
 
 
+def stale_findings(newest: DataFrame, as_of: date, max_age: int = MAX_AGE_DAYS) -> DataFrame:
+    """A finding for every ``symbol`` whose ``last_date`` is more than ``max_age`` calendar days ago."""
+    stale = newest.where(_age(as_of) > max_age)
+    return stale.select(*_finding(STALE, "last_date", "Latest row is %s days behind current_date", _age(as_of)))
+
+
 def stale_symbols(prices: DataFrame, as_of: date, max_age: int = MAX_AGE_DAYS) -> DataFrame:
     """A finding for every symbol whose newest bar is more than ``max_age`` calendar days old."""
-    stale = last_dates(prices).where(_age(as_of) > max_age)
-    return stale.select(*_finding(STALE, "last_date", "Latest row is %s days behind current_date", _age(as_of)))
+    return stale_findings(last_dates(prices), as_of, max_age)
 
 
-def volume_spikes(prices: DataFrame, period: int = SPIKE_PERIOD, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """A finding for every row whose volume is over ``factor`` times the mean of a full frame that ends with it."""
+def _with_spikes(
+    prices: DataFrame, period: int, factor: float, *extras: Column, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Every row's ``extras``, its ``volume``, the ``mean`` of its frame and, if it is one, its ``spike`` finding."""
 
     def totals(bars: DataFrame, window: WindowSpec) -> DataFrame:
         frame = window.rowsBetween(1 - period, 0)
         return bars.withColumns({"total": F.sum("units").over(frame), "volumes": F.count("units").over(frame)})
 
-    volume, total, mean = nan_to_null("volume"), F.col("total"), f"avg_{period}d"
-    rows = prices.select(*BAR_KEY, volume.alias("volume"), to_units(volume, VOLUME_PLACES).alias("units"))
-    spikes = (
-        over_trailing_rows(rows, "symbol", ["date", "volume"], period, totals)
-        .where((F.col("volumes") == period) & (total > 0) & (difference(F.col("units") * (period / factor), total) > 0))
-        .withColumn(mean, round_units(total / period, VOLUME_PLACES, unit_places=VOLUME_PLACES))
+    volume, total = nan_to_null("volume"), F.col("total")
+    is_spike = (F.col("volumes") == period) & (total > 0) & (difference(F.col("units") * (period / factor), total) > 0)
+    mean = round_units(total / period, VOLUME_PLACES, unit_places=VOLUME_PLACES)
+    printed = [decimal_text(F.col(name), VOLUME_PLACES) for name in ("volume", "mean")]
+    finding = F.struct(*_finding(SPIKE, "date", f"volume=%s, avg_{period}d=%s", *printed))
+    rows = prices.select(*BAR_KEY, volume.alias("volume"), to_units(volume, VOLUME_PLACES).alias("units"), *extras)
+    return (
+        over_trailing_rows(rows, "symbol", ["date", "volume"], period, totals, sizes=sizes)
+        .withColumns({"is_spike": is_spike, "mean": mean})
+        .withColumn("spike", F.when(F.col("is_spike"), finding))
     )
-    printed = [decimal_text(F.col(name), VOLUME_PLACES) for name in ("volume", mean)]
-    return spikes.select(*_finding(SPIKE, "date", f"volume=%s, {mean}=%s", *printed), "volume", mean)
+
+
+def volume_spikes(prices: DataFrame, period: int = SPIKE_PERIOD, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """A finding for every row whose volume is over ``factor`` times the mean of a full frame that ends with it."""
+    spikes = _with_spikes(prices, period, factor).where("is_spike")
+    return spikes.select("spike.*", "volume", F.col("mean").alias(f"avg_{period}d"))
 
 
 def combine(*checks: DataFrame) -> DataFrame:
@@ -141,9 +169,20 @@ def critical_findings(prices: DataFrame, as_of: date) -> DataFrame:
     return combine(date_gaps(prices), price_anomalies(prices), stale_symbols(prices, as_of))
 
 
-def quality_report(prices: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def all_findings(prices: DataFrame, as_of: date, profiles: DataFrame) -> DataFrame:
+    """The findings of all four checks, from the :func:`series_profiles` of ``prices`` and one more pass over them."""
+    anomaly = F.when(is_anomaly(), F.struct(*_anomaly_finding())).alias("anomaly")
+    of_rows = (
+        _with_spikes(prices, SPIKE_PERIOD, SPIKE_FACTOR, anomaly, sizes=profiles)
+        .where("is_spike OR anomaly IS NOT NULL")
+        .select(F.inline(F.array_compact(F.array("anomaly", "spike"))))
+    )
+    return combine(_gap_findings(profiles), stale_findings(profiles, as_of), of_rows)
+
+
+def quality_report(prices: DataFrame, run_id: str, now: datetime, profiles: DataFrame | None = None) -> DataFrame:
     """The findings of all four checks over the whole history, stamped with the run and its time."""
-    findings = combine(critical_findings(prices, day_of(now)), volume_spikes(prices))
+    findings = all_findings(prices, day_of(now), materialize(series_profiles(prices)) if profiles is None else profiles)
     return findings.select(F.lit(run_id).alias("run_id"), instant(now).alias("checked_at"), *FINDING_COLUMNS)
 
 

@@ -39,12 +39,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size < BROADCAST_BYTES.get(lookup.sparkSession) else lookup
 
 
-def hot_keys(rows: DataFrame, key: str) -> Column | None:
+def hot_keys(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> Column | None:
     """A condition that holds for every ``key`` with too many rows for one task, or None if there is none.
 
-    Runs one pre-aggregated count over the key column.
+    Runs one pre-aggregated count over the key column, unless ``sizes`` already has each key's ``count``.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > SERIES_ROWS.get(rows.sparkSession))
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    crowded = sizes.where(F.col("count") > SERIES_ROWS.get(rows.sparkSession))
     largest = crowded.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).select(F.xxhash64(key)).collect()
     if not largest:
         return None
@@ -96,12 +97,14 @@ def over_trailing_rows(
     width: int,
     add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
     reduce: Callable[[DataFrame], DataFrame] = lambda framed: framed,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``position``, and by ``add_columns`` any that look at no more than the last ``width`` rows of a key.
 
     An ordinary key is one window partition. A hot key is cut into blocks, each led in by copies of
     the ``width - 1`` rows before it, which gives the same values from many tasks. ``reduce`` runs on
     both kinds of key separately, so that for ordinary keys it can reuse the window's partitioning.
+    ``sizes`` is as for :func:`hot_keys`.
     """
 
     def in_one_piece(part: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def over_trailing_rows(
         framed = add_columns(blocks, Window.partitionBy(key, "_block").orderBy("position"))
         return reduce(framed.where(F.col("_block") == home).drop("_block", "group_size"))
 
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key, sizes)
     if hot is None:
         return in_one_piece(rows)
     return in_one_piece(rows.where(~hot)).unionByName(in_blocks(rows.where(hot)))

@@ -48,11 +48,13 @@ def daily_load(
     now: datetime | None = None,
     run_id: str | None = None,
     stages: Sequence[Stage] = ALL_STAGES,
+    single_pass: bool = True,
 ) -> str:
     """Load the feeds and refresh the store, even if nothing was new; returns the run id.
 
-    A load that was cut off is finished by calling this again with the same ``run_id``.
+    A load that was cut off is finished by calling this again with the same ``run_id``. Without
+    ``single_pass``, each indicator stage runs and is timed on its own.
     """
     now, run_id = now or utc_now(), run_id or new_run_id()
     load_feeds(store, feeds, now, run_id)
-    return refresh(store, now, run_id, stages=stages)
+    return refresh(store, now, run_id, stages=stages, single_pass=single_pass)

@@ -8,13 +8,15 @@ stage that was cut off before its audit row is simply repeated, which changes no
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,23 +30,48 @@ from barflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# How the JVM reports work that was stopped from outside, as when a stream is stopped. That is no failure of a stage.
-_STOPPED = re.compile(r"SPARK_JOB_CANCELLED|InterruptedException|InterruptedIOException|ClosedByInterruptException")
+# Spark's error class for a job that was cancelled from outside. That is no failure of a stage.
+_CANCELLED = "SPARK_JOB_CANCELLED"
 
 
 class StageFailed(RuntimeError):
     """An indicator stage failed. The failure is in the audit log."""
 
 
+def _profiles_of(prices: DataFrame) -> DataFrame:
+    return materialize(quality.series_profiles(prices, indicators.days_with_values()))
+
+
 @dataclass(frozen=True)
 class Run:
-    """What the stages of a refresh work on. If ``prices`` covers only some symbols, ``symbols`` names them."""
+    """What the stages of a refresh work on.
+
+    The quality checks always see all ``prices``. If ``symbols`` is given, the indicator stages recompute only
+    those, from the store. ``is_stopping`` tells whether the run's owner, such as a stream, is being shut down.
+    """
 
     store: Store
     prices: DataFrame
     run_id: str
     now: datetime
     symbols: DataFrame | None = None
+    is_stopping: Callable[[], bool] = lambda: False
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """What the checks and the indicators need to know of each symbol, from one scan for both."""
+        return _profiles_of(self.prices)
+
+    @cached_property
+    def recomputed(self) -> DataFrame:
+        """The prices that indicators are computed from."""
+        return self.prices if self.symbols is None else self.store.prices.read_matching(self.symbols)
+
+    def was_stopped_by(self, error: Exception) -> bool:
+        """Whether an error only means that the run was stopped from outside, so that a restart should go on."""
+        if isinstance(error, Py4JJavaError):
+            return self.is_stopping() or (error.java_exception.getMessage() or "").startswith(f"[{_CANCELLED}]")
+        return self.is_stopping() or (isinstance(error, PySparkException) and error.getCondition() == _CANCELLED)
 
 
 @dataclass(frozen=True)
@@ -69,23 +96,23 @@ def _rows_of(table: Table, symbols: DataFrame | None) -> DataFrame:
 
 def _log_findings(run: Run) -> int:
     # A stage that is repeated keeps its first time, so that it replaces its own folder even after midnight.
-    earlier = run.store.findings.read(F.col("run_id") == run.run_id).select(F.unix_micros("checked_at")).first()
-    findings = materialize(quality.quality_report(run.prices, run.run_id, run.now))
+    earlier = run.store.findings_of(run.run_id).select(F.unix_micros("checked_at")).first()
+    findings = quality.quality_report(run.prices, run.run_id, run.now, run.profiles)
     if earlier:
         findings = findings.withColumn("checked_at", F.timestamp_micros(F.lit(earlier[0])))
     run.store.findings.replace_partitions(findings)
-    return findings.count()
+    return run.store.findings_of(run.run_id).count()
 
 
 def _merge(run: Run, columns: DataFrame) -> int:
-    return run.store.indicators.upsert(columns.withColumn("calculated_at", instant(run.now)))["date"]
+    return run.store.indicators.upsert(columns.withColumn("calculated_at", instant(run.now)))
 
 
 QUALITY = Stage(audit.QUALITY_STAGE, _log_findings)
-AVERAGES = Stage(audit.AVERAGES_STAGE, lambda run: _merge(run, indicators.moving_averages(run.prices)))
-RSI = Stage(audit.RSI_STAGE, lambda run: _merge(run, indicators.rsi(run.prices)))
+AVERAGES = Stage(audit.AVERAGES_STAGE, lambda run: _merge(run, indicators.moving_averages(run.recomputed)))
+RSI = Stage(audit.RSI_STAGE, lambda run: _merge(run, indicators.rsi(run.recomputed)))
 MACD = Stage(audit.MACD_STAGE, lambda run: _merge(run, indicators.macd(_rows_of(run.store.indicators, run.symbols))))
-BANDS = Stage(audit.BANDS_STAGE, lambda run: _merge(run, indicators.bollinger_bands(run.prices)))
+BANDS = Stage(audit.BANDS_STAGE, lambda run: _merge(run, indicators.bollinger_bands(run.recomputed)))
 
 INDICATOR_STAGES = (AVERAGES, RSI, MACD, BANDS)
 ALL_STAGES = (QUALITY, *INDICATOR_STAGES)
@@ -111,7 +138,7 @@ def run_stage(run: Run, stage: Stage) -> None:
     try:
         rows = stage.work(run)
     except Exception as error:
-        if _STOPPED.search(str(error)):
+        if run.was_stopped_by(error):
             raise
         logger.exception("stage %s of run %s failed", stage.name, run.run_id)
         _log_outcome(run, started_at, {stage: None}, str(error) or type(error).__name__)
@@ -127,11 +154,12 @@ def run_indicators_together(run: Run) -> None:
     The audit rows share their times. A failure is raised and not logged, as it is no one stage's.
     """
     started_at = utc_now()
-    rows = indicators.technical_indicators(run.prices, run.now)
+    profiles = run.profiles if run.symbols is None else _profiles_of(run.recomputed)
+    rows = indicators.technical_indicators(run.recomputed, run.now, sizes=profiles)
     # These columns are null on exactly the days that their stage does not yield, and so leaves alone.
-    values = run.store.indicators.upsert(rows, keep_if_null=[*RSI_COLUMNS, *MACD_COLUMNS, *BAND_COLUMNS])
-    yielded = {AVERAGES: values["date"], RSI: values["rsi_14"], MACD: values["macd"], BANDS: values["bb_upper"]}
-    _log_outcome(run, started_at, yielded)
+    run.store.indicators.upsert_within(run.symbols, rows, keep_if_null=[*RSI_COLUMNS, *MACD_COLUMNS, *BAND_COLUMNS])
+    yielded = profiles.select("days_with_values.*").groupBy().sum().fillna(0).first()
+    _log_outcome(run, started_at, dict(zip(INDICATOR_STAGES, yielded, strict=True)))
 
 
 def _run_stages(run: Run, stages: tuple[Stage, ...], single_pass: bool) -> None:
@@ -141,7 +169,7 @@ def _run_stages(run: Run, stages: tuple[Stage, ...], single_pass: bool) -> None:
                 run_indicators_together(run)
                 return
             except Exception as error:
-                if _STOPPED.search(str(error)):
+                if run.was_stopped_by(error):
                     raise
                 logger.exception("the indicators of run %s failed together; trying them one by one", run.run_id)
         with suppress(StageFailed):
@@ -155,18 +183,20 @@ def refresh(
     symbols: DataFrame | None = None,
     stages: Sequence[Stage] = ALL_STAGES,
     single_pass: bool = True,
+    is_stopping: Callable[[], bool] = lambda: False,
 ) -> str:
     """Check the stored prices and recompute their indicators; returns the run id.
 
-    A failed stage is logged and the others still run; nothing is raised. ``symbols`` limits the run
-    to the symbols in its ``symbol`` column. With ``single_pass`` the indicator stages run together,
-    and one by one only if that fails. Turn it off to time each of them.
+    A failed stage is logged and the others still run. An error is only raised if Spark cancelled the job
+    or ``is_stopping()``. ``symbols`` limits the indicators, never the checks, to the symbols in its
+    ``symbol`` column. With ``single_pass`` the indicator stages run together, and one by one only if
+    that fails. Turn it off to time each of them.
     """
     run_id = run_id or new_run_id()
     logged = run_log(store, run_id).agg(F.collect_set("procedure_name")).first()[0]
     with staging(store.spark):
         scope = None if symbols is None else broadcast_if_small(symbols.select("symbol").distinct())
-        run = Run(store, _rows_of(store.prices, scope), run_id, now or utc_now(), scope)
+        run = Run(store, store.prices.read(), run_id, now or utc_now(), scope, is_stopping)
         _run_stages(run, tuple(stage for stage in stages if stage.name not in logged), single_pass)
     if audit.WHOLE_RUN not in logged:
         store.audit_log.append_few(audit.closing_rows(run_log(store, run_id)))

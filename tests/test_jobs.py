@@ -26,9 +26,10 @@ from barflow.plans.refresh import (
     run_stage,
 )
 from barflow.session import STORE_BUCKETS
+from barflow.sources import tables
 from barflow.sources.schemas import BAR_RECORDS, CRYPTO_PAYLOADS, PRICES, STAGE_RESULTS, STOCK_HISTORY, SYMBOL_LISTS
 from barflow.sources.store import Store
-from tests.helpers import NAN, NOW, bar, day, rows, second, series, settings, table, values
+from tests.helpers import NAN, NOW, bar, data_files, day, rows, second, series, settings, spoil, table, values
 
 
 def fail(*_):
@@ -110,6 +111,28 @@ def test_a_stage_run_alone_raises_unless_it_is_the_quality_stage(stocked):
     assert values(stocked.audit_log.read(), "status") == ["error", "error"]
 
 
+def timing_out(run):
+    # A made-up message of the kind that storage clients give for a timeout.
+    run.store.spark.sql("SELECT raise_error('java.io.InterruptedIOException: InterruptedException: timeout')").collect()
+
+
+def test_a_storage_timeout_is_a_failure_like_any_other(stocked):
+    stages = [replace(stage, work=timing_out) if stage in (QUALITY, RSI) else stage for stage in ALL_STAGES]
+    statuses = {name: status for name, status, *_ in outcomes(stocked, refresh(stocked, NOW, stages=stages))}
+    assert [statuses[stage.name] for stage in stages] == ["error", "success", "error", "success", "success"]
+    assert statuses["sp_run_all"] == "error" and stocked.indicators.read().count() == 4
+
+
+def test_any_error_while_its_owner_stops_is_left_for_the_restart(stocked):
+    with pytest.raises(Exception, match="timeout"):
+        refresh(stocked, NOW, stages=[replace(QUALITY, work=timing_out)], is_stopping=lambda: True)
+    assert stocked.audit_log.read().isEmpty()
+
+
+def test_a_store_without_prices_is_refreshed_without_rows(store):
+    assert {tuple(row[1:3]) for row in outcomes(store, refresh(store, NOW))} == {("success", 0), ("success", None)}
+
+
 def test_a_cancelled_stage_is_left_for_the_restart_instead_of_logged_as_failed(spark, stocked):
     def cancelled_from_outside(run):
         endless = spark.range(10**15).where("hash(id) = 7")
@@ -177,20 +200,33 @@ def test_corrections_recompute_only_their_symbols_and_clear_nothing(spark, stock
 def test_a_bucketed_store_corrects_and_serves_a_symbol_from_its_own_bucket(spark, tmp_path):
     with settings(spark, {STORE_BUCKETS.key: 4}):
         Store(spark, str(tmp_path)).prices.append(series(spark, **dict.fromkeys("ABCDEFGH", [1, 2])))
-    # Made-up damage: the rest can only succeed if it never opens the files of other buckets.
-    others = [file for file in tmp_path.rglob("*.parquet") if "A" not in pq.read_table(file)["symbol"].to_pylist()]
-    for file in others:
-        file.write_text("not Parquet")
+    spoil([file for file in data_files(tmp_path) if "A" not in pq.read_table(file)["symbol"].to_pylist()])
 
     reopened = Store(spark, str(tmp_path))
     run_id = backfill.apply_corrections(reopened, table(spark, BAR_RECORDS, [(1, 1, staged(1, 5))]), NOW)
-    assert others and has_succeeded(reopened, run_id)
+    assert has_succeeded(reopened, run_id)
     assert rows(Dashboard(reopened).latest("a"), "latest_close", "sma_20") == [(5, 3)]
 
 
 def test_an_existing_store_keeps_its_layout_whatever_is_configured(spark, stocked):
     with settings(spark, {STORE_BUCKETS.key: 4}):
-        assert Store(spark, stocked.root).buckets == 1
+        reopened = Store(spark, stocked.root)
+        refresh(reopened, NOW)
+    assert reopened.layout.buckets("symbol") == 1
+
+
+def test_a_large_store_gets_buckets_so_that_a_correction_rewrites_little_of_it(spark, store, tmp_path, monkeypatch):
+    store.prices.append(series(spark, A=[1, 2], **{f"S{n}": [n, n] for n in range(500)}))
+    refresh(store, NOW)
+    monkeypatch.setattr(tables, "_BUCKET_UNIT_BYTES", 50)
+    grown = Store(spark, str(tmp_path / "grown"))
+    backfill.copy_store(store, grown)
+    assert rows(grown.indicators.read()) == rows(store.indicators.read()) and grown.layout.buckets("symbol") >= 8
+
+    before = data_files(grown.indicators.path)
+    backfill.apply_corrections(grown, table(spark, BAR_RECORDS, [(1, 1, staged(1, 5))]), NOW)
+    assert 0 < sum(len(pq.read_table(file)) for file in data_files(grown.indicators.path) - before) < 200
+    assert_indicators_are_current(grown)
 
 
 def test_compaction_keeps_the_newest_version_whole(spark, store):
