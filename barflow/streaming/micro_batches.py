@@ -8,7 +8,7 @@ micro-batch again under the same number. Every step is written so that repeating
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +18,32 @@ from pyspark.sql.types import StructField, StructType
 from barflow.session import staging
 from barflow.sources.schemas import LONG
 from barflow.sources.store import Store
-from barflow.sources.tables import Table, TableSpec, by_value
 
 MICRO_BATCH = "micro_batch"
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows that a stream has received since its last batch."""
+    """The rows that a stream has received since its last batch, and a way to see if it is being stopped."""
 
     stream: str
     number: int
     rows: DataFrame
+    is_stopping: Callable[[], bool]
 
     @property
     def run_id(self) -> str:
         """The id under which the batch is logged; the same whenever it is repeated."""
         return f"{self.stream}-{self.number}"
 
-    def record(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` this batch's entry in a :func:`journal` table, and return them as stored."""
-        table.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(self.number)))
-        return table.read(F.col(MICRO_BATCH) == self.number)
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """``rows`` marked as this batch's, so that a repetition of the batch can tell them from older ones."""
+        return rows.withColumn(MICRO_BATCH, F.lit(self.number).cast(LONG))
 
 
-def journal(spec: TableSpec) -> TableSpec:
-    """``spec`` as an append-only table with a folder per micro-batch, so that a repeated batch adds nothing."""
-    columns = StructType([*spec.schema, StructField(MICRO_BATCH, LONG)])
-    return replace(spec, schema=columns, partitions=[*spec.partitions, by_value(MICRO_BATCH, LONG)])
+def stamped(columns: StructType) -> StructType:
+    """``columns`` and that which :meth:`MicroBatch.stamp` adds."""
+    return StructType([*columns, StructField(MICRO_BATCH, LONG)])
 
 
 def start(
@@ -55,15 +53,13 @@ def start(
 
     The stream's progress is kept inside the store, because its batch numbers name folders there.
     """
+    started: list[StreamingQuery] = []
 
     def process(batch: DataFrame, number: int) -> None:
         with staging(store.spark):
-            apply(MicroBatch(name, number, batch))
+            apply(MicroBatch(name, number, batch, is_stopping=lambda: not all(query.isActive for query in started)))
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return (
-        rows.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{store.root}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{store.root}/streams/{name}")
+    started.append(writer.trigger(**trigger).start())
+    return started[0]

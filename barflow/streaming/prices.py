@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +66,14 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Validate and upsert staged records as they come, with an audited refresh after every batch.
 
-    The greatest ``record_id`` of a bar wins, whenever it arrives. The first batch refreshes all symbols,
-    and each later one checks and recomputes only those that it names. So no later batch would make up
-    for failed indicators: they are tried again as a run of their own, and if that fails the stream stops.
+    The greatest ``record_id`` of a bar wins, whenever it arrives. Every batch checks all symbols. The first
+    one also recomputes all indicators, and each later one only those that it names. So no later batch would
+    make up for failed indicators: they are tried again as a run of their own, and if that fails the stream stops.
     """
 
     def apply(batch: MicroBatch) -> None:
-        touched = _apply_records(store, batch)
-        if has_succeeded(store, refresh(store, now, batch.run_id, touched)):
-            return
-        if not has_succeeded(store, refresh(store, now, symbols=touched, stages=INDICATOR_STAGES)):
+        run = partial(refresh, store, now, symbols=_apply_records(store, batch), is_stopping=batch.is_stopping)
+        if not has_succeeded(store, run(batch.run_id)) and not has_succeeded(store, run(stages=INDICATOR_STAGES)):
             raise StageFailed(f"the indicators of {batch.run_id} could not be stored")
 
     return start(store, "ingest", records, apply, interval)

@@ -11,48 +11,58 @@ from pyspark.sql.types import StructType
 
 from barflow.functions.dates import day_of, utc_now
 from barflow.operators import quality
-from barflow.operators.bars import last_dates
-from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.operators.merge import replace_groups
+from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialize
-from barflow.sources.schemas import BAR_KEY, FINDINGS, PRICES
+from barflow.sources.schemas import BAR_KEY, DATE, FINDINGS, PRICES
 from barflow.sources.store import Store
-from barflow.sources.tables import TableSpec
-from barflow.streaming.micro_batches import MicroBatch, journal, start
+from barflow.sources.tables import Table, TableSpec, by_quarter
+from barflow.streaming.micro_batches import MICRO_BATCH, MicroBatch, stamped, start
 
-RECEIVED_BARS = journal(TableSpec("received_bars", PRICES, [], BAR_KEY, bucketed=True))
+RECEIVED_BARS = TableSpec("received_bars", stamped(PRICES), [by_quarter("date")], BAR_KEY, bucketed=True)
 
-# Besides its findings, every symbol has a row without a check name that holds its newest date. So a
-# symbol can turn stale without sending a bar, and a folder whose findings all go is still rewritten.
-OPEN_FINDINGS = TableSpec(
-    "open_findings", StructType([FINDINGS[name] for name in quality.FINDING_COLUMNS]), [], ["symbol"], bucketed=True
-)
+# Besides its findings, every symbol has a row without a check name that holds its newest date and the day on which
+# its age was judged. So a symbol can turn stale without sending a bar, and a folder is never left without rows.
+_OPEN_COLUMNS = StructType([FINDINGS[name] for name in quality.FINDING_COLUMNS]).add("aged_on", DATE)
+OPEN_FINDINGS = TableSpec("open_findings", _OPEN_COLUMNS, [], ["symbol"], bucketed=True)
+
+
+def _with_newest(findings: DataFrame, newest: DataFrame, today: date) -> DataFrame:
+    markers = newest.select("symbol", F.col("last_date").alias("affected_date"), F.lit(today).alias("aged_on"))
+    return findings.unionByName(markers, allowMissingColumns=True)
+
+
+def _judge_ages(table: Table, today: date) -> None:
+    """Once a day, bring the staleness of the symbols that have sent nothing up to date. No bar is read."""
+    if not table.read(F.col("aged_on") != today).isEmpty():
+        newest = table.read(F.isnull("check_name")).select("symbol", F.col("affected_date").alias("last_date"))
+        lasting = table.read(F.col("check_name") != quality.STALE)
+        findings = quality.combine(lasting, quality.stale_findings(newest, today))
+        table.replace_partitions(_with_newest(findings, newest, today))
 
 
 def quality_stream(
     store: Store, bars: DataFrame, as_of: date | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Check the symbols that new bars touch over their whole history, replacing their earlier findings."""
+    """Check the symbols that new bars touch over their whole history, replacing their earlier findings.
+
+    Bars and findings are kept by symbol, so a batch opens only the buckets of its own, however many came before it.
+    """
 
     def apply(batch: MicroBatch) -> None:
-        received, table = store.table(RECEIVED_BARS), store.table(OPEN_FINDINGS)
-        touched = broadcast_if_small(batch.record(received, batch.rows).select("symbol").distinct())
-        history = received.read_matching(touched)
-        untouched = lookup_join(table.read(), touched, ["symbol"], "left_anti")
-
-        earlier_newest = untouched.where("check_name IS NULL").select("symbol", "affected_date")
-        newest = materialize(earlier_newest.union(last_dates(history)))
-        findings = quality.combine(
-            untouched.where(F.col("check_name") != quality.STALE),
-            quality.date_gaps(history),
-            quality.price_anomalies(history),
-            quality.volume_spikes(history),
-            quality.stale_symbols(newest.toDF(*BAR_KEY), as_of or day_of(utc_now())),
-        )
-        table.replace_partitions(materialize(findings.unionByName(newest, allowMissingColumns=True)))
+        received, table, today = store.table(RECEIVED_BARS), store.table(OPEN_FINDINGS), as_of or day_of(utc_now())
+        arrived = materialize(batch.stamp(batch.rows))
+        received.merge(arrived, lambda stored, new: stored.where(F.col(MICRO_BATCH) != batch.number).union(new))
+
+        history = received.read_matching(broadcast_if_small(arrived.select("symbol").distinct()))
+        profiles = materialize(quality.series_profiles(history))
+        findings = _with_newest(quality.all_findings(history, today, profiles), profiles, today)
+        table.merge(findings, lambda stored, fresh: replace_groups(stored, fresh, "symbol"))
+        _judge_ages(table, today)
 
     return start(store, "quality", bars, apply, interval)
 
 
 def open_findings(store: Store) -> DataFrame:
     """The findings that hold for all bars received so far."""
-    return store.table(OPEN_FINDINGS).read(F.col("check_name").isNotNull())
+    return store.table(OPEN_FINDINGS).read(F.isnotnull("check_name")).select(*quality.FINDING_COLUMNS)

@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.dates import time_slot
 from barflow.operators.admission import REQUEST_LIMIT, uses_quota
 from barflow.operators.requests import distinct_requests, with_client_key
-from barflow.operators.skew import broadcast_if_small, lookup_join
 from barflow.operators.throttle import RateLimit, rejections, with_verdict
 from barflow.operators.traffic import route_visits, traffic_by_minute
 from barflow.session import materialize
 from barflow.sources.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema
 from barflow.sources.store import Store
 from barflow.sources.tables import TableSpec, by_day
-from barflow.streaming.micro_batches import MICRO_BATCH, MicroBatch, journal, start
+from barflow.streaming import journals
+from barflow.streaming.micro_batches import MICRO_BATCH, MicroBatch, start
 
 _DECISION = schema(request_id=LONG, client_key=STRING, ts=TIMESTAMP, admitted=BOOLEAN, uses_quota=BOOLEAN)
 _VISIT = schema(minute_start=TIMESTAMP, route=STRING, client_key=STRING, request_id=LONG)
 _COUNTS = schema(minute_start=TIMESTAMP, route=STRING, requests=LONG, client_count=LONG)
 
-DECISIONS = journal(TableSpec("throttle_decisions", _DECISION, [by_day("ts")], ["ts"]))
-VISITS = journal(TableSpec("route_visits", _VISIT, [by_day("minute_start")], ["minute_start"]))
+DECISIONS = journals.journal("throttle_decisions", _DECISION, "ts")
+VISITS = journals.journal("route_visits", _VISIT, "minute_start")
 TRAFFIC = TableSpec("traffic", _COUNTS, [by_day("minute_start")], ["minute_start", "route"])
 
 
@@ -34,25 +33,22 @@ def throttle_stream(
 ) -> StreamingQuery:
     """Decide each request once and append the decision to a table.
 
-    All that a batch remembers is the decisions of its own minutes and the window before them, so its
+    A batch opens only the decisions of its own minutes and the window before them, so its
     work does not grow with the stream's age. Batches in time order give exactly the decisions of the
     batch job. A late request is decided by the admissions before it, and no decision is ever revised.
     """
-    minute, minutes_back = time_slot("ts", 60), math.ceil(rate.window_seconds / 60)
+    minutes_back = math.ceil(rate.window_seconds / 60)
 
     def apply(batch: MicroBatch) -> None:
-        decisions = store.table(DECISIONS)
-        in_reach = batch.rows.select(F.explode(F.sequence(minute - minutes_back, minute)).alias("minute"))
-        minutes = broadcast_if_small(in_reach.distinct())
-        days = decisions.read_around(minutes.select(F.timestamp_seconds(F.col("minute") * 60).alias("ts")))
-        earlier = days.where(F.col(MICRO_BATCH) < batch.number).withColumn("minute", minute)
-        remembered = lookup_join(earlier, minutes, ["minute"], "left_semi")
+        decisions, stretches = store.table(DECISIONS), journals.stretches_of(batch.rows, "ts")
+        in_reach = [(first - minutes_back, last) for first, last in stretches]
+        remembered = journals.recall(decisions, in_reach).where(F.col(MICRO_BATCH) < batch.number)
 
         arrived = with_client_key(batch.rows).select("request_id", "client_key", "ts", uses_quota().alias("uses_quota"))
         new = materialize(distinct_requests(arrived).join(remembered, "request_id", "left_anti"))
         contenders = new.unionByName(remembered.where("admitted").select(*new.columns)).where("uses_quota")
         rejected = rejections(contenders, rate, "client_key", "ts", "request_id")
-        batch.record(decisions, with_verdict(new, rejected))
+        journals.record(decisions, batch.stamp(with_verdict(new, rejected)), stretches)
 
     return start(store, "throttle", log, apply, interval)
 
@@ -61,8 +57,8 @@ def traffic_stream(store: Store, log: DataFrame, interval: str | None = None) ->
     """Keep exact request and client counts per minute and route, recounting the minutes that a batch touches."""
 
     def apply(batch: MicroBatch) -> None:
-        visits = store.table(VISITS)
-        minutes = broadcast_if_small(batch.record(visits, route_visits(batch.rows)).select("minute_start").distinct())
-        store.table(TRAFFIC).upsert(traffic_by_minute(visits.read_matching(minutes)))
+        visits, stretches = store.table(VISITS), journals.stretches_of(batch.rows, "ts")
+        journals.record(visits, batch.stamp(route_visits(batch.rows)), stretches)
+        store.table(TRAFFIC).upsert(traffic_by_minute(journals.recall(visits, stretches)))
 
     return start(store, "traffic", log, apply, interval)

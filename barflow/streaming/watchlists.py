@@ -1,35 +1,82 @@
-"""A stream that keeps the watchlists current."""
+"""A stream that keeps the watchlists current.
 
-from __future__ import annotations
+A late edit can undo or reorder later ones, so a touched list is rebuilt from a *starting point*. That is the list as
+the stream first found it, until another job changes it. Then the changed list becomes the starting point, and the
+edits that it already reflects only serve to turn away older ones for the same symbols.
+"""
 
-from dataclasses import replace
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from barflow.operators.skew import broadcast_if_small
-from barflow.operators.watchlists import clean_edits, edited_lists, watchlist_get
-from barflow.sources.schemas import WATCHLIST_EDITS
-from barflow.sources.store import WATCHLISTS, Store
+from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.operators.watchlists import REMOVE, apply_edits, clean_edits, watchlist_get
+from barflow.session import materialize
+from barflow.sources.schemas import LONG, STRING, schema
+from barflow.sources.store import Store
 from barflow.sources.tables import TableSpec
-from barflow.streaming.micro_batches import MicroBatch, journal, start
+from barflow.streaming.micro_batches import MICRO_BATCH, MicroBatch, stamped, start
+
+_ENTRY = ["uid", "symbol"]
+_LIST = ArrayType(STRING)
+_EDIT = schema(uid=STRING, symbol=STRING, seq=LONG, edit_type=STRING)
+# The starting point and the batch that set it, and what the user's latest batch found in the store and left there.
+_START = schema(uid=STRING, symbols=_LIST, since_batch=LONG, found=_LIST, written=_LIST)
+
+RECEIVED_EDITS = TableSpec("received_edits", stamped(_EDIT), [], _ENTRY, bucketed=True)
+STARTING_POINTS = TableSpec("starting_watchlists", stamped(_START), [], ["uid"], bucketed=True)
+
+
+def _with_last_seq(edits: DataFrame, among: DataFrame) -> DataFrame:
+    """Add ``last_seq``: the greatest ``seq`` that the edits in ``among`` have for the same user and symbol."""
+    return lookup_join(edits, among.groupBy(*_ENTRY).agg(F.max("seq").alias("last_seq")), _ENTRY, "left")
 
-RECEIVED_EDITS = journal(TableSpec("received_edits", WATCHLIST_EDITS, [], ["uid"], bucketed=True))
-# Each user's list as it was before the stream first touched it.
-STARTING_LISTS = replace(WATCHLISTS, name="starting_watchlists")
+
+def _net_edits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each edit once, with the batch that first brought it, and none from before its symbol's last remove."""
+    edits = stored.union(arrived).groupBy(*_EDIT.names).agg(F.min(MICRO_BATCH).alias(MICRO_BATCH))
+    return _with_last_seq(edits, edits.where(F.col("edit_type") == REMOVE)).where("last_seq IS NULL OR seq >= last_seq")
+
+
+def _starting_points(current: DataFrame, earlier: DataFrame, batch: MicroBatch) -> DataFrame:
+    """The starting point for each of the ``current`` lists. A repeated batch may not have stored its lists yet."""
+    stored = F.col("stored")
+    is_own_work = (stored == F.col("written")) | ((F.col(MICRO_BATCH) == batch.number) & (stored == F.col("found")))
+    return (
+        current.toDF("uid", "stored")
+        .join(earlier, "uid", "left")
+        .select(
+            "uid",
+            F.when(is_own_work, F.col("symbols")).otherwise(stored).alias("symbols"),
+            F.when(is_own_work, F.col("since_batch")).otherwise(batch.number).alias("since_batch"),
+            stored.alias("found"),
+        )
+    )
 
 
 def watchlist_stream(store: Store, typed_edits: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply adds and removes to the stored lists in ``seq`` order, however late or often they arrive.
 
-    A late edit can undo or reorder later ones, so a touched list is rebuilt from its starting point.
+    What other jobs do to a list between two batches is kept.
     """
 
     def apply(batch: MicroBatch) -> None:
-        received, starting = store.table(RECEIVED_EDITS), store.table(STARTING_LISTS)
-        users = broadcast_if_small(batch.record(received, clean_edits(batch.rows)).select("uid").distinct())
-        newcomers = users.join(starting.read_around(users), "uid", "left_anti")
-        starting.upsert(watchlist_get(store.watchlists.read_matching(users), newcomers))
-        store.watchlists.upsert(edited_lists(starting.read_matching(users), received.read_matching(users)))
+        received, starting = store.table(RECEIVED_EDITS), store.table(STARTING_POINTS)
+        arrived = materialize(batch.stamp(clean_edits(batch.rows)))
+        received.merge(arrived, _net_edits)
+
+        users = broadcast_if_small(arrived.select("uid").distinct())
+        current = watchlist_get(store.watchlists.read_matching(users), users)
+        starts = materialize(_starting_points(current, starting.read_matching(users), batch))
+        edits = received.read_matching(users)
+        reflected = lookup_join(edits, starts, ["uid"]).where(F.col(MICRO_BATCH) < F.col("since_batch"))
+        pending = _with_last_seq(edits, reflected).where("last_seq IS NULL OR seq > last_seq")
+
+        lists = materialize(apply_edits(starts, materialize(pending)))
+        starting.upsert(batch.stamp(starts.join(lists.toDF("uid", "written"), "uid")))
+        store.watchlists.upsert(lists)
 
     return start(store, "watchlist", typed_edits, apply, interval)

@@ -2,20 +2,22 @@
 
 import json
 from functools import partial
+from queue import SimpleQueue
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barflow.operators.throttle import RateLimit
-from barflow.plans.watchlists import import_watchlists
+from barflow.plans.watchlists import apply_requests, edit_watchlists, import_watchlists
 from barflow.session import STORE_BUCKETS
 from barflow.sources.inputs import stream_input
 from barflow.sources.schemas import BAR_RECORDS, CRYPTO_PAYLOADS, PRICES, STOCK_HISTORY, WATCHLIST_EDITS, WATCHLISTS
 from barflow.sources.store import Store
-from barflow.streaming import micro_batches, prices, quality, requests, watchlists
+from barflow.sources.tables import Table
+from barflow.streaming import journals, micro_batches, prices, quality, requests, watchlists
 from barflow.streaming.replay import instalments, replay
-from tests.helpers import NOW, bar, day, request_log, rows, second, series, settings, table, values
+from tests.helpers import NOW, bar, data_files, day, request_log, rows, second, series, settings, spoil, table, values
 
 
 @pytest.fixture
@@ -40,6 +42,17 @@ def every_batch_twice(monkeypatch):
         monkeypatch.setattr(module, "start", start)
 
 
+@pytest.fixture
+def land_and_drain(spark, tmp_path):
+    """Lands some rows as a new file, and runs a stream until it has dealt with them."""
+
+    def run(start, landing):
+        landing.write.parquet(f"{tmp_path}/inbox", mode="append")
+        start(spark.readStream.schema(landing.schema).parquet(f"{tmp_path}/inbox")).awaitTermination()
+
+    return run
+
+
 def records(spark, *staged):
     return table(spark, BAR_RECORDS, [(number, 1, json.dumps(fields, default=str)) for number, fields in staged])
 
@@ -62,9 +75,20 @@ def test_a_late_record_does_not_undo_a_newer_one(spark, store, every_batch_twice
         ("ingest-0", "A"),
         ("ingest-0", "UNTOUCHED"),
         ("ingest-1", "A"),
+        ("ingest-1", "UNTOUCHED"),
     ]
 
 
+def test_a_batch_can_tell_that_its_stream_is_being_stopped(spark, store, tmp_path):
+    records(spark, (1, bar(0))).write.parquet(f"{tmp_path}/bar_records.parquet")
+    source, batches = stream_input(spark, str(tmp_path), "bar_records"), SimpleQueue()
+    query = micro_batches.start(store, "idle", source, batches.put, "1 second")
+    batch = batches.get(timeout=120)
+    assert not batch.is_stopping()
+    query.stop()
+    assert batch.is_stopping()
+
+
 def test_a_batch_whose_indicators_failed_gets_them_after_the_restart(spark, store, tmp_path, monkeypatch):
     records(spark, (1, bar(0, 2))).write.parquet(f"{tmp_path}/bar_records.parquet")
 
@@ -113,6 +137,56 @@ def test_late_bars_withdraw_the_findings_that_they_disprove(spark, store, every_
     ]
 
 
+def test_a_quiet_symbol_turns_stale_without_its_bars_being_read(spark, store, land_and_drain):
+    land_and_drain(partial(quality.quality_stream, store, as_of=day(1)), table(spark, PRICES, [bar(0, 0, "QUIET")]))
+    spoil(data_files(store.table(quality.RECEIVED_BARS).path))
+    land_and_drain(partial(quality.quality_stream, store, as_of=day(3)), table(spark, PRICES, [bar(3, 1, "BUSY")]))
+    of_quiet = quality.open_findings(store).where("symbol = 'QUIET'")
+    assert values(of_quiet, "check_name") == ["price_anomaly", "stale_data"]
+
+
+def test_what_other_jobs_do_to_a_list_between_batches_is_kept(spark, store, every_batch_twice, land_and_drain):
+    def edits(*numbered):
+        return table(spark, WATCHLIST_EDITS, [(seq, "u", *edit.split()) for seq, edit in numbered])
+
+    def stream(*numbered):
+        land_and_drain(partial(watchlists.watchlist_stream, store), edits(*numbered))
+        return values(store.watchlists.read(), "symbols")[0]
+
+    stream((5, "add a"))
+    edit_watchlists(store, edits((1, "add b")))
+    assert stream((7, "add c")) == ["A", "B", "C"]
+    apply_requests(store, request_log(spark, [{"method": "DELETE", "path": "/api/watchlist/a", "uid": "u"}]))
+    assert stream((5, "add a"), (6, "remove c"), (8, "add d"), (9, "remove b")) == ["C", "D"]
+
+
+def test_a_list_that_a_crash_left_unwritten_is_not_mistaken_for_an_outside_change(spark, store, land_and_drain):
+    start = partial(watchlists.watchlist_stream, store)
+    land_and_drain(start, table(spark, WATCHLIST_EDITS, [(2, "u", "add", "b")]))
+    upsert = Table.upsert
+    with pytest.MonkeyPatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crashing.setattr(Table, "upsert", lambda own, new: upsert(own, None if own.spec.name == "watchlists" else new))
+        land_and_drain(start, table(spark, WATCHLIST_EDITS, [(1, "u", "add", "a")]))
+    land_and_drain(start, table(spark, WATCHLIST_EDITS, []))
+    assert rows(store.watchlists.read()) == [("u", ["A", "B"])]
+
+
+@pytest.mark.parametrize(
+    ("stream", "journal"), [(requests.throttle_stream, requests.DECISIONS), (requests.traffic_stream, requests.VISITS)]
+)
+def test_a_batch_opens_no_earlier_files_of_its_day_but_those_of_its_own_minutes(
+    spark, store, land_and_drain, stream, journal
+):
+    log = request_log(spark, [{"ts": second(60 * minute)} for minute in (1, 200, 205, 1)])
+    land_and_drain(partial(stream, store), log.where("request_id = 0"))
+    needed_again = data_files(store.table(journal).path)
+    land_and_drain(partial(stream, store), log.where("request_id = 1"))
+    spoil(data_files(store.table(journal).path) - needed_again)
+    land_and_drain(partial(stream, store), log.where("request_id > 1"))
+    stretches = journals.stretches_of(log.where("request_id != 1"), "ts")
+    assert values(journals.recall(store.table(journal), stretches), "request_id") == [0, 2, 3]
+
+
 def test_late_edits_take_their_proper_place(spark, store, every_batch_twice):
     import_watchlists(store, table(spark, WATCHLISTS, [("u", ["A", None, "B"]), ("idle", None)]))
     early = [(3, "u", "add", "a"), (4, "u", "add", "c"), (6, "new", "remove", "a")]
@@ -129,16 +203,11 @@ def test_quotas_carry_over_batches_and_redelivery_uses_none(spark, store, every_
     assert decisions == [True, True, False, False, True, False, True]
 
 
-def test_traffic_resumes_after_a_crash_and_counts_late_requests_once(spark, store, tmp_path, monkeypatch):
+def test_traffic_resumes_after_a_crash_and_counts_late_requests_once(spark, store, land_and_drain, monkeypatch):
     sent = [(0, "a"), (9e4, "a"), (59, "b"), (1, "a")]
     log = request_log(spark, [{"ts": second(at), "client_host": client} for at, client in sent])
-
-    def land_and_drain(*ids):
-        log.where(F.col("request_id").isin(*ids)).write.parquet(f"{tmp_path}/api_requests.parquet", mode="append")
-        requests.traffic_stream(store, stream_input(spark, str(tmp_path), "api_requests")).awaitTermination()
-
     with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
         crashing.setattr(requests, "traffic_by_minute", None)
-        land_and_drain(0, 1)
-    land_and_drain(0, 2, 3)
+        land_and_drain(partial(requests.traffic_stream, store), log.where("request_id < 2"))
+    land_and_drain(partial(requests.traffic_stream, store), log.where("request_id != 1"))
     assert rows(store.table(requests.TRAFFIC).read()) == [(second(0), "symbols", 3, 2), (second(9e4), "symbols", 1, 1)]
