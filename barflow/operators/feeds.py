@@ -26,9 +26,6 @@ FETCH_KEY = ["asset_type", "fetch_id"]
 _FIRST_HTTP_ERROR = 400
 # Epoch milliseconds at the start of the year 1 and at the end of the year 9999.
 _CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
-# A history counts as restated from this factor on, and a day fits the factor within this share of it.
-_LEAST_RESTATEMENT = 1.1
-_RESTATEMENT_FIT = 0.01
 
 
 def parse_stock_feed(history: DataFrame, now: datetime) -> DataFrame:
@@ -180,27 +177,3 @@ def bar_revisions(batch: DataFrame, prices: DataFrame) -> DataFrame:
         stored["close"].alias("old_close"),
         F.col("close").alias("new_close"),
     )
-
-
-def restated_histories(revisions: DataFrame, min_days: int = 5) -> DataFrame:
-    """The symbols whose stored closes are a constant ``factor`` away from the feed's, as after a split.
-
-    A daily load overwrites only the last days and would leave a jump in such a series, so these symbols
-    need a full reload. The factor is the median ratio of stored to fed close, from :func:`bar_revisions`.
-    It must be clearly off 1 and fit at least ``min_days`` of the days compared, and most of them.
-    """
-    ratio, factor, restated = F.col("old_close") / F.col("new_close"), F.col("factor"), F.col("restated_days")
-    fitting_day = F.when(F.abs(ratio / factor - 1) <= _RESTATEMENT_FIT, F.col("date"))
-    return (
-        revisions.where("old_close > 0 AND new_close > 0")
-        .withColumn("factor", F.median(ratio).over(Window.partitionBy("symbol")))
-        .where(F.greatest(factor, 1 / factor) >= _LEAST_RESTATEMENT)
-        .groupBy("symbol", factor)
-        .agg(
-            F.count("*").alias("compared_days"),
-            F.count(fitting_day).alias("restated_days"),
-            F.min(fitting_day).alias("first_date"),
-            F.max(fitting_day).alias("last_date"),
-        )
-        .where((restated >= min_days) & (2 * restated > F.col("compared_days")))
-    )

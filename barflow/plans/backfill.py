@@ -1,4 +1,4 @@
-"""Jobs that repair the stored prices: staged corrections and compaction."""
+"""Jobs that repair the stored prices: staged corrections, reloads of restated series, and compaction."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.dates import utc_now
+from barflow.operators import restatements
 from barflow.operators.bars import compact_prices
+from barflow.operators.feeds import read_feeds
 from barflow.operators.merge import upsert_prices
 from barflow.operators.records import batch_report, conform_records, last_records, net_of_batches, split_refused_batches
+from barflow.operators.skew import broadcast_if_small
 from barflow.plans.refresh import INDICATOR_STAGES, new_run_id, refresh
 from barflow.session import materialize, staging
-from barflow.sources.store import Store, keep_for_run
+from barflow.sources.store import ALL_TABLES, Store, keep_for_run
 
 
 def screen_records(store: Store, records: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -59,6 +63,33 @@ def upsert_whole_batches(store: Store, records: DataFrame, run_id: str | None =
     return store.batch_reports.read(of_this_run).drop("run_id")
 
 
+def reload_restated(
+    store: Store, history: DataFrame, payloads: DataFrame, now: datetime | None = None, run_id: str | None = None
+) -> str:
+    """Repair the series that the feeds have rescaled and recompute their indicators; returns the run id.
+
+    Repaired prices no longer look restated, so the series are logged first. A run that was cut off after the
+    repair finds them there when it is started again with the same ``run_id``.
+    """
+    now, run_id = now or utc_now(), run_id or new_run_id()
+    with staging(store.spark):
+        fed = materialize(restatements.series_bars(read_feeds(history, payloads, now)[0]))
+        restated = broadcast_if_small(restatements.restated_histories(fed, store.prices.read_around(fed)))
+        if not restated.isEmpty():
+            keep_for_run(store.restatements, restated, run_id)
+            store.prices.replace_partitions(restatements.reloaded(store.prices.read_around(restated), fed, restated))
+        return refresh(store, now, run_id, store.restatements.read(F.col("run_id") == run_id), INDICATOR_STAGES)
+
+
+def copy_store(source: Store, target: Store) -> None:
+    """Copy a store's tables into a new one, whose buckets suit their present size. Streams start afresh there."""
+    if target.exists():
+        raise FileExistsError(f"there already is a store at {target.root}")
+    for spec in ALL_TABLES:
+        if not (rows := source.table(spec).read()).isEmpty():
+            target.table(spec).append(rows)
+
+
 def compact(store: Store, prices: DataFrame | None = None) -> DataFrame:
     """Store one bar per symbol and day of ``prices``, by default the stored ones; returns them with ``copies``."""
     compacted = materialize(compact_prices(store.prices.read() if prices is None else prices))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators import feeds, universe
+from barflow.operators import feeds, restatements, universe
 from barflow.plans.backfill import screen_records
 from barflow.queries.snapshot import NOW, RUN_ID, TODAY, empty_store
 from barflow.sources.inputs import read_input
@@ -64,8 +64,9 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols whose history the feed has rescaled, as after a split, and which need a full reload."""
-    return feeds.restated_histories(bar_revisions(spark, data_dir))
+    """The series whose history the feed has rescaled, as after a split, and which need a full reload."""
+    bars, _ = _both_feeds(spark, data_dir)
+    return restatements.restated_histories(restatements.series_bars(bars), read_input(spark, data_dir, "raw_prices"))
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
