@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barflow.functions.rounding import nan_to_null
 from barflow.operators.merge import dedupe_keep_last
 from barflow.operators.signals import trend_signal
-from barflow.operators.skew import lookup_join, sort_by_range
+from barflow.operators.skew import broadcast_if_small, lookup_join, sort_by_range
 from barflow.sources.schemas import BAR_KEY, INDICATOR_COLUMNS, OHLCV
 
 # The range of a history read in days: its default, its bounds, and the choices that a chart offers.
@@ -37,6 +37,12 @@ def for_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
     return rows if symbol is None else rows.where(F.col("symbol") == symbol.upper())
 
 
+def for_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The rows of the symbols that the ``symbol`` column of ``symbols`` asks for."""
+    wanted = broadcast_if_small(symbols.select(F.upper("symbol").alias("symbol")).distinct())
+    return lookup_join(rows, wanted, ["symbol"], "left_semi")
+
+
 def _recent(rows: DataFrame, as_of: date, symbol: str | None, days: int, columns: Sequence[str]) -> DataFrame:
     return for_symbol(rows, symbol).where(F.col("date") >= range_start(as_of, days)).select(*BAR_KEY, *columns)
 
@@ -126,17 +132,13 @@ def register_latest_view(indicators: DataFrame, prices: DataFrame, name: str = L
     return prices.sparkSession.table(name)
 
 
-def _one_per_symbol(latest: DataFrame) -> DataFrame:
+def latest_per_symbol(indicators: DataFrame, prices: DataFrame) -> DataFrame:
+    """Like :func:`latest_indicators`, but of repeated bars only that with the greatest close counts."""
+    latest = latest_indicators(indicators, prices)
     rank = F.struct(nan_to_null("latest_close"), nan_to_null("latest_volume"), "asset_type")
     return dedupe_keep_last(latest.withColumn("_rank", rank), ["symbol"], ["_rank"]).select(*latest.columns)
 
 
-def latest_for_symbols(indicators: DataFrame, prices: DataFrame, symbols: DataFrame) -> DataFrame:
-    """At most one latest row for each of ``symbols``. Of repeated bars, that with the greatest close counts."""
-    wanted = symbols.select(F.upper("symbol").alias("symbol")).distinct()
-    return _one_per_symbol(latest_indicators(indicators, prices)).join(wanted, "symbol", "left_semi")
-
-
 def latest_for_symbol(indicators: DataFrame, prices: DataFrame, symbol: str) -> DataFrame:
     """The latest row of one symbol, or no row if it is unknown."""
-    return _one_per_symbol(latest_indicators(for_symbol(indicators, symbol), for_symbol(prices, symbol)))
+    return latest_per_symbol(for_symbol(indicators, symbol), for_symbol(prices, symbol))

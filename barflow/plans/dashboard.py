@@ -9,21 +9,35 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import day_of, utc_now
 from barflow.operators import serving
+from barflow.operators.bars import last_dates
 from barflow.operators.serving import DEFAULT_DAYS, range_start
+from barflow.operators.universe import symbol_universe
+from barflow.operators.watchlists import watchlist_get
+from barflow.session import materialize, staging
+from barflow.sources import views
 from barflow.sources.store import CORE_TABLES, Store
 from barflow.sources.tables import Table
 
 
 class Dashboard:
-    """Reads of ``store`` as of a day, by default today. A read opens only the folders it needs."""
+    """Reads of ``store`` as of a day, by default today. A read opens only the folders it needs and changes nothing."""
 
-    def __init__(self, store: Store, as_of: date | None = None):
-        self.store = store
+    def __init__(self, store: Store, as_of: date | None = None, symbol_lists: DataFrame | None = None):
+        if not store.exists():
+            raise FileNotFoundError(f"there is no store at {store.root}")
+        self.store, self.symbol_lists = store, symbol_lists
         self.as_of = as_of or day_of(utc_now())
 
     def symbols(self) -> DataFrame:
-        """The stored symbols with their asset types."""
-        return serving.list_symbols(self.store.prices.read())
+        """The symbols that ``symbol_lists`` configures, or the stored ones if it configures none."""
+        if self.symbol_lists is None:
+            return serving.list_symbols(self.store.prices.read())
+        return serving.offered_symbols(symbol_universe(self.symbol_lists), self.store.prices.read())
+
+    def watchlist(self, uid: str) -> DataFrame:
+        """One row with a user's list, which is empty if they have none."""
+        user = self.store.spark.range(1, numPartitions=1).select(F.lit(uid).alias("uid"))
+        return watchlist_get(self.store.watchlists.read_part(uid), user)
 
     def _part(self, table: Table, symbol: str | None, days: int | None = None) -> DataFrame:
         return table.read_part(symbol and symbol.upper(), None if days is None else range_start(self.as_of, days))
@@ -42,8 +56,14 @@ class Dashboard:
         return serving.chart_series(*tables, self.as_of, symbol, days)
 
     def latest(self, symbol: str | None = None) -> DataFrame:
-        """The current indicators and trend of all symbols, or the one row of ``symbol``."""
-        tables = [self._part(table, symbol) for table in (self.store.indicators, self.store.prices)]
+        """The current indicators and trend of all symbols, or the one row of ``symbol``.
+
+        A scan of just the keys finds the newest dates, and only their quarters are read in full.
+        """
+        newest = last_dates(self._part(self.store.indicators, symbol)).toDF("symbol", "date")
+        with staging(self.store.spark):
+            newest = materialize(newest)
+            tables = [table.read_around(newest) for table in (self.store.indicators, self.store.prices)]
         return serving.latest_indicators(*tables) if symbol is None else serving.latest_for_symbol(*tables, symbol)
 
     def inventory(self) -> DataFrame:
@@ -60,7 +80,15 @@ class Dashboard:
         )
 
     def register_views(self) -> None:
-        """Offer the core tables and the latest state to SQL. Call it again after the store has changed."""
-        for spec in CORE_TABLES:
-            self.store.table(spec).read().createOrReplaceTempView(spec.name)
-        serving.register_latest_view(self.store.indicators.read(), self.store.prices.read())
+        """Offer the core tables and the latest state to SQL.
+
+        The views follow every write of this application. After another has written, call this again.
+        """
+        indicators, prices = self.store.indicators, self.store.prices
+        for table in map(self.store.table, CORE_TABLES):
+            views.keep_current(table.spec.name, [table.path], table.read)
+        views.keep_current(
+            serving.LATEST_VIEW,
+            [indicators.path, prices.path],
+            lambda: serving.latest_indicators(indicators.read(), prices.read()),
+        )

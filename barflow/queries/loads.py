@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import as_utc, instant
 from barflow.operators import quality
-from barflow.operators.indicators import technical_indicators
+from barflow.operators.serving import LATEST_VIEW
 from barflow.plans import backfill, load
 from barflow.plans.dashboard import Dashboard
 from barflow.plans.load import Feeds
 from barflow.plans.refresh import QUALITY, Run, refresh, run_stage
-from barflow.queries.snapshot import NOW, empty_store, store_with_prices
+from barflow.queries.snapshot import NOW, RUN_ID, empty_store, refreshed_store, store_with_prices
+from barflow.session import materialize
 from barflow.sources.inputs import read_input
 
 
@@ -42,6 +43,21 @@ def daily_load_to_latest(spark: SparkSession, data_dir: str, now: datetime = NOW
     return Dashboard(store).latest()
 
 
+def live_latest_view(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """What the latest view, defined once, shows before a load, after it, and after a refresh that times each stage."""
+    store = refreshed_store(spark, data_dir, now - timedelta(days=1))
+    Dashboard(store).register_views()
+
+    def reading(moment: str) -> DataFrame:
+        return materialize(spark.table(LATEST_VIEW).select(F.lit(moment).alias("moment"), "*"))
+
+    before = reading("before")
+    load.load_feeds(store, Feeds.from_folder(spark, data_dir), now, RUN_ID)
+    loaded = reading("loaded")
+    refresh(store, now, RUN_ID, single_pass=False)
+    return before.union(loaded).union(reading("refreshed"))
+
+
 def first_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The indicator table of a new deployment: set up, load a year of every symbol, and refresh once more."""
     store = empty_store(spark)
@@ -74,12 +90,18 @@ def upsert_whole_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Yesterday's indicator table after today's corrections, with only the touched symbols recomputed."""
-    store = store_with_prices(spark, data_dir)
-    store.indicators.upsert(technical_indicators(store.prices.read(), now - timedelta(days=1)))
+    store = refreshed_store(spark, data_dir, now - timedelta(days=1))
     backfill.apply_corrections(store, read_input(spark, data_dir, "bar_records"), now)
     return store.indicators.read()
 
 
+def reload_restated(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The price table after repairing the series that the feeds have rescaled, and recomputing their indicators."""
+    store, feeds = store_with_prices(spark, data_dir), Feeds.from_folder(spark, data_dir)
+    backfill.reload_restated(store, feeds.stock_history, feeds.crypto_payloads, now)
+    return store.prices.read()
+
+
 def compact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prices with one bar per symbol and day; returns those bars with their number of versions."""
     return backfill.compact(empty_store(spark), read_input(spark, data_dir, "raw_prices"))

@@ -64,6 +64,6 @@ def latest_indicators(spark: SparkSession, data_dir: str, now: datetime = NOW) -
 
 def latest_for_symbol(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The answer to every logged lookup of a symbol's current state, once per symbol."""
-    prices = read_input(spark, data_dir, "raw_prices")
     lookups = with_route(read_input(spark, data_dir, "api_requests").where(is_route("latest")))
-    return serving.latest_for_symbols(technical_indicators(prices, now), prices, lookups)
+    prices = serving.for_symbols(read_input(spark, data_dir, "raw_prices"), lookups)
+    return serving.latest_per_symbol(technical_indicators(prices, now), prices)

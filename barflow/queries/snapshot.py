@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from barflow.operators.indicators import technical_indicators
 from barflow.operators.watchlists import without_null_lists
 from barflow.session import fresh_folder
 from barflow.sources.inputs import read_input
@@ -29,6 +30,13 @@ def store_with_prices(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+def refreshed_store(spark: SparkSession, data_dir: str, refreshed_at: datetime) -> Store:
+    """A new store with the folder's prices and their indicators."""
+    store = store_with_prices(spark, data_dir)
+    store.indicators.append(technical_indicators(store.prices.read(), refreshed_at))
+    return store
+
+
 def store_with_watchlists(spark: SparkSession, data_dir: str) -> Store:
     """A new store whose watchlist table is a copy of the folder's."""
     store = empty_store(spark)

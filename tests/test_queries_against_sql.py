@@ -140,6 +140,10 @@ def test_prices_survive_the_store_unchanged(database, result):
     assert_same(result, database.table("raw_prices"))
 
 
+def test_the_live_view_before_during_and_after_a_load(spark, data_dir, database):
+    assert_same(loads.live_latest_view(spark, data_dir), database.sql(statement("live_latest_view")))
+
+
 def test_restated_histories(spark, large_data_dir):
     expected = tables_in_duckdb(large_data_dir).sql(statement("restated_histories"))
     assert_same(ingest.restated_histories(spark, large_data_dir), expected, tolerance=1e-12)

@@ -5,9 +5,11 @@ import pytest
 from barflow.operators import bars, returns, serving, signals
 from barflow.operators.indicators import technical_indicators
 from barflow.plans.dashboard import Dashboard
-from barflow.sources.schemas import PRICES
+from barflow.plans.refresh import refresh
+from barflow.plans.watchlists import import_watchlists
+from barflow.sources.schemas import PRICES, SYMBOL_LISTS, WATCHLISTS
 from barflow.sources.store import Store
-from tests.helpers import NAN, NOW, bar, day, in_order, rows, series, table, values
+from tests.helpers import NAN, NOW, bar, data_files, day, in_order, rows, series, spoil, table, values
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,38 @@ def test_the_store_is_offered_to_sql(spark, dashboard):
     assert values(joined, "symbol") == ["A", "b"]
 
 
+def test_the_views_follow_every_write(spark, store):
+    store.set_up()
+    Dashboard(store).register_views()
+    writer = Store(spark, store.root)
+    for number in range(2):
+        writer.prices.append(table(spark, PRICES, [bar(number)]))
+        assert spark.table("raw_prices").count() == number + 1
+        refresh(writer, NOW)
+        assert values(spark.table("vw_latest_indicators"), "date") == [day(number)]
+
+
+def test_the_latest_read_opens_only_the_quarters_of_newest_days(spark, store):
+    store.prices.append(table(spark, PRICES, [bar(0), bar(200), bar(1, symbol="B"), bar(100, symbol="B")]))
+    store.indicators.append(technical_indicators(store.prices.read(), NOW))
+    latest = Dashboard(store).latest()
+    spoil({file for file in data_files(store.root) if "quarter=2024-01-01" in str(file)})
+    assert rows(latest, "symbol", "date") == [("A", day(200)), ("B", day(100))]
+
+
+def test_a_mistyped_store_is_refused_and_not_created(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Dashboard(Store(spark, str(tmp_path / "mistyped")))
+    assert not list(tmp_path.iterdir())
+
+
+def test_configured_symbols_and_watchlists_are_read_from_a_store(spark, store):
+    import_watchlists(store, table(spark, WATCHLISTS, [("u", ["B", "A"])]))
+    reads = Dashboard(store, symbol_lists=table(spark, SYMBOL_LISTS, [(1, "crypto", "a"), (2, "stock", "z")]))
+    assert in_order(reads.symbols()) == [("Z", "stock"), ("A", "crypto")]
+    assert rows(reads.watchlist("u").union(reads.watchlist("U"))) == [("U", []), ("u", ["B", "A"])]
+
+
 def test_inventory(dashboard):
     assert rows(dashboard.inventory()) == [("A", 5, day(101), 2, 1, 0), ("b", 1, day(50), 1, 0, 0)]
 
