@@ -11,11 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.dates import day_of
+from barflow.operators.admission import REQUEST_LIMIT, WRITE_LIMIT
 from barflow.operators.serving import DEFAULT_DAYS
+from barflow.operators.throttle import RateLimit
 from barflow.plans import backfill
 from barflow.plans.dashboard import Dashboard
 from barflow.plans.load import Feeds, daily_load
 from barflow.plans.refresh import has_succeeded, refresh, run_log
+from barflow.plans.service import serve_requests
 from barflow.plans.watchlists import edit_watchlists, import_watchlists
 from barflow.queries import indicators, ingest, loads, market, models, quality, requests, serving, streams, watchlists
 from barflow.session import session_builder, staging
@@ -52,6 +55,11 @@ _OPTIONS = {
     "run-id": {"help": "the id of the run; give that of an unfinished run to finish it"},
     "stage-by-stage": {"action": "store_true", "help": "run and time the indicator stages one by one"},
     "symbol": {"help": "one symbol instead of all"},
+    "uid": {"required": True, "help": "the account of the user"},
+    "lists": {"help": "a folder with the configured symbol_lists, which are offered in place of the stored symbols"},
+    "limit": {"type": int, "default": REQUEST_LIMIT.limit, "help": "the requests admitted per minute and client"},
+    "write-limit": {"type": int, "default": WRITE_LIMIT.limit, "help": "the writes admitted per minute and client"},
+    "into": {"required": True, "help": "the folder of the new store"},
     "days": {"type": int, "default": DEFAULT_DAYS, "help": "how many days to look back"},
     "every": {"help": "keep running with this interval, such as '1 minute' (default: stop when drained)"},
     "files-per-batch": {"type": int, "help": "the most files in one micro-batch (default: all that have landed)"},
@@ -66,6 +74,18 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _accepted_by(function: Callable, args: argparse.Namespace) -> dict[str, object]:
+    """The clock and the rate limits, as far as ``function`` has parameters for them."""
+    given = {"rate": RateLimit(args.limit), "write_rate": RateLimit(args.write_limit)}
+    given |= {"now": args.now, "today": day_of(args.now), "as_of": day_of(args.now)} if args.now else {}
+    return {name: value for name, value in given.items() if name in inspect.signature(function).parameters}
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Dashboard:
+    lists = read_input(spark, args.lists, "symbol_lists", args.format) if args.lists else None
+    return Dashboard(Store(spark, args.store), day_of(args.now) if args.now else None, lists)
+
+
 def _report(store: Store, run_id: str) -> int:
     """Show a run's audit rows and turn its outcome into an exit status."""
     run_log(store, run_id).orderBy("finished_at", "duration_seconds").show(truncate=60)
@@ -90,8 +110,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the landed feeds and refresh the store."""
-    store = Store(spark, args.store)
-    return _report(store, daily_load(store, Feeds.from_folder(spark, args.inputs, args.format), args.now, args.run_id))
+    store, feeds = Store(spark, args.store), Feeds.from_folder(spark, args.inputs, args.format)
+    return _report(store, daily_load(store, feeds, args.now, args.run_id, single_pass=not args.stage_by_stage))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -106,6 +126,18 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(store, backfill.apply_corrections(store, records, args.now, args.run_id))
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Repair the series that the landed feeds have rescaled, as after a split."""
+    store = Store(spark, args.store)
+    feeds = [read_input(spark, args.inputs, name, args.format) for name in ("stock_history", "crypto_payloads")]
+    return _report(store, backfill.reload_restated(store, *feeds, args.now, args.run_id))
+
+
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a store that has outgrown its buckets into a new one."""
+    backfill.copy_store(Store(spark, args.store), Store(spark, args.into))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reduce the stored prices to one bar per symbol and day, and merge the audit log's small files."""
     store = Store(spark, args.store)
@@ -119,34 +151,48 @@ def _edit(spark: SparkSession, args: argparse.Namespace) -> None:
     edit_watchlists(Store(spark, args.store), read_input(spark, args.inputs, "watchlist_edits", args.format))
 
 
+def _symbols(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the symbols that a user may pick."""
+    _deliver(_dashboard(spark, args).symbols(), args)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read recent prices, recent indicators, or a chart of both from a store."""
+    _deliver(args.read(_dashboard(spark, args), args.symbol, args.days), args)
+
+
 def _latest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read the current indicators and trend from a store."""
-    _deliver(Dashboard(Store(spark, args.store)).latest(args.symbol), args)
+    _deliver(_dashboard(spark, args).latest(args.symbol), args)
+
+
+def _watchlist(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read a user's watchlist from a store."""
+    _deliver(_dashboard(spark, args).watchlist(args.uid), args)
 
 
-def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Read recent bars with their indicators from a store."""
-    dashboard = Dashboard(Store(spark, args.store), day_of(args.now) if args.now else None)
-    _deliver(dashboard.chart(args.symbol, args.days), args)
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the reads of a request log from a store, and apply its writes."""
+    log = read_input(spark, args.inputs, "api_requests", args.format)
+    _deliver(serve_requests(_dashboard(spark, args), log, **_accepted_by(serve_requests, args)), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream over the files that land in the input folders."""
     start, inputs = STREAMS[args.name]
     sources = [stream_input(spark, args.inputs, name, args.format, args.files_per_batch) for name in inputs]
-    start(Store(spark, args.store), *sources, interval=args.every).awaitTermination()
+    start(Store(spark, args.store), *sources, interval=args.every, **_accepted_by(start, args)).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = QUERIES[args.name]
-    clock = {"now": args.now, "today": day_of(args.now)} if args.now else {}
-    accepted = inspect.signature(query).parameters
-    _deliver(query(spark, args.inputs, **{name: clock[name] for name in clock if name in accepted}), args)
+    _deliver(query(spark, args.inputs, **_accepted_by(query, args)), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barflow", description="Daily market data on Spark.")
+    parser.set_defaults(now=None, lists=None, write_limit=WRITE_LIMIT.limit)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -158,16 +204,22 @@ def _parser() -> argparse.ArgumentParser:
 
     command("setup", _setup, "store")
     command("import", _import, "store", "inputs", "format").add_argument("name", choices=["raw_prices", "watchlists"])
-    command("load", _load, "store", "inputs", "format", "now", "run-id")
+    command("load", _load, "store", "inputs", "format", "now", "run-id", "stage-by-stage")
     command("refresh", _refresh, "store", "now", "run-id", "stage-by-stage")
     command("correct", _correct, "store", "inputs", "format", "now", "run-id")
+    command("reload-restated", _reload, "store", "inputs", "format", "now", "run-id")
     command("compact", _compact, "store")
+    command("copy", _copy, "store", "into")
     command("edit-watchlists", _edit, "store", "inputs", "format")
+    command("symbols", _symbols, "store", "lists", "format", "output")
+    for read in (Dashboard.prices, Dashboard.indicators, Dashboard.chart):
+        command(read.__name__, _history, "store", "symbol", "days", "now", "output").set_defaults(read=read)
     command("latest", _latest, "store", "symbol", "output")
-    command("chart", _chart, "store", "symbol", "days", "now", "output")
-    stream = command("stream", _stream, "store", "inputs", "format", "every", "files-per-batch")
+    command("watchlist", _watchlist, "store", "uid", "output")
+    command("serve", _serve, "store", "inputs", "lists", "format", "now", "limit", "write-limit", "output")
+    stream = command("stream", _stream, "store", "inputs", "format", "now", "limit", "every", "files-per-batch")
     stream.add_argument("name", choices=STREAMS)
-    query = command("query", _query, "inputs", "now", "output")
+    query = command("query", _query, "inputs", "now", "limit", "write-limit", "output")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     return parser
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from barflow.operators.requests import (
     HEALTH_PATH,
     NO_ROUTE,
     SIGNED_IN_ROUTES,
+    WRITE_ROUTES,
     distinct_requests,
     is_route,
     with_client_key,
@@ -24,6 +27,8 @@ from barflow.session import materialize
 REQUEST_LIMIT = RateLimit(240)
 WRITE_LIMIT = RateLimit(20)
 
+OK = "ok"
+
 _CLIENT_TIME_ID = ("client_key", "ts", "request_id")
 
 
@@ -55,38 +60,51 @@ def throttle_writes(log: DataFrame, rate: RateLimit = REQUEST_LIMIT, write_rate:
     return with_verdict(writes, rejections(writes, write_rate, *_CLIENT_TIME_ID))
 
 
-def admitted_edits(log: DataFrame, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT) -> DataFrame:
-    """The watchlist edits that the logged requests carried out, ordered by time and request."""
-    writes = throttle_writes(log, rate, write_rate).where(F.col("admitted") & F.col("symbol").isNotNull())
+def as_edits(writes: DataFrame) -> DataFrame:
+    """Valid write requests as watchlist edits, ordered by time and request."""
     edit_type = F.when(F.col("route") == "list_add", ADD).otherwise(REMOVE)
     return writes.select("uid", F.struct("ts", "request_id").alias("seq"), edit_type.alias("edit_type"), "symbol")
 
 
-def request_outcomes(
+def admitted_edits(log: DataFrame, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT) -> DataFrame:
+    """The watchlist edits that the logged requests carried out."""
+    return as_edits(throttle_writes(log, rate, write_rate).where(F.col("admitted") & F.col("symbol").isNotNull()))
+
+
+def judged_requests(
     log: DataFrame, prices: DataFrame, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT
 ) -> DataFrame:
-    """Each distinct request with the first check that stopped it as its ``outcome``, or ``ok``."""
-    rejected = materialize(_general_rejections(log, rate))
-    rejected_writes = rejections(_passed_writes(log, rejected), write_rate, *_CLIENT_TIME_ID)
-    lookups = with_route(log.where(is_route("latest"))).select("request_id", "symbol")
-    misses = lookup_join(lookups, prices.select("symbol").distinct(), ["symbol"], "left_anti")
-
-    route, problem = F.col("route"), F.col("problem")
-    lacks_sign_in = (route.isin(*SIGNED_IN_ROUTES) & F.col("uid").isNull()).alias("lacks_sign_in")
-    requests = with_route(with_client_key(log)).select("request_id", "client_key", route, problem, lacks_sign_in)
-    requests = with_verdict(distinct_requests(requests), rejected)
-    requests = with_verdict(requests, rejected_writes, "write_admitted")
-    requests = with_verdict(requests, misses.select("request_id").distinct(), "found")
-    outcome = (
-        F.when(~F.col("admitted"), "throttled")
-        .when(route == NO_ROUTE, "no_route")
-        .when(F.col("lacks_sign_in"), "unauthorized")
-        .when(~F.col("write_admitted"), "write_throttled")
-        .when(problem.isNotNull(), problem)
-        .when(~F.col("found"), "not_found")
-        .otherwise("ok")
+    """Each distinct request with its arguments, and the first check that stopped it as its ``outcome``, or ``ok``.
+
+    The log is parsed once. The few requests that a limit or a lookup stops are then joined back in one go.
+    """
+    route, signed_in = F.col("route"), F.col("uid").isNotNull()
+    own_fault = F.when(route == NO_ROUTE, "no_route").when(route.isin(*SIGNED_IN_ROUTES) & ~signed_in, "unauthorized")
+    parsed = with_route(with_client_key(log)).withColumns(
+        {"problem": F.coalesce(own_fault, "problem"), "uses_quota": uses_quota()}
     )
-    return requests.select("request_id", "client_key", route, outcome.alias("outcome"))
+    shown = [*_CLIENT_TIME_ID, "uid", "route", "symbol", "days"]
+    requests = materialize(parsed.select(*shown, "problem", "uses_quota").distinct())
+
+    rejected = materialize(rejections(requests.where("uses_quota"), rate, *_CLIENT_TIME_ID))
+    writes = requests.where(route.isin(*WRITE_ROUTES) & signed_in).join(rejected, "request_id", "left_anti")
+    rejected_writes = rejections(materialize(writes), write_rate, *_CLIENT_TIME_ID)
+    misses = lookup_join(requests.where(route == "latest"), prices.select("symbol").distinct(), ["symbol"], "left_anti")
+    stopped = {"throttled": rejected, "write_throttled": rejected_writes, "not_found": misses}
+    verdicts = [
+        ids.select("request_id", F.lit(step).alias("step"), F.lit(verdict).alias("verdict"))
+        for step, (verdict, ids) in enumerate(stopped.items())
+    ]
+    firsts = reduce(DataFrame.union, verdicts).groupBy("request_id").agg(F.min_by("verdict", "step").alias("verdict"))
+    outcome = F.coalesce("verdict", "problem", F.lit(OK)).alias("outcome")
+    return requests.join(firsts, "request_id", "left").select(*shown, outcome)
+
+
+def request_outcomes(
+    log: DataFrame, prices: DataFrame, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT
+) -> DataFrame:
+    """The client, route and ``outcome`` of each distinct request; see :func:`judged_requests`."""
+    return judged_requests(log, prices, rate, write_rate).select("request_id", "client_key", "route", "outcome")
 
 
 def _peak_loads(requests: DataFrame, client_days: DataFrame, window_seconds: int) -> DataFrame:

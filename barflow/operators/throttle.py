@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import MICROS_PER_SECOND, floor_div, time_slot
 from barflow.operators.skew import broadcast_if_small, lookup_join, numbered
-from barflow.session import BURST_ROWS, LEG_ROWS, fresh_folder, write_and_reread
+from barflow.session import BURST_ROWS, LEG_ROWS, fresh_folder, materialize_result, write_and_reread
 
 _BURST = ["key", "burst"]
 _ORDER = ["micros", "id"]
@@ -141,7 +141,8 @@ def rejections(events: DataFrame, rate: RateLimit, key: str, ts: str, event_id:
     is_long = F.col("burst_rows") > BURST_ROWS.get(events.sparkSession)
     rejected = _reject_in_short(events_of(crowded.where(~is_long)), rate)
     if not crowded.where(is_long).isEmpty():
-        rejected = rejected.union(_reject_in_long(events_of(crowded.where(is_long)), rate))
+        long_bursts = events_of(crowded.where(is_long))
+        rejected = rejected.union(materialize_result(events.sparkSession, lambda: _reject_in_long(long_bursts, rate)))
     return rejected.toDF(event_id)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barflow.operators.admission import admitted_edits
+from barflow.operators.admission import REQUEST_LIMIT, WRITE_LIMIT, admitted_edits
+from barflow.operators.throttle import RateLimit
 from barflow.operators.watchlists import clean_edits, edited_lists, without_null_lists
 from barflow.sources.store import Store
 
@@ -14,11 +15,18 @@ def import_watchlists(store: Store, watchlists: DataFrame) -> None:
     store.watchlists.upsert(without_null_lists(watchlists))
 
 
+def store_edits(store: Store, edits: DataFrame) -> None:
+    """Apply edits (uid, seq, edit_type, symbol) to the stored lists, taking their symbols as they are."""
+    store.watchlists.upsert(edited_lists(store.watchlists.read(), edits))
+
+
 def edit_watchlists(store: Store, typed_edits: DataFrame) -> None:
     """Apply a log of adds and removes to the stored lists."""
-    store.watchlists.upsert(edited_lists(store.watchlists.read(), clean_edits(typed_edits)))
+    store_edits(store, clean_edits(typed_edits))
 
 
-def apply_requests(store: Store, log: DataFrame) -> None:
+def apply_requests(
+    store: Store, log: DataFrame, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT
+) -> None:
     """Apply the writes of a request log that passed sign-in and both limits."""
-    store.watchlists.upsert(edited_lists(store.watchlists.read(), admitted_edits(log)))
+    store_edits(store, admitted_edits(log, rate, write_rate))

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.functions.dates import day_of
 from barflow.operators import admission, point_in_time, requests, traffic
+from barflow.operators.admission import REQUEST_LIMIT, WRITE_LIMIT
+from barflow.operators.throttle import RateLimit
+from barflow.plans import service
+from barflow.plans.dashboard import Dashboard
+from barflow.plans.watchlists import import_watchlists
+from barflow.queries.snapshot import NOW, refreshed_store
 from barflow.sources.inputs import read_input
 
 
@@ -18,26 +27,44 @@ def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_routes(read_input(spark, data_dir, "api_requests"))
 
 
-def throttle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the limit of 240 per minute and client admits each request."""
-    return admission.throttle_requests(read_input(spark, data_dir, "api_requests"))
+def throttle(spark: SparkSession, data_dir: str, rate: RateLimit = REQUEST_LIMIT) -> DataFrame:
+    """Whether the limit, by default 240 per minute and client, admits each request."""
+    return admission.throttle_requests(read_input(spark, data_dir, "api_requests"), rate)
 
 
-def write_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the second limit, 20 watchlist writes per minute and client, admits each write that reaches it."""
-    writes = admission.throttle_writes(read_input(spark, data_dir, "api_requests"))
+def write_throttle(
+    spark: SparkSession, data_dir: str, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT
+) -> DataFrame:
+    """Whether the second limit, by default 20 watchlist writes per minute, admits each write that reaches it."""
+    writes = admission.throttle_writes(read_input(spark, data_dir, "api_requests"), rate, write_rate)
     return writes.select("request_id", "client_key", "uid", "ts", "admitted")
 
 
-def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_outcomes(
+    spark: SparkSession, data_dir: str, rate: RateLimit = REQUEST_LIMIT, write_rate: RateLimit = WRITE_LIMIT
+) -> DataFrame:
     """Each request's outcome after the whole chain of limits, sign-in and validation."""
     log, prices = (read_input(spark, data_dir, name) for name in ("api_requests", "raw_prices"))
-    return admission.request_outcomes(log, prices)
+    return admission.request_outcomes(log, prices, rate, write_rate)
+
+
+def serve_requests(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    rate: RateLimit = REQUEST_LIMIT,
+    write_rate: RateLimit = WRITE_LIMIT,
+) -> DataFrame:
+    """What a store answers to each admitted read, while the admitted writes change its watchlists."""
+    store = refreshed_store(spark, data_dir, now)
+    import_watchlists(store, read_input(spark, data_dir, "watchlists"))
+    dashboard = Dashboard(store, day_of(now), read_input(spark, data_dir, "symbol_lists"))
+    return service.serve_requests(dashboard, read_input(spark, data_dir, "api_requests"), rate, write_rate)
 
 
-def throttled_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def throttled_clients(spark: SparkSession, data_dir: str, rate: RateLimit = REQUEST_LIMIT) -> DataFrame:
     """Per day, the clients that ran into the rate limit and how hard they pushed."""
-    return admission.throttled_clients(read_input(spark, data_dir, "api_requests"))
+    return admission.throttled_clients(read_input(spark, data_dir, "api_requests"), rate)
 
 
 def history_as_requested(spark: SparkSession, data_dir: str) -> DataFrame:

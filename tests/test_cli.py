@@ -5,7 +5,7 @@ import pytest
 from barflow.cli import main
 from barflow.sources.schemas import AUDIT_LOG, CRYPTO_PAYLOADS, STOCK_HISTORY, SYMBOL_LISTS, WATCHLIST_EDITS
 from barflow.streaming.watchlists import RECEIVED_EDITS
-from tests.helpers import NOW, day, rows, series, table, values
+from tests.helpers import NOW, day, request_log, rows, series, table, values
 
 
 def test_load_then_read(spark, store, tmp_path, capsys):
@@ -14,7 +14,8 @@ def test_load_then_read(spark, store, tmp_path, capsys):
     table(spark, CRYPTO_PAYLOADS, []).write.json(f"{tmp_path}/crypto_payloads.json")
 
     inputs = ["--inputs", str(tmp_path), "--format", "json"]
-    assert main(["load", "--store", store.root, *inputs, "--now", "2024-01-02"]) == 0
+    assert main(["load", "--store", store.root, *inputs, "--now", "2024-01-02", "--stage-by-stage"]) == 0
+    assert len(set(values(store.audit_log.read(), "started_at"))) == 5
     assert "sp_run_all" in capsys.readouterr().out
     assert main(["latest", "--store", store.root, "--symbol", "a", "--output", f"{tmp_path}/latest"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/latest"), "symbol", "date", "sma_20") == [("A", day(0), 2)]
@@ -48,6 +49,22 @@ def test_a_stream_drains_its_folder(spark, store, tmp_path):
     assert rows(store.table(RECEIVED_EDITS).read(), "micro_batch") == [(0,), (1,)]
 
 
+def test_both_limits_can_be_set_for_serving_a_log(spark, store, tmp_path):
+    store.prices.append(series(spark, A=[1]))
+    adds = [{"method": "POST", "path": "/api/watchlist", "uid": "u", "body": f'{{"symbol": "{s}"}}'} for s in "ab"]
+    request_log(spark, [*adds, {}, {}]).write.parquet(f"{tmp_path}/api_requests.parquet")
+
+    def output_of(*command):
+        assert main([*command, "--store", store.root, "--output", f"{tmp_path}/{command[0]}"]) == 0
+        return spark.read.parquet(f"{tmp_path}/{command[0]}")
+
+    answers = output_of("serve", "--inputs", str(tmp_path), "--limit", "3", "--write-limit", "1")
+    assert rows(answers, "request_id", "items") == [(2, 1)]
+    assert rows(output_of("watchlist", "--uid", "u")) == [("u", ["A"])]
+    assert rows(output_of("symbols")) == [("A", "stock")]
+    assert rows(output_of("prices", "--symbol", "a", "--now", "2024-01-02"), "close") == [(1,)]
+
+
 def test_a_query_is_found_by_its_name(spark, data_dir, capsys):
     assert main(["query", "stale_symbols", "--inputs", data_dir]) == 0
     assert "days behind" in capsys.readouterr().out

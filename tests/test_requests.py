@@ -12,13 +12,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barflow.operators import admission, point_in_time, requests, traffic
+from barflow.operators import admission, answers, point_in_time, requests, traffic
 from barflow.operators.throttle import RateLimit, throttle
 from barflow.queries import requests as queries
 from barflow.queries import streams, watchlists
+from barflow.queries.snapshot import TODAY
 from barflow.queries.sql import statement
 from barflow.session import BURST_ROWS, LEG_ROWS, SERIES_ROWS
-from barflow.sources.schemas import PRICES
+from barflow.sources.schemas import PRICES, WATCHLISTS
 from tests import brute_force
 from tests.helpers import MANY_TASKS, bar, day, request_log, rows, second, settings, table, values
 
@@ -177,6 +178,47 @@ def test_only_admitted_writes_reach_the_watchlists(spark, data_dir, database, sa
     assert rows(watchlists.watchlist_from_requests(spark, data_dir)) == expected
 
 
+def test_every_admitted_read_of_the_sample_gets_the_answer_of_its_moment(spark, data_dir, database, sample):
+    series = {"prices": defaultdict(list), "indicators": defaultdict(list)}
+    for symbol, date, close in rows(database.sql(statement("clean_prices")), "symbol", "date", "close"):
+        series["prices"][symbol].append((date, close, None))
+    for symbol, date, rsi in rows(database.sql(statement("technical_indicators")), "symbol", "date", "rsi_14"):
+        series["indicators"][symbol].append((date, None, rsi))
+    offered, lists = len(database.sql(statement("symbol_universe"))), dict(database.table("watchlists").fetchall())
+
+    expected = []
+    for r in (r for r in sample if r.admitted and r.problem is None):
+        own, bars = lists.get(r.uid) or [], series["prices"][r.symbol]
+        if r.written:
+            lists |= brute_force.edited_lists({r.uid: own}, [(0, r.uid, r.route.removeprefix("list_"), r.symbol)])
+        elif r.route == "list_read" and r.uid is not None:
+            expected.append((r.request_id, r.route, len(own), None, None, None, own))
+        elif r.route == "symbols":
+            expected.append((r.request_id, r.route, offered, None, None, None, None))
+        elif r.route == "latest" and bars:
+            expected.append((r.request_id, r.route, 1, *bars[-1][:2], series["indicators"][r.symbol][-1][2], None))
+        elif r.route in series:
+            recent = [row for row in series[r.route][r.symbol] if row[0] >= TODAY - timedelta(days=r.days)]
+            expected.append((r.request_id, r.route, len(recent), *(recent[-1] if recent else [None] * 3), None))
+    assert rows(queries.serve_requests(spark, data_dir)) == sorted(expected)
+
+
+def test_a_list_is_read_as_the_edits_before_the_read_left_it(spark):
+    rng, stored = random.Random(6), {"u": ["A", None, "B", "A"], "v": None}
+    events = [(seq, rng.choice("uuvw"), rng.choice(["add", "remove", None]), rng.choice("ABCD")) for seq in range(200)]
+    edits = [event for event in events if event[2]]
+    expected = [
+        (uid, seq, dict(brute_force.edited_lists(stored, [edit for edit in edits if edit[0] < seq])).get(uid))
+        for seq, uid, edit_type, _ in events
+        if not edit_type
+    ]
+    log = table(spark, "seq long, uid string, edit_type string, symbol string", events)
+    lists = table(spark, WATCHLISTS, stored.items())
+    with settings(spark, MANY_TASKS):
+        read = answers.lists_as_read(log.where("edit_type IS NULL"), lists, log.dropna())
+    assert rows(read) == sorted(row for row in expected if row[2])
+
+
 def test_throttled_clients_on_the_sample(spark, data_dir, sample):
     expected = []
     for client, date in {(r.client_key, r.request_date) for r in sample if not r.admitted}:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from barflow import session
 from barflow.operators import indicators as indicator_operators
 from barflow.operators import skew
+from barflow.operators.admission import request_outcomes
 from barflow.queries import indicators, ingest, loads, market, quality, requests, serving, watchlists
 from barflow.queries.sql import statement
 from barflow.sources.inputs import INPUT_SCHEMAS, read_input
-from tests.helpers import MANY_TASKS, NOW, assert_same, rows, settings, table, tables_in_duckdb
+from tests.helpers import MANY_TASKS, NOW, assert_same, plan_of, rows, settings, table, tables_in_duckdb
 
 # Made-up damage: a third of the rows go to one key, and some values turn null or NaN.
 ROUGHENING = {
@@ -66,10 +67,6 @@ def lopsided(spark):
     )
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("most_named", [10, 0], ids=["named hot keys", "too many to name"])
 def test_a_hot_key_is_framed_by_many_tasks(spark, as_if_huge, lopsided, monkeypatch, most_named):
     def count_last_three(part, window):
@@ -118,6 +115,27 @@ def test_top_movers_are_cut_to_ten_before_they_are_shuffled(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(market.top_movers(spark, data_dir)))
 
 
+def test_only_requested_symbols_reach_the_indicator_pass(spark, data_dir):
+    below_python = plan_of(serving.latest_for_symbol(spark, data_dir)).partition("MapInArrow")[2]
+    assert "LeftSemi" in below_python.partition("FileScan")[0]
+
+
+def test_the_quality_report_scans_prices_once_beyond_their_profiles(spark, data_dir):
+    assert plan_of(quality.quality_report(spark, data_dir)).count("FileScan") == 1
+
+
+def test_request_outcomes_read_the_log_once(spark, data_dir):
+    log, rows_read = read_input(spark, data_dir, "api_requests"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows(request_outcomes(log.mapInArrow(counting, log.schema), read_input(spark, data_dir, "raw_prices")))
+    assert rows_read.value == log.count()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
