@@ -1,47 +1,53 @@
 """The main text of web pages, found by what the pages of a host have in common.
 
 Each page becomes a stream of tokens: for each block, its place in the markup and then its words. The streams of a
-host are concatenated and their suffixes sorted. Runs of tokens that many distinct pages share are the host's
-template; the blocks that they cover are removed, and the unique runs between them are kept.
+host's distinct pages are concatenated and their suffixes sorted. Runs of tokens that many pages share are the host's
+template. The blocks that it covers are removed, and the unique runs between them are kept.
 
-A large host is dealt at random into shards of bounded size, each with a suffix array of its own. A template is
-defined by the *share* of pages that have it, which every shard measures anew.
+A large host is dealt into shards of bounded size, each with a suffix array of its own, and their counts are summed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress, groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import or_empty, utf8
-from barflow.llm.html_blocks import IN_ARTICLE, content_blocks
-from barflow.llm.tasks import map_rows, run_starts, sorted_distinct
-from barflow.operators.skew import broadcast_if_small
+from barflow.llm.frames import or_empty, settle, utf8
+from barflow.llm.html_blocks import IN_ARTICLE, Block, content_blocks
+from barflow.llm.tasks import map_rows, run_starts, sorted_distinct, window_hashes, word_hashes
+from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.session import Setting, materialize
+
+# About how many pages, and at most how many bytes of HTML, go into one suffix array.
+SHARD_PAGES = Setting("spark.barflow.llm.shardPages", 256)
+SHARD_BYTES = Setting("spark.barflow.llm.shardBytes", 16 << 20)
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# What travels with each line of a page's text: the block's path, and whether the markup declares it article text.
-_MARKUP = np.dtype([("path", "<u4"), ("is_declared", "?")])
+# How many pages a task remembers, so as not to send copies of them.
+_REMEMBERED_PAGES = 500_000
+_STREAMS = "host string, shard int, stream binary"
+_COUNTS = "host string, pages int, run array<bigint>, n array<int>"
 
 
-def _frequent_suffixes(tokens: np.ndarray, depth: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array to ``depth`` tokens, cut down to intervals of at least ``least`` suffixes that agree so far.
+def _frequent_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array to ``depth`` tokens, cut down to the intervals of two or more suffixes that agree so far.
 
     Returns the suffixes' positions and their intervals. Each round of prefix doubling discards the suffixes that
-    have become too rare, which after a few tokens are nearly all.
+    have become unique, which after a few tokens are nearly all.
     """
     positions, keys, compared = np.arange(len(tokens)), tokens, 1
     while True:
         order = np.argsort(keys)
         intervals = np.cumsum(run_starts(keys[order]))
-        frequent = np.bincount(intervals)[intervals] >= least
-        positions, intervals = positions[order][frequent], intervals[frequent]
+        repeated = np.bincount(intervals)[intervals] > 1
+        positions, intervals = positions[order][repeated], intervals[repeated]
         if compared == depth:
             return positions, intervals
 
@@ -52,27 +58,32 @@ def _frequent_suffixes(tokens: np.ndarray, depth: int, least: float) -> tuple[np
         keys, compared = ranks[positions] << 32 | ranks[positions + step], compared + step
 
 
-def _pages_sharing(tokens: np.ndarray, page_of: np.ndarray, run_tokens: int, least: float) -> np.ndarray:
-    """For each token, the most pages that share a run over it. Numbers below ``least`` may be given as 0."""
-    positions, intervals = _frequent_suffixes(tokens, run_tokens, least)
+def shared_runs(pages: Sequence[np.ndarray], run_tokens: int) -> dict[int, int]:
+    """By its hash, each run of tokens that several of the ``pages`` have, and how many of them do."""
+    tokens, page_of = np.concatenate(pages), np.arange(len(pages)).repeat([len(page) for page in pages])
+    positions, intervals = _frequent_suffixes(tokens, run_tokens)
     within_page = page_of[positions] == page_of[positions + run_tokens - 1]
     positions, intervals = positions[within_page], intervals[within_page]
-    pages = np.bincount(sorted_distinct(intervals << 32 | page_of[positions]) >> 32)[intervals]
-    sharing = np.zeros(len(tokens), np.int64)
-    for offset in range(run_tokens):
-        sharing[positions + offset] = np.maximum(sharing[positions + offset], pages)
-    return sharing
+    sharing = np.bincount(sorted_distinct(intervals << 32 | page_of[positions]) >> 32)[intervals]
+    chosen = run_starts(intervals) & (sharing > 1)
+    hashes = window_hashes(tokens, run_tokens).view(np.int64)
+    return dict(zip(hashes[positions[chosen]].tolist(), sharing[chosen].tolist()))
+
+
+def _stream(blocks: Sequence[Block]) -> bytes:
+    """A page's tokens, with spaces between them."""
+    return " ".join(f"\0{block.path:x} {block.text}" for block in blocks).encode()
 
 
 @dataclass(frozen=True)
 class Quorum:
-    """How many distinct pages must share a run: at least ``pages``, and at least ``share`` of all."""
+    """How many distinct pages must share a run: at least ``pages``, and at least ``share`` of their host's."""
 
     pages: int
     share: float
 
-    def among(self, total: int) -> float:
-        return max(self.pages, self.share * total)
+    def is_met(self, sharing: Column, total: Column) -> Column:
+        return (sharing >= self.pages) & (sharing / total >= self.share)
 
 
 @dataclass(frozen=True)
@@ -88,71 +99,100 @@ class TemplateRule:
     around_article: Quorum = Quorum(pages=2, share=0.2)
     in_article: Quorum = Quorum(pages=5, share=0.8)
 
-    def main_texts(self, pages: Sequence[tuple[str, bytes]]) -> Iterator[str]:
-        """What remains of each of a host's distinct pages, given as lines of text and their markup."""
-        lines = [text.split("\n") for text, _ in pages]
-        markup = np.frombuffer(b"".join(packed for _, packed in pages), _MARKUP)
-        sizes = np.array([line.count(" ") + 2 for line in chain(*lines)])
-        streams = ([path, *line.split(" ")] for path, line in zip(markup["path"].tolist(), chain(*lines)))
-        tokens = np.fromiter(map(hash, chain.from_iterable(streams)), np.int64, sizes.sum())
-        page_of = np.arange(len(pages)).repeat([len(page) for page in lines]).repeat(sizes)
-
-        quorums = self.around_article.among(len(pages)), self.in_article.among(len(pages))
-        sharing = _pages_sharing(tokens, page_of, self.run_tokens, min(quorums))
-        is_common, is_everywhere = (
-            np.add.reduceat(sharing >= quorum, np.cumsum(sizes) - sizes, dtype=int) >= self.coverage * sizes
-            for quorum in quorums
+    def count_runs(self, streams: Iterator[tuple]) -> Iterator[tuple]:
+        """For each shard, its host, its number of distinct pages, and the runs that they share with their counts."""
+        for (host, _), shard in groupby(streams, itemgetter(0, 1)):
+            pages = [word_hashes(stream.split(b" ")) for stream in {stream for *_, stream in shard}]
+            runs = shared_runs(pages, self.run_tokens)
+            yield host, len(pages), list(runs), list(runs.values())
+
+    def unique_blocks(self, blocks: Sequence[Block], common: np.ndarray, ubiquitous: np.ndarray) -> list[Block]:
+        """The blocks that stay, given the sorted hashes of the runs that meet the lower and the higher quorum."""
+        sizes = np.array([block.text.count(" ") + 2 for block in blocks])
+        if sizes.sum() < self.run_tokens:
+            return list(blocks)
+        runs = window_hashes(word_hashes(_stream(blocks).split(b" ")), self.run_tokens).view(np.int64)
+
+        def is_covered(template: np.ndarray) -> np.ndarray:
+            in_template = np.searchsorted(template, runs, "right") - np.searchsorted(template, runs)
+            covered = np.convolve(in_template, np.ones(self.run_tokens, int)) > 0
+            return np.add.reduceat(covered, np.cumsum(sizes) - sizes, dtype=int) >= self.coverage * sizes
+
+        is_common = is_covered(common)
+        _, path_of = np.unique([block.path for block in blocks], return_inverse=True)
+        # Shared text only breaks ties, which it must on a page that is all copied.
+        in_body = path_of == np.bincount(path_of, sizes * np.where(is_common, 1e-6, 1)).argmax()
+        in_article = in_body | [block.region == IN_ARTICLE or block.is_title for block in blocks]
+        return list(compress(blocks, ~np.where(in_article, is_covered(ubiquitous), is_common)))
+
+    def main_texts(self, pages: Iterator[tuple]) -> Iterator[tuple]:
+        """The text of each page, which comes with its host's template if there is one."""
+        for page_id, url, html, *template in pages:
+            blocks = content_blocks(html.decode(errors="replace"))
+            if any(template):
+                blocks = self.unique_blocks(blocks, *(np.frombuffer(runs, ">i8").astype(np.int64) for runs in template))
+            yield page_id, url, "\n".join(block.text for block in blocks)
+
+
+def _token_streams(pages: Iterator[tuple]) -> Iterator[tuple]:
+    """Each page's host, shard and tokens. Copies go to the same shard, and as a rule only one from each task."""
+    sent = set()
+    for host, html, shards in pages:
+        stream = _stream(content_blocks(html.decode(errors="replace")))
+        digest = xxhash.xxh3_64_intdigest(host.encode() + stream)
+        if stream and digest not in sent:
+            sent = set() if len(sent) >= _REMEMBERED_PAGES else sent
+            sent.add(digest)
+            yield host, digest % (shards or 1), stream
+
+
+def _host() -> Column:
+    return F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host")
+
+
+def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """For each ``host`` with a template, the packed hashes of its ``common`` and its ``ubiquitous`` runs.
+
+    Counts cover all of a host's distinct pages. Only a page that is alone with a run in its shard is not counted
+    for it, which hardly ever happens to a run that is anywhere near a quorum.
+    """
+    spark = pages.sparkSession
+
+    def packed(quorum: Quorum) -> Column:
+        runs = F.sort_array(F.collect_list(F.when(quorum.is_met(F.col("sharing"), F.col("pages")), F.col("run"))))
+        return F.unhex(F.concat_ws("", F.transform(runs, lambda run: F.lpad(F.hex(run), 16, "0"))))
+
+    def learn() -> DataFrame:
+        hosted = pages.select(_host(), utf8("html").alias("html")).where("host != ''")
+        size = F.greatest(F.count("*") / SHARD_PAGES.get(spark), F.sum(F.length("html")) / SHARD_BYTES.get(spark))
+        large = broadcast_if_small(hosted.groupBy("host").agg(F.ceil(size).alias("shards")).where("shards > 1"))
+        streams = map_rows(lookup_join(hosted, large, ["host"], "left"), _token_streams, _STREAMS)
+        by_shard = streams.repartition("host", "shard").sortWithinPartitions("host", "shard")
+        counts = materialize(map_rows(by_shard, rule.count_runs, _COUNTS))
+
+        sharing = counts.select("host", F.inline(F.arrays_zip("run", "n"))).groupBy("host", "run")
+        totals = counts.groupBy("host").agg(F.sum("pages").alias("pages"))
+        return (
+            lookup_join(sharing.agg(F.sum("n").alias("sharing")), totals, ["host"])
+            .groupBy("host")
+            .agg(packed(rule.around_article).alias("common"), packed(rule.in_article).alias("ubiquitous"))
+            .where(F.length("common") + F.length("ubiquitous") > 0)
         )
 
-        end = 0
-        for page in lines:
-            own = slice(end, end := end + len(page))
-            _, path_of = np.unique(markup["path"][own], return_inverse=True)
-            # Shared text only breaks ties, which it must on a page that is all copied.
-            weights = sizes[own] * np.where(is_common[own], 1e-6, 1)
-            in_article = markup["is_declared"][own] | (path_of == np.bincount(path_of, weights).argmax())
-            yield "\n".join(compress(page, ~np.where(in_article, is_everywhere[own], is_common[own])))
-
-    def remove_templates(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """The main text of pages that come sorted by shard. Copies of a page count once."""
-        for _, shard in groupby(rows, itemgetter(0)):
-            copies = defaultdict(list)
-            for _, page_id, url, text, markup in shard:
-                if text:
-                    copies[text, markup].append((page_id, url))
-                else:
-                    yield page_id, url, ""
-            for pages, text in zip(copies.values(), self.main_texts(list(copies))):
-                yield from ((*page, text) for page in pages)
-
-
-def _split_into_blocks(pages: Iterator[tuple]) -> Iterator[tuple]:
-    for shard, page_id, url, html in pages:
-        blocks = content_blocks(html.decode(errors="replace"))
-        markup = np.array([(block.path, block.region == IN_ARTICLE or block.is_title) for block in blocks], _MARKUP)
-        yield shard, page_id, url, "\n".join(block.text for block in blocks), markup.tobytes()
-
-
-def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_bytes: int = 8 << 20) -> DataFrame:
+    return settle(spark, learn)
+
+
+def extract_main_text(
+    pages: DataFrame, rule: TemplateRule = TemplateRule(), templates: DataFrame | None = None
+) -> DataFrame:
     """For every row of ``page_id``, ``url`` and ``html``: the id, the url and the ``text``, one line per block.
 
-    A host is split into shards of about ``shard_bytes`` of HTML. A null or empty page has an empty text. A page
-    without a host, or alone on it, is judged by its markup only. Repeated rows each get the same result.
+    ``templates`` may come from an earlier crawl; by default they are learned from ``pages``. A null or empty page
+    has an empty text. A page without a host, or alone on it, is judged by its markup only. Repeated rows count as
+    one page and each get the same result.
     """
-    hosted = pages.select(
-        F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host"),
-        F.col("page_id").cast("bigint"),
-        F.col("url").cast("string"),
-        utf8("html").alias("html"),
-    )
-    shards = hosted.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / shard_bytes).alias("shards"))
-    draw = F.xxhash64("page_id", "url", "html")
-    shard = F.when(F.col("host") == "", draw).otherwise(F.xxhash64("host", F.pmod(draw, "shards")))
-    sharded = hosted.join(broadcast_if_small(shards.where("shards > 1")), "host", "left")
-    blocks = map_rows(
-        sharded.select(shard.alias("shard"), "page_id", "url", "html"),
-        _split_into_blocks,
-        "shard bigint, page_id bigint, url string, text string, markup binary",
-    )
-    by_shard = blocks.repartition("shard").sortWithinPartitions("shard")
-    return map_rows(by_shard, rule.remove_templates, "page_id bigint, url string, text string")
+    templates = broadcast_if_small(learn_templates(pages, rule) if templates is None else templates)
+    identity = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    hosted = pages.select(_host(), *identity, utf8("html").alias("html"))
+    joined = lookup_join(hosted, templates, ["host"], "left").select("page_id", "url", "html", "common", "ubiquitous")
+    return map_rows(joined, rule.main_texts, "page_id bigint, url string, text string")
