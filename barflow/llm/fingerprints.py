@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import utf8
+from barflow.llm.frames import attach, row_key, unwrap, utf8
 from barflow.llm.tasks import row_function, sorted_distinct, window_hashes
+from barflow.operators.skew import lookup_join
 
 SHINGLE_BYTES = 16
 # One shingle in this many is kept.
@@ -71,3 +72,16 @@ def resemblance(left: Column | str, right: Column | str) -> Column:
 def as_text(hashes: Column | str) -> Column:
     """A fingerprint as hexadecimal numbers with spaces between them."""
     return F.concat_ws(" ", F.transform(hashes, lambda value: F.hex(value)))
+
+
+def with_containment(documents: DataFrame, collection: DataFrame, scale: int = SCALE) -> DataFrame:
+    """Add ``containment``: the estimated share of a document's shingles that any text of ``collection`` has too.
+
+    The merged fingerprint of the collection stays a table of hashes, so both sides may be of any size. A null or
+    empty text lies in every collection, and nothing else lies in an empty one.
+    """
+    hashes = F.explode(fingerprint("text", scale)).alias("hash")
+    merged = collection.select(hashes).distinct().withColumn("is_known", F.lit(True))
+    matched = lookup_join(documents.select(row_key(), "text").select("key", hashes), merged, ["hash"], "left")
+    shares = matched.groupBy("key").agg((F.count("is_known") / F.count("*")).alias("share"))
+    return unwrap(attach(documents, shares), containment=F.coalesce("share", F.lit(1.0)))

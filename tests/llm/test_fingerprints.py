@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.llm.fingerprints import as_text, containment, fingerprint, merge, resemblance
-from tests.helpers import in_order, table
-from tests.llm.helpers import ODD_TEXTS, prose
+from barflow.llm.fingerprints import as_text, containment, fingerprint, merge, resemblance, with_containment
+from tests.helpers import in_order, table, values
+from tests.llm.helpers import DOCUMENTS, ODD_TEXTS, corpus, has_clashing_columns, prose, with_clashing_columns
 
 
 def shingles(text: str) -> set[bytes]:
@@ -42,3 +42,14 @@ def test_odd_texts_are_like_themselves_and_unlike_others(spark):
     assert compare(spark, zip(ODD_TEXTS, ODD_TEXTS), *columns) == [(1, True, bool(text)) for text in ODD_TEXTS]
     assert compare(spark, [("two", text) for text in ODD_TEXTS], *columns) == [(0, False, True)] * len(ODD_TEXTS)
     assert compare(spark, [], *columns) == []
+
+
+def test_documents_are_found_in_the_merged_fingerprint_of_a_collection(spark):
+    first, second, new = (prose(seed, 3000) for seed in range(3))
+    records = [(None, first[:2000]), *[(1, f"{first} {second} {new}")] * 2, (2, new), (3, None)]
+    documents = with_clashing_columns(table(spark, DOCUMENTS, records), "containment")
+    found = with_containment(documents, corpus(spark, [first, first, second, None]))
+    assert values(found, "containment", "doc_id") == pytest.approx([1, 2 / 3, 2 / 3, 0, 1], abs=0.04)
+    assert has_clashing_columns(found)
+    assert values(with_containment(documents, corpus(spark, [])), "containment", "doc_id") == [0, 0, 0, 0, 1]
+    assert with_containment(corpus(spark, []), documents).isEmpty()
