@@ -5,13 +5,14 @@ A *window* is any ``length`` consecutive bytes of a text. It is repeated if the
 1. Every window picks an *anchor*, the position with the least hash near its start. The choice depends only on
    the window's bytes, so equal windows pick the same place, and about a hundred neighbours share one anchor.
    Only suffixes that start at anchors are sorted, and only those whose leading bytes occur twice.
-2. Splitters sampled from the suffixes divide them into range buckets. Each bucket sorts its suffixes, and also the
-   bytes before them, by multikey quicksort. The common prefixes in both orders show which windows are equal.
-3. The first and last run of similar suffixes in a bucket may go on in its neighbours. Their distinct members are
-   compared across the boundaries in a further round, with anchors nearer to the start of the window. That makes
-   runs shorter, until a run is a single window, so even a passage that is in every text never fills one task.
-
-Hashes only rule suffixes out. Whatever is removed has been compared byte by byte.
+2. Sampled splitters divide the suffixes into range buckets by their leading tokens, so that a *run* of suffixes
+   with the same leading bytes lies together. Each bucket sorts its suffixes, and also the bytes before them, by
+   multikey quicksort. The common prefixes in both orders show which windows are equal.
+3. The first and last run of a bucket may go on in its neighbours. Their distinct members are compared across the
+   boundaries in a further round, with anchors nearer to the start of the window. That makes runs shorter, until
+   a run is a single window, so even a passage that is in every text never fills one task.
+
+Hashes only choose and route suffixes. Whatever is removed has been compared byte by byte.
 """
 
 from __future__ import annotations
@@ -98,6 +99,15 @@ class _Round:
                     places[piece[start:at], piece[at:end]] += [origin + start for origin in origins]
             yield from ((key, starts, before, suffix) for (before, suffix), starts in places.items())
 
+    def into_buckets(self, suffixes: DataFrame, buckets: int) -> DataFrame:
+        """Range-partition suffixes by their ``run``: their first token, and one that stands for all leading bytes.
+
+        Spark draws the splitters from a sample of these short keys. Ties let a large run span several buckets.
+        """
+        name = F.unhex(F.hex(F.xxhash64(F.substring("suffix", 1, self.leading))))
+        keys = {"run": F.concat(F.substring("suffix", 1, 8), name), "tie": F.monotonically_increasing_id()}
+        return suffixes.withColumns(keys).repartitionByRange(buckets, *keys).drop("tie")
+
     def repeated_offsets(self, before: Sequence[bytes], shared_after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted suffixes, how far before its anchor the last and the first repeated window begin, or -1.
 
@@ -119,12 +129,12 @@ class _Round:
 
     def sort_bucket(self, rows: Iterator[tuple], has_neighbours: bool) -> Iterator[tuple]:
         """The repeats within one bucket, and the pieces that must also be compared beyond its boundaries."""
-        if not (rows := list(rows)):
+        if not (bucket := list(rows)):
             return
-        order, shared = sort_strings([suffix for *_, suffix in rows])
-        rows = [rows[place] for place in order.tolist()]
-        nearest, farthest = self.repeated_offsets([before for _, _, before, _ in rows], shared)
-        for (key, origins, before, suffix), near, far in zip(rows, nearest.tolist(), farthest.tolist()):
+        order, shared = sort_strings([suffix for _, _, _, suffix, _ in bucket])
+        bucket = [bucket[place] for place in order.tolist()]
+        nearest, farthest = self.repeated_offsets([before for _, _, before, _, _ in bucket], shared)
+        for (key, origins, before, suffix, _), near, far in zip(bucket, nearest.tolist(), farthest.tolist()):
             if len(origins) > 1:
                 yield key, origins, 0, len(before) + len(suffix), None
             elif far >= 0:
@@ -132,9 +142,9 @@ class _Round:
                 yield key, origins, len(before) - far, len(before) - near + self.length, None
 
         if has_neighbours:
-            run = np.cumsum(shared < self.leading)
-            at_boundary = (rows[place] for place in np.flatnonzero((run == run[0]) | (run == run[-1])))
-            pieces = {before + suffix: (key, origins) for key, origins, before, suffix in at_boundary}
+            runs = [run for *_, run in bucket]
+            outer = min(runs), max(runs)
+            pieces = {before + suffix: (key, origins) for key, origins, before, suffix, run in bucket if run in outer}
             yield from ((key, origins, None, None, piece) for piece, (key, origins) in pieces.items())
 
 
@@ -166,10 +176,8 @@ def _spans_by_key(documents: DataFrame, length: int) -> DataFrame:
     while True:
         suffixes = materialize(map_rows(pieces, current.suffixes, _SUFFIXES))
         buckets = max(1, math.ceil(suffixes.count() / bucket_suffixes))
-        # Range partitioning samples the splitters. The source partition lets equal suffixes span buckets.
-        dealt = suffixes.withColumn("source", F.spark_partition_id()).repartitionByRange(buckets, "suffix", "source")
         sort = partial(current.sort_bucket, has_neighbours=buckets > 1)
-        findings.append(materialize(map_rows(dealt.drop("source"), sort, _FINDINGS)))
+        findings.append(materialize(map_rows(current.into_buckets(suffixes, buckets), sort, _FINDINGS)))
         if buckets == 1:
             break
         no_filter = F.lit(None).cast("array<bigint>").alias("hashes")
