@@ -2,8 +2,8 @@
 
 Joining every question to its symbol's bars would multiply the two. Instead, bars (at the time they
 were stored) and questions (at the time they were asked) form one timeline per symbol, which is swept
-once. Only bars that some question can see take part, and those that all can see are summed per date. The
-timeline of a hot symbol is cut into blocks, each opening with the balance of bars per date that
+once. Only bars that some question can see take part, and those that all can see are summed per date.
+The timeline of a hot symbol is cut into blocks, each opening with the balance of bars per date that
 the earlier blocks leave.
 """
 

@@ -94,11 +94,15 @@ class Layout:
             self._buckets = {name: int(number) for name, _, number in records if number.isdigit()}
         return self._buckets.get(key)
 
-    def decide(self, key: str, first_rows: DataFrame) -> None:
-        """Unless it is decided, record the configured number of buckets, or else one that suits ``first_rows``."""
+    def decide(self, key: str, table_path: str, first_rows: DataFrame) -> None:
+        """Unless it is decided, record the configured number of buckets, or else one that suits ``first_rows``.
+
+        A table that already has rows without such a record was written without buckets, and stays so.
+        """
         if self.buckets(key) is None:
             number = self._configured or max(1, math.isqrt(folders.input_bytes(first_rows) // _BUCKET_UNIT_BYTES))
-            folders.touch(self.spark, f"{self.folder}/{key}={number}")
+            has_rows = folders.matching(self.spark, f"{table_path}/*=*")
+            folders.touch(self.spark, f"{self.folder}/{key}={1 if has_rows else number}")
 
 
 class Table:
@@ -216,7 +220,7 @@ class Table:
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         if self.spec.bucketed:
-            self._layout.decide(self._key, rows)
+            self._layout.decide(self._key, self.path, rows)
         places = {name: level.column() for name, level in self._levels.items()}
         return conform(rows, self.spec.schema).withColumns(places)
 
