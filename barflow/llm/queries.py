@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import html_extraction, language_id, mixing, near_duplicates, packing, quality_rules, repeats
+from barflow.llm import chat, html_extraction, language_id, mixing, near_duplicates, packing, quality_rules, repeats
+from barflow.llm.fingerprints import fingerprint
 from barflow.llm.frames import utf8
 from barflow.llm.quality_classifier import QualityModel, classify_quality, train_quality_model
 
@@ -90,3 +91,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and compared later."""
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the chat template, with the spans that a model is trained on."""
+    messages = chat.chain_turns(read_table(spark, data_dir, "conversations"))
+    return chat.format_reply_trees(messages).select("conv_id", "n_turns", "formatted", "loss_spans")
