@@ -124,24 +124,29 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     scores are ignored; ties go to the longer path, then to the lesser leaf id. Null roles and texts are empty,
     and null is an id like any other. Of several rows for one message, the best scored counts.
     """
-    best = F.max(F.struct(F.col("score").cast("double"), "parent_id", "role", "text"))
-    texts = messages.groupBy(_node("message_id").alias("node")).agg(best.alias("message"))
+    message = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
+    texts = messages.select(_node("message_id").alias("node"), message.alias("message"))
+    chosen = settle(messages.sparkSession, lambda: _best_branches(messages, branches))
+    path, branch = ["conv_id", "rank"], chosen.select("branch.*").columns
+
     header = F.concat(F.lit(TURN_START), _escape(or_empty("message.role"), _ROLE_ESCAPES), F.lit("\n"))
     body = _escape(or_empty("message.text"), _TEXT_ESCAPES)
-    turn = F.concat(header, body, F.lit(TURN_END))
-    turn_end = F.sum(F.octet_length(turn)).over(Window.partitionBy("branch").orderBy(F.desc("distance")))
-    length = F.octet_length(body)
-    span = F.struct((turn_end - len(TURN_END) - length).cast("int").alias("start"), length.alias("length"))
-
+    turn, length = F.concat(header, body, F.lit(TURN_END)), F.octet_length(body)
+    turn_end = F.sum(F.octet_length("turn")).over(Window.partitionBy(*path).orderBy(F.desc("distance")))
+    span = F.struct((F.col("turn_end") - len(TURN_END) - F.col("length")).cast("int").alias("start"), "length")
     from_root = F.sort_array(F.collect_list(F.struct("distance", "turn")), asc=False)
-    loss_spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, F.col("span"))))
+    loss_spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        settle(messages.sparkSession, lambda: _best_branches(messages, branches))
-        .join(texts, "node")
-        .select("branch", "distance", "message.role", turn.alias("turn"), span.alias("span"))
-        .groupBy("branch")
-        .agg(F.concat_ws("", from_root["turn"]).alias("formatted"), loss_spans.alias("loss_spans"))
-        .select("branch.*", "formatted", "loss_spans")
+        texts.join(chosen, "node")
+        .select("branch.*", "distance", "message")
+        .repartition(*path)
+        .groupBy(*path, "distance")
+        .agg(F.max("message").alias("message"), F.first(F.struct(*branch)).alias("branch"))
+        .select(*path, "branch", "distance", "message.role", turn.alias("turn"), length.alias("length"))
+        .withColumn("turn_end", turn_end)
+        .groupBy(*path)
+        .agg(F.first("branch").alias("branch"), from_root["turn"].alias("turns"), loss_spans.alias("loss_spans"))
+        .select("branch.*", F.concat_ws("", "turns").alias("formatted"), "loss_spans")
     )
 
 
