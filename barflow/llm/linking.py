@@ -5,8 +5,9 @@ forest. A group that fits a tile is one cell. A larger one takes two passes:
 
 1. It is dealt into tiles, and a few of its members visit every tile. A crowd of mutual matches is thereby
    connected at linear cost.
-2. Members left outside the group's largest component meet all others, one pair of tiles at a time. This loses no
-   link. Its cost grows with the group's size times the number of such members.
+2. *Strays*, the members left outside the group's largest component, meet all others, one pair of tiles at a time.
+   This loses no link, and is linear too while they fit one tile. A group with more is first taken apart by a rule
+   that the caller supplies.
 """
 
 from __future__ import annotations
@@ -65,47 +66,65 @@ def _single_tiles(members: DataFrame, tile_load: int) -> DataFrame:
     )
 
 
-def _tile_pairs(members: DataFrame, components: DataFrame, tile_load: int) -> DataFrame:
-    """The cells of the second pass. Strays fill the first tiles, and the largest component the remaining ones."""
-    labelled = lookup_join(members, components, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
-    loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    largest = loads.groupBy("group").agg(F.max(F.struct("load", "label")).alias("largest"))
-
+def _tile_pairs(labelled: DataFrame, tile_load: int) -> DataFrame:
+    """The cells of the second pass. Strays fill the first tiles, and the ``largest`` component the remaining ones."""
     is_stray = F.col("label") != F.col("largest.label")
-    stray_tiles = F.ceil((F.col("group_load") - F.col("largest.load")) / tile_load)
+    stray_tiles = F.ceil(F.col("stray_load") / tile_load)
     other_tiles = F.ceil(F.col("largest.load") / tile_load)
     own = F.when(is_stray, _draw(stray_tiles)).otherwise(stray_tiles + _draw(other_tiles))
     met = F.sequence(F.lit(0), stray_tiles + F.when(is_stray, other_tiles).otherwise(0) - 1)
-    return (
-        lookup_join(labelled, largest, ["group"])
-        .where(stray_tiles > 0)
-        .withColumn("tile", F.explode(met))
-        .withColumns(
-            {
-                "cell": F.xxhash64("group", F.least(own, "tile"), F.greatest(own, "tile")),
-                "probing": own <= F.col("tile"),
-                "probed": own >= F.col("tile"),
-            }
-        )
+    cell = F.xxhash64("group", F.least(own, "tile"), F.greatest(own, "tile"))
+    return labelled.withColumn("tile", F.explode(met)).withColumns(
+        {"cell": cell, "probing": own <= F.col("tile"), "probed": own >= F.col("tile")}
     )
 
 
-def matching_components(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each ``node`` that matches another member of one of its groups, with a label for its ``component``.
+def _links_in(cells: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
+    payload = [name for name in members.columns if name not in _MEMBERSHIP]
+    dealt = cells.select("cell", "label", "probing", "probed", *payload).repartition("cell")
+    return map_rows(dealt.sortWithinPartitions("cell"), partial(_spanning_forests, matcher), "a bigint, b bigint")
+
+
+def links_in_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """The spanning links of the first pass, which are complete for the groups that fit a tile.
 
     ``members`` has the integers ``group``, ``node``, ``load`` (the node's relative size in memory) and
     ``group_load`` (the group's total). Its other columns are the payload that ``matcher`` is given.
     """
-    tile_load = TILE_LOAD.get(members.sparkSession)
-    payload = [name for name in members.columns if name not in _MEMBERSHIP]
+    return _links_in(_single_tiles(members, TILE_LOAD.get(members.sparkSession)), members, matcher)
 
-    def links_in(cells: DataFrame) -> DataFrame:
-        dealt = cells.select("cell", "label", "probing", "probed", *payload).repartition("cell")
-        return map_rows(dealt.sortWithinPartitions("cell"), partial(_spanning_forests, matcher), "a bigint, b bigint")
 
+def matching_components(
+    members: DataFrame, matcher: Matcher, take_apart: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Each ``node`` that matches another of its one ``group``, with a label for its ``component``.
+
+    ``members`` is as for :func:`links_in_tiles`, without ``group_load``. ``take_apart`` gets the members of some
+    groups and returns each node's smaller group; it may leave out nodes without a match and must separate no match.
+    """
+    tile_load, columns = TILE_LOAD.get(members.sparkSession), members.columns
     members = materialize(members)
-    components = connected_components(links_in(_single_tiles(members, tile_load)))
+    members = lookup_join(members, members.groupBy("group").agg(F.sum("load").alias("group_load")), ["group"])
+    components = connected_components(links_in_tiles(members, matcher))
+
     crowded = members.where(F.col("group_load") > tile_load)
-    if crowded.isEmpty():
+    labelled = crowded.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    unfinished = materialize(
+        labelled.groupBy("group", "label")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(F.max(F.struct("load", "label")).alias("largest"), (F.sum("load") - F.max("load")).alias("stray_load"))
+        .where("stray_load > 0")
+    )
+    most_strays = unfinished.agg(F.max("stray_load")).first()[0]
+    if most_strays is None:
         return components
-    return connected_components(components.union(links_in(_tile_pairs(crowded, components, tile_load))))
+
+    labelled = lookup_join(labelled, unfinished, ["group"])
+    if take_apart and most_strays > tile_load:
+        remaining = materialize(labelled.select(*columns))
+        regrouped = remaining.drop("group").join(take_apart(remaining).toDF("node", "group"), "node")
+        further = matching_components(regrouped, matcher)
+    else:
+        further = _links_in(_tile_pairs(labelled, tile_load), members, matcher)
+    return connected_components(components.union(further))

@@ -1,16 +1,19 @@
 """Near-duplicate documents, found with HyperMinHash.
 
 1. Every text becomes a 512-byte sketch of its shingles. Documents with equal shingle sets go on as one.
-2. Sketches that agree on a band of registers meet, and those with a high estimated similarity form clusters.
-3. The texts of a cluster meet once, and every pair with a high estimate is confirmed on its full sets.
+2. Sketches that agree on a band of registers meet, and those with a high estimated similarity form clusters. The
+   members of a band that is too crowded for one task, as a common passage makes it, all join one cluster.
+3. The texts of a cluster meet, and every pair with a high estimate is confirmed on its full sets.
 
-Both meetings emit spanning forests instead of pairs, and split large groups (see :mod:`barflow.llm.linking`).
+No step lists pairs: meetings emit spanning forests, and large clusters are tiled (see :mod:`barflow.llm.linking`). One
+that proves to be mostly unlinked is taken apart where its members have only frequent shingles in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import xxhash
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 
 from barflow.llm import hyperminhash
 from barflow.llm.frames import attach, row_key, settle, unwrap, utf8
-from barflow.llm.linking import matching_components
+from barflow.llm.linking import TILE_LOAD, links_in_tiles, matching_components
 from barflow.llm.tasks import map_rows, sorted_distinct, window_hashes, word_hashes
+from barflow.operators.components import connected_components
 from barflow.operators.skew import lookup_join
 from barflow.session import materialize
 
@@ -61,6 +65,11 @@ class Likeness:
             registers = hyperminhash.sketch(shingles).tobytes() if len(shingles) else None
             yield key, doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), registers
 
+    def shingles_in_cluster(self, members: Iterator[tuple]) -> Iterator[tuple]:
+        """Each node with its shingles, hashed so that no other cluster has the same."""
+        for node, cluster, text in members:
+            yield node, self.shingles(text).view(np.int64) ^ cluster
+
     def by_estimate(self, sizes: Sequence[int], sketches: Sequence[bytes]) -> Callable:
         """A matcher that lets every pair pass whose estimate leaves a link possible."""
         sizes = np.array(sizes)
@@ -89,39 +98,56 @@ class Likeness:
         return linked
 
 
-def _band_members(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sets that agree on a band, as groups. Of several bands with the same members, one is enough."""
+def _clusters(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``component`` of each ``node`` that bands and estimates tie to another."""
     width = likeness.band_registers * hyperminhash.REGISTER.itemsize
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1)))).select(
         "node", F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width)).alias("group")
     )
+    # Of several bands with the same members, one is enough.
     groups = (
         bands.groupBy("group")
-        .agg(F.count("*").alias("group_load"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .agg(F.count("*").alias("group_load"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all"))
         .where("group_load > 1")
-        .groupBy("members", "group_load")
+        .groupBy("group_load", "first", "all")
         .agg(F.min("group").alias("group"))
     )
-    return (
-        bands.join(groups, "group")
-        .join(sets, "node")
-        .select("group", "group_load", "node", F.lit(1).alias("load"), "n_shingles", "registers")
-    )
+    members = bands.join(groups, "group")
+    is_crowded = F.col("group_load") > TILE_LOAD.get(sets.sparkSession)
+    compared = members.where(~is_crowded).join(sets, "node")
+    compared = compared.select("group", "group_load", "node", F.lit(1).alias("load"), "n_shingles", "registers")
+    crowds = members.where(is_crowded).select("node", "first")
+    return connected_components(links_in_tiles(compared, likeness.by_estimate).union(crowds))
 
 
-def _cluster_members(clusters: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sets of each cluster with one text for each, as groups."""
-    members = (
-        clusters.toDF("node", "group")
-        .join(sets, "node")
-        .withColumn("load", F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD))
-    )
-    loads = members.groupBy("group").agg(F.sum("load").alias("group_load"))
-    return (
-        texts.join(lookup_join(members, loads, ["group"]), "key")
-        .select("group", "group_load", "node", "load", "n_shingles", "registers", "text")
-        .dropDuplicates(["node"])
-    )
+def _parts(likeness: Likeness, members: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` once its cluster is split by prefix filtering, which loses no link.
+
+    Rank a text's shingles from the most frequent in its cluster. The rarest shingle that two texts share then
+    ranks, in both, at least as high as the number they share. A link needs that to be ``t`` of the larger set and
+    ``2t / (1 + t)`` of the smaller, for a threshold ``t``.
+    """
+    texts = members.select("node", "group", "text")
+    listed = materialize(map_rows(texts, likeness.shingles_in_cluster, "node bigint, shingles array<bigint>"))
+    shingles = listed.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("bigint")
+    ranked = lookup_join(shingles, shared, ["shingle"]).withColumn("rank", rank)
+    needed = likeness.percent * F.col("size").cast("bigint")
+    rare = ranked.where(100 * F.col("rank") >= needed)
+    of_smaller = rare.where((100 + likeness.percent) * F.col("rank") >= 2 * needed)
+    firsts = of_smaller.groupBy("shingle").agg(F.min("node").alias("first"))
+    return connected_components(lookup_join(rare, firsts, ["shingle"]).select("node", "first"))
+
+
+def _linked(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``component`` of each ``node`` that has a confirmed link. Texts are fetched only for clustered nodes."""
+    clustered = _clusters(sets, likeness).toDF("node", "group").join(sets, "node")
+    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD).alias("load")
+    members = texts.dropDuplicates(["key"]).join(clustered, "key")
+    members = members.select("node", "group", load, "n_shingles", "registers", "text")
+    return matching_components(members, likeness.by_full_sets, take_apart=partial(_parts, likeness))
 
 
 def _components(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -133,10 +159,8 @@ def _components(documents: DataFrame, likeness: Likeness) -> DataFrame:
         .agg(F.min("doc_id").alias("least_id"), F.min("key").alias("key"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    clusters = matching_components(_band_members(sets, likeness), likeness.by_estimate)
-    linked = matching_components(_cluster_members(clusters, sets, texts), likeness.by_full_sets)
-
-    labelled = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = sets.join(_linked(sets, texts, likeness), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     least_ids = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     of_digest = lookup_join(labelled, least_ids, ["component"]).select("digest", "component_id")
     return (

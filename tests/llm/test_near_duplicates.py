@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from barflow.llm import hyperminhash, linking, queries
+from barflow.llm import hyperminhash, linking, near_duplicates, queries
 from barflow.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from barflow.session import TASK_LINKS
 from tests.helpers import rows, settings, table
@@ -64,6 +64,14 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark):
     assert 5 < sum(kept for *_, kept in found) < 100
 
 
+def test_texts_that_only_share_a_long_passage_do_not_all_meet(spark, monkeypatch):
+    texts = [" ".join(words(6, 84) + words(100 + n, 20)) for n in range(3000)]
+    monkeypatch.setattr(linking, "_tile_pairs", None)
+    with settings(spark, {linking.TILE_LOAD.key: 100}):
+        found = find_near_duplicates(corpus(spark, [*texts, *(f"{text} and more" for text in texts[:50])]))
+    assert rows(found.where("NOT kept"), "doc_id", "component_id") == [(3000 + n, n) for n in range(50)]
+
+
 def test_a_crowd_of_mutual_matches_is_split_and_costs_linear_work(spark):
     comparisons = spark.sparkContext.accumulator(0)
 
@@ -75,7 +83,7 @@ def test_a_crowd_of_mutual_matches_is_split_and_costs_linear_work(spark):
 
         return matching
 
-    members = spark.range(20_000).selectExpr("id AS node", "0 AS group", "20000 AS group_load", "1 AS load")
+    members = spark.range(20_000).selectExpr("id AS node", "0 AS group", "1 AS load")
     with settings(spark, {linking.TILE_LOAD.key: 100}):
         components = linking.matching_components(members, everyone_matches)
     assert rows(components.groupBy("component").count(), "count") == [(20_000,)]
