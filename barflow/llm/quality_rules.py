@@ -38,6 +38,7 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "capital_share": _share("n_capitals", "word_chars"),
     "stop_word_share": _share("n_stop_words", "n_words"),
     "repeat_word_share": _share("n_repeat_words", "n_words"),
+    "stutter_share": _share("n_stutters", "n_words"),
     "duplicate_line_share": _share("n_dup_lines", "n_lines"),
     "words_per_line": _share("n_words", "n_lines"),
 }
@@ -67,6 +68,7 @@ PROSE_RULES = (
     Rule("symbols_per_word", most=0.2),
     Rule("capital_share", most=0.4),
     Rule("stop_word_share", least=0.04),
+    Rule("stutter_share", most=0.3),
     Rule("duplicate_line_share", most=0.5),
     Rule("words_per_line", least=3),
 )
@@ -103,7 +105,8 @@ def text_counts(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> C
     """A struct of everything that the measures are made of. A null text has none of anything.
 
     ``word_chars`` are the code points in words. Lines are split at ``\\n`` and count only if they have a word;
-    ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in an eight-word window that occurs twice or more.
+    ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in an eight-word window that occurs twice or more,
+    and ``n_stutters`` equal the word before them.
     """
     text = or_empty(text)
 
@@ -114,6 +117,7 @@ def text_counts(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> C
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+            "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),

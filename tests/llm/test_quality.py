@@ -59,6 +59,7 @@ def test_each_rule_names_what_it_rejects(spark):
         f"{good} {'#' * 30}": ["symbols_per_word"],
         good.upper(): ["capital_share"],
         " ".join(words(1, 100)): ["stop_word_share"],
+        " ".join(f"{word} {word}" for word in good.split()): ["stutter_share"],
         good + "\nhome" * 5: ["duplicate_line_share"],
         good.replace(" ", "\n"): ["words_per_line"],
     }
