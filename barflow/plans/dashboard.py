@@ -11,10 +11,11 @@ from barflow.functions.dates import day_of, utc_now
 from barflow.operators import serving
 from barflow.operators.bars import last_dates
 from barflow.operators.serving import DEFAULT_DAYS, range_start
+from barflow.operators.skew import broadcast_if_small
 from barflow.operators.universe import symbol_universe
 from barflow.operators.watchlists import watchlist_get
-from barflow.session import materialize, staging
 from barflow.sources import views
+from barflow.sources.schemas import BAR_KEY
 from barflow.sources.store import CORE_TABLES, Store
 from barflow.sources.tables import Table
 
@@ -58,12 +59,11 @@ class Dashboard:
     def latest(self, symbol: str | None = None) -> DataFrame:
         """The current indicators and trend of all symbols, or the one row of ``symbol``.
 
-        A scan of just the keys finds the newest dates, and only their quarters are read in full.
+        A scan of just the keys finds the newest days. Only their quarters are then opened, and only their
+        rows leave the scan.
         """
-        newest = last_dates(self._part(self.store.indicators, symbol)).toDF("symbol", "date")
-        with staging(self.store.spark):
-            newest = materialize(newest)
-            tables = [table.read_around(newest) for table in (self.store.indicators, self.store.prices)]
+        newest = broadcast_if_small(last_dates(self._part(self.store.indicators, symbol)).toDF(*BAR_KEY))
+        tables = [table.read_matching(newest) for table in (self.store.indicators, self.store.prices)]
         return serving.latest_indicators(*tables) if symbol is None else serving.latest_for_symbol(*tables, symbol)
 
     def inventory(self) -> DataFrame:
