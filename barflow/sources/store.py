@@ -37,6 +37,8 @@ class Store:
     """The tables under ``root``. Each is created by :meth:`set_up` or by its first write."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if re.search(r"[][{}*?\\]", root):
+            raise ValueError(f"Spark would read {root} as a pattern, so it cannot name a store")
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = Layout(spark, f"{self.root}/layout")

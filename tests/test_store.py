@@ -33,6 +33,11 @@ def test_reading_creates_nothing(store):
     assert not Path(store.root).exists()
 
 
+def test_a_pattern_cannot_name_a_store(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, "stores/[1]")
+
+
 def test_a_null_in_a_required_column_refuses_the_whole_write(spark, store):
     with pytest.raises(Exception, match="required column asset_type is null"):
         store.prices.append(table(spark, PRICES, [bar(0), bar(1, asset_type=None)]))
