@@ -106,7 +106,8 @@ class _Round:
         """
         name = F.unhex(F.hex(F.xxhash64(F.substring("suffix", 1, self.leading))))
         keys = {"run": F.concat(F.substring("suffix", 1, 8), name), "tie": F.monotonically_increasing_id()}
-        return suffixes.withColumns(keys).repartitionByRange(buckets, *keys).drop("tie")
+        keyed = suffixes.withColumns(keys)
+        return (keyed.repartitionByRange(buckets, *keys) if buckets > 1 else keyed.coalesce(1)).drop("tie")
 
     def repeated_offsets(self, before: Sequence[bytes], shared_after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted suffixes, how far before its anchor the last and the first repeated window begin, or -1.
