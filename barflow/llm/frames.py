@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.skew import lookup_join
+from barflow.operators.skew import broadcast_if_small, lookup_join
 from barflow.session import fresh_folder, staging, write_and_reread
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,8 +47,11 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each document as ``row``, beside the one row of ``findings`` that has its ``key``, or else nulls."""
-    return lookup_join(documents.select(row_key(), whole_row()), findings, ["key"], "left")
+    """Each document as ``row``, beside the one row of ``findings`` that has its ``key``, or else nulls.
+
+    The documents are shuffled only if the findings, once measured, are too large to broadcast.
+    """
+    return lookup_join(documents.select(row_key(), whole_row()), broadcast_if_small(findings), ["key"], "left")
 
 
 def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
