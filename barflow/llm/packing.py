@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 TOKEN_ID = np.dtype("<u4")
 
 # How much text is encoded at a time. Each distinct word in it is looked up once.
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 8 << 20
 _KEY_BITS = 60
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
