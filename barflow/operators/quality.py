@@ -20,7 +20,6 @@ from barflow.functions.rounding import (
 )
 from barflow.operators.bars import last_dates
 from barflow.operators.skew import over_trailing_rows
-from barflow.session import materialize
 from barflow.sources.schemas import BAR_KEY
 
 # The names and severities under which findings are stored.
@@ -169,20 +168,24 @@ def critical_findings(prices: DataFrame, as_of: date) -> DataFrame:
     return combine(date_gaps(prices), price_anomalies(prices), stale_symbols(prices, as_of))
 
 
-def all_findings(prices: DataFrame, as_of: date, profiles: DataFrame) -> DataFrame:
-    """The findings of all four checks, from the :func:`series_profiles` of ``prices`` and one more pass over them."""
+def all_findings(prices: DataFrame, as_of: date, profiles: DataFrame | None = None) -> DataFrame:
+    """The findings of all four checks, from one aggregate by symbol and one pass over the rows.
+
+    A caller who has computed :func:`series_profiles` saves that aggregate and the search for hot symbols.
+    """
     anomaly = F.when(is_anomaly(), F.struct(*_anomaly_finding())).alias("anomaly")
     of_rows = (
         _with_spikes(prices, SPIKE_PERIOD, SPIKE_FACTOR, anomaly, sizes=profiles)
         .where("is_spike OR anomaly IS NOT NULL")
         .select(F.inline(F.array_compact(F.array("anomaly", "spike"))))
     )
+    profiles = series_profiles(prices) if profiles is None else profiles
     return combine(_gap_findings(profiles), stale_findings(profiles, as_of), of_rows)
 
 
 def quality_report(prices: DataFrame, run_id: str, now: datetime, profiles: DataFrame | None = None) -> DataFrame:
     """The findings of all four checks over the whole history, stamped with the run and its time."""
-    findings = all_findings(prices, day_of(now), materialize(series_profiles(prices)) if profiles is None else profiles)
+    findings = all_findings(prices, day_of(now), profiles)
     return findings.select(F.lit(run_id).alias("run_id"), instant(now).alias("checked_at"), *FINDING_COLUMNS)
 
 

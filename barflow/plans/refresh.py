@@ -56,6 +56,7 @@ class Run:
     now: datetime
     symbols: DataFrame | None = None
     is_stopping: Callable[[], bool] = lambda: False
+    single_pass: bool = False
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -97,7 +98,8 @@ def _rows_of(table: Table, symbols: DataFrame | None) -> DataFrame:
 def _log_findings(run: Run) -> int:
     # A stage that is repeated keeps its first time, so that it replaces its own folder even after midnight.
     earlier = run.store.findings_of(run.run_id).select(F.unix_micros("checked_at")).first()
-    findings = quality.quality_report(run.prices, run.run_id, run.now, run.profiles)
+    shared = run.profiles if run.single_pass and run.symbols is None else None
+    findings = quality.quality_report(run.prices, run.run_id, run.now, shared)
     if earlier:
         findings = findings.withColumn("checked_at", F.timestamp_micros(F.lit(earlier[0])))
     run.store.findings.replace_partitions(findings)
@@ -162,9 +164,9 @@ def run_indicators_together(run: Run) -> None:
     _log_outcome(run, started_at, dict(zip(INDICATOR_STAGES, yielded, strict=True)))
 
 
-def _run_stages(run: Run, stages: tuple[Stage, ...], single_pass: bool) -> None:
+def _run_stages(run: Run, stages: tuple[Stage, ...]) -> None:
     for done, stage in enumerate(stages):
-        if single_pass and stages[done:] == INDICATOR_STAGES:
+        if run.single_pass and stages[done:] == INDICATOR_STAGES:
             try:
                 run_indicators_together(run)
                 return
@@ -196,8 +198,8 @@ def refresh(
     logged = run_log(store, run_id).agg(F.collect_set("procedure_name")).first()[0]
     with staging(store.spark):
         scope = None if symbols is None else broadcast_if_small(symbols.select("symbol").distinct())
-        run = Run(store, store.prices.read(), run_id, now or utc_now(), scope, is_stopping)
-        _run_stages(run, tuple(stage for stage in stages if stage.name not in logged), single_pass)
+        run = Run(store, store.prices.read(), run_id, now or utc_now(), scope, is_stopping, single_pass)
+        _run_stages(run, tuple(stage for stage in stages if stage.name not in logged))
     if audit.WHOLE_RUN not in logged:
         store.audit_log.append_few(audit.closing_rows(run_log(store, run_id)))
     return run_id

@@ -9,6 +9,7 @@ from barflow import session
 from barflow.operators import indicators as indicator_operators
 from barflow.operators import skew
 from barflow.operators.admission import request_outcomes
+from barflow.operators.quality import quality_report
 from barflow.queries import indicators, ingest, loads, market, quality, requests, serving, watchlists
 from barflow.queries.sql import statement
 from barflow.sources.inputs import INPUT_SCHEMAS, read_input
@@ -120,8 +121,10 @@ def test_only_requested_symbols_reach_the_indicator_pass(spark, data_dir):
     assert "LeftSemi" in below_python.partition("FileScan")[0]
 
 
-def test_the_quality_report_scans_prices_once_beyond_their_profiles(spark, data_dir):
-    assert plan_of(quality.quality_report(spark, data_dir)).count("FileScan") == 1
+def test_the_four_quality_checks_share_two_scans(spark, data_dir):
+    report = quality_report(read_input(spark, data_dir, "raw_prices"), "run", NOW)
+    report.collect()
+    assert plan_of(report).partition("Initial Plan")[0].count("FileScan") == 2
 
 
 def test_request_outcomes_read_the_log_once(spark, data_dir):
