@@ -8,9 +8,9 @@ A *window* is any ``length`` consecutive bytes of a text. It is repeated if the
 2. Sampled splitters divide the suffixes into range buckets by their leading tokens, so that a *run* of suffixes
    with the same leading bytes lies together. Each bucket sorts its suffixes, and also the bytes before them, by
    multikey quicksort. The common prefixes in both orders show which windows are equal.
-3. The first and last run of a bucket may go on in its neighbours. Their distinct members are compared across the
-   boundaries in a further round, with anchors nearer to the start of the window. That makes runs shorter, until
-   a run is a single window, so even a passage that is in every text never fills one task.
+3. The first and last run of a bucket may go on in its neighbours. Their distinct members are gathered and compared
+   across the boundaries in a further round. While a run is too long for one task, anchors are moved nearer to the
+   start of the window, until a run is a single window. So even a passage that is in every text is split.
 
 Hashes only choose and route suffixes. Whatever is removed has been compared byte by byte.
 """
@@ -46,7 +46,7 @@ _CONTINUATION = b"\x80", b"\xbf"
 # A suffix with the bytes before it that its windows reach, and where in the text these begin, maybe several times.
 _SUFFIXES = "key binary, origins array<bigint>, before binary, suffix binary"
 # Either a repeated span, counted from each origin, or a piece of text to be compared across a boundary.
-_FINDINGS = "key binary, origins array<bigint>, start int, end int, piece binary"
+_FINDINGS = "key binary, origins array<bigint>, start int, end int, piece binary, run binary"
 
 
 def _has_equal_neighbour(same_as_previous: np.ndarray) -> np.ndarray:
@@ -59,6 +59,7 @@ class _Round:
 
     length: int
     reach: int
+    keeps_runs_whole: bool = False
 
     @property
     def leading(self) -> int:
@@ -105,7 +106,8 @@ class _Round:
         Spark draws the splitters from a sample of these short keys. Ties let a large run span several buckets.
         """
         name = F.unhex(F.hex(F.xxhash64(F.substring("suffix", 1, self.leading))))
-        keys = {"run": F.concat(F.substring("suffix", 1, 8), name), "tie": F.monotonically_increasing_id()}
+        tie = F.lit(0) if self.keeps_runs_whole else F.monotonically_increasing_id()
+        keys = {"run": F.concat(F.substring("suffix", 1, 8), name), "tie": tie}
         keyed = suffixes.withColumns(keys)
         return (keyed.repartitionByRange(buckets, *keys) if buckets > 1 else keyed.coalesce(1)).drop("tie")
 
@@ -128,7 +130,7 @@ class _Round:
             farthest[repeated] = offset
         return nearest, farthest
 
-    def sort_bucket(self, rows: Iterator[tuple], has_neighbours: bool) -> Iterator[tuple]:
+    def sort_bucket(self, rows: Iterator[tuple], cuts_runs: bool) -> Iterator[tuple]:
         """The repeats within one bucket, and the pieces that must also be compared beyond its boundaries."""
         if not (bucket := list(rows)):
             return
@@ -137,16 +139,16 @@ class _Round:
         nearest, farthest = self.repeated_offsets([before for _, _, before, _, _ in bucket], shared)
         for (key, origins, before, suffix, _), near, far in zip(bucket, nearest.tolist(), farthest.tolist()):
             if len(origins) > 1:
-                yield key, origins, 0, len(before) + len(suffix), None
+                yield key, origins, 0, len(before) + len(suffix), None, None
             elif far >= 0:
                 # The windows of an anchor all overlap, so the repeated ones cover one span.
-                yield key, origins, len(before) - far, len(before) - near + self.length, None
+                yield key, origins, len(before) - far, len(before) - near + self.length, None, None
 
-        if has_neighbours:
+        if cuts_runs:
             runs = [run for *_, run in bucket]
             outer = min(runs), max(runs)
-            pieces = {before + suffix: (key, origins) for key, origins, before, suffix, run in bucket if run in outer}
-            yield from ((key, origins, None, None, piece) for piece, (key, origins) in pieces.items())
+            pieces = {(before + suffix, run): place for *place, before, suffix, run in bucket if run in outer}
+            yield from ((*place, None, None, *piece) for piece, place in pieces.items())
 
 
 def _suspects(texts: DataFrame, first: _Round) -> DataFrame:
@@ -177,13 +179,15 @@ def _spans_by_key(documents: DataFrame, length: int) -> DataFrame:
     while True:
         suffixes = materialize(map_rows(pieces, current.suffixes, _SUFFIXES))
         buckets = max(1, math.ceil(suffixes.count() / bucket_suffixes))
-        sort = partial(current.sort_bucket, has_neighbours=buckets > 1)
+        cuts_runs = buckets > 1 and not current.keeps_runs_whole
+        sort = partial(current.sort_bucket, cuts_runs=cuts_runs)
         findings.append(materialize(map_rows(current.into_buckets(suffixes, buckets), sort, _FINDINGS)))
-        if buckets == 1:
+        if not cuts_runs:
             break
-        no_filter = F.lit(None).cast("array<bigint>").alias("hashes")
-        pieces = findings[-1].where("piece IS NOT NULL").select("key", "origins", "piece", no_filter)
-        current = replace(current, reach=current.reach // 8)
+        at_boundaries = findings[-1].where("piece IS NOT NULL")
+        all_fit = at_boundaries.groupBy("run").count().agg(F.max("count")).first()[0] <= bucket_suffixes
+        current = replace(current, keeps_runs_whole=True) if all_fit else replace(current, reach=current.reach // 8)
+        pieces = at_boundaries.select("key", "origins", "piece", F.lit(None).cast("array<bigint>").alias("hashes"))
 
     # A span is no longer than two windows, so its first and last window stand for it.
     starts = F.array(F.col("origin") + F.col("start"), F.col("origin") + F.col("end") - length)

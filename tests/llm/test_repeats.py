@@ -49,7 +49,7 @@ def test_the_length_is_exact_overlaps_count_and_documents_are_apart(spark):
     assert found == brute_force.repeated_spans(texts, 400)
 
 
-def test_runs_that_span_buckets_are_compared_across_their_boundaries(spark):
+def test_runs_that_span_buckets_are_compared_across_their_boundaries(spark, as_if_huge):
     generator = random.Random(5)
 
     def noise(length):
