@@ -22,6 +22,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -45,8 +46,8 @@ _CONTINUATION = b"\x80", b"\xbf"
 
 # A suffix with the bytes before it that its windows reach, and where in the text these begin, maybe several times.
 _SUFFIXES = "key binary, origins array<bigint>, before binary, suffix binary"
-# Either a repeated span, counted from each origin, or a piece of text to be compared across a boundary.
-_FINDINGS = "key binary, origins array<bigint>, start int, end int, piece binary, run binary"
+# Either the starts of repeated windows, or a piece of text that is to be compared across a boundary.
+_FINDINGS = "key binary, origins array<bigint>, piece binary, run binary"
 
 
 def _has_equal_neighbour(same_as_previous: np.ndarray) -> np.ndarray:
@@ -130,6 +131,15 @@ class _Round:
             farthest[repeated] = offset
         return nearest, farthest
 
+    def covering(self, origins: Sequence[int], first: int, last: int) -> list[int]:
+        """The starts of a few windows that cover as much as all from ``first`` to ``last`` after each origin.
+
+        Windows that start less than their length apart, as those of one anchor do, cover all between them.
+        """
+        starts = sorted({origin + offset for origin in origins for offset in (first, last)})
+        stretches = (list(stretch) for _, stretch in groupby(starts, lambda start: start // self.length))
+        return [start for stretch in stretches for start in {stretch[0], stretch[-1]}]
+
     def sort_bucket(self, rows: Iterator[tuple], cuts_runs: bool) -> Iterator[tuple]:
         """The repeats within one bucket, and the pieces that must also be compared beyond its boundaries."""
         if not (bucket := list(rows)):
@@ -139,16 +149,15 @@ class _Round:
         nearest, farthest = self.repeated_offsets([before for _, _, before, _, _ in bucket], shared)
         for (key, origins, before, suffix, _), near, far in zip(bucket, nearest.tolist(), farthest.tolist()):
             if len(origins) > 1:
-                yield key, origins, 0, len(before) + len(suffix), None, None
+                yield key, self.covering(origins, 0, len(before) + len(suffix) - self.length), None, None
             elif far >= 0:
-                # The windows of an anchor all overlap, so the repeated ones cover one span.
-                yield key, origins, len(before) - far, len(before) - near + self.length, None, None
+                yield key, self.covering(origins, len(before) - far, len(before) - near), None, None
 
         if cuts_runs:
             runs = [run for *_, run in bucket]
             outer = min(runs), max(runs)
             pieces = {(before + suffix, run): place for *place, before, suffix, run in bucket if run in outer}
-            yield from ((*place, None, None, *piece) for piece, place in pieces.items())
+            yield from ((*place, *piece) for piece, place in pieces.items())
 
 
 def _suspects(texts: DataFrame, first: _Round) -> DataFrame:
@@ -189,19 +198,10 @@ def _spans_by_key(documents: DataFrame, length: int) -> DataFrame:
         current = replace(current, keeps_runs_whole=True) if all_fit else replace(current, reach=current.reach // 8)
         pieces = at_boundaries.select("key", "origins", "piece", F.lit(None).cast("array<bigint>").alias("hashes"))
 
-    # A span is no longer than two windows, so its first and last window stand for it.
-    starts = F.array(F.col("origin") + F.col("start"), F.col("origin") + F.col("end") - length)
-    windows = F.transform(
-        F.sort_array(F.collect_set("at")), lambda at: F.struct(at.alias("start"), (at + length).alias("end"))
-    )
-    return (
-        reduce(DataFrame.union, findings)
-        .where("piece IS NULL")
-        .withColumn("origin", F.explode("origins"))
-        .select("key", F.explode(starts).alias("at"))
-        .groupBy("key")
-        .agg(once(windows, _merged).alias("spans"))
-    )
+    starts = F.sort_array(F.flatten(F.collect_set("origins")))
+    windows = F.transform(starts, lambda start: F.struct(start.alias("start"), (start + length).alias("end")))
+    repeated = reduce(DataFrame.union, findings).where("piece IS NULL")
+    return repeated.groupBy("key").agg(once(windows, _merged).alias("spans"))
 
 
 def _with_spans(documents: DataFrame, length: int) -> DataFrame:
