@@ -5,6 +5,7 @@ host's distinct pages are concatenated and their suffixes sorted. Runs of tokens
 template. The blocks that it covers are removed, and the unique runs between them are kept.
 
 A large host is dealt into shards of bounded size, each with a suffix array of its own, and their counts are summed.
+Runs that the sums leave too close to a quorum are counted again page by page, so shards never change a template.
 """
 
 from __future__ import annotations
@@ -33,20 +34,21 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # How many pages a task remembers, so as not to send copies of them.
 _REMEMBERED_PAGES = 500_000
 _STREAMS = "host string, shard int, stream binary"
-_COUNTS = "host string, pages int, run array<bigint>, n array<int>"
+# A shard's counts, and how many of its pages may have a run that it does not list.
+_COUNTS = "host string, pages int, slack int, run array<bigint>, n array<int>"
 
 
-def _frequent_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array to ``depth`` tokens, cut down to the intervals of two or more suffixes that agree so far.
+def _frequent_suffixes(tokens: np.ndarray, depth: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array to ``depth`` tokens, cut down to the intervals of ``least`` or more suffixes that agree so far.
 
     Returns the suffixes' positions and their intervals. Each round of prefix doubling discards the suffixes that
-    have become unique, which after a few tokens are nearly all.
+    have become rarer, which after a few tokens are nearly all.
     """
     positions, keys, compared = np.arange(len(tokens)), tokens, 1
     while True:
         order = np.argsort(keys)
         intervals = np.cumsum(run_starts(keys[order]))
-        repeated = np.bincount(intervals)[intervals] > 1
+        repeated = np.bincount(intervals)[intervals] >= least
         positions, intervals = positions[order][repeated], intervals[repeated]
         if compared == depth:
             return positions, intervals
@@ -58,14 +60,14 @@ def _frequent_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.n
         keys, compared = ranks[positions] << 32 | ranks[positions + step], compared + step
 
 
-def shared_runs(pages: Sequence[np.ndarray], run_tokens: int) -> dict[int, int]:
-    """By its hash, each run of tokens that several of the ``pages`` have, and how many of them do."""
+def shared_runs(pages: Sequence[np.ndarray], run_tokens: int, least: int = 2) -> dict[int, int]:
+    """By its hash, each run of tokens that ``least`` or more of the ``pages`` have, and how many of them do."""
     tokens, page_of = np.concatenate(pages), np.arange(len(pages)).repeat([len(page) for page in pages])
-    positions, intervals = _frequent_suffixes(tokens, run_tokens)
+    positions, intervals = _frequent_suffixes(tokens, run_tokens, least)
     within_page = page_of[positions] == page_of[positions + run_tokens - 1]
     positions, intervals = positions[within_page], intervals[within_page]
     sharing = np.bincount(sorted_distinct(intervals << 32 | page_of[positions]) >> 32)[intervals]
-    chosen = run_starts(intervals) & (sharing > 1)
+    chosen = run_starts(intervals) & (sharing >= least)
     hashes = window_hashes(tokens, run_tokens).view(np.int64)
     return dict(zip(hashes[positions[chosen]].tolist(), sharing[chosen].tolist()))
 
@@ -75,6 +77,20 @@ def _stream(blocks: Sequence[Block]) -> bytes:
     return " ".join(f"\0{block.path:x} {block.text}" for block in blocks).encode()
 
 
+def _blocks(html: bytes) -> list[Block]:
+    return content_blocks(html.decode(errors="replace"))
+
+
+def _packed_runs(condition: Column) -> Column:
+    """An aggregate: the ascending hashes of the runs that meet a condition, at eight bytes each."""
+    runs = F.sort_array(F.collect_list(F.when(condition, F.col("run"))))
+    return F.unhex(F.concat_ws("", F.transform(runs, lambda run: F.lpad(F.hex(run), 16, "0"))))
+
+
+def _unpacked_runs(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, ">i8").astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Quorum:
     """How many distinct pages must share a run: at least ``pages``, and at least ``share`` of their host's."""
@@ -82,8 +98,13 @@ class Quorum:
     pages: int
     share: float
 
-    def is_met(self, sharing: Column, total: Column) -> Column:
-        return (sharing >= self.pages) & (sharing / total >= self.share)
+    def __post_init__(self) -> None:
+        if self.pages < 2 or self.share <= 0:
+            raise ValueError("a quorum takes at least two pages and a share above 0")
+
+    def is_met(self, sharing: str = "sharing") -> Column:
+        """Whether the count in the column ``sharing`` is enough for a host with so many ``pages``."""
+        return (F.col(sharing) >= self.pages) & (F.col(sharing) / F.col("pages") >= self.share)
 
 
 @dataclass(frozen=True)
@@ -100,11 +121,24 @@ class TemplateRule:
     in_article: Quorum = Quorum(pages=5, share=0.8)
 
     def count_runs(self, streams: Iterator[tuple]) -> Iterator[tuple]:
-        """For each shard, its host, its number of distinct pages, and the runs that they share with their counts."""
-        for (host, _), shard in groupby(streams, itemgetter(0, 1)):
-            pages = [word_hashes(stream.split(b" ")) for stream in {stream for *_, stream in shard}]
-            runs = shared_runs(pages, self.run_tokens)
-            yield host, len(pages), list(runs), list(runs.values())
+        """For each shard, the counts of the runs that its distinct pages share.
+
+        A run with a quorum's share of a host has that share of some shard too. So that it is always listed, a part
+        of a host in which one page makes up such a share also lists the runs of single pages.
+        """
+        share = min(self.around_article.share, self.in_article.share)
+        for (host, shard), members in groupby(streams, itemgetter(0, 1)):
+            pages = [word_hashes(stream.split(b" ")) for stream in {stream for *_, stream in members}]
+            least = 1 if shard is not None and 1 / len(pages) >= share else 2
+            runs = shared_runs(pages, self.run_tokens, least)
+            yield host, len(pages), least - 1, list(runs), list(runs.values())
+
+    def find_runs(self, pages: Iterator[tuple]) -> Iterator[tuple]:
+        """Each page's host and a digest of its tokens, with those of the runs given for it that it has."""
+        for host, html, wanted in pages:
+            stream = _stream(_blocks(html))
+            runs = window_hashes(word_hashes(stream.split(b" ")), self.run_tokens).view(np.int64)
+            yield host, xxhash.xxh3_128_digest(stream), np.intersect1d(runs, _unpacked_runs(wanted))
 
     def unique_blocks(self, blocks: Sequence[Block], common: np.ndarray, ubiquitous: np.ndarray) -> list[Block]:
         """The blocks that stay, given the sorted hashes of the runs that meet the lower and the higher quorum."""
@@ -128,58 +162,85 @@ class TemplateRule:
     def main_texts(self, pages: Iterator[tuple]) -> Iterator[tuple]:
         """The text of each page, which comes with its host's template if there is one."""
         for page_id, url, html, *template in pages:
-            blocks = content_blocks(html.decode(errors="replace"))
+            blocks = _blocks(html)
             if any(template):
-                blocks = self.unique_blocks(blocks, *(np.frombuffer(runs, ">i8").astype(np.int64) for runs in template))
+                blocks = self.unique_blocks(blocks, *map(_unpacked_runs, template))
             yield page_id, url, "\n".join(block.text for block in blocks)
 
 
 def _token_streams(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """Each page's host, shard and tokens. Copies go to the same shard, and as a rule only one from each task."""
+    """Each page's host, its shard if the host is divided, and its tokens.
+
+    Copies go to the same shard, and as a rule only one from each task.
+    """
     sent = set()
     for host, html, shards in pages:
-        stream = _stream(content_blocks(html.decode(errors="replace")))
+        stream = _stream(_blocks(html))
         digest = xxhash.xxh3_64_intdigest(host.encode() + stream)
         if stream and digest not in sent:
             sent = set() if len(sent) >= _REMEMBERED_PAGES else sent
             sent.add(digest)
-            yield host, digest % (shards or 1), stream
+            yield host, digest % shards if shards else None, stream
 
 
 def _host() -> Column:
     return F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host")
 
 
+def _summed_shards(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Each ``run`` that may meet a quorum: of its host's ``pages``, between ``sharing`` and ``at_most`` have it."""
+    spark = hosted.sparkSession
+    size = F.greatest(F.count("*") / SHARD_PAGES.get(spark), F.sum(F.length("html")) / SHARD_BYTES.get(spark))
+    large = broadcast_if_small(hosted.groupBy("host").agg(F.ceil(size).alias("shards")).where("shards > 1"))
+    streams = map_rows(lookup_join(hosted, large, ["host"], "left"), _token_streams, _STREAMS)
+    by_shard = streams.repartition("host", "shard").sortWithinPartitions("host", "shard")
+    counts = materialize(map_rows(by_shard, rule.count_runs, _COUNTS))
+
+    totals = counts.groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("slack").alias("all_slack"))
+    listed = (
+        counts.select("host", "slack", F.inline(F.arrays_zip("run", "n")))
+        .groupBy("host", "run")
+        .agg(F.sum("n").alias("sharing"), F.sum("slack").alias("slack"))
+    )
+    at_most = F.col("sharing") + F.col("all_slack") - F.col("slack")
+    return lookup_join(listed, totals, ["host"]).select("host", "run", "pages", "sharing", at_most.alias("at_most"))
+
+
+def _recounted(hosted: DataFrame, runs: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Some ``runs`` with the exact number of distinct pages ``sharing`` them. Only their hosts are parsed again."""
+    wanted = broadcast_if_small(runs.groupBy("host").agg(_packed_runs(F.lit(True)).alias("wanted")))
+    pages = lookup_join(hosted, wanted, ["host"]).select("host", "html", "wanted")
+    return (
+        map_rows(pages, rule.find_runs, "host string, digest binary, runs array<bigint>")
+        .distinct()
+        .select("host", F.explode("runs").alias("run"))
+        .groupBy("host", "run")
+        .agg(F.count("*").alias("sharing"))
+        .join(runs.drop("sharing"), ["host", "run"])
+    )
+
+
 def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """For each ``host`` with a template, the packed hashes of its ``common`` and its ``ubiquitous`` runs.
 
-    Counts cover all of a host's distinct pages. Only a page that is alone with a run in its shard is not counted
-    for it, which hardly ever happens to a run that is anywhere near a quorum.
+    Quorums are judged on all of a host's distinct pages, however they are divided. A template is no longer than
+    its host's mean page divided by the quorum's share.
     """
-    spark = pages.sparkSession
-
-    def packed(quorum: Quorum) -> Column:
-        runs = F.sort_array(F.collect_list(F.when(quorum.is_met(F.col("sharing"), F.col("pages")), F.col("run"))))
-        return F.unhex(F.concat_ws("", F.transform(runs, lambda run: F.lpad(F.hex(run), 16, "0"))))
+    around, inside = rule.around_article, rule.in_article
+    hosted = pages.select(_host(), utf8("html").alias("html")).where("host != ''")
+    is_open = (around.is_met() != around.is_met("at_most")) | (inside.is_met() != inside.is_met("at_most"))
 
     def learn() -> DataFrame:
-        hosted = pages.select(_host(), utf8("html").alias("html")).where("host != ''")
-        size = F.greatest(F.count("*") / SHARD_PAGES.get(spark), F.sum(F.length("html")) / SHARD_BYTES.get(spark))
-        large = broadcast_if_small(hosted.groupBy("host").agg(F.ceil(size).alias("shards")).where("shards > 1"))
-        streams = map_rows(lookup_join(hosted, large, ["host"], "left"), _token_streams, _STREAMS)
-        by_shard = streams.repartition("host", "shard").sortWithinPartitions("host", "shard")
-        counts = materialize(map_rows(by_shard, rule.count_runs, _COUNTS))
-
-        sharing = counts.select("host", F.inline(F.arrays_zip("run", "n"))).groupBy("host", "run")
-        totals = counts.groupBy("host").agg(F.sum("pages").alias("pages"))
+        runs = materialize(_summed_shards(hosted, rule).where(around.is_met("at_most") | inside.is_met("at_most")))
+        if not runs.where(is_open).isEmpty():
+            runs = runs.where(~is_open).unionByName(_recounted(hosted, runs.where(is_open), rule))
         return (
-            lookup_join(sharing.agg(F.sum("n").alias("sharing")), totals, ["host"])
-            .groupBy("host")
-            .agg(packed(rule.around_article).alias("common"), packed(rule.in_article).alias("ubiquitous"))
+            runs.groupBy("host")
+            .agg(_packed_runs(around.is_met()).alias("common"), _packed_runs(inside.is_met()).alias("ubiquitous"))
             .where(F.length("common") + F.length("ubiquitous") > 0)
         )
 
-    return settle(spark, learn)
+    return settle(pages.sparkSession, learn)
 
 
 def extract_main_text(

@@ -74,3 +74,32 @@ def test_pages_without_company_are_judged_by_their_markup(spark):
     pages = with_clashing_columns(table(spark, PAGES, copies + others), "host", "text")
     assert values(html_extraction.extract_main_text(pages), "text", "page_id") == [long_text, *[everything] * 8, "", ""]
     assert html_extraction.extract_main_text(pages.limit(0)).isEmpty()
+
+
+def templates_in_shards(spark, pages, shard_pages):
+    with settings(spark, {html_extraction.SHARD_PAGES.key: shard_pages}):
+        return rows(html_extraction.learn_templates(table(spark, PAGES, pages)))
+
+
+def test_shards_do_not_change_a_template_that_barely_meets_its_quorum(spark):
+    def page(n: int) -> str:
+        # Of 60 pages, 12 and 48 are just the two quorums, and 11 and 47 just miss them.
+        shared = [prose(2000 + sharing, 10) for sharing in (11, 12, 47, 48) if n < sharing]
+        return bare_page(n, prose(n, 40), *shared)
+
+    pages = [(n, f"https://a.example/{n}", page(n % 60)) for n in range(70)]
+    whole, *sharded = (templates_in_shards(spark, pages, shard_pages) for shard_pages in (1000, 9, 1))
+    assert whole and sharded == [whole, whole]
+
+
+def test_a_flood_of_copies_does_not_hide_the_template_of_a_few_pages(spark):
+    articles = [prose(n, 40) for n in range(5)]
+    pages = [(n, "https://a.example/", bare_page(n % 5, articles[n % 5])) for n in range(2000)]
+    with settings(spark, {html_extraction.SHARD_PAGES.key: 10}):
+        extracted = html_extraction.extract_main_text(table(spark, PAGES, pages))
+    assert set(values(extracted, "text")) == set(articles)
+
+
+def test_a_quorum_of_one_page_is_refused():
+    with pytest.raises(ValueError, match="two pages"):
+        html_extraction.Quorum(pages=1, share=0.5)
