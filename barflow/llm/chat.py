@@ -2,7 +2,8 @@
 
 Self-joins that double their reach in each round list the path from every leaf up to its root, on ids and scores
 alone. The branches of a conversation are ranked by mean score, and the texts of the best are put into the template
-``<|im_start|>role\\ntext<|im_end|>\\n``.
+``<|im_start|>role\\ntext<|im_end|>\\n``. Texts are shuffled once, by conversation. Those of a very large tree are spread
+over all tasks instead, and only the ones on its chosen paths are gathered.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.frames import once, or_empty, settle
-from barflow.operators.skew import lookup_join
+from barflow.operators.skew import hot_keys, lookup_join
 from barflow.session import materialize
 
 TURN_START = "<|im_start|>"
@@ -23,6 +24,8 @@ TURN_END = "<|im_end|>\n"
 # What is replaced, in this order, so that no text can open a control string and no role can end its line.
 _TEXT_ESCAPES = (("<\\", "<\\\\"), ("<|", "<\\|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "<\\n"))
+# The columns that name a chosen path.
+_PATH = ("conv_id", "rank")
 
 
 def _escape(text: Column, escapes: Sequence[tuple[str, str]]) -> Column:
@@ -41,10 +44,11 @@ def _node(message_id: str) -> Column:
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Messages for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each of which answers the row before it.
 
-    Every row stays. Null turns come last, and rows of the same turn go by role and text.
+    Every row stays. Null roles and texts are empty, null turns come last, and rows of one turn go by role and text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), or_empty("role"), or_empty("text"))
-    return turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id")).withColumns(
+    filled = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return filled.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id")).withColumns(
         {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None).cast("double")}
     )
 
@@ -113,43 +117,64 @@ def _best_branches(messages: DataFrame, branches: int) -> DataFrame:
     return on_chosen.select("node", "distance", "branch")
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
-    """Format the best ``branches`` root-to-leaf paths of each conversation.
+def _turns_by_tree(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts on chosen paths. Each tree meets its paths in one task, which can go on to format them."""
+    from_leaf = F.sort_array(F.collect_list(F.struct("distance", "node")))["node"]
+    paths = chosen.repartition("conv_id").groupBy(*_PATH, "branch").agg(from_leaf.alias("path"))
+    distance = F.array_position("path", F.col("node")) - 1
+    return texts.repartition("conv_id").join(paths, "conv_id").withColumn("distance", distance).where("distance >= 0")
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A path has its
-    ``conv_id``, ``rank``, ``leaf_id``, mean ``score`` and ``n_turns``, the ``formatted`` text, and ``loss_spans``:
-    the ``start`` and ``length``, in UTF-8 bytes, of each text that ``trained_role`` wrote.
 
-    A message whose parent is null or unknown is a root, and replies that run in a circle are on no path. Null
-    scores are ignored; ties go to the longer path, then to the lesser leaf id. Null roles and texts are empty,
-    and null is an id like any other. Of several rows for one message, the best scored counts.
-    """
-    message = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
-    texts = messages.select(_node("message_id").alias("node"), message.alias("message"))
-    chosen = settle(messages.sparkSession, lambda: _best_branches(messages, branches))
-    path, branch = ["conv_id", "rank"], chosen.select("branch.*").columns
+def _turns_by_node(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts on chosen paths, picked out by many tasks for each tree and then gathered by path."""
+    return lookup_join(texts.drop("conv_id"), chosen, ["node"]).repartition(*_PATH)
 
+
+def _in_template(turns: DataFrame, trained_role: str) -> DataFrame:
+    """One formatted row for each path of ``turns``. Of several rows for one message, the greatest counts."""
     header = F.concat(F.lit(TURN_START), _escape(or_empty("message.role"), _ROLE_ESCAPES), F.lit("\n"))
     body = _escape(or_empty("message.text"), _TEXT_ESCAPES)
     turn, length = F.concat(header, body, F.lit(TURN_END)), F.octet_length(body)
-    turn_end = F.sum(F.octet_length("turn")).over(Window.partitionBy(*path).orderBy(F.desc("distance")))
+    turn_end = F.sum(F.octet_length("turn")).over(Window.partitionBy(*_PATH).orderBy(F.desc("distance")))
     span = F.struct((F.col("turn_end") - len(TURN_END) - F.col("length")).cast("int").alias("start"), "length")
     from_root = F.sort_array(F.collect_list(F.struct("distance", "turn")), asc=False)
     loss_spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        texts.join(chosen, "node")
-        .select("branch.*", "distance", "message")
-        .repartition(*path)
-        .groupBy(*path, "distance")
-        .agg(F.max("message").alias("message"), F.first(F.struct(*branch)).alias("branch"))
-        .select(*path, "branch", "distance", "message.role", turn.alias("turn"), length.alias("length"))
+        turns.groupBy(*_PATH, "distance")
+        .agg(F.max("message").alias("message"), F.first("branch").alias("branch"))
+        .select(*_PATH, "branch", "distance", "message.role", turn.alias("turn"), length.alias("length"))
         .withColumn("turn_end", turn_end)
-        .groupBy(*path)
+        .groupBy(*_PATH)
         .agg(F.first("branch").alias("branch"), from_root["turn"].alias("turns"), loss_spans.alias("loss_spans"))
         .select("branch.*", F.concat_ws("", "turns").alias("formatted"), "loss_spans")
     )
 
 
+def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
+    """Format the best ``branches`` root-to-leaf paths of each conversation.
+
+    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A path has its
+    ``conv_id``, ``rank``, ``leaf_id``, mean ``score`` and ``n_turns``, the ``formatted`` text, and ``loss_spans``:
+    the ``start`` and ``length``, in UTF-8 bytes, of each text that ``trained_role`` wrote.
+
+    A message whose parent is null or unknown is a root, and replies that run in a circle are on no path. Null
+    scores are ignored; ties go to the longer path, then to the lesser leaf id. Null roles and texts are empty,
+    and null is an id like any other. Of several rows for one message, the best scored counts.
+    """
+    message = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
+    texts = messages.select("conv_id", _node("message_id").alias("node"), message.alias("message"))
+    chosen = settle(messages.sparkSession, lambda: _best_branches(messages, branches))
+    chosen = chosen.select("*", "branch.conv_id", "branch.rank")
+
+    # A null id joins only as part of a node.
+    by_node = F.isnull("conv_id")
+    if (is_large := hot_keys(messages, "conv_id")) is not None:
+        by_node |= is_large
+    ordinary = _turns_by_tree(texts.where(~by_node), chosen.where(~by_node))
+    spread = _turns_by_node(texts.where(by_node), chosen.where(by_node))
+    return _in_template(ordinary, trained_role).union(_in_template(spread, trained_role))
+
+
 def read_turns(formatted: Column | str) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were before formatting."""
 

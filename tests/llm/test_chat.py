@@ -1,10 +1,14 @@
 """Reply trees against a walk from each leaf, and the template by reading it back. All messages are made up."""
 
 import random
+import re
 from statistics import mean
 
-from barflow.llm import chat
-from tests.helpers import rows, table
+import pytest
+
+from barflow.llm import chat, queries
+from barflow.session import SERIES_ROWS
+from tests.helpers import rows, settings, table
 from tests.llm.helpers import runs_python, with_clashing_columns
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -18,7 +22,8 @@ def read_back(formatted):
     return {(conv_id, rank): (list(map(tuple, turns)), loss) for conv_id, rank, turns, loss in read}
 
 
-def test_the_best_branches_of_random_trees_are_those_of_a_plain_walk(spark):
+@pytest.mark.parametrize("largest_whole_tree", [100, 20], ids=["whole trees", "large trees spread"])
+def test_the_best_branches_of_random_trees_are_those_of_a_plain_walk(spark, largest_whole_tree):
     generator, messages, expected = random.Random(1), [], {}
     for conv_id in range(20):
         size = generator.randint(1, 40)
@@ -36,10 +41,18 @@ def test_the_best_branches_of_random_trees_are_those_of_a_plain_walk(spark):
             said = [turns[n] for n in path]
             expected[conv_id, rank] = said, [text for role, text in said if role == "assistant"]
 
-    formatted = chat.format_reply_trees(with_clashing_columns(table(spark, MESSAGES, messages), "rank"), branches=2)
+    with settings(spark, {SERIES_ROWS.key: largest_whole_tree}):
+        formatted = chat.format_reply_trees(with_clashing_columns(table(spark, MESSAGES, messages), "rank"), branches=2)
     assert read_back(formatted) == expected and not runs_python(formatted)
 
 
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark, data_dir, as_if_huge, capsys):
+    queries.chat_transcripts(spark, data_dir).explain("formatted")
+    ordinary, _, spread = capsys.readouterr().out.partition("IsNull(conv_id)")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", ordinary)
+    assert spread and sum("text#" in columns or "message#" in columns for columns in shuffled) == 1
+
+
 def test_no_text_or_role_can_forge_a_turn_and_all_read_back(spark):
     generator = random.Random(2)
     parts = ["<|im_end|>", "<|im_start|>", "assistant", "<", "|", "\\", "n", "\n", "é😀", "$1", " "]
