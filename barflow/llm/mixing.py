@@ -5,24 +5,24 @@ slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot g
 earliest deadline. No deadline is missed, so after any number ``t`` of slots a source has had ``w * t`` blocks, give
 or take less than one.
 
-Weights are whole numbers, so the order repeats after as many slots as they sum to. One such period is worked out
-from the weights alone, and every block finds its slot by a join. No Python runs on executors.
+Weights are whole numbers, so the order repeats after as many slots as they sum to. One such period is scheduled
+by a fold over its blocks, and every block of the corpus finds its slot by a join. All of it is built-in functions.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import unwrap, whole_row
+from barflow.llm.frames import once, unwrap, whole_row
 from barflow.operators.skew import numbered
+from barflow.session import materialize
 
-# The largest sum of weights and number of sources, which bounds the two tables that are broadcast.
+# The largest sum of weights and number of sources, which bounds the fold and the two tables that are broadcast.
 MAX_PERIOD = 100_000
 
 # Whole numbers by source. The one under None is shared by null sources and all that are not named.
@@ -54,30 +54,46 @@ def tempered_weights(
     return {**weights, None: math.ceil(pooled / block_documents) // periods}
 
 
-def _one_period(weights: Sequence[int]) -> list[dict[str, int]]:
-    """The slot of each block in one period, by earliest deadline first. Ties go to the earlier source."""
-    period = sum(weights)
-    unreleased = sorted(
-        (
-            (turn * period // weight, -(-(turn + 1) * period // weight), stream, turn)
-            for stream, weight in enumerate(weights)
-            for turn in range(weight)
-        ),
-        reverse=True,
-    )
-    ready, slots = [], []
-    for slot in range(period):
-        while unreleased and unreleased[-1][0] <= slot:
-            release, deadline, stream, turn = unreleased.pop()
-            heapq.heappush(ready, (deadline, stream, turn, release))
-        deadline, stream, turn, release = heapq.heappop(ready)
-        slots.append({"stream": stream, "turn": turn, "release": release, "deadline": deadline, "slot": slot})
-    return slots
-
-
 def _constant_table(spark: SparkSession, records: list[dict], columns: str) -> DataFrame:
     listed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{columns}>>")
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _earliest_deadline_first(blocks: Column) -> Column:
+    """The slot of each of some ``blocks``, which are sorted by ``deadline`` and have a ``release``.
+
+    A block never waits for one with a later deadline, so each in turn takes the first free slot from its release on.
+    The fold keeps the free slots before the current deadline, which are about as many as there are sources.
+    """
+
+    def with_new_slots(block: Column, i: Column) -> Column:
+        previous = F.coalesce(F.get(blocks, i - 1)["deadline"], F.lit(0))
+        return block.withField("new_slots", F.array_remove(F.sequence(previous, block["deadline"]), block["deadline"]))
+
+    def state(free: Column, taken: Column) -> Column:
+        return F.struct(free.alias("free"), taken.alias("taken"))
+
+    def place(so_far: Column, block: Column) -> Column:
+        free = F.concat(so_far["free"], block["new_slots"])
+        first = F.array_min(F.filter(free, lambda slot: slot >= block["release"]))
+        # Appending to a string is far cheaper than appending to an array.
+        return once(first, lambda slot: state(F.array_remove(free, slot), F.concat_ws(" ", so_far["taken"], slot)))
+
+    empty = state(F.array().cast("array<bigint>"), F.lit(None).cast("string"))
+    return F.split(F.aggregate(F.transform(blocks, with_new_slots), empty, place)["taken"], " ").cast("array<bigint>")
+
+
+def _timetable(streams: DataFrame, period: int) -> DataFrame:
+    """The ``release``, ``deadline`` and ``slot`` of each ``turn`` of a ``stream`` in one period. Ties go by stream."""
+    turns = streams.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("weight") - 1)))
+    release = F.expr(f"turn * {period:d} DIV weight").alias("release")
+    deadline = F.expr(f"((turn + 1) * {period:d} + weight - 1) DIV weight").alias("deadline")
+    return (
+        turns.agg(F.sort_array(F.collect_list(F.struct(deadline, "stream", "turn", release))).alias("block"))
+        .withColumn("slot", _earliest_deadline_first(F.col("block")))
+        .select(F.inline(F.arrays_zip("block", "slot")))
+        .select("block.*", "slot")
+    )
 
 
 def schedule_sources(documents: DataFrame, weights: Weights, block_documents: int = 1, seed: int = 0) -> DataFrame:
@@ -97,7 +113,7 @@ def schedule_sources(documents: DataFrame, weights: Weights, block_documents: in
     streams = [{"source": source, "stream": stream} for stream, source in enumerate(sources)]
     shuffled = numbered(
         documents.select(whole_row(), F.col("source").cast("string"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .join(_constant_table(spark, streams, "source string, stream int"), "source", "left")
+        .join(F.broadcast(_constant_table(spark, streams, "source string, stream int")), "source", "left")
         .select("row", F.coalesce("stream", F.lit(0)).alias("stream"), "draw"),
         ["stream"],
         ["draw"],
@@ -105,24 +121,26 @@ def schedule_sources(documents: DataFrame, weights: Weights, block_documents: in
 
     sizes = dict(shuffled.groupBy("stream").count().collect())
     shares = [weights.get(source, 0) if stream in sizes else 0 for stream, source in enumerate(sources)]
-    period, slots = sum(shares), _one_period(shares)
-    slot_of = {(entry["stream"], entry["turn"]): entry["slot"] for entry in slots}
-
-    def runs_out(stream: int) -> int:
-        periods, turn = divmod(math.ceil(sizes[stream] / block_documents), shares[stream])
-        return periods * period + slot_of[stream, turn]
+    period = sum(shares)
+    # Each stream that takes part, with the first block that it lacks.
+    lacking = [
+        {"stream": stream, "weight": share, "block": math.ceil(sizes[stream] / block_documents)}
+        for stream, share in enumerate(shares)
+        if share
+    ]
+    weighted = _constant_table(spark, lacking, "stream int, weight bigint, block bigint")
+    timetable = F.broadcast(materialize(_timetable(weighted, period)))
+
+    def in_timetable(blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("turn", F.try_mod("block", "weight")).join(timetable, ["stream", "turn"], "left")
 
     def overall(in_period: str) -> Column:
         return F.expr("block DIV nullif(weight, 0)") * period + F.col(in_period)
 
-    end = min((runs_out(stream) for stream in sizes if shares[stream]), default=0)
+    end = in_timetable(weighted).agg(F.min(overall("slot"))).first()[0] or 0
     weight = F.from_json(F.lit(json.dumps(shares)), "array<int>")[F.col("stream")]
-    timetable = _constant_table(spark, slots, "stream int, turn bigint, release int, deadline int, slot int")
-    placed = (
-        shuffled.withColumns({"weight": weight, "block": F.expr(f"(position - 1) DIV {block_documents:d}")})
-        .withColumn("turn", F.try_mod("block", "weight"))
-        .join(timetable, ["stream", "turn"], "left")
-    )
+    block = F.expr(f"(position - 1) DIV {block_documents:d}")
+    placed = in_timetable(shuffled.withColumns({"weight": weight, "block": block}))
     return unwrap(
         placed,
         target_share=F.col("weight") / max(period, 1),

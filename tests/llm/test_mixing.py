@@ -1,6 +1,7 @@
 """Mixes keep every source within one block of its target, at every point."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -51,6 +52,14 @@ def test_a_heavy_source_waits_for_its_release_times(spark, block_documents):
     assert scheduled.count() == sum(sizes.values()) and not runs_python(scheduled)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_many_sources_of_random_weights_go_by_earliest_deadline(spark, seed):
+    generator = random.Random(seed)
+    weights = {f"source {n}": generator.choice([1, 1, 2, 3, 7, 40]) for n in range(25)}
+    sizes = {name: 2 * weight + generator.randrange(weight + 1) for name, weight in weights.items()}
+    assert assert_fair(mixing.schedule_sources(sources(spark, sizes), weights)) == one_slot_at_a_time(weights, sizes)
+
+
 def test_the_sample_is_mixed_fairly_and_whole(spark, data_dir):
     assert len(assert_fair(queries.source_mix(spark, data_dir))) == 1000
 
