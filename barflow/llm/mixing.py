@@ -5,95 +5,120 @@ slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot g
 earliest deadline. No deadline is missed, so after any number ``t`` of slots a source has had ``w * t`` blocks, give
 or take less than one.
 
-Weights are whole numbers, so the order repeats after as many slots as they sum to. One such period is scheduled
-by a fold over its blocks, and every block of the corpus finds its slot by a join. All of it is built-in functions.
+Weights are whole numbers, so the order repeats after as many slots as they sum to. That period may be as long as the
+corpus. Its blocks are ranked by deadline, and each slot finds the rank of its block bit by bit, from running sums that
+many tasks share. Every block of the corpus then finds its slot by a join. All of it is built-in functions.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import once, unwrap, whole_row
-from barflow.operators.skew import numbered
-from barflow.session import materialize
+from barflow.llm.frames import or_empty, settle, unwrap, whole_row
+from barflow.operators.skew import broadcast_if_small, lookup_join, numbered, sort_by_range
+from barflow.session import Setting, materialize
 
-# The largest sum of weights and number of sources, which bounds the fold and the two tables that are broadcast.
+# At most how many blocks of neighbouring deadlines are placed by one task alone.
+RANGE_BLOCKS = Setting("spark.barflow.llm.rangeBlocks", 1 << 14)
+# The largest sum and number of weights in a mapping, which is meant for ratios written by hand. A table has no limit.
 MAX_PERIOD = 100_000
 
-# Whole numbers by source. The one under None is shared by null sources and all that are not named.
-Weights = Mapping[str | None, int]
+# Whole numbers by source, as a mapping or as a table with one ``weight`` for each ``source``. The one under None is
+# shared by null sources and all that are not named.
+Weights = Mapping[str | None, int] | DataFrame
 
 
-def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, block_documents: int = 1, period: int = 10_000
-) -> Weights:
-    """Weights that damp large sources and repeat nothing, summing to about ``period`` at most.
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, block_documents: int = 1) -> DataFrame:
+    """Every ``source`` with its target in blocks as its ``weight``, which damps large sources and repeats nothing.
 
     A source of up to the mean size is used whole, and one of ``k`` times the mean gets ``k ** exponent`` times the
-    mean. Sources too small to have a slot in each period are pooled with the null source.
+    mean, up to the end of that block. Null is a source too.
     """
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).count()
-    sources, total = sizes.agg(F.count("*"), F.sum("count")).first()
-    if not sources:
-        return {}
-    named = dict(sizes.where(F.isnotnull("source")).orderBy(F.desc("count"), "source").limit(period).collect())
+    sizes = materialize(documents.groupBy(F.col("source").cast("string").alias("source")).count())
+    size, mean = F.col("count"), F.lit(sizes.agg(F.avg("count")).first()[0] or 1.0)
+    target = F.when(size <= mean, size).otherwise(F.least(size, mean * (size / mean) ** exponent))
+    return sizes.select("source", F.ceil(target / block_documents).alias("weight"))
 
-    def blocks_wanted(size: int) -> int:
-        mean = total / sources
-        return math.ceil(min(size, mean * (size / mean) ** exponent) / block_documents)
 
-    unnamed = math.ceil((total - sum(named.values())) / block_documents)
-    periods = math.ceil((sum(map(blocks_wanted, named.values())) + unnamed) / period)
-    weights = {source: weight for source, size in named.items() if (weight := blocks_wanted(size) // periods)}
-    pooled = total - sum(named[source] for source in weights)
-    return {**weights, None: math.ceil(pooled / block_documents) // periods}
-
-
-def _constant_table(spark: SparkSession, records: list[dict], columns: str) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{columns}>>")
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        if not weights.where("weight < 0").isEmpty():
+            raise ValueError("weights must not be negative")
+        return weights.select(F.col("source").cast("string"), F.col("weight").cast("bigint"))
+    if min(weights.values(), default=0) < 0 or max(sum(weights.values()), len(weights)) > MAX_PERIOD:
+        raise ValueError(f"weights must not be negative, and need a table if their number or sum exceeds {MAX_PERIOD}")
+    records = json.dumps([{"source": source, "weight": weight} for source, weight in weights.items()])
+    listed = F.from_json(F.lit(records), "array<struct<source string, weight bigint>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def _earliest_deadline_first(blocks: Column) -> Column:
-    """The slot of each of some ``blocks``, which are sorted by ``deadline`` and have a ``release``.
+def _ranked_blocks(streams: DataFrame, period: int) -> DataFrame:
+    """The ``release``, ``deadline`` and ``rank`` of each ``turn`` of a ``stream`` in one period. Ties go by stream."""
+    step, last = RANGE_BLOCKS.get(streams.sparkSession), F.col("weight") - 1
+    turns = (
+        streams.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        .repartition(streams.sparkSession.sparkContext.defaultParallelism, "stream", "first")
+        .withColumn("turn", F.explode(F.sequence("first", F.least(F.col("first") + (step - 1), last))))
+    )
+    release = F.expr(f"turn * {period:d}BD DIV weight").alias("release")
+    deadline = F.expr(f"((turn + 1) * {period:d}BD + weight - 1) DIV weight").alias("deadline")
+    ranked = numbered(turns.select("stream", "turn", release, deadline), [], ["deadline", "stream"])
+    return ranked.select("stream", "turn", "release", "deadline", (F.col("position") - 1).alias("rank"))
 
-    A block never waits for one with a later deadline, so each in turn takes the first free slot from its release on.
-    The fold keeps the free slots before the current deadline, which are about as many as there are sources.
-    """
 
-    def with_new_slots(block: Column, i: Column) -> Column:
-        previous = F.coalesce(F.get(blocks, i - 1)["deadline"], F.lit(0))
-        return block.withField("new_slots", F.array_remove(F.sequence(previous, block["deadline"]), block["deadline"]))
+def _with_bit(events: DataFrame, bit: int, spans_pieces: bool) -> DataFrame:
+    """Decide one more ``bit`` of the ``rank`` of every slot. The other ``events`` are the releases of blocks.
 
-    def state(free: Column, taken: Column) -> Column:
-        return F.struct(free.alias("free"), taken.alias("taken"))
+    Blocks and slots that agree in all higher bits are a group. A block never waits for one of a later rank, so the
+    group's earlier half takes every slot at which one of its blocks is waiting, and leaves the rest to the later half.
+    Those are the slots at which the balance of its releases less the slots so far falls to a new low.
+    """
+    is_earlier = F.getbit("rank", F.lit(bit)) == 0
+    change = F.when(F.col("is_slot"), -1).otherwise(is_earlier.cast("int"))
+    so_far, before = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
+    in_piece = Window.partitionBy("piece", "group").orderBy("time", "is_slot")
+    balanced = events.withColumns({"group": F.shiftright("rank", bit + 1), "change": change}).withColumn(
+        "balance", F.sum("change").over(in_piece.rowsBetween(*so_far))
+    )
 
-    def place(so_far: Column, block: Column) -> Column:
-        free = F.concat(so_far["free"], block["new_slots"])
-        first = F.array_min(F.filter(free, lambda slot: slot >= block["release"]))
-        # Appending to a string is far cheaper than appending to an array.
-        return once(first, lambda slot: state(F.array_remove(free, slot), F.concat_ws(" ", so_far["taken"], slot)))
+    waiting = F.lit(0)
+    if spans_pieces:
+        earlier = Window.partitionBy("group").orderBy("piece").rowsBetween(*before)
+        earlier_low = F.least(F.min(F.col("opening") + F.col("low")).over(earlier), F.lit(0))
+        carried = (
+            balanced.groupBy("piece", "group")
+            .agg(F.sum("change").alias("change"), F.min("balance").alias("low"))
+            .withColumn("opening", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+            .select("piece", "group", (F.col("opening") - earlier_low).alias("waiting"))
+        )
+        balanced, waiting = balanced.join(carried, ["piece", "group"]), F.col("waiting")
 
-    empty = state(F.array().cast("array<bigint>"), F.lit(None).cast("string"))
-    return F.split(F.aggregate(F.transform(blocks, with_new_slots), empty, place)["taken"], " ").cast("array<bigint>")
+    is_left_over = F.col("balance") < F.least(F.min("balance").over(in_piece.rowsBetween(*before)), -waiting)
+    rank = F.col("rank") + F.when(is_left_over, 1 << bit).otherwise(0)
+    return balanced.select("piece", "time", "is_slot", rank.alias("rank"))
 
 
 def _timetable(streams: DataFrame, period: int) -> DataFrame:
-    """The ``release``, ``deadline`` and ``slot`` of each ``turn`` of a ``stream`` in one period. Ties go by stream."""
-    turns = streams.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("weight") - 1)))
-    release = F.expr(f"turn * {period:d} DIV weight").alias("release")
-    deadline = F.expr(f"((turn + 1) * {period:d} + weight - 1) DIV weight").alias("deadline")
-    return (
-        turns.agg(F.sort_array(F.collect_list(F.struct(deadline, "stream", "turn", release))).alias("block"))
-        .withColumn("slot", _earliest_deadline_first(F.col("block")))
-        .select(F.inline(F.arrays_zip("block", "slot")))
-        .select("block.*", "slot")
-    )
+    """The ``release``, ``deadline`` and ``slot`` of each ``turn`` of a ``stream`` in one period."""
+    spark, blocks = streams.sparkSession, _ranked_blocks(streams, period)
+    releases = blocks.select(F.col("release").alias("time"), F.lit(False).alias("is_slot"), "rank")
+    events = releases.union(spark.range(period).select("id", F.lit(True), F.lit(0)))
+    bits = max(period - 1, 0).bit_length()
+    low_bits = min(bits, RANGE_BLOCKS.get(spark).bit_length() - 1)
+
+    # Groups too large for one task are cut into pieces by time. Smaller ones stay in their task down to the last bit.
+    if bits > low_bits:
+        events = materialize(sort_by_range(events, ["time", "is_slot"]).withColumn("piece", F.spark_partition_id()))
+    for bit in reversed(range(low_bits, bits)):
+        events = materialize(_with_bit(events, bit, spans_pieces=True))
+    events = events.withColumn("piece", F.shiftright("rank", low_bits)).repartition("piece")
+    for bit in reversed(range(low_bits)):
+        events = _with_bit(events, bit, spans_pieces=False)
+    return blocks.join(events.where("is_slot").select("rank", F.col("time").alias("slot")), "rank").drop("rank")
 
 
 def schedule_sources(documents: DataFrame, weights: Weights, block_documents: int = 1, seed: int = 0) -> DataFrame:
@@ -106,44 +131,33 @@ def schedule_sources(documents: DataFrame, weights: Weights, block_documents: in
     A source is shuffled by the hash of ``doc_id`` and ``seed``, and its last block may be short. Repeated rows
     count separately. A named source without documents is ignored, and documents of no weight get no slot.
     """
-    if min(weights.values(), default=0) < 0 or max(sum(weights.values()), len(weights)) > MAX_PERIOD:
-        raise ValueError(f"weights must not be negative, and neither their number nor their sum exceed {MAX_PERIOD}")
     spark = documents.sparkSession
-    sources = [None, *sorted(source for source in weights if source is not None)]
-    streams = [{"source": source, "stream": stream} for stream, source in enumerate(sources)]
-    shuffled = numbered(
-        documents.select(whole_row(), F.col("source").cast("string"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .join(F.broadcast(_constant_table(spark, streams, "source string, stream int")), "source", "left")
-        .select("row", F.coalesce("stream", F.lit(0)).alias("stream"), "draw"),
-        ["stream"],
-        ["draw"],
-    )
+    # A stream is a source under a name that is never null, so that it can be joined on. The shared one sorts first.
+    named = _weight_table(spark, weights).withColumn("stream", or_empty(F.concat(F.lit("+"), "source")))
+    draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
+    drawn = documents.select(whole_row(), F.col("source").cast("string"), draw)
+    streamed = lookup_join(drawn, broadcast_if_small(named.select("source", "stream")), ["source"], "left")
+    shuffled = numbered(streamed.select("row", or_empty("stream").alias("stream"), "draw"), ["stream"], ["draw"])
 
-    sizes = dict(shuffled.groupBy("stream").count().collect())
-    shares = [weights.get(source, 0) if stream in sizes else 0 for stream, source in enumerate(sources)]
-    period = sum(shares)
     # Each stream that takes part, with the first block that it lacks.
-    lacking = [
-        {"stream": stream, "weight": share, "block": math.ceil(sizes[stream] / block_documents)}
-        for stream, share in enumerate(shares)
-        if share
-    ]
-    weighted = _constant_table(spark, lacking, "stream int, weight bigint, block bigint")
-    timetable = F.broadcast(materialize(_timetable(weighted, period)))
+    lacking = shuffled.groupBy("stream").agg(F.ceil(F.count("*") / block_documents).alias("lacking"))
+    weighted = materialize(lacking.join(named.where("weight > 0").select("stream", "weight"), "stream"))
+    period = weighted.agg(F.sum("weight")).first()[0] or 0
+    timetable = settle(spark, lambda: _timetable(weighted, period))
 
     def in_timetable(blocks: DataFrame) -> DataFrame:
-        return blocks.withColumn("turn", F.try_mod("block", "weight")).join(timetable, ["stream", "turn"], "left")
+        turns = blocks.withColumn("turn", F.try_mod("block", "weight"))
+        return lookup_join(turns, timetable, ["stream", "turn"], "left")
 
     def overall(in_period: str) -> Column:
-        return F.expr("block DIV nullif(weight, 0)") * period + F.col(in_period)
+        return F.expr("block DIV weight") * period + F.col(in_period)
 
-    end = in_timetable(weighted).agg(F.min(overall("slot"))).first()[0] or 0
-    weight = F.from_json(F.lit(json.dumps(shares)), "array<int>")[F.col("stream")]
-    block = F.expr(f"(position - 1) DIV {block_documents:d}")
-    placed = in_timetable(shuffled.withColumns({"weight": weight, "block": block}))
+    end = in_timetable(weighted.withColumnRenamed("lacking", "block")).agg(F.min(overall("slot"))).first()[0] or 0
+    blocks = shuffled.withColumn("block", F.expr(f"(position - 1) DIV {block_documents:d}"))
+    placed = in_timetable(lookup_join(blocks, broadcast_if_small(weighted), ["stream"], "left"))
     return unwrap(
         placed,
-        target_share=F.col("weight") / max(period, 1),
+        target_share=F.coalesce("weight", F.lit(0)) / max(period, 1),
         block=F.col("block"),
         release=overall("release"),
         deadline=overall("deadline"),

@@ -60,15 +60,40 @@ def test_many_sources_of_random_weights_go_by_earliest_deadline(spark, seed):
     assert assert_fair(mixing.schedule_sources(sources(spark, sizes), weights)) == one_slot_at_a_time(weights, sizes)
 
 
+def test_a_period_that_many_tasks_share_still_goes_by_earliest_deadline(spark, as_if_huge):
+    generator = random.Random(3)
+    weights = {"heavy": 401} | {f"source {n}": generator.choice([1, 2, 3, 7, 19, 40]) for n in range(30)}
+    sizes = {name: weight + generator.randrange(weight + 1) for name, weight in weights.items()}
+    listed = table(spark, "source string, weight bigint", weights.items())
+    with settings(spark, {**MANY_TASKS, mixing.RANGE_BLOCKS.key: 16}):
+        assert assert_fair(mixing.schedule_sources(sources(spark, sizes), listed)) == one_slot_at_a_time(weights, sizes)
+
+
+def test_each_of_very_many_small_sources_keeps_its_own_share_and_is_used_whole(spark):
+    sizes = {f"source {n}": 3 if n < 7000 else 4 for n in range(11_000)}
+    documents, total = sources(spark, sizes), sum(sizes.values())
+    scheduled = mixing.schedule_sources(documents, mixing.tempered_weights(documents))
+    mixed = rows(scheduled.where("in_mix"), "slot", "release", "deadline", "source", "target_share")
+    assert len(mixed) == total
+    for number, (slot, release, deadline, source, share) in enumerate(mixed):
+        assert release <= slot == number < deadline and share == sizes[source] / total
+
+
 def test_the_sample_is_mixed_fairly_and_whole(spark, data_dir):
     assert len(assert_fair(queries.source_mix(spark, data_dir))) == 1000
 
 
-def test_large_sources_are_damped_and_tiny_ones_pooled(spark):
+def test_large_sources_are_damped_and_tiny_ones_kept(spark):
+    documents = sources(spark, {"large": 400, "small": 92, None: 4, "tiny": 3, "tinier": 1})
+    weights = mixing.tempered_weights(documents)
+    assert dict(rows(weights)) == {"large": 200, "small": 92, None: 4, "tiny": 3, "tinier": 1}
+    mixed = Counter(source for (source,) in rows(mixing.mix_sources(documents, weights), "source"))
+    assert mixed == {"large": 202, "small": 92, None: 4, "tiny": 3, "tinier": 1}
+
+
+def test_sources_that_are_not_named_share_the_weight_of_null(spark):
     documents = sources(spark, {"large": 400, "small": 92, None: 4, "tiny": 3, "tinier": 1})
-    assert mixing.tempered_weights(documents) == {"large": 200, "small": 92, None: 4, "tiny": 3, "tinier": 1}
-    weights = mixing.tempered_weights(documents, period=75)
-    assert weights == {"large": 50, "small": 23, None: 2}
+    weights = {"large": 50, "small": 23, None: 2}
     mixed = Counter(source for (source,) in rows(mixing.mix_sources(documents, weights), "source"))
     # After four periods, the large source has two more slots before the small one is due.
     assert mixed == {"large": 202, "small": 92, None: 4, "tiny": 3, "tinier": 1}
