@@ -7,8 +7,7 @@ follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method f
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import or_empty
+from barflow.llm.frames import or_empty, settle, unwrap, whole_row
 from barflow.llm.tasks import slices
-from barflow.operators.skew import broadcast_if_small
-from barflow.session import materialize, staging
+from barflow.operators.skew import broadcast_if_small, lookup_join
+from barflow.session import materialize
 
 UNDETERMINED = "und"
 
@@ -29,6 +28,9 @@ _WHOLE_WORD = 0
 # How much text is split into words at a time. Each distinct word in it is dealt with once.
 _TEXT_BYTES = 8 << 20
 _COUNTS = "lang string, feature string, count bigint"
+_READ = "key binary, words double, totals array<double>, rare array<string>, times array<bigint>"
+# Scores are multiples of this, so that their sums are exact in whatever order they are added.
+_GRID = 2.0**-24
 
 
 def _valid_text() -> Column:
@@ -64,6 +66,11 @@ def _sums(groups: np.ndarray, scores: np.ndarray, rows: np.ndarray | slice, coun
     return np.array([np.bincount(groups, of_language[rows], count) for of_language in scores])
 
 
+def _lists(groups: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
+    """The ``values`` in each of ``count`` groups, whose numbers ascend."""
+    return pa.ListArray.from_arrays(np.searchsorted(groups, np.arange(count + 1)).astype(np.int32), values)
+
+
 def _tally(langs: pa.Array, features: pa.Array, counts: pa.Array) -> list[pa.RecordBatch]:
     table = pa.table({"lang": langs, "feature": features, "count": counts})
     summed = table.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
@@ -81,19 +88,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``log_frequency`` of each ``feature`` of an ``order`` in a ``lang``, and what a feature scores elsewhere."""
+    """The table ``features`` has every ``feature`` of every ``order`` that training saw, with its ``gains``.
+
+    They map the number of each of the ``languages`` that has the feature to how far its log frequency there exceeds
+    that of an absent feature. ``entries`` is a copy of the most frequent words, which spares them a join.
+    """
 
+    languages: list[str]
+    features: DataFrame
     entries: pa.Table
-    absent_score: float
 
 
-def train_language_model(
-    documents: DataFrame, longest_ngram: int = 5, least_frequency: float = 1e-6, max_entries: int = 300_000
-) -> LanguageModel:
+def _on_grid(score: Column) -> Column:
+    return F.rint(score / _GRID) * _GRID
+
+
+def train_language_model(documents: DataFrame, longest_ngram: int = 5, max_entries: int = 300_000) -> LanguageModel:
     """Count the words and n-grams of every ``text`` by its ``lang``. Rows with a null in either teach nothing.
 
-    All texts are counted. The model, which is broadcast, knows the features that make up ``least_frequency`` of
-    their language and order, at most the ``max_entries`` most frequent. Rarer words are scored by their n-grams.
+    All that is counted is kept, in a table that lasts as long as the caller's staging folder if there is one. The
+    ``max_entries`` most frequent words are also broadcast, which changes the cost and never a result.
     """
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,84 +119,143 @@ def train_language_model(
     def summed(partial_counts: DataFrame) -> DataFrame:
         return materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
 
-    with staging(documents.sparkSession):
+    languages = []
+
+    def all_features() -> DataFrame:
         labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text())
         words = summed(labelled.mapInArrow(_count_words, _COUNTS))
         ngrams = summed(words.mapInArrow(count_ngrams, _COUNTS))
-        features = words.withColumn("order", F.lit(_WHOLE_WORD)).union(ngrams.withColumn("order", F.length("feature")))
-        totals = features.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-        entries = (
-            features.join(broadcast_if_small(totals), ["lang", "order"])
-            .where(F.col("count") >= least_frequency * F.col("total"))
-            .select("lang", "order", "feature", F.log(F.col("count") / F.col("total")).alias("log_frequency"))
-            .orderBy(F.desc("log_frequency"), "lang", "order", "feature")
-            .limit(max_entries)
-            .toArrow()
-        )
-    # What a language lacks counts as a tenth as frequent as the rarest entry.
-    return LanguageModel(entries, entries["log_frequency"].to_numpy().min(initial=0) - math.log(10))
-
-
-class _Identifier:
-    """A model unpacked for one task."""
-
-    def __init__(self, entries: pa.Table, absent_score: float) -> None:
-        languages = entries["lang"].combine_chunks().dictionary_encode()
-        self.languages = languages.dictionary
-        # By order, the known features and each language's score for them.
-        self.known: dict[int, tuple[pa.Array, np.ndarray]] = {}
-        orders = entries["order"].to_numpy()
-        for order in {_WHOLE_WORD, *np.unique(orders).tolist()}:
-            own = orders == order
-            features = entries["feature"].combine_chunks().filter(own).dictionary_encode()
-            scores = np.full((len(self.languages), len(features.dictionary)), absent_score, np.float32)
-            scores[languages.indices.filter(own), features.indices] = entries["log_frequency"].filter(own)
-            self.known[order] = features.dictionary, scores
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        """Each language's score for each word, from the first order in which anything of the word is known."""
-        totals, unscored = np.zeros((len(self.languages), len(words))), np.arange(len(words))
-        for order in sorted(self.known, key=lambda order: (order != _WHOLE_WORD, -order)):
-            features, scores = self.known[order]
-            word_of, parts = (unscored, words) if order == _WHOLE_WORD else _ngrams(words.take(unscored), order)
-            rows = pc.index_in(parts, features)
-            word_of = word_of[np.asarray(rows.is_valid())]
-            hits = np.bincount(word_of, minlength=len(unscored))
-            totals[:, unscored] = _sums(word_of, scores, rows.drop_null().to_numpy(), len(unscored)) / hits.clip(1)
-            unscored = unscored[hits == 0]
-        return totals
-
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and how clearly it wins, or null if there is nothing to go by."""
+        counts = words.withColumn("order", F.lit(_WHOLE_WORD)).union(ngrams.withColumn("order", F.length("feature")))
+        sizes = F.sum("count").alias("total"), F.min("count").alias("least"), F.max("count").alias("most")
+        totals = broadcast_if_small(counts.groupBy("lang", "order").agg(*sizes))
+        extremes = F.expr("min(least / total) AS rarest"), F.expr("max(most / total) AS commonest")
+        by_language = totals.groupBy("lang").agg(*extremes).orderBy(F.desc("commonest"), "lang").collect()
+        languages.extend(row["lang"] for row in by_language)
+
+        # What a language lacks counts as a tenth as frequent as the rarest feature.
+        absent = min((row["rarest"] for row in by_language), default=1) / 10
+        gain = _on_grid(F.log(F.col("count") / F.col("total") / absent))
+        number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+        gains = F.map_from_entries(F.collect_list(F.struct(number, gain))).alias("gains")
+        return counts.join(totals, ["lang", "order"]).groupBy("order", "feature").agg(gains)
+
+    features = settle(documents.sparkSession, all_features)
+    by_frequency = _of_orders(features, [_WHOLE_WORD]).orderBy(F.array_max(F.map_values("gains")).desc(), "feature")
+    head = by_frequency.limit(max_entries).select("feature", F.map_entries("gains").alias("gains"))
+    return LanguageModel(languages, features, head.toArrow())
+
+
+def _of_orders(features: DataFrame, orders: Sequence[int]) -> DataFrame:
+    return features.where(F.col("order").isin(*orders))
+
+
+def _gain_columns(model: LanguageModel) -> list[Column]:
+    """Each language's part of ``gains``."""
+    return [F.coalesce(F.try_element_at("gains", F.lit(number)), F.lit(0.0)) for number in range(len(model.languages))]
+
+
+class _Reader:
+    """The frequent words of a model, unpacked for one task."""
+
+    def __init__(self, entries: pa.Table, languages: int) -> None:
+        self.frequent, listed = entries["feature"].combine_chunks(), entries["gains"].combine_chunks()
+        numbers, gains = listed.flatten().flatten()
+        # The last column stands for all other words.
+        self.gains = np.zeros((languages, len(entries) + 1))
+        self.gains[numbers.to_numpy(), listed.value_parent_indices().to_numpy()] = gains.to_numpy()
+
+    def read(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's number of ``words``, the ``totals`` of the frequent ones, and the ``rare`` ones, counted."""
         text_of, chunks = _chunks(texts)
         chunk_of, words = _words(chunks.dictionary)
-        if not len(self.languages):
-            return pa.nulls(len(texts), pa.struct({"lang": pa.string(), "score": pa.float64()}))
-        counted = np.vstack([np.ones(len(words)), self._word_scores(words)])
-        of_chunks = _sums(chunk_of, counted, slice(None), len(chunks.dictionary))
-        counts, *totals = _sums(text_of, of_chunks, chunks.indices.to_numpy(), len(texts))
+        chunk_numbers, chunk_count, others = chunks.indices.to_numpy(), len(chunks.dictionary), len(self.frequent)
+        rows = pc.index_in(words, self.frequent).fill_null(others).to_numpy()
+        of_chunks = _sums(chunk_of, np.vstack([np.ones(len(words)), self.gains[:, rows]]), slice(None), chunk_count)
+        sums = _sums(text_of, of_chunks, chunk_numbers, len(texts)).astype(float)
+
+        rare = words.filter(rows == others).dictionary_encode()
+        found = _lists(chunk_of[rows == others], rare.indices, chunk_count).take(chunk_numbers)
+        pairs = text_of[found.value_parent_indices().to_numpy()].astype(np.int64) << 32 | found.flatten().to_numpy()
+        pairs, times = np.unique(pairs, return_counts=True)
+        return {
+            "words": pa.array(sums[0]),
+            "totals": _lists(np.arange(len(texts)).repeat(len(self.gains)), sums[1:].T.ravel(), len(texts)),
+            "rare": _lists(pairs >> 32, rare.dictionary.take(pairs & 0xFFFFFFFF), len(texts)),
+            "times": _lists(pairs >> 32, times, len(texts)),
+        }
+
+
+def _backed_off(unseen: DataFrame, model: LanguageModel) -> DataFrame:
+    """The mean ``gains`` of the longest known n-grams of each word in ``feature``, if it has any."""
+    unseen = materialize(unseen.withColumn("word", F.monotonically_increasing_id()))
+    means = [part for n, gain in enumerate(_gain_columns(model)) for part in (F.lit(n), _on_grid(F.avg(gain)))]
+
+    def by_ngrams(words: DataFrame, orders: Sequence[int]) -> DataFrame:
+        def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                for order in orders:
+                    word_of, found = _ngrams(batch["feature"], order)
+                    yield from pa.table({"word": batch["word"].take(word_of), "feature": found}).to_batches()
+
+        ngrams = words.mapInArrow(list_ngrams, "word bigint, feature string")
+        return (
+            lookup_join(ngrams, _of_orders(model.features, orders), ["feature"])
+            .groupBy("word", "order")
+            .agg(F.create_map(*means).alias("gains"))
+            .groupBy("word")
+            .agg(F.max_by("gains", "order").alias("gains"))
+        )
+
+    # Most words have one of the longest n-grams, so the shorter ones are listed only for the rest.
+    longest = model.features.agg(F.max("order")).first()[0] or 1
+    scored = materialize(by_ngrams(unseen, [longest]))
+    if longest > 1:
+        scored = scored.union(by_ngrams(unseen.join(scored, "word", "anti"), range(1, longest)))
+    return unseen.join(scored, "word").select("feature", "gains")
+
+
+def _text_key() -> Column:
+    return F.unhex(F.md5(or_empty("text"))).alias("key")
+
+
+def _guesses(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """By the ``key`` of each distinct text that has a word, its likeliest ``lang`` and how clearly that wins."""
+    spark, languages = documents.sparkSession, len(model.languages)
+    entries = spark.sparkContext.broadcast(model.entries)
+
+    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(entries.value, languages)
+        for batch in slices(batches, _TEXT_BYTES):
+            yield pa.record_batch({"key": batch["key"], **reader.read(batch["text"])})
+
+    texts = documents.select(_text_key(), _valid_text()).mapInArrow(read_words, _READ)
+    texts = materialize(texts.where("words > 0").withColumn("number", F.monotonically_increasing_id()))
+    rare = texts.select("number", F.inline(F.arrays_zip("rare", "times"))).withColumnRenamed("rare", "feature")
+
+    def rare_gains() -> DataFrame:
+        seen = _of_orders(model.features, [_WHOLE_WORD]).drop("order")
+        words = materialize(rare.select("feature").distinct().join(seen, "feature", "left"))
+        return words.where(F.isnotnull("gains")).union(_backed_off(words.where(F.isnull("gains")).drop("gains"), model))
+
+    sums = F.array(*(F.sum(gain * F.col("times")) for gain in _gain_columns(model))).alias("sums")
+    of_rare = lookup_join(rare, settle(spark, rare_gains), ["feature"]).groupBy("number").agg(sums)
+    totals = F.coalesce(F.zip_with("totals", "sums", lambda frequent, others: frequent + others), "totals")
+    scored = texts.join(of_rare, "number", "left").withColumn("totals", totals).withColumn("top", F.array_max("totals"))
 
-        # Words are not independent witnesses, so the evidence grows only with the root of their number.
-        evidence = totals / np.sqrt(counts.clip(1))
-        best = self.languages.take(evidence.argmax(axis=0)), 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays(best, ["lang", "score"], mask=pa.array(counts == 0))
+    # Words are not independent witnesses, so the evidence grows only with the root of their number.
+    odds = F.aggregate("totals", F.lit(0.0), lambda odds, total: odds + F.exp((total - F.col("top")) / F.sqrt("words")))
+    best = F.element_at(F.lit(model.languages), F.array_position("totals", F.col("top")).cast("int"))
+    return scored.select("key", best.alias("lang"), (1 / odds).alias("score")).dropDuplicates(["key"])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and a ``score`` from 0 to 1 for how sure it is.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model that has learned
-    nothing. Ties, as for a script that no language uses, go to the language with the model's most frequent entry.
+    nothing. Ties, as for a script that no language uses, go to the language with the model's most frequent feature.
     """
-    entries, absent_score = documents.sparkSession.sparkContext.broadcast(model.entries), model.absent_score
-
-    @F.arrow_udf("lang string, score double")
-    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        identifier = _Identifier(entries.value, absent_score)
-        for batch in slices((pa.record_batch({"text": texts}) for texts in batches), _TEXT_BYTES):
-            yield identifier.identify(batch["text"])
-
-    guess = identify(_valid_text())
-    return documents.withColumns(
-        {"lang_pred": F.coalesce(guess["lang"], F.lit(UNDETERMINED)), "score": F.coalesce(guess["score"], F.lit(0.0))}
-    )
+    if not model.languages:
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    guesses = broadcast_if_small(settle(documents.sparkSession, lambda: _guesses(documents, model)))
+    guessed = lookup_join(documents.select(_text_key(), whole_row()), guesses, ["key"], "left")
+    return unwrap(guessed, lang_pred=F.coalesce("lang", F.lit(UNDETERMINED)), score=F.coalesce("score", F.lit(0.0)))

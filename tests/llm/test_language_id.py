@@ -48,6 +48,21 @@ def test_a_small_model_still_answers_for_every_text_with_a_letter(spark, lessons
     assert [lang for _, lang, _ in guesses] == ["one", "two", "one"] and guesses[2][2] == 0.5
 
 
+def test_a_word_seen_once_in_millions_keeps_its_own_frequency(spark):
+    # Made-up languages: "ab" is a word of the first, but its n-grams are far more frequent in the second.
+    records = [(1, "x " * 1_999_999 + "ab", "one"), (2, "abab", "two")]
+    identified = identify_languages(corpus(spark, ["ab"]), train_language_model(table(spark, DOCUMENTS, records)))
+    # The rarest feature is one of the first language's 4,000,001 bigrams.
+    assert rows(identified, "lang_pred", "score") == [("one", pytest.approx(1 / (1 + 2_000_000 / 40_000_010)))]
+
+
+def test_the_number_of_broadcast_words_changes_no_result(spark, lessons, as_if_huge):
+    mixed = [" ".join(words(1, n, "abcd") + words(2, n, "wxyzé") + words(n, 3, "abyz")) for n in range(9)]
+    documents = corpus(spark, ["ab", "ab", "ab-ab, ba", *mixed])
+    few, every = (identify_languages(documents, train_language_model(lessons, max_entries=n)) for n in (3, 10_000))
+    assert rows(few) == rows(every)
+
+
 def test_a_model_that_has_learned_nothing_determines_nothing(spark):
     model = train_language_model(corpus(spark, []))
     assert rows(identify_languages(corpus(spark, ["word"]), model), "lang_pred", "score") == [("und", 0)]
