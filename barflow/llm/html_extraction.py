@@ -6,10 +6,14 @@ template. The blocks that it covers are removed, and the unique runs between the
 
 A large host is dealt into shards of bounded size, each with a suffix array of its own, and their counts are summed.
 Runs that the sums leave too close to a quorum are counted again page by page, so shards never change a template.
+
+The notice of one section among many reaches no share of its host. So the runs around articles are also counted in
+full, and those that a fixed number of pages have there join the template whatever the size of the host.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, groupby
@@ -33,9 +37,9 @@ SHARD_BYTES = Setting("spark.barflow.llm.shardBytes", 16 << 20)
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # How many pages a task remembers, so as not to send copies of them.
 _REMEMBERED_PAGES = 500_000
-_STREAMS = "host string, shard int, stream binary"
-# A shard's counts, and how many of its pages may have a run that it does not list.
-_COUNTS = "host string, pages int, slack int, run array<bigint>, n array<int>"
+_STREAMS = "host string, shard int, stream binary, around binary"
+# A shard's counts, and how many of its pages may have a run that it does not list. Then those around articles.
+_COUNTS = "host string, pages int, slack int, run array<bigint>, n array<int>, around array<bigint>, times array<int>"
 
 
 def _frequent_suffixes(tokens: np.ndarray, depth: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,13 +81,18 @@ def _stream(blocks: Sequence[Block]) -> bytes:
     return " ".join(f"\0{block.path:x} {block.text}" for block in blocks).encode()
 
 
+def _sizes(blocks: Sequence[Block]) -> np.ndarray:
+    """How many tokens each block has."""
+    return np.array([block.text.count(" ") + 2 for block in blocks])
+
+
 def _blocks(html: bytes) -> list[Block]:
     return content_blocks(html.decode(errors="replace"))
 
 
 def _packed_runs(condition: Column) -> Column:
     """An aggregate: the ascending hashes of the runs that meet a condition, at eight bytes each."""
-    runs = F.sort_array(F.collect_list(F.when(condition, F.col("run"))))
+    runs = F.sort_array(F.collect_set(F.when(condition, F.col("run"))))
     return F.unhex(F.concat_ws("", F.transform(runs, lambda run: F.lpad(F.hex(run), 16, "0"))))
 
 
@@ -112,26 +121,63 @@ class TemplateRule:
     """A block is template if runs of ``run_tokens`` that a quorum of pages shares cover ``coverage`` of it.
 
     Articles quote and copy each other, so the quorum is higher ``in_article`` than ``around_article``. A block is in
-    the article if the markup says so, or if it has the same path as most of its page's own text.
+    the article if the markup says so, or if it has the same path as most of its page's own text. A run that
+    ``section_pages`` distinct pages have around their articles meets the lower quorum on a host of any size.
     """
 
     run_tokens: int = 6
     coverage: float = 0.7
     around_article: Quorum = Quorum(pages=2, share=0.2)
     in_article: Quorum = Quorum(pages=5, share=0.8)
+    section_pages: int = 50
+
+    def __post_init__(self) -> None:
+        if self.section_pages < 2:
+            raise ValueError("a section takes at least two pages")
+
+    def runs_around(self, blocks: Sequence[Block]) -> np.ndarray:
+        """The hashes of the runs that touch neither a page's marked article nor the path with most of its text."""
+        is_marked = [block.region == IN_ARTICLE or block.is_title for block in blocks]
+        if all(is_marked) or (sizes := _sizes(blocks)).sum() < self.run_tokens:
+            return np.empty(0, np.int64)
+        _, path_of = np.unique([block.path for block in blocks], return_inverse=True)
+        in_article = (path_of == np.bincount(path_of, sizes).argmax()) | is_marked
+        touching = np.convolve(in_article.repeat(sizes), np.ones(self.run_tokens, int), "valid")
+        return window_hashes(word_hashes(_stream(blocks).split(b" ")), self.run_tokens).view(np.int64)[touching == 0]
+
+    def token_streams(self, pages: Iterator[tuple]) -> Iterator[tuple]:
+        """Each page's host, its shard if the host is divided, its tokens, and the runs around its article.
+
+        Copies go to the same shard, and as a rule only one from each task.
+        """
+        sent = set()
+        for host, html, shards in pages:
+            blocks = _blocks(html)
+            stream, around = _stream(blocks), self.runs_around(blocks).astype(">i8").tobytes()
+            digest = xxhash.xxh3_64_intdigest(host.encode() + stream)
+            if stream and (page := xxhash.xxh3_64_intdigest(around, digest)) not in sent:
+                sent = set() if len(sent) >= _REMEMBERED_PAGES else sent
+                sent.add(page)
+                yield host, digest % shards if shards else None, stream, around
 
     def count_runs(self, streams: Iterator[tuple]) -> Iterator[tuple]:
-        """For each shard, the counts of the runs that its distinct pages share.
+        """For each shard, the counts of the runs that its distinct pages share, and of all around their articles.
 
         A run with a quorum's share of a host has that share of some shard too. So that it is always listed, a part
         of a host in which one page makes up such a share also lists the runs of single pages.
         """
         share = min(self.around_article.share, self.in_article.share)
         for (host, shard), members in groupby(streams, itemgetter(0, 1)):
-            pages = [word_hashes(stream.split(b" ")) for stream in {stream for *_, stream in members}]
+            distinct = defaultdict(set)
+            for *_, stream, packed in members:
+                distinct[stream].add(packed)
+            pages = [word_hashes(stream.split(b" ")) for stream in distinct]
             least = 1 if shard is not None and 1 / len(pages) >= share else 2
             runs = shared_runs(pages, self.run_tokens, least)
-            yield host, len(pages), least - 1, list(runs), list(runs.values())
+            of_pages = [sorted_distinct(_unpacked_runs(b"".join(packed))) for packed in distinct.values()]
+            around, times = np.unique(np.concatenate(of_pages), return_counts=True)
+            listed = times >= (self.section_pages if shard is None else 1)
+            yield host, len(pages), least - 1, list(runs), list(runs.values()), around[listed], times[listed].tolist()
 
     def find_runs(self, pages: Iterator[tuple]) -> Iterator[tuple]:
         """Each page's host and a digest of its tokens, with those of the runs given for it that it has."""
@@ -142,7 +188,7 @@ class TemplateRule:
 
     def unique_blocks(self, blocks: Sequence[Block], common: np.ndarray, ubiquitous: np.ndarray) -> list[Block]:
         """The blocks that stay, given the sorted hashes of the runs that meet the lower and the higher quorum."""
-        sizes = np.array([block.text.count(" ") + 2 for block in blocks])
+        sizes = _sizes(blocks)
         if sizes.sum() < self.run_tokens:
             return list(blocks)
         runs = window_hashes(word_hashes(_stream(blocks).split(b" ")), self.run_tokens).view(np.int64)
@@ -168,34 +214,29 @@ class TemplateRule:
             yield page_id, url, "\n".join(block.text for block in blocks)
 
 
-def _token_streams(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """Each page's host, its shard if the host is divided, and its tokens.
-
-    Copies go to the same shard, and as a rule only one from each task.
-    """
-    sent = set()
-    for host, html, shards in pages:
-        stream = _stream(_blocks(html))
-        digest = xxhash.xxh3_64_intdigest(host.encode() + stream)
-        if stream and digest not in sent:
-            sent = set() if len(sent) >= _REMEMBERED_PAGES else sent
-            sent.add(digest)
-            yield host, digest % shards if shards else None, stream
-
-
 def _host() -> Column:
     return F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host")
 
 
-def _summed_shards(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each ``run`` that may meet a quorum: of its host's ``pages``, between ``sharing`` and ``at_most`` have it."""
+def _shard_counts(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
+    """One row of counts for each shard of each host."""
     spark = hosted.sparkSession
     size = F.greatest(F.count("*") / SHARD_PAGES.get(spark), F.sum(F.length("html")) / SHARD_BYTES.get(spark))
     large = broadcast_if_small(hosted.groupBy("host").agg(F.ceil(size).alias("shards")).where("shards > 1"))
-    streams = map_rows(lookup_join(hosted, large, ["host"], "left"), _token_streams, _STREAMS)
+    streams = map_rows(lookup_join(hosted, large, ["host"], "left"), rule.token_streams, _STREAMS)
     by_shard = streams.repartition("host", "shard").sortWithinPartitions("host", "shard")
-    counts = materialize(map_rows(by_shard, rule.count_runs, _COUNTS))
+    return materialize(map_rows(by_shard, rule.count_runs, _COUNTS))
 
+
+def _section_runs(counts: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Each ``run`` that enough pages of a ``host`` have around their articles to need no share of it."""
+    listed = counts.select("host", F.inline(F.arrays_zip("around", "times")))
+    summed = listed.groupBy("host", F.col("around").alias("run")).agg(F.sum("times").alias("sharing"))
+    return summed.where(F.col("sharing") >= rule.section_pages)
+
+
+def _summed_shards(counts: DataFrame) -> DataFrame:
+    """Each ``run`` that may meet a quorum: of its host's ``pages``, between ``sharing`` and ``at_most`` have it."""
     totals = counts.groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("slack").alias("all_slack"))
     listed = (
         counts.select("host", "slack", F.inline(F.arrays_zip("run", "n")))
@@ -224,19 +265,22 @@ def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Da
     """For each ``host`` with a template, the packed hashes of its ``common`` and its ``ubiquitous`` runs.
 
     Quorums are judged on all of a host's distinct pages, however they are divided. A template is no longer than
-    its host's mean page divided by the quorum's share.
+    its host's mean page divided by the quorum's share, plus the notices and footers of its sections.
     """
     around, inside = rule.around_article, rule.in_article
     hosted = pages.select(_host(), utf8("html").alias("html")).where("host != ''")
     is_open = (around.is_met() != around.is_met("at_most")) | (inside.is_met() != inside.is_met("at_most"))
 
     def learn() -> DataFrame:
-        runs = materialize(_summed_shards(hosted, rule).where(around.is_met("at_most") | inside.is_met("at_most")))
+        counts = _shard_counts(hosted, rule)
+        runs = materialize(_summed_shards(counts).where(around.is_met("at_most") | inside.is_met("at_most")))
         if not runs.where(is_open).isEmpty():
             runs = runs.where(~is_open).unionByName(_recounted(hosted, runs.where(is_open), rule))
         return (
-            runs.groupBy("host")
-            .agg(_packed_runs(around.is_met()).alias("common"), _packed_runs(inside.is_met()).alias("ubiquitous"))
+            runs.select("host", "run", around.is_met().alias("around"), inside.is_met().alias("inside"))
+            .union(_section_runs(counts, rule).select("host", "run", F.lit(True), F.lit(False)))
+            .groupBy("host")
+            .agg(_packed_runs(F.col("around")).alias("common"), _packed_runs(F.col("inside")).alias("ubiquitous"))
             .where(F.length("common") + F.length("ubiquitous") > 0)
         )
 

@@ -100,6 +100,17 @@ def test_a_flood_of_copies_does_not_hide_the_template_of_a_few_pages(spark):
     assert set(values(extracted, "text")) == set(articles)
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 8], ids=["whole host", "in shards"])
+def test_the_notice_of_each_of_many_sections_goes_but_a_much_copied_article_stays(spark, shard_pages):
+    # Eight sections of 50 pages each, none of which is a fifth of the host. Sixty pages have the same article.
+    texts = [(prose(max(n, 59), 60), f"Page {n}") for n in range(400)]
+    markup = "<div class=x>{}</div><div class=y>{}</div><div class=z>{}</div>"
+    pages = [(n, f"https://a.example/{n}", markup.format(prose(3000 + n % 8, 15), *texts[n])) for n in range(400)]
+    with settings(spark, {html_extraction.SHARD_PAGES.key: shard_pages}):
+        extracted = html_extraction.extract_main_text(table(spark, PAGES, pages))
+    assert values(extracted, "text", "page_id") == ["\n".join(text) for text in texts]
+
+
 def test_a_quorum_of_one_page_is_refused():
     with pytest.raises(ValueError, match="two pages"):
         html_extraction.Quorum(pages=1, share=0.5)
