@@ -43,11 +43,14 @@ _RANKED_BYTES = 8
 _WINDOWS_AT_ONCE = 1 << 16
 # The range of UTF-8 bytes that continue a character.
 _CONTINUATION = b"\x80", b"\xbf"
+# For each byte, whether it is anything but white space.
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 # A suffix with the bytes before it that its windows reach, and where in the text these begin, maybe several times.
 _SUFFIXES = "key binary, origins array<bigint>, before binary, suffix binary"
 # Either the starts of repeated windows, or a piece of text that is to be compared across a boundary.
 _FINDINGS = "key binary, origins array<bigint>, piece binary, run binary"
+_PASSAGES = "key binary, origins array<bigint>, passage binary"
 
 
 def _has_equal_neighbour(same_as_previous: np.ndarray) -> np.ndarray:
@@ -173,6 +176,33 @@ def _suspects(texts: DataFrame, first: _Round) -> DataFrame:
     return suspects.select("key", F.array(F.lit(0)).alias("origins"), "piece", "hashes")
 
 
+def _short_passages(documents: DataFrame, length: int, words: int) -> DataFrame:
+    """The ``origins`` and ``size`` of the repeated passages of so many ``words`` that are too short for a window."""
+
+    def list_passages(texts: Iterator[tuple]) -> Iterator[tuple]:
+        for key, text in texts:
+            in_word = np.frombuffer((b" " + text + b" ").translate(_IN_WORD), bool)
+            edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+            ends = edges[2 * words - 1 :: 2]
+            starts = edges[: 2 * len(ends) : 2]
+            is_short, places = ends - starts < length, defaultdict(list)
+            for start, end in zip(starts[is_short].tolist(), ends[is_short].tolist()):
+                places[text[start:end]].append(start)
+            yield from ((key, origins, passage) for passage, origins in places.items())
+
+    passages = materialize(map_rows(documents.select(row_key(), utf8().alias("text")), list_passages, _PASSAGES))
+    repeated = passages.groupBy("passage").agg(F.sum(F.size("origins")).alias("count")).where("count > 1")
+    return lookup_join(passages, repeated, ["passage"]).select("key", "origins", F.length("passage").alias("size"))
+
+
+def _tiled(passages: DataFrame, tile: int) -> DataFrame:
+    """The ``origins`` of windows of ``tile`` bytes that cover just as much as some passages of a larger ``size``."""
+    last = F.col("size") - tile
+    offsets = F.array_append(F.sequence(F.lit(0), last, F.lit(tile)), last)
+    origins = F.transform("origins", lambda origin: F.transform(offsets, lambda offset: origin + offset))
+    return passages.select("key", F.flatten(origins).alias("origins"))
+
+
 def _merged(spans: Column) -> Column:
     """Sorted spans of equal length, with those that overlap or touch made one."""
     opening = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
@@ -180,7 +210,7 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
 
 
-def _spans_by_key(documents: DataFrame, length: int) -> DataFrame:
+def _spans_by_key(documents: DataFrame, length: int, words: int | None) -> DataFrame:
     bucket_suffixes = BUCKET_SUFFIXES.get(documents.sparkSession)
     texts = documents.where(F.octet_length("text") >= length).select(row_key(), utf8().alias("piece"))
     current = _Round(length, reach=length // 2)
@@ -198,17 +228,20 @@ def _spans_by_key(documents: DataFrame, length: int) -> DataFrame:
         current = replace(current, keeps_runs_whole=True) if all_fit else replace(current, reach=current.reach // 8)
         pieces = at_boundaries.select("key", "origins", "piece", F.lit(None).cast("array<bigint>").alias("hashes"))
 
+    repeated, tile = reduce(DataFrame.union, findings).where("piece IS NULL"), length
+    if words and 2 * words - 1 < length:
+        long, tile = repeated.select("key", "origins", F.lit(length).alias("size")), 2 * words - 1
+        repeated = _tiled(long.union(_short_passages(documents, length, words)), tile)
     starts = F.sort_array(F.flatten(F.collect_set("origins")))
-    windows = F.transform(starts, lambda start: F.struct(start.alias("start"), (start + length).alias("end")))
-    repeated = reduce(DataFrame.union, findings).where("piece IS NULL")
+    windows = F.transform(starts, lambda start: F.struct(start.alias("start"), (start + tile).alias("end")))
     return repeated.groupBy("key").agg(once(windows, _merged).alias("spans"))
 
 
-def _with_spans(documents: DataFrame, length: int) -> DataFrame:
+def _with_spans(documents: DataFrame, length: int, words: int | None = None) -> DataFrame:
     """Each document as ``row``, with its ``spans``."""
     if length < 2 * _RANKED_BYTES:
         raise ValueError(f"length must be at least {2 * _RANKED_BYTES} bytes")
-    found = settle(documents.sparkSession, lambda: _spans_by_key(documents, length))
+    found = settle(documents.sparkSession, lambda: _spans_by_key(documents, length, words))
     return attach(documents, found).select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -241,13 +274,14 @@ def outside_spans(text: Column | str, spans: Column | str, whole_characters: boo
     return once(utf8(text), lambda data: once(spans, lambda cuts: remainder(data, cuts))).cast("binary")
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """The documents with the spans of :func:`find_repeats` cut out of their ``text``.
 
+    If ``words`` is given, a passage of that many whole words that occurs twice goes too, however few bytes it has.
     A document of which the cuts leave only white space is dropped. One without spans stays as it is, even if its
     text is null or blank.
     """
     untouched = F.size("spans") == 0
     remaining = outside_spans("row.text", "spans", whole_characters=True).cast("string")
-    left = _with_spans(documents, length).where(untouched | remaining.rlike(r"\S"))
+    left = _with_spans(documents, length, words).where(untouched | remaining.rlike(r"\S"))
     return unwrap(left, text=F.when(untouched, F.col("row.text")).otherwise(remaining))

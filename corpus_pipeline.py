@@ -16,8 +16,9 @@ from barflow.llm import mixing, near_duplicates, quality_classifier, queries, re
 from barflow.llm.frames import settle
 from barflow.session import session_builder, staging
 
-# The shortest passage that counts as repeated: about fifty short words.
+# A passage counts as repeated from this many bytes on, or from this many words, however short they are.
 PASSAGE_BYTES = 256
+PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice and count ``n_chars`` anew. A text that is all cut away goes."""
-    cut = repeats.remove_repeats(docs, PASSAGE_BYTES)
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 

@@ -9,7 +9,7 @@ from barflow.llm.queries import read_table
 from barflow.session import write_and_reread
 from tests.helpers import rows, table, values
 from tests.llm import brute_force
-from tests.llm.helpers import DOCUMENTS, ODD_TEXTS, prose, sample, with_clashing_columns
+from tests.llm.helpers import DOCUMENTS, ODD_TEXTS, corpus, prose, sample, with_clashing_columns, words
 
 
 def stage_by_stage(spark, documents, data_dir, folder):
@@ -41,6 +41,20 @@ def test_every_decision_takes_effect(spark, data_dir, tmp_path):
     assert values(pieces.where("start = 0"), "doc_id") == list(mixed)
 
 
+def test_a_repeated_passage_of_51_words_is_cut_however_short_they_are(spark, data_dir):
+    def passage(seed: int, count: int, letters: int) -> str:
+        return " ".join(word[:letters] for word in words(seed, count))
+
+    cut = [passage(1, 51, 1), passage(2, 51, 3), passage(3, 70, 2), f"{prose(4, 60)} {passage(5, 60, 1)} {prose(6, 9)}"]
+    passages = [*cut, passage(7, 50, 3)] * 2 + [passage(8, 51, 1)]
+    # Each passage stands between two made-up words that no other text has. Only windows of bytes cut the spaces.
+    texts = [f"{mark} {text} {mark}" for mark, text in zip("ABCDEFGHIJK", passages)]
+    twice = f"X {passage(9, 51, 2)} Y {passage(9, 51, 2)}"
+    result = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, [*texts, twice]), data_dir)
+    again = ["F  F", "G  G", "H  H", "II"]
+    assert values(result, "text", "doc_id") == ["A  A", "B  B", "C  C", "DD", texts[4], *again, *texts[9:], "X  Y "]
+
+
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
     clean = [prose(seed, 200) for seed in range(3)]
     records = [*enumerate(ODD_TEXTS), (10, clean[0]), (10, clean[0]), (None, clean[1]), (11, clean[2], "en", "a")]
