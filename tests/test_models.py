@@ -163,6 +163,28 @@ def test_suggestions_run_out_with_the_candidates_in_blocks_of_any_size(spark):
     assert suggestions.watchlist_suggestions(table(spark, WATCHLISTS, lists[3:])).isEmpty()
 
 
+@pytest.mark.parametrize(("decay", "most_scores"), [(1.0, 10), (0.0, 35)], ids=["few long symbols", "all alike"])
+def test_users_meet_few_symbols_and_still_get_the_best_of_all(spark, decay, most_scores):
+    generator = np.random.default_rng(4)
+    tastes = np.column_stack([generator.normal(size=(60, 6)), np.ones(60)])
+    traits = generator.normal(size=(800, 7)) / np.arange(1, 801)[:, None] ** decay
+    traits[:, -1] = generator.random(800) / 1000
+    lists = [generator.choice(800, 3, replace=False) for _ in tastes]
+    # One user goes by popularity alone, and one already watches all the long symbols.
+    tastes[0, :-1], lists[1] = 0, np.arange(300)
+    listed = [(str(user), list(map(str, own)), tastes[user]) for user, own in enumerate(lists)]
+    users = table(spark, "uid string, symbols array<string>, features array<double>", listed)
+    symbols = table(spark, "symbol string, features array<double>", zip(map(str, range(800)), traits))
+    with settings(spark, {suggestions.SCORED_ROWS.key: 8}):
+        scored = to_pandas(suggestions._top_scores(users, symbols, 5)).sort_values("score", ascending=False)
+
+    assert len(scored) <= most_scores * len(tastes)
+    for user, scores in enumerate(tastes @ traits.T):
+        scores[lists[user]] = -np.inf
+        best, found = np.argsort(-scores)[:5], scored[scored.uid == str(user)].head(5)
+        assert list(found.symbol) == list(map(str, best)) and list(found.score) == pytest.approx(scores[best])
+
+
 def test_shifted_decimals_stand_out_and_their_neighbours_do_not(spark):
     # Made-up faults in an otherwise ordinary series; the fixed rules see none of the first four.
     closes, shifts = walk(3, 200), {0: 1, 50: -2, 51: -2, 199: -1}
