@@ -48,6 +48,7 @@ class Run:
 
     The quality checks always see all ``prices``. If ``symbols`` is given, the indicator stages recompute only
     those, from the store. ``is_stopping`` tells whether the run's owner, such as a stream, is being shut down.
+    ``prices_are_stored`` says that ``prices`` are the store's own, which the stages may then read by shard.
     """
 
     store: Store
@@ -57,16 +58,22 @@ class Run:
     symbols: DataFrame | None = None
     is_stopping: Callable[[], bool] = lambda: False
     single_pass: bool = False
+    prices_are_stored: bool = False
+
+    @cached_property
+    def all_series(self) -> DataFrame:
+        """All ``prices``, read in the way that suits work on one symbol after another."""
+        return self.store.prices.read_by_shard() if self.prices_are_stored else self.prices
 
     @cached_property
     def profiles(self) -> DataFrame:
         """What the checks and the indicators need to know of each symbol, from one scan for both."""
-        return _profiles_of(self.prices)
+        return _profiles_of(self.all_series)
 
     @cached_property
     def recomputed(self) -> DataFrame:
         """The prices that indicators are computed from."""
-        return self.prices if self.symbols is None else self.store.prices.read_matching(self.symbols)
+        return self.all_series if self.symbols is None else _rows_of(self.store.prices, self.symbols)
 
     def was_stopped_by(self, error: Exception) -> bool:
         """Whether an error only means that the run was stopped from outside, so that a restart should go on."""
@@ -92,14 +99,14 @@ def new_run_id() -> str:
 
 def _rows_of(table: Table, symbols: DataFrame | None) -> DataFrame:
     """The rows that a table has for the distinct ``symbols``, or for all symbols if None."""
-    return table.read() if symbols is None else table.read_matching(symbols)
+    return table.read_by_shard() if symbols is None else table.read_matching(symbols, by_shard=True)
 
 
 def _log_findings(run: Run) -> int:
     # A stage that is repeated keeps its first time, so that it replaces its own folder even after midnight.
     earlier = run.store.findings_of(run.run_id).select(F.unix_micros("checked_at")).first()
     shared = run.profiles if run.single_pass and run.symbols is None else None
-    findings = quality.quality_report(run.prices, run.run_id, run.now, shared)
+    findings = quality.quality_report(run.all_series, run.run_id, run.now, shared)
     if earlier:
         findings = findings.withColumn("checked_at", F.timestamp_micros(F.lit(earlier[0])))
     run.store.findings.replace_partitions(findings)
@@ -198,7 +205,8 @@ def refresh(
     logged = run_log(store, run_id).agg(F.collect_set("procedure_name")).first()[0]
     with staging(store.spark):
         scope = None if symbols is None else broadcast_if_small(symbols.select("symbol").distinct())
-        run = Run(store, store.prices.read(), run_id, now or utc_now(), scope, is_stopping, single_pass)
+        prices = store.prices.read()
+        run = Run(store, prices, run_id, now or utc_now(), scope, is_stopping, single_pass, prices_are_stored=True)
         _run_stages(run, tuple(stage for stage in stages if stage.name not in logged))
     if audit.WHOLE_RUN not in logged:
         store.audit_log.append_few(audit.closing_rows(run_log(store, run_id)))
