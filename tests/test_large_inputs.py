@@ -12,6 +12,7 @@ from tests.large_inputs import as_if_large
     ("query", "sql"),
     [
         (loads.daily_load, "daily_load"),
+        (loads.daily_load_to_latest, "daily_load_to_latest"),
     ],
 )
 def test_tasks_follow_the_input_and_the_rows_stay_the_same(spark, data_dir, tmp_path, query, sql):
