@@ -18,3 +18,9 @@ from tests.large_inputs import as_if_large
 def test_tasks_follow_the_input_and_the_rows_stay_the_same(spark, data_dir, tmp_path, query, sql):
     with as_if_large(spark, data_dir, tmp_path) as folder:
         assert_same(query(spark, folder), tables_in_duckdb(folder).sql(statement(sql)))
+
+
+def test_records_stream_into_a_sharded_store(spark, data_dir, tmp_path):
+    with as_if_large(spark, data_dir, tmp_path) as folder:
+        stored = streams.ingest_stream(spark, folder).drop("ingested_at")
+    assert rows(stored) == rows(tables_in_duckdb(folder).sql(statement("upsert_prices")), *stored.columns)
