@@ -14,6 +14,7 @@ from tests.large_inputs import as_if_large
         (loads.daily_load, "daily_load"),
         (loads.daily_load_to_latest, "daily_load_to_latest"),
         (serving.latest_for_symbol, "latest_for_symbol"),
+        (serving.latest_indicators, "latest_indicators"),
     ],
 )
 def test_tasks_follow_the_input_and_the_rows_stay_the_same(spark, data_dir, tmp_path, query, sql):
