@@ -23,6 +23,13 @@ def test_tasks_follow_the_input_and_the_rows_stay_the_same(spark, data_dir, tmp_
         assert_same(query(spark, folder), tables_in_duckdb(folder).sql(statement(sql)))
 
 
+def test_stages_that_run_by_shard_log_their_whole_counts(spark, data_dir, tmp_path):
+    with as_if_large(spark, data_dir, tmp_path) as folder:
+        logged = rows(indicators.refresh_all(spark, folder).dropna(subset="rows_merged"), "rows_merged", "status")
+    stages, database = ("findings", "moving_averages", "rsi", "macd", "bollinger_bands"), tables_in_duckdb(folder)
+    assert logged == sorted((len(rows(database.sql(statement(stage)))), "success") for stage in stages)
+
+
 def test_records_stream_into_a_sharded_store(spark, data_dir, tmp_path):
     with as_if_large(spark, data_dir, tmp_path) as folder:
         stored = streams.ingest_stream(spark, folder).drop("ingested_at")
