@@ -12,6 +12,7 @@ from barflow.operators.admission import request_outcomes
 from barflow.operators.quality import quality_report
 from barflow.queries import indicators, ingest, loads, market, quality, requests, serving, watchlists
 from barflow.queries.sql import statement
+from barflow.sources.folders import input_bytes
 from barflow.sources.inputs import INPUT_SCHEMAS, read_input
 from tests.helpers import MANY_TASKS, NOW, assert_same, plan_of, rows, settings, table, tables_in_duckdb
 
@@ -145,3 +146,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(spark)
+
+
+def test_the_shuffles_of_a_job_follow_its_input_and_the_session_is_left_as_it_was(spark, data_dir):
+    log = read_input(spark, data_dir, "api_requests")
+
+    def partitions() -> int:
+        return int(re.search(r"hashpartitioning\(.*?, (\d+)\)", plan_of(log.groupBy("request_id").count()))[1])
+
+    with settings(spark, {session.TASK_BYTES.key: input_bytes(log) // 40 + 1}), session.shuffles_sized_for(log):
+        assert partitions() == 40
+    assert partitions() == 8
