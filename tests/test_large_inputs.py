@@ -20,6 +20,7 @@ from tests.large_inputs import as_if_large
         (serving.indicator_history, "indicator_history"),
         (loads.incremental_refresh, "incremental_refresh"),
         (indicators.moving_averages, "moving_averages"),
+        (indicators.macd, "macd"),
     ],
 )
 def test_tasks_follow_the_input_and_the_rows_stay_the_same(spark, data_dir, tmp_path, query, sql):
