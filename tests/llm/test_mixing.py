@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from barflow.llm import mixing, queries
-from tests.helpers import MANY_TASKS, in_order, rows, settings, table
+from tests.helpers import MANY_TASKS, in_order, plan_of, rows, settings, table
 from tests.llm.helpers import DOCUMENTS, has_clashing_columns, runs_python, with_clashing_columns
 
 
@@ -69,6 +69,15 @@ def test_a_period_that_many_tasks_share_still_goes_by_earliest_deadline(spark, a
         assert assert_fair(mixing.schedule_sources(sources(spark, sizes), listed)) == one_slot_at_a_time(weights, sizes)
 
 
+def test_waiting_blocks_reach_later_pieces_without_a_join_of_all_events(spark):
+    releases = [(0, 0, False, rank) for rank in range(4)]
+    slots = [(piece, time, True, 0) for time, piece in enumerate([0, 1, 1, 2])]
+    events = table(spark, "piece int, time long, is_slot boolean, rank long", releases + slots)
+    decided = mixing._with_bit(events, 1, spans_pieces=True)
+    assert rows(decided) == [*releases, (0, 0, True, 0), (1, 1, True, 0), (1, 2, True, 2), (2, 3, True, 2)]
+    assert "Join" not in plan_of(decided)
+
+
 def test_each_of_very_many_small_sources_keeps_its_own_share_and_is_used_whole(spark):
     sizes = {f"source {n}": 3 if n < 7000 else 4 for n in range(11_000)}
     documents, total = sources(spark, sizes), sum(sizes.values())
