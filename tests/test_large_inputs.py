@@ -13,6 +13,7 @@ from tests.large_inputs import as_if_large
     [
         (loads.daily_load, "daily_load"),
         (loads.daily_load_to_latest, "daily_load_to_latest"),
+        (indicators.technical_indicators, "technical_indicators"),
         (serving.latest_for_symbol, "latest_for_symbol"),
         (serving.latest_indicators, "latest_indicators"),
         (streams.latest_trend_stream, "corrected_latest"),
