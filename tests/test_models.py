@@ -1,6 +1,7 @@
 """Models and estimates, measured on held-out data or against the exact answer."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -199,3 +200,17 @@ def test_shifted_decimals_stand_out_and_their_neighbours_do_not(spark):
         ("A", day(number), power, "close", False) for number, power in shifts.items()
     ]
     assert all(score >= 0 for score in values(scores, "score")) and scores.count() == prices.count()
+
+
+def test_many_short_lists_are_fitted_in_no_more_blocks_than_their_entries_need(spark):
+    lists = spark.range(100_000).selectExpr("string(id) AS uid", "array(string(id % 7)) AS symbols")
+
+    def blocks() -> int:
+        with patch.object(suggestions.ALS, "fit", autospec=True, side_effect=InterruptedError) as fit:
+            with pytest.raises(InterruptedError):
+                suggestions.watchlist_suggestions(lists)
+        return fit.call_args.args[0].getNumItemBlocks()
+
+    assert blocks() == 8
+    with patch.object(suggestions, "BLOCK_ENTRIES", 5000):
+        assert blocks() == 20
