@@ -13,7 +13,7 @@ from barflow.operators.feeds import last_arrivals, read_feeds
 from barflow.operators.merge import upsert_prices
 from barflow.operators.universe import ingest_lookback, planned_bars, symbol_universe
 from barflow.plans.refresh import ALL_STAGES, Stage, new_run_id, refresh
-from barflow.session import staging
+from barflow.session import shuffles_sized_for, staging
 from barflow.sources.inputs import read_input
 from barflow.sources.store import Store, keep_for_run
 
@@ -34,9 +34,9 @@ class Feeds:
 
 def load_feeds(store: Store, feeds: Feeds, now: datetime, run_id: str) -> None:
     """Upsert the bars that the configured symbols lack. A failed fetch is set aside whole."""
-    today = day_of(now)
-    lookbacks = ingest_lookback(symbol_universe(feeds.symbol_lists), store.prices.read(), today)
-    with staging(store.spark):
+    today, prices = day_of(now), store.prices.read()
+    lookbacks = ingest_lookback(symbol_universe(feeds.symbol_lists), prices, today)
+    with staging(store.spark), shuffles_sized_for(prices, feeds.stock_history, feeds.crypto_payloads):
         bars, failed = read_feeds(feeds.stock_history, feeds.crypto_payloads, now)
         keep_for_run(store.failed_fetches, failed, run_id)
         store.prices.merge(last_arrivals(planned_bars(bars, lookbacks, today)), upsert_prices)
