@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import instant, utc_now
 from barflow.operators import audit, indicators, quality
-from barflow.operators.skew import broadcast_if_small
+from barflow.operators.skew import broadcast_if_small, lookup_join
 from barflow.session import materialize, staging
 from barflow.sources.schemas import BAND_COLUMNS, MACD_COLUMNS, RSI_COLUMNS
 from barflow.sources.store import Store
@@ -75,6 +75,15 @@ class Run:
         """The prices that indicators are computed from."""
         return self.all_series if self.symbols is None else _rows_of(self.store.prices, self.symbols)
 
+    @cached_property
+    def recomputed_profiles(self) -> DataFrame:
+        """The profiles of the recomputed symbols, taken from those of all symbols if the checks have made them."""
+        if self.symbols is None:
+            return self.profiles
+        if "profiles" in vars(self):
+            return lookup_join(self.profiles, self.symbols, ["symbol"], "left_semi")
+        return _profiles_of(self.recomputed)
+
     def was_stopped_by(self, error: Exception) -> bool:
         """Whether an error only means that the run was stopped from outside, so that a restart should go on."""
         if isinstance(error, Py4JJavaError):
@@ -105,7 +114,7 @@ def _rows_of(table: Table, symbols: DataFrame | None) -> DataFrame:
 def _log_findings(run: Run) -> int:
     # A stage that is repeated keeps its first time, so that it replaces its own folder even after midnight.
     earlier = run.store.findings_of(run.run_id).select(F.unix_micros("checked_at")).first()
-    shared = run.profiles if run.single_pass and run.symbols is None else None
+    shared = run.profiles if run.single_pass else None
     findings = quality.quality_report(run.all_series, run.run_id, run.now, shared)
     if earlier:
         findings = findings.withColumn("checked_at", F.timestamp_micros(F.lit(earlier[0])))
@@ -163,7 +172,7 @@ def run_indicators_together(run: Run) -> None:
     The audit rows share their times. A failure is raised and not logged, as it is no one stage's.
     """
     started_at = utc_now()
-    profiles = run.profiles if run.symbols is None else _profiles_of(run.recomputed)
+    profiles = run.recomputed_profiles
     rows = indicators.technical_indicators(run.recomputed, run.now, sizes=profiles)
     # These columns are null on exactly the days that their stage does not yield, and so leaves alone.
     run.store.indicators.upsert_within(run.symbols, rows, keep_if_null=[*RSI_COLUMNS, *MACD_COLUMNS, *BAND_COLUMNS])
