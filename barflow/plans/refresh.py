@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -93,10 +93,14 @@ class Run:
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the refresh. ``work`` stores a result and returns its number of rows."""
+    """A step of the refresh. ``work`` stores a result and returns its number of rows.
+
+    An indicator stage also gives that result unstored, as ``columns``, so that several can share one rewrite.
+    """
 
     name: str
     work: Callable[[Run], int]
+    columns: Callable[[Run], DataFrame] | None = None
 
 
 def new_run_id() -> str:
@@ -122,15 +126,19 @@ def _log_findings(run: Run) -> int:
     return run.store.findings_of(run.run_id).count()
 
 
-def _merge(run: Run, columns: DataFrame) -> int:
-    return run.store.indicators.upsert(columns.withColumn("calculated_at", instant(run.now)))
+def _stamped(run: Run, columns: DataFrame) -> DataFrame:
+    return columns.withColumn("calculated_at", instant(run.now))
+
+
+def _merging(name: str, columns: Callable[[Run], DataFrame]) -> Stage:
+    return Stage(name, lambda run: run.store.indicators.upsert(_stamped(run, columns(run))), columns)
 
 
 QUALITY = Stage(audit.QUALITY_STAGE, _log_findings)
-AVERAGES = Stage(audit.AVERAGES_STAGE, lambda run: _merge(run, indicators.moving_averages(run.recomputed)))
-RSI = Stage(audit.RSI_STAGE, lambda run: _merge(run, indicators.rsi(run.recomputed)))
-MACD = Stage(audit.MACD_STAGE, lambda run: _merge(run, indicators.macd(_rows_of(run.store.indicators, run.symbols))))
-BANDS = Stage(audit.BANDS_STAGE, lambda run: _merge(run, indicators.bollinger_bands(run.recomputed)))
+AVERAGES = _merging(audit.AVERAGES_STAGE, lambda run: indicators.moving_averages(run.recomputed))
+RSI = _merging(audit.RSI_STAGE, lambda run: indicators.rsi(run.recomputed))
+MACD = _merging(audit.MACD_STAGE, lambda run: indicators.macd(_rows_of(run.store.indicators, run.symbols)))
+BANDS = _merging(audit.BANDS_STAGE, lambda run: indicators.bollinger_bands(run.recomputed))
 
 INDICATOR_STAGES = (AVERAGES, RSI, MACD, BANDS)
 ALL_STAGES = (QUALITY, *INDICATOR_STAGES)
@@ -180,11 +188,25 @@ def run_indicators_together(run: Run) -> None:
     _log_outcome(run, started_at, dict(zip(INDICATOR_STAGES, yielded, strict=True)))
 
 
+def _merge_together(run: Run, stages: tuple[Stage, ...]) -> None:
+    """Like :func:`run_indicators_together` for stages of which none reads what another stores."""
+    started_at = utc_now()
+    counts = run.store.indicators.upsert_all([_stamped(run, stage.columns(run)) for stage in stages])
+    _log_outcome(run, started_at, dict(zip(stages, counts, strict=True)))
+
+
+# How to finish a run with one rewrite of the indicator table, by the stages that it has left.
+_IN_ONE_REWRITE: dict[tuple[Stage, ...], Callable[[Run], None]] = {
+    INDICATOR_STAGES: run_indicators_together,
+    **{rest: partial(_merge_together, stages=rest) for rest in [(RSI, MACD, BANDS), (MACD, BANDS)]},
+}
+
+
 def _run_stages(run: Run, stages: tuple[Stage, ...]) -> None:
     for done, stage in enumerate(stages):
-        if run.single_pass and stages[done:] == INDICATOR_STAGES:
+        if run.single_pass and (finish := _IN_ONE_REWRITE.get(stages[done:])):
             try:
-                run_indicators_together(run)
+                finish(run)
                 return
             except Exception as error:
                 if run.was_stopped_by(error):
