@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
+from barflow.operators.indicators import technical_indicators
 from barflow.plans import load
 from barflow.session import TASK_BYTES
 from barflow.sources.folders import input_bytes
@@ -44,3 +45,9 @@ def test_a_load_prepares_its_bars_in_tasks_counted_from_the_feeds(spark, data_di
     with filling_the_tasks(feeds.stock_history):
         load.load_feeds(store, feeds, NOW, "run")
     assert min(merged_partitions) >= TASKS
+
+
+def test_the_indicator_pass_keeps_its_tasks_in_a_session_with_many_partitions(spark, data_dir):
+    prices = read_input(spark, data_dir, "raw_prices")
+    with filling_the_tasks(prices), settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        assert technical_indicators(prices, NOW).rdd.getNumPartitions() >= TASKS
