@@ -66,4 +66,4 @@ def latest_for_symbol(spark: SparkSession, data_dir: str, now: datetime = NOW) -
     """The answer to every logged lookup of a symbol's current state, once per symbol."""
     lookups = with_route(read_input(spark, data_dir, "api_requests").where(is_route("latest")))
     prices = serving.for_symbols(read_input(spark, data_dir, "raw_prices"), lookups)
-    return serving.latest_per_symbol(technical_indicators(prices, now), prices)
+    return serving.latest_per_symbol(*serving.without_older_days(technical_indicators(prices, now), prices))

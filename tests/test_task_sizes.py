@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from barflow.operators.indicators import technical_indicators
+from barflow.operators.serving import latest_indicators
 from barflow.plans import load
+from barflow.queries import serving
 from barflow.session import TASK_BYTES
 from barflow.sources.folders import input_bytes
 from barflow.sources.inputs import read_input
@@ -51,3 +53,10 @@ def test_the_indicator_pass_keeps_its_tasks_in_a_session_with_many_partitions(sp
     prices = read_input(spark, data_dir, "raw_prices")
     with filling_the_tasks(prices), settings(spark, {"spark.sql.shuffle.partitions": 200}):
         assert technical_indicators(prices, NOW).rdd.getNumPartitions() >= TASKS
+
+
+@pytest.mark.parametrize("query", [serving.latest_for_symbol])
+def test_the_latest_rows_are_sorted_and_joined_without_the_history(spark, data_dir, query):
+    with patch("barflow.operators.serving.latest_indicators", wraps=latest_indicators) as joined:
+        latest = query(spark, data_dir).count()
+    assert all(0 < side.count() <= 2 * latest for side in joined.call_args.args)
