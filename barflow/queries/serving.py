@@ -59,7 +59,7 @@ def chart_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
 def latest_indicators(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The named view of each symbol's newest indicators with that day's close, volume and trend."""
     prices = read_input(spark, data_dir, "raw_prices")
-    return serving.register_latest_view(technical_indicators(prices, now), prices)
+    return serving.register_latest_view(*serving.without_older_days(technical_indicators(prices, now), prices))
 
 
 def latest_for_symbol(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

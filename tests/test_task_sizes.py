@@ -55,7 +55,7 @@ def test_the_indicator_pass_keeps_its_tasks_in_a_session_with_many_partitions(sp
         assert technical_indicators(prices, NOW).rdd.getNumPartitions() >= TASKS
 
 
-@pytest.mark.parametrize("query", [serving.latest_for_symbol])
+@pytest.mark.parametrize("query", [serving.latest_for_symbol, serving.latest_indicators])
 def test_the_latest_rows_are_sorted_and_joined_without_the_history(spark, data_dir, query):
     with patch("barflow.operators.serving.latest_indicators", wraps=latest_indicators) as joined:
         latest = query(spark, data_dir).count()
