@@ -15,7 +15,7 @@ from barflow.operators.feeds import FETCH_KEY, last_arrivals, read_feeds
 from barflow.operators.indicators import technical_indicators
 from barflow.operators.merge import replace_groups, upsert_prices
 from barflow.operators.records import last_records
-from barflow.operators.serving import latest_indicators
+from barflow.operators.serving import latest_indicators, without_older_days
 from barflow.operators.skew import broadcast_if_small
 from barflow.plans.backfill import screen_records
 from barflow.plans.refresh import INDICATOR_STAGES, StageFailed, has_succeeded, refresh
@@ -87,8 +87,11 @@ def latest_trend_stream(store: Store, records: DataFrame, interval: str | None =
 
     def apply(batch: MicroBatch) -> None:
         touched = _apply_records(store, batch)
-        prices = store.prices.read() if touched is None else store.prices.read_matching(broadcast_if_small(touched))
-        latest = latest_indicators(technical_indicators(prices, utc_now()), prices)
+        if touched is None:
+            prices = store.prices.read_by_shard()
+        else:
+            prices = store.prices.read_matching(broadcast_if_small(touched), by_shard=True)
+        latest = latest_indicators(*without_older_days(technical_indicators(prices, utc_now()), prices))
         store.table(CURRENT_STATE).merge(latest, lambda stored, fresh: replace_groups(stored, fresh, "symbol"))
 
     return start(store, "latest_trend", records, apply, interval)

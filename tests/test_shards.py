@@ -1,5 +1,6 @@
 """A large store is merged shard by shard, with the same results."""
 
+import json
 from unittest.mock import patch
 
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from barflow.operators import indicators as indicator_operators
 from barflow.operators import quality
 from barflow.operators.merge import upsert_all_columns, upsert_columns, upsert_prices
-from barflow.operators.serving import possibly_newest
+from barflow.operators.serving import latest_indicators, possibly_newest
 from barflow.plans.refresh import ALL_STAGES, refresh, run_log
 from barflow.session import SHARD_ROWS, STORE_BUCKETS, TASK_BYTES, write_and_reread
 from barflow.sources.folders import input_shards
 from barflow.sources.schemas import BAR_KEY, PRICES
 from barflow.sources.store import Store
 from barflow.sources.tables import Table
+from barflow.streaming import prices as price_streams
+from barflow.streaming.replay import replay
 from tests.helpers import NAN, NOW, START, bar, data_files, day, plan_of, rows, settings, spoil, table
 
 BARS = [bar(number, number + 1, symbol) for symbol in "ABCDEFGH" for number in (0, 1, 2, 100, 101)]
@@ -110,3 +113,19 @@ def test_merging_several_sources_at_once_equals_merging_them_in_turn(spark):
     assert rows(upsert_all_columns(target, [first, second], ["key"])) == expected
     with pytest.raises(Exception, match="repeats a key"):
         upsert_all_columns(target, [first, second.union(second)], ["key"]).collect()
+
+
+def test_the_trend_stream_recomputes_by_shard_and_joins_only_the_newest_bars(spark, sharded):
+    record = json.dumps({"symbol": "C", "asset_type": "stock", "date": str(day(102)), "close": 7.0})
+    batches = [table(spark, "record_id long, batch_id long, record string", [(n, n, record)]) for n in (1, 2)]
+    joined = []
+
+    def latest(days, prices):
+        joined.append((input_shards(days, "symbol") > 0, prices.count()))
+        return latest_indicators(days, prices)
+
+    with patch.object(price_streams, "latest_indicators", latest):
+        replay(lambda records: price_streams.latest_trend_stream(sharded, records), batches)
+    assert joined == [(True, 8), (True, 1)]
+    closes = dict(rows(sharded.table(price_streams.CURRENT_STATE).read(), "symbol", "latest_close"))
+    assert closes == dict.fromkeys("ABCDEFGH", 102) | {"C": 7}
