@@ -65,3 +65,8 @@ def test_the_latest_rows_are_sorted_and_joined_without_the_history(spark, data_d
 def test_the_chart_of_all_symbols_is_sorted_in_tasks_counted_from_the_prices(spark, data_dir):
     with filling_the_tasks(read_input(spark, data_dir, "raw_prices")):
         assert partitions(serving.chart_series(spark, data_dir))[0] >= TASKS
+
+
+def test_the_history_of_all_symbols_is_sorted_in_tasks_counted_from_the_prices(spark, data_dir):
+    with filling_the_tasks(read_input(spark, data_dir, "raw_prices")):
+        assert min(partitions(serving.indicator_history(spark, data_dir))) >= TASKS
