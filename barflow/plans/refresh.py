@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from barflow.functions.dates import instant, utc_now
 from barflow.operators import audit, indicators, quality
 from barflow.operators.skew import broadcast_if_small, lookup_join
-from barflow.session import materialize, staging
+from barflow.session import materialize, shuffles_sized_for, staging
 from barflow.sources.schemas import BAND_COLUMNS, MACD_COLUMNS, RSI_COLUMNS
 from barflow.sources.store import Store
 from barflow.sources.tables import Table
@@ -162,7 +162,8 @@ def run_stage(run: Run, stage: Stage) -> None:
     """Run one stage and log its outcome. A failure is raised afterwards, except that of the quality checks."""
     started_at = utc_now()
     try:
-        rows = stage.work(run)
+        with shuffles_sized_for(run.prices):
+            rows = stage.work(run)
     except Exception as error:
         if run.was_stopped_by(error):
             raise

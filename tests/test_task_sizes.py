@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barflow.operators.indicators import technical_indicators
 from barflow.operators.serving import latest_indicators
-from barflow.plans import load
+from barflow.plans import load, refresh
 from barflow.queries import serving
 from barflow.session import TASK_BYTES
 from barflow.sources.folders import input_bytes
@@ -70,3 +70,10 @@ def test_the_chart_of_all_symbols_is_sorted_in_tasks_counted_from_the_prices(spa
 def test_the_history_of_all_symbols_is_sorted_in_tasks_counted_from_the_prices(spark, data_dir):
     with filling_the_tasks(read_input(spark, data_dir, "raw_prices")):
         assert min(partitions(serving.indicator_history(spark, data_dir))) >= TASKS
+
+
+def test_a_stage_finds_its_daily_closes_in_tasks_counted_from_the_prices(spark, data_dir, store, merged_partitions):
+    prices = read_input(spark, data_dir, "raw_prices")
+    with filling_the_tasks(prices):
+        refresh.run_stage(refresh.Run(store, prices, "run", NOW), refresh.RSI)
+    assert min(merged_partitions) >= TASKS
