@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from barflow.operators.indicators import technical_indicators
+from barflow.operators.indicators import moving_averages, technical_indicators
 from barflow.operators.serving import latest_indicators
 from barflow.plans import load, refresh
 from barflow.queries import serving
@@ -77,3 +77,9 @@ def test_a_stage_finds_its_daily_closes_in_tasks_counted_from_the_prices(spark,
     with filling_the_tasks(prices):
         refresh.run_stage(refresh.Run(store, prices, "run", NOW), refresh.RSI)
     assert min(merged_partitions) >= TASKS
+
+
+def test_the_averages_keep_their_tasks_in_a_session_with_many_partitions(spark, data_dir):
+    prices = read_input(spark, data_dir, "raw_prices")
+    with filling_the_tasks(prices), settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        assert moving_averages(prices).rdd.getNumPartitions() >= TASKS
