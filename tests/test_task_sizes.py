@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from barflow.operators.indicators import moving_averages, technical_indicators
+from barflow.operators.indicators import macd, moving_averages, technical_indicators
 from barflow.operators.serving import latest_indicators
 from barflow.plans import load, refresh
 from barflow.queries import serving
@@ -83,3 +83,9 @@ def test_the_averages_keep_their_tasks_in_a_session_with_many_partitions(spark,
     prices = read_input(spark, data_dir, "raw_prices")
     with filling_the_tasks(prices), settings(spark, {"spark.sql.shuffle.partitions": 200}):
         assert moving_averages(prices).rdd.getNumPartitions() >= TASKS
+
+
+def test_the_macd_keeps_its_tasks_in_a_session_with_many_partitions(spark, data_dir):
+    emas = read_input(spark, data_dir, "raw_prices").withColumnsRenamed({"high": "ema_12", "low": "ema_26"})
+    with filling_the_tasks(emas), settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        assert macd(emas).rdd.getNumPartitions() >= TASKS
