@@ -75,8 +75,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeated passages cover, and a digest of the bytes that remain."""
+def removed_repeats(spark: SparkSession, data_dir: str, *extras: Column) -> DataFrame:
+    """How much of each document repeated passages cover, a digest of the bytes that remain, and any ``extras``."""
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
@@ -84,9 +84,16 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(repeats.outside_spans("text", "spans"), 256).alias("kept_sha256"),
+        *extras,
     )
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`removed_repeats` with the ``text`` that remains. A character that a cut divides is left out of it."""
+    remaining = repeats.outside_spans("text", "spans", whole_characters=True).cast("string")
+    return removed_repeats(spark, data_dir, remaining.alias("text"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))

@@ -79,3 +79,12 @@ def test_no_documents_give_no_rows(spark):
 def test_a_window_must_be_long_enough_to_pick_an_anchor(spark):
     with pytest.raises(ValueError, match="at least 16"):
         repeats.find_repeats(corpus(spark, []), 15)
+
+
+def test_the_remaining_text_stands_beside_its_digest(spark, tmp_path):
+    passage = prose(1, 120)
+    texts = [f"<{passage}>", f"[{passage}]", "its own", None]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(queries.texts_without_repeats(spark, str(tmp_path)), "doc_id", "text", "kept_sha256")
+    left = ["<>", "[]", "its own", ""]
+    assert found == [(number, text, hashlib.sha256(text.encode()).hexdigest()) for number, text in enumerate(left)]
