@@ -207,7 +207,8 @@ def _run_stages(run: Run, stages: tuple[Stage, ...]) -> None:
     for done, stage in enumerate(stages):
         if run.single_pass and (finish := _IN_ONE_REWRITE.get(stages[done:])):
             try:
-                finish(run)
+                with shuffles_sized_for(run.prices):
+                    finish(run)
                 return
             except Exception as error:
                 if run.was_stopped_by(error):

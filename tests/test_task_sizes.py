@@ -10,11 +10,11 @@ from barflow.operators.indicators import macd, moving_averages, technical_indica
 from barflow.operators.serving import latest_indicators
 from barflow.plans import load, refresh
 from barflow.queries import serving
-from barflow.session import TASK_BYTES
+from barflow.session import TASK_BYTES, materialize
 from barflow.sources.folders import input_bytes
 from barflow.sources.inputs import read_input
 from barflow.sources.tables import Table
-from tests.helpers import NOW, plan_of, settings
+from tests.helpers import NOW, plan_of, series, settings
 
 TASKS = 97
 
@@ -89,3 +89,17 @@ def test_the_macd_keeps_its_tasks_in_a_session_with_many_partitions(spark, data_
     emas = read_input(spark, data_dir, "raw_prices").withColumnsRenamed({"high": "ema_12", "low": "ema_26"})
     with filling_the_tasks(emas), settings(spark, {"spark.sql.shuffle.partitions": 200}):
         assert macd(emas).rdd.getNumPartitions() >= TASKS
+
+
+def test_stages_that_run_together_profile_an_outgrown_store_in_tasks_counted_from_its_prices(spark, store):
+    store.prices.append(series(spark, A=[1.0, 2.0], B=[3.0]))
+    found = []
+
+    def note(profiles: DataFrame) -> DataFrame:
+        found.extend(partitions(profiles))
+        return materialize(profiles)
+
+    task_bytes = input_bytes(store.prices.read()) // 12
+    with settings(spark, {TASK_BYTES.key: task_bytes}), patch.object(refresh, "materialize", note):
+        run_id = refresh.refresh(store, NOW, stages=refresh.INDICATOR_STAGES)
+    assert min(found) >= 12 and refresh.has_succeeded(store, run_id)
