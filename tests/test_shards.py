@@ -129,3 +129,12 @@ def test_the_trend_stream_recomputes_by_shard_and_joins_only_the_newest_bars(spa
     assert joined == [(True, 8), (True, 1)]
     closes = dict(rows(sharded.table(price_streams.CURRENT_STATE).read(), "symbol", "latest_close"))
     assert closes == dict.fromkeys("ABCDEFGH", 102) | {"C": 7}
+
+
+def test_symbols_too_many_to_broadcast_are_recomputed_without_shuffling_their_prices(spark, sharded):
+    symbols = table(spark, "symbol string", [("A",), ("C",), ("UNKNOWN",), (None,)])
+    expected = rows(indicator_operators.rsi(table(spark, PRICES, BARS).where("symbol IN ('A', 'C')")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 200}):
+        recomputed = indicator_operators.rsi(sharded.prices.read_matching(symbols, by_shard=True))
+        assert plan_of(recomputed).count("Exchange") == 1 and "Bucketed: true" in plan_of(recomputed)
+        assert rows(recomputed) == expected
