@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.llm import chat, html_extraction, language_id, mixing, near_duplicates, packing, quality_rules, repeats
 from barflow.llm.fingerprints import fingerprint
 from barflow.llm.frames import utf8
+from barflow.llm.passages import find_passages
 from barflow.llm.quality_classifier import QualityModel, classify_quality, train_quality_model
 
 TOKENIZER = "word_bpe_49k.json"
@@ -75,23 +76,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def removed_repeats(spark: SparkSession, data_dir: str, *extras: Column) -> DataFrame:
-    """How much of each document repeated passages cover, a digest of the bytes that remain, and any ``extras``."""
-    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+
+def _with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _removal_report(found: DataFrame, *extras: Column) -> DataFrame:
+    return found.select(
         "doc_id",
         F.length(utf8()).cast("bigint").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(repeats.outside_spans("text", "spans"), 256).alias("kept_sha256"),
         *extras,
     )
 
 
+def removed_repeats(spark: SparkSession, data_dir: str, *extras: Column) -> DataFrame:
+    """How much of each document repeated passages cover, a digest of the bytes that remain, and any ``extras``."""
+    return _removal_report(_with_repeats(spark, data_dir), *extras)
+
+
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`removed_repeats` with the ``text`` that remains. A character that a cut divides is left out of it."""
+    """:func:`removed_repeats` with the ``text`` that remains. A character that a cut divides is left out of it.
+
+    ``n_repeated`` counts the removed bytes and those of repeated passages of over 50 words that are too short to cut.
+    """
+    found = find_passages(_with_repeats(spark, data_dir))
     remaining = repeats.outside_spans("text", "spans", whole_characters=True).cast("string")
-    return removed_repeats(spark, data_dir, remaining.alias("text"))
+    return _removal_report(found, remaining.alias("text"), _bytes_in("repeated").alias("n_repeated"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
